@@ -1,0 +1,67 @@
+"""Ways of running Spark work that all jobs share: staging, concurrency and checked collection."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+from tillroll.sources import storage
+
+MAX_CONCURRENT_JOBS = 8
+
+
+class TooManyRowsError(ValueError):
+    """A summary that has to fit in one process is larger than its limit."""
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` with `frame` and return the stored rows."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared scratch folder and return the stored rows.
+
+    The copy outlives any executor, cuts the lineage, and lets later passes read single columns.
+    It is removed when the application ends.
+    """
+    return write_and_read(frame, storage.scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that are not needed after the block."""
+    with storage.temporary_folder(frame.sparkSession) as folder:
+        yield write_and_read(frame, folder)
+
+
+def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    The actions inherit the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in running]
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect all of a model-sized summary; fail with a clear message if it is larger."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise TooManyRowsError(f"found more than {limit:,} {what}")
+    return rows
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Turn a few Python tuples into a DataFrame without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(declared)
+    table = pa.table([pa.array(values) for values in columns], names=declared.names)
+    return spark.createDataFrame(table, declared)

@@ -1,0 +1,23 @@
+"""The Spark session used by the command line."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.app.name": "tillroll",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression costs milliseconds apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one with the defaults overridden by `settings`.
+
+    The master, memory sizes and `spark.checkpoint.dir` are left to `spark-submit`.
+    """
+    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.config(conf=conf).getOrCreate()

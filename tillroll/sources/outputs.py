@@ -1,0 +1,29 @@
+"""Where jobs put their results."""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.execution import in_parallel, small_frame, write_and_read
+from tillroll.sources import storage
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder, or a scratch folder for a run whose files need not be kept."""
+    return output_dir or storage.scratch_folder(spark)
+
+
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace `<folder>/<name>` with each table, concurrently, and return the stored tables."""
+    writes = [partial(write_and_read, table, f"{folder}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, in_parallel(spark, writes)))
+
+
+def read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    """Read a Parquet table, taking one that was never written as having no rows."""
+    if path is None or not storage.exists(spark, path):
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)

@@ -1,0 +1,53 @@
+"""Folders whose content is replaced all at once or not at all."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tillroll.sources import storage
+
+COMPLETE_MARKER = "_COMPLETE"
+_VERSION_NAME = re.compile(r"v(\d+)")
+
+
+@dataclass(frozen=True)
+class VersionedFolder:
+    """Numbered sub-folders, of which readers see the newest complete one.
+
+    A version counts once its marker file exists, and the marker is written last. That needs no
+    rename, so it also holds on object stores. Earlier versions stay for readers that still use
+    them and for rolling back. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def current(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        for number in sorted(self._numbers(), reverse=True):
+            if storage.exists(self.spark, f"{self._folder(number)}/{COMPLETE_MARKER}"):
+                return self._folder(number)
+        return None
+
+    def require_current(self) -> str:
+        folder = self.current()
+        if folder is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
+        return folder
+
+    @contextmanager
+    def publish(self) -> Iterator[str]:
+        """Yield a new folder to fill; it becomes current if the block ends without an error."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        yield folder
+        storage.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}", "")
+
+    def _numbers(self) -> list[int]:
+        matches = map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        return [int(match[1]) for match in matches if match]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
