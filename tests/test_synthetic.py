@@ -1,0 +1,62 @@
+"""The made-up sample shop."""
+
+import pytest
+
+from tests.compare import assert_rows, tuples
+from tillroll.models.selection import select_best_model
+from tillroll.operators.cleaning import clean_sales
+from tillroll.plans import inputs, loading
+from tillroll.sources import synthetic
+
+
+@pytest.fixture(scope="module")
+def ids(spark):
+    return spark.range(40_000).selectExpr("string(id) AS order_id")
+
+
+def test_orders_follow_the_shops_rules(ids):
+    orders = synthetic.generate_sales(ids).toPandas()
+    assert (orders.order_date.min(), orders.order_date.max()) == (synthetic.FIRST_DAY, synthetic.LAST_DAY)
+    assert set(orders.quantity) == set(range(1, 11)) and orders.sales.min() == 12
+    shelves = orders[["category", "sub_category", "product_name"]].drop_duplicates().to_numpy()
+    assert len(shelves) == 36
+    assert all(name in synthetic.CATALOGUE[category][shelf] for category, shelf, name in shelves)
+
+    season = [1.18 if day.month >= 10 else 1 for day in orders.order_date]
+    orders["units"] = orders.quantity * orders.region.map(synthetic.REGION_FACTORS) * season
+    for name, category in synthetic.CATEGORIES.items():
+        own = orders[orders.category == name]
+        noise = (own.sales - category.unit_price * own.units)[own.quantity > 2]
+        assert len(own) / len(orders) == pytest.approx(category.share, abs=0.01)
+        assert (noise.mean(), noise.std()) == pytest.approx((0, 18), abs=0.6)
+        margin = (category.lowest_margin + category.highest_margin) / 2
+        assert own.profit.sum() / own.sales.sum() == pytest.approx(margin, abs=0.003)
+
+
+def test_orders_do_not_depend_on_partitioning(ids):
+    few = ids.where("length(order_id) < 4")
+    expected = tuples(synthetic.generate_sales(few))
+    assert_rows(synthetic.generate_sales(few.repartition(3)), expected, 0)
+
+
+def test_defects_come_at_their_rates_and_change_nothing_else(ids):
+    whole = synthetic.generate_sales(ids)
+    damaged = synthetic.inject_defects(whole).toPandas()
+    assert damaged.duplicated().mean() == pytest.approx(synthetic.REPEAT_RATE, rel=0.25)
+    blanks = damaged.isna().mean()
+    assert blanks[blanks > 0].to_dict() == pytest.approx(synthetic.BLANK_RATES, rel=0.25)
+    assert set(map(tuple, damaged.dropna().to_numpy())) <= set(tuples(whole))
+
+
+def test_the_stand_in_and_the_damaged_copy_keep_the_ledgers_ids(spark, awkward_dir):
+    ledger_ids = tuples(inputs.ledger(spark, awkward_dir).select("order_id"))
+    stand_in = loading.generate_sales(spark, awkward_dir)
+    assert_rows(stand_in.dropna(subset=stand_in.columns[1:]).select("order_id"), ledger_ids)
+    damaged = loading.inject_defects(spark, awkward_dir)
+    assert set(tuples(damaged.select("order_id"))) == set(ledger_ids)
+
+
+def test_both_models_learn_the_sample(spark):
+    _, (linear, forest) = select_best_model(clean_sales(synthetic.sample_orders(spark)))
+    assert (linear.train_rows, linear.test_rows) == (256, 64)
+    assert 0.85 < linear.r2 < forest.r2

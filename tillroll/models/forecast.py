@@ -17,6 +17,7 @@ HORIZON = 12
 MIN_SPAN_MONTHS = 36
 MAX_MONTHS = 12 * 9_999
 
+HISTORY_MONTHS = 72
 HALF_LIFE_MONTHS = 24
 # A category's season counts half when it rests on this many orders per month of the year.
 SEASON_PRIOR_ORDERS = 50
@@ -53,8 +54,10 @@ def monthly_sales_forecast(dated_sales: DataFrame) -> DataFrame:
 
 def _forecast(series: DataFrame, shop: dict[int, float], origin: int) -> DataFrame:
     """Forecast every series for the year after `origin`, looking at no later month."""
-    history = {month: sales for month, sales in shop.items() if month <= origin}
-    weights = _recency(np.array(list(history)), max(history))
+    latest = max(month for month in shop if month <= origin)
+    earliest = latest - HISTORY_MONTHS + 1
+    history = {month: sales for month, sales in shop.items() if earliest <= month <= latest}
+    weights = _recency(np.array(list(history)), latest)
     shop_by_season = np.bincount(
         np.array(list(history)) % 12, weights * list(history.values()), minlength=12
     )
@@ -67,7 +70,8 @@ def _forecast(series: DataFrame, shop: dict[int, float], origin: int) -> DataFra
         "month int, season int, shop_forecast double, shop_in_season double",
     )
 
-    recency = f"IF(month <= {origin}, pow(0.5, ({max(history)} - month) / {HALF_LIFE_MONTHS}), 0)"
+    decay = f"pow(0.5, ({latest} - month) / {HALF_LIFE_MONTHS})"
+    recency = f"IF(month BETWEEN {earliest} AND {latest}, {decay}, 0)"
     weighted = series.selectExpr(
         "region",
         "category",

@@ -29,6 +29,8 @@ _EXPORT_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
