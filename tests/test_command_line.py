@@ -32,7 +32,7 @@ def test_from_nothing_to_predictions_and_reports(tillroll, tables, tmp_path):
     orders, run, table = tmp_path / "orders.csv", tmp_path / "run", tmp_path / "table"
     switches = ["--sample-if-missing", "--load-table"]
     trained = tillroll("train", *switches, orders=orders, output=run, table=table, trees=20)
-    assert "Linear Regression" in trained and len(pd.read_parquet(table)) == 320
+    assert "Linear Regression" in trained and len(pd.read_parquet(table / "retail_sales")) == 320
 
     bundle = run / "bundle"
     form = {"bundle": bundle, "region": "East", "category": "Technology", "profit": 45}
@@ -41,10 +41,10 @@ def test_from_nothing_to_predictions_and_reports(tillroll, tables, tmp_path):
         tillroll("predict-one", **form, quantity="three")
 
     requests = f"{tables(score_requests=[request(1)])}/score_requests.parquet"
-    tillroll("predict", requests=requests, bundle=bundle, output=tmp_path / "answers", month=12)
-    assert pd.read_parquet(tmp_path / "answers").order_month.tolist() == [12]
+    tillroll("predict", requests=requests, bundle=bundle, output=run, month=12)
+    assert pd.read_parquet(run / "predictions").order_month.tolist() == [12]
 
-    assert "Technology" in tillroll("dashboard", orders=orders, bundle=bundle, output=run / "page")
+    assert "Technology" in tillroll("dashboard", orders=orders, bundle=bundle, output=run)
     tillroll("reports", table=table, output=run / "reports")
     assert pd.read_parquet(run / "reports" / "top_categories").category[0] == "Technology"
 
@@ -69,14 +69,14 @@ def test_loading_and_watching_a_folder_of_uploads(spark, tillroll, tmp_path):
     tillroll("watch-csv", folder=uploads, output=live)
     assert sorted(pd.read_parquet(live / "orders").order_id) == ["A-1", "A-2"]
 
-    tillroll("load-csv", folder=uploads, quarantine=tmp_path / "bad", table="table:uploaded")
+    tillroll("load-csv", folder=uploads, output=tmp_path, table="table:uploaded")
     assert sorted(spark.table("uploaded").toPandas().order_id) == ["A-1", "A-2"]
-    assert pd.read_parquet(tmp_path / "bad").file_path.str.endswith("a.csv").tolist() == [True]
+    assert pd.read_parquet(tmp_path / "quarantine").file_path.str.endswith("a.csv").tolist() == [True]
 
 
 def test_generating_an_export_and_running_a_job_on_it(tillroll, tmp_path):
     tillroll("generate", orders=tmp_path / "raw_orders.parquet", rows=5_000)
-    tillroll("run", "duplicate_count", data=tmp_path, result=tmp_path / "result")
+    tillroll("run", "duplicate_count", data=tmp_path, output=tmp_path)
     assert pd.read_parquet(tmp_path / "result").distinct_rows.tolist() == [5_000]
     with pytest.raises(SystemExit, match="duplicate_count does not take --strict"):
         tillroll("run", "duplicate_count", "--strict", data=tmp_path)

@@ -11,12 +11,20 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.shop import booked, csv_line, message, raw, upload
+from tillroll.cli import main
 from tillroll.execution import stage, staged
-from tillroll.plans import cleaning, exploration, inputs, loading, loading_sql, reporting
-from tillroll.plans import exploration_sql, reporting_sql
+from tillroll.plans import (
+    cleaning,
+    exploration,
+    exploration_sql,
+    inputs,
+    loading,
+    loading_sql,
+    reporting,
+    reporting_sql,
+)
 from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS
 from tillroll.sources import storage, targets
-from tillroll.sources.ledger_table import LedgerTable
 
 
 def test_any_text_survives_the_csv_export(spark, tables, output):
@@ -133,10 +141,10 @@ def test_feeds_merge_in_any_order_and_any_number_of_times(spark, tables, output)
     quarantined = spark.read.parquet(f"{output}/quarantine").select("feed_id", "reason")
     assert_rows(quarantined, [(9, "sales_does_not_fit")])
 
-    table = LedgerTable(spark, f"{output}/ledger")
-    table.changes.compact()
-    assert table.changes.read().count() == 2
-    assert_rows(table.read().select("order_id", "feed_id"), expected)
+    main(["compact", "--ledger", f"{output}/ledger"])
+    assert spark.read.parquet(f"{output}/ledger/v000002/rows").count() == 4
+    merged = loading.ledger_upsert(spark, older, output)
+    assert_rows(merged.select("order_id", "feed_id"), expected)
 
 
 def test_a_half_written_ledger_copy_is_started_again(spark, awkward_dir, output):

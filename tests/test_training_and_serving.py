@@ -24,8 +24,7 @@ def run_dir(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def comparison(spark, medium_dir, run_dir):
-    table = str(run_dir / "table")
-    return modelling.training_workflow(spark, medium_dir, str(run_dir), table).collect()
+    return modelling.training_workflow(spark, medium_dir, str(run_dir), str(run_dir)).collect()
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +49,7 @@ def test_written_outputs(spark, comparison, run_dir, medium_dir):
     ]
     assert len(list((run_dir / "charts").iterdir())) == 5
     assert spark.read.parquet(str(run_dir / "importances")).count() == 10
-    table = spark.read.parquet(str(run_dir / "table"))
+    table = spark.read.parquet(str(run_dir / "retail_sales"))
     assert_matches_sql(table, medium_dir, cleaning_sql.CLEAN_SALES)
 
 

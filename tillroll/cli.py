@@ -13,7 +13,6 @@ from tillroll import schemas
 from tillroll.execution import TooManyRowsError, small_frame, write_and_read
 from tillroll.functions.money import currency_text
 from tillroll.models import forest, training
-from tillroll.models.bundle import MissingBundleError
 from tillroll.models.scoring import score_requests
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.reports import report_pack
@@ -21,6 +20,7 @@ from tillroll.plans.catalogue import JOBS
 from tillroll.session import get_session
 from tillroll.sources import csv_files, exports, synthetic
 from tillroll.sources.home_page import publish_home_page
+from tillroll.sources.ledger_table import LedgerTable
 from tillroll.sources.outputs import write_tables
 from tillroll.sources.targets import parse_target, replace_sales_table
 from tillroll.streaming.orders import ingest_csv
@@ -32,7 +32,6 @@ SHOWN_ROWS = 20
 
 # Options of `run`, by the name of the job parameter that each one sets.
 _JOB_OPTIONS = {
-    "output_dir": "--output",
     "bundle_dir": "--bundle",
     "table": "--table",
     "interval": "--interval",
@@ -45,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (MissingBundleError, TooManyRowsError) as problem:
+    except (FileNotFoundError, TooManyRowsError) as problem:
         raise SystemExit(str(problem)) from None
 
 
@@ -61,7 +60,8 @@ def train(options: argparse.Namespace) -> None:
 def predict(options: argparse.Namespace) -> None:
     """Answer a Parquet table of requests from a saved bundle."""
     requests = get_session().read.schema(schemas.SCORE_REQUESTS).parquet(options.requests)
-    _show(write_and_read(score_requests(requests, options.bundle, options.month), options.output))
+    answers = score_requests(requests, options.bundle, options.month)
+    _show(write_and_read(answers, f"{options.output}/predictions"))
 
 
 def predict_one(options: argparse.Namespace) -> None:
@@ -78,14 +78,14 @@ def predict_one(options: argparse.Namespace) -> None:
 
 def dashboard(options: argparse.Namespace) -> None:
     """Publish the home page figures of an export, with the facts of the served model."""
-    orders = exports.read_orders_or_none(get_session(), options.orders)
+    orders = exports.read_orders_or_empty(get_session(), options.orders)
     publish_home_page(orders, options.bundle, options.output).show(truncate=False, vertical=True)
 
 
 def load_csv(options: argparse.Namespace) -> None:
     """Clean a folder of uploaded CSV files and replace the reporting table with them."""
     lines = csv_files.read_lines(get_session(), options.folder)
-    clean = clean_sales(csv_files.scan_uploads(lines, options.quarantine))
+    clean = clean_sales(csv_files.scan_uploads(lines, options.output))
     replace_sales_table(clean, parse_target(options.table))
 
 
@@ -101,11 +101,17 @@ def reports(options: argparse.Namespace) -> None:
     spark, source = get_session(), parse_target(options.table)
     if source is None:
         raise SystemExit(f"Name the reporting table with --table or {TABLE_VARIABLE}.")
-    for name, report in write_tables(spark, report_pack(source.read(spark)), options.output).items():
+    pack = write_tables(spark, report_pack(source.read(spark)), options.output)
+    for name, report in pack.items():
         print(name)
         _show(report)
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Fold the accumulated corrections of a merged ledger into a new snapshot."""
+    LedgerTable(get_session(), options.ledger).compact()
+
+
 def generate(options: argparse.Namespace) -> None:
     """Write a made-up order export of any size."""
     orders = synthetic.sample_orders(get_session(), options.rows, options.seed)
@@ -121,12 +127,15 @@ def jobs(_: argparse.Namespace) -> None:
 def run(options: argparse.Namespace) -> None:
     """Run any job on a folder of the shop's tables."""
     job = JOBS[options.job]
+    parameters = inspect.signature(job).parameters
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
-    if refused := given.keys() - inspect.signature(job).parameters.keys():
+    if refused := given.keys() - parameters.keys():
         flags = ", ".join(sorted(_JOB_OPTIONS[name] for name in refused))
         raise SystemExit(f"{options.job} does not take {flags}.")
+    if "output_dir" in parameters:
+        given["output_dir"] = options.output
     result = job(get_session(), options.data, **given)
-    _show(write_and_read(result, options.result) if options.result else result)
+    _show(write_and_read(result, f"{options.output}/result") if options.output else result)
 
 
 def _show(result: DataFrame) -> None:
@@ -181,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(load_csv)
     sub.add_argument("--folder", required=True, help="the folder of uploads")
-    sub.add_argument("--quarantine", required=True, help="the folder for malformed lines")
+    sub.add_argument("--output", **output)
     sub.add_argument("--table", **table)
 
     sub = command(watch_csv)
@@ -193,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", **table)
     sub.add_argument("--output", **output)
 
+    sub = command(compact)
+    sub.add_argument("--ledger", required=True, help="the `ledger` folder that an upsert job wrote")
+
     sub = command(generate)
     sub.add_argument("--orders", **orders)
     sub.add_argument("--rows", type=int, default=synthetic.SAMPLE_ROWS)
@@ -203,8 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(run)
     sub.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")
     sub.add_argument("--data", required=True, help="the folder that holds the input tables")
-    sub.add_argument("--result", help="also write the job's result here, as Parquet")
-    sub.add_argument("--output", dest="output_dir", help="the folder for the job's own files")
+    sub.add_argument("--output", help="the folder for the `result` and the job's other files")
     sub.add_argument("--bundle", dest="bundle_dir", help=bundle["help"])
     sub.add_argument("--table", help="a reporting table for training_workflow to replace")
     sub.add_argument("--interval", **interval)

@@ -41,6 +41,30 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield write_and_read(frame, folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a summary or a micro-batch on the executors for the few actions within the block.
+
+    This is cheaper than `staged`. The lineage stays, so lost partitions are computed again.
+    """
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def evaluate_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters from repeating the costly expressions behind `columns`.
+
+    Catalyst pushes a filter through a projection by pasting in each column's definition wherever
+    it is mentioned. It cannot push one through a generator, even one that yields a single row.
+    """
+    others = [f"`{name}`" for name in frame.columns if name not in columns]
+    fenced = frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return fenced.selectExpr(*[f"`{name}`" for name in frame.columns])
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

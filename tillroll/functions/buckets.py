@@ -27,6 +27,15 @@ def row_hash(names: Sequence[str], seed: int) -> Column:
     return F.expr(f"xxhash64({seed}L, {fields})")
 
 
+def sort_prefix(names: Sequence[str]) -> Column:
+    """A key to put before `names` where Spark groups by sorting.
+
+    The sorter is fast only if the first eight bytes of the first key differ, and order ids all
+    start alike. A hash of the keys leaves the groups as they are.
+    """
+    return F.expr(f"xxhash64({', '.join(names)})")
+
+
 def uniform_draw(name: str, purpose: str, seed: int) -> Column:
     """A repeatable random number strictly between 0 and 1 for each key and purpose."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), name), 12)

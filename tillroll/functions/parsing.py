@@ -16,7 +16,8 @@ def readable_number(name: str) -> Column:
     """A finite decimal number with optional outer spaces, sign and exponent, as a double."""
     value = f"try_cast(`{name}` AS DOUBLE)"
     is_readable = f"`{name}` RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('inf')"
-    return F.expr(f"CASE WHEN {is_readable} THEN {value} END")
+    # Adding zero turns -0.0 into 0.0, so that equal values also hash and print alike.
+    return F.expr(f"CASE WHEN {is_readable} THEN {value} + 0D END")
 
 
 def readable_date(name: str) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import TooManyRowsError, collect_at_most, in_parallel, staged
+from tillroll.execution import TooManyRowsError, cached, collect_at_most, in_parallel
 from tillroll.operators.imputation import FillValues, value_counts
 from tillroll.operators.quantiles import quantiles
 
@@ -55,8 +55,8 @@ class FeatureEncoder:
 
     @property
     def number_inputs(self) -> list[str]:
-        """The numeric inputs in use. One that was null in all training rows is left out."""
-        return [name for name in NUMBER_INPUTS if name in self.fills]
+        """The numeric inputs in use: the month, and those that had a value in a training row."""
+        return [name for name in NUMBER_INPUTS if name in self.fills or name == "order_month"]
 
     @property
     def slots(self) -> list[tuple[str, str]]:
@@ -106,7 +106,7 @@ def select_features(sales: DataFrame, *leading: str) -> DataFrame:
 
 
 def fit_encoder(rows: DataFrame) -> FeatureEncoder:
-    """Learn the encoder from all rows. Without rows it has no slots."""
+    """Learn the encoder from all rows. Without rows it knows only the month."""
     return fit_encoders(rows, ALL_ROWS).get(0, FeatureEncoder())
 
 
@@ -114,7 +114,7 @@ def fit_encoders(rows: DataFrame, sets: TrainingSets) -> dict[int, FeatureEncode
     """Learn an encoder for each training set that has rows, in one pass."""
     keys = ["training_set", "column_name"]
     by_part = value_counts(sets.tag(rows), TEXT_INPUTS, NUMBER_INPUTS, ["part"])
-    with staged(sets.distribute(by_part)) as counts:
+    with cached(sets.distribute(by_part)) as counts:
         levels = counts.where("text IS NOT NULL").groupBy(*keys, "text").sum("weight")
         numbers = counts.where("value IS NOT NULL")
         level_rows, quartile_rows = in_parallel(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.execution import stage
+from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.money import rounded_amount, to_ticks
 from tillroll.operators.cleaning import (
     DROP_REASONS,
@@ -27,7 +28,8 @@ def trace_cleaning(orders: DataFrame) -> DataFrame:
     get a drop `reason`. The `<column>_filled` flags tell which gaps were filled.
     """
     spellings = orders.groupBy(*ORDER_COLUMNS).agg(F.expr("count(*) AS copies"))
-    position = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*NUMBER_COLUMNS))
+    same_row = Window.partitionBy(sort_prefix(ROW_KEY), *ROW_KEY)
+    position = F.row_number().over(same_row.orderBy(*NUMBER_COLUMNS))
     keyed = with_row_key(spellings).withColumn("is_first", position == 1)
     texts = [f"{name} AS {name}_text" for name in _PARSED_COLUMNS]
     typed = stage(typed_from_key(keyed, "copies", "is_first", *texts))
@@ -81,6 +83,5 @@ def reconcile_dashboard(orders: DataFrame) -> DataFrame:
         "not_positive_sales": "IF(reason != 'no_date', 1, 0)",
         "kept_sales": "IF(reason IS NULL, 1, 0)",
     }
-    return judged.groupBy("region").agg(
-        *[rounded_amount(f"sum(ticks * ({rows}))").alias(name) for name, rows in rows_counted.items()]
-    )
+    sums = [rounded_amount(f"sum(ticks * ({rows}))") for rows in rows_counted.values()]
+    return judged.groupBy("region").agg(*sums).toDF("region", *rows_counted)

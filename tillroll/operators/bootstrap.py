@@ -51,7 +51,7 @@ def total_intervals(
     )
     histograms = (
         join_lookup(amounts.withColumn("sales", F.expr("double(sales)")), groups, _GROUP)
-        .selectExpr("*", "coalesce(lowest + floor((sales - lowest) / width) * width, sales) AS edge")
+        .selectExpr("*", "nvl(lowest + floor((sales - lowest) / width) * width, sales) AS edge")
         .groupBy(*_GROUP, "total_sales", "edge")
         .agg(
             F.expr("sum(weight) AS weight"),
@@ -66,7 +66,7 @@ def total_intervals(
         changes = _resampled_changes(histogram.sort_values("edge"), resamples, random)
         tail = (1 - confidence) / 2
         # Rounding hides the last digits, which depend on the order in which bins were summed.
-        low, high = total + np.quantile(changes, [tail, 1 - tail]).round(4)
+        low, high = [round(float(total + end), 4) for end in np.quantile(changes, [tail, 1 - tail])]
         return pd.DataFrame([(dimension, level_name, histogram["weight"].sum(), total, low, high)])
 
     return histograms.groupBy(*_GROUP, "total_sales").applyInPandas(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.execution import evaluate_once
 from tillroll.functions.parsing import readable_date, readable_number, strict_date
 from tillroll.schemas import NUMBER_COLUMNS, SNAKE_CASE_NAMES
 
@@ -25,9 +26,9 @@ def coerce_numeric(frame: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) ->
     return frame.withColumns({name: readable_number(name) for name in columns})
 
 
-def coerce_orders(frame: DataFrame) -> DataFrame:
-    """Type the date and all three numbers."""
-    return coerce_numeric(coerce_date(frame))
+def coerce_orders(frame: DataFrame, numbers: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
+    """Type the date and the numbers, ready to be filtered on."""
+    return evaluate_once(coerce_numeric(coerce_date(frame), numbers), ["order_date", *numbers])
 
 
 def date_features(frame: DataFrame) -> DataFrame:

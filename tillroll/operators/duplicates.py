@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.execution import stage
+from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.parsing import readable_number
 from tillroll.operators.coercion import coerce_date
 from tillroll.operators.joins import join_lookup
@@ -24,9 +25,8 @@ ROW_KEY = tuple(key for keys in FIELD_KEYS.values() for key in keys)
 def with_row_key(orders: DataFrame) -> DataFrame:
     """Add the `ROW_KEY` columns: each number's value, or else its unreadable text."""
     parsed = orders.withColumns({f"{name}_value": readable_number(name) for name in NUMBER_COLUMNS})
-    return parsed.selectExpr(
-        "*", *[f"IF({name}_value IS NULL, {name}, NULL) AS {name}_unreadable" for name in NUMBER_COLUMNS]
-    )
+    texts = [f"IF({n}_value IS NULL, {n}, NULL) AS {n}_unreadable" for n in NUMBER_COLUMNS]
+    return parsed.selectExpr("*", *texts)
 
 
 def typed_from_key(keyed: DataFrame, *extra: str, strict_dates: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def distinct_orders(orders: DataFrame, strict_dates: bool = False) -> DataFrame:
 
 def dedup_rows(orders: DataFrame) -> DataFrame:
     """One row per set of repeats, still as text, with the number of `copies`."""
-    groups = with_row_key(orders).groupBy(*ROW_KEY)
+    groups = with_row_key(orders).groupBy(sort_prefix(ROW_KEY), *ROW_KEY)
     spelled = groups.agg(
         F.expr(f"min(struct({', '.join(NUMBER_COLUMNS)})) AS spelling"),
         F.expr("count(*) AS copies"),

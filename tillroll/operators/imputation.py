@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.execution import in_parallel, staged
+from tillroll.execution import cached, in_parallel
 from tillroll.operators.quantiles import quantiles
 from tillroll.sources import storage
 from tillroll.sources.versions import VersionedFolder
@@ -45,7 +45,7 @@ def learn_fill_values(
     """The mode of each text column (ties: the smallest) and the exact median of each number."""
     if not number_columns:
         return _modes(value_counts(frame, text_columns))
-    with staged(value_counts(frame, text_columns, number_columns)) as counts:
+    with cached(value_counts(frame, text_columns, number_columns)) as counts:
         if not text_columns:
             return _medians(counts)
         modes, medians = in_parallel(

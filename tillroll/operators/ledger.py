@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.execution import evaluate_once
 from tillroll.functions.parsing import readable_date, readable_number, written_decimal
 from tillroll.functions.periods import month_start
 from tillroll.operators.coercion import date_features
@@ -11,6 +12,7 @@ from tillroll.operators.ranking import top_k_per_group
 from tillroll.schemas import NUMBER_COLUMNS, ORDER_COLUMNS, SALES_COLUMNS, TEXT_LENGTHS
 
 _TYPED_COLUMNS = ("order_date", *NUMBER_COLUMNS)
+_TOO_LONG = {name: f"char_length({name}) > {length}" for name, length in TEXT_LENGTHS.items()}
 
 
 def fit_to_ledger(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -18,12 +20,12 @@ def fit_to_ledger(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The second table keeps the original text and names the first `column_at_fault`.
     """
-    judged = _with_ledger_values(orders)
-    rejected = judged.where("column_at_fault IS NOT NULL")
-    return (
-        _ledger_rows(judged.where("column_at_fault IS NULL")),
-        rejected.select(*orders.columns, "column_at_fault"),
-    )
+    fitting = _with_ledger_values(orders).where("column_at_fault IS NULL")
+    # A rough test spares the second table from parsing the many rows that plainly fit.
+    large = [f"abs(try_cast({name} AS DOUBLE)) > 1e7" for name in NUMBER_COLUMNS]
+    suspects = orders.where(" OR ".join([*_TOO_LONG.values(), *large]))
+    rejected = _with_ledger_values(suspects).where("column_at_fault IS NOT NULL")
+    return _ledger_rows(fitting), rejected.select(*orders.columns, "column_at_fault")
 
 
 def usable_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,15 +53,11 @@ def _with_ledger_values(orders: DataFrame) -> DataFrame:
             "quantity_typed": written_decimal("quantity", "quantity_value", 10, 0).try_cast("int"),
         }
     )
-    misfits = {name: f"char_length({name}) > {length}" for name, length in TEXT_LENGTHS.items()}
-    misfits |= {name: f"{name}_value IS NOT NULL AND {name}_typed IS NULL" for name in NUMBER_COLUMNS}
-    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in misfits.items())
-    values = ", ".join(f"{name}_typed" for name in _TYPED_COLUMNS)
-    # A filter cannot be pushed through a generator. Through a plain projection it would be, and
-    # would parse each field again for every place that mentions it.
-    return typed.selectExpr(
-        *orders.columns, f"inline(array(struct({values}, CASE {cases} END AS column_at_fault)))"
-    )
+    too_large = {n: f"{n}_value IS NOT NULL AND {n}_typed IS NULL" for n in NUMBER_COLUMNS}
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in (_TOO_LONG | too_large).items())
+    values = [f"{name}_typed" for name in _TYPED_COLUMNS]
+    judged = typed.selectExpr(*orders.columns, *values, f"CASE {cases} END AS column_at_fault")
+    return evaluate_once(judged, [*values, "column_at_fault"])
 
 
 def _ledger_rows(judged: DataFrame, *leading: str) -> DataFrame:
@@ -75,14 +73,21 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     return top_k_per_group(messages, ["order_id"], newest_first, 1, "_version").drop("_version")
 
 
-def merge_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace all rows of each changed order by its latest version, which carries a `feed_id`."""
-    untouched = join_lookup(base, changes.select("order_id"), ["order_id"], "left_anti")
-    return untouched.selectExpr(*SALES_COLUMNS, "bigint(NULL) AS feed_id").union(
-        latest_versions(changes).select(*SALES_COLUMNS, "feed_id")
+def unversioned(ledger: DataFrame) -> DataFrame:
+    """Ledger rows in the shape of changes. They come from no message, so any message wins."""
+    return ledger.selectExpr(
+        "bigint(NULL) AS feed_id", "CAST(NULL AS timestamp_ntz) AS sent_at", *SALES_COLUMNS
     )
 
 
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace all rows of each changed order by its latest version, stored or new."""
+    changed = changes.select("order_id")
+    untouched = join_lookup(stored, changed, ["order_id"], "left_anti")
+    rivals = join_lookup(stored.where("feed_id IS NOT NULL"), changed, ["order_id"], "left_semi")
+    return latest_versions(changes.unionByName(rivals)).unionByName(untouched)
+
+
 def monthly_movements(base: DataFrame, changes: DataFrame) -> DataFrame:
     """For each `month` that the changes touch: rows removed, rows added and the revenue moved."""
     removed = join_lookup(base, changes.select("order_id"), ["order_id"], "left_semi")

@@ -1,11 +1,11 @@
 """Exact quantiles of any number of values.
 
-Spark's exact `percentile` keeps all distinct values of a group in the memory of one task. Here
-the values are counted in ordered buckets instead, and only the bucket that holds a wanted rank is
-opened, with finer buckets if it is still crowded. No task sorts more than about `SORT_LIMIT` rows
-of one group.
+Spark's exact `percentile` keeps all distinct values of a group in the memory of one task, so it
+is used only for few values. Otherwise they are counted in ordered buckets, and only the bucket
+that holds a wanted rank is opened, with finer buckets if it is still crowded. No task sorts more
+than about `SORT_LIMIT` rows of one group.
 
-The input is a stored table with key columns (not null), a finite double `value` and the number
+The input is a stored or cached table with key columns (not null), a finite double `value` and the number
 of rows it stands for, `weight`. A value may be listed more than once.
 """
 
@@ -29,6 +29,13 @@ def quantiles(
     values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """One row per group: `value_count`, and `quantiles` interpolated between neighbours."""
+    if values.count() <= SORT_LIMIT:
+        wanted = ", ".join(f"{probability}D" for probability in probabilities)
+        return values.groupBy(*keys).agg(
+            F.expr("sum(weight) AS value_count"),
+            F.expr(f"percentile(value, array({wanted}), weight) AS quantiles"),
+        )
+
     places = [f"{probability}D * (total - 1)" for probability in probabilities]
     ranks = [f"{nearest}({place}) + 1" for place in places for nearest in ("floor", "ceil")]
     interpolated = []

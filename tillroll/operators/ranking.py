@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.execution import stage
+from tillroll.functions.buckets import sort_prefix
 from tillroll.operators.joins import join_lookup
 
 SINGLE_TASK_ROWS = 100_000
@@ -26,7 +27,7 @@ def top_k_per_group(
     Spark applies a limit on `row_number` in each map task as well, so even the largest group
     sends only `k` rows per task through the shuffle.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(sort_prefix(keys), *keys).orderBy(*order))
     return frame.withColumn(name, position).where(f"{name} <= {k}")
 
 
@@ -47,7 +48,9 @@ def with_rank(frame: DataFrame, by: str, name: str, descending: bool = False) ->
 
 def _ranks_by_range(ties: DataFrame, order: Column, ranges: int, name: str) -> DataFrame:
     """Rank within ranges of values, then shift each range by the rows that come before it."""
-    ranged = stage(ties.repartitionByRange(ranges, order).withColumn("part", F.spark_partition_id()))
+    # Storing the ranges pins their boundaries, which Spark chooses from a sample.
+    by_range = ties.repartitionByRange(ranges, order)
+    ranged = stage(by_range.withColumn("part", F.spark_partition_id()))
     sizes = dict(ranged.groupBy("part").sum("ties").collect())
     first_ranks = list(accumulate((sizes.get(part, 0) for part in range(ranges)), initial=1))
     ahead = F.sum("ties").over(Window.partitionBy("part").orderBy(order)) - F.col("ties")

@@ -6,7 +6,6 @@ from tillroll.operators import audit, cleaning, coercion, duplicates, imputation
 from tillroll.plans import inputs
 from tillroll.schemas import LABEL_COLUMNS
 from tillroll.sources.outputs import output_folder
-from tillroll.sources.tables import spread
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +15,12 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales with sketched medians, flagging the profits and quantities that were filled."""
-    return cleaning.approx_clean_sales(spread(inputs.raw_orders(spark, data_dir)))
+    return cleaning.approx_clean_sales(inputs.orders_to_parse(spark, data_dir))
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export without repeated rows, with the number of copies that each row had."""
-    return duplicates.dedup_rows(spread(inputs.raw_orders(spark, data_dir)))
+    return duplicates.dedup_rows(inputs.orders_to_parse(spark, data_dir))
 
 
 def coerce_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -71,7 +70,7 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what cleaning drops and fills, and write the dropped rows to `quarantine`."""
-    trace = audit.trace_cleaning(spread(inputs.raw_orders(spark, data_dir)))
+    trace = audit.trace_cleaning(inputs.orders_to_parse(spark, data_dir))
     quarantine = f"{output_folder(spark, output_dir)}/quarantine"
     audit.dropped_rows(trace).write.parquet(quarantine, "overwrite")
     return audit.cleaning_measures(trace)
@@ -79,7 +78,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the amounts that separate the dashboard's sales from the clean table's."""
-    return audit.reconcile_dashboard(spread(inputs.raw_orders(spark, data_dir)))
+    return audit.reconcile_dashboard(inputs.orders_to_parse(spark, data_dir))
 
 
 def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from tillroll.operators import bootstrap, charts, duplicates, profiling, sketche
 from tillroll.operators.coercion import coerce_numeric
 from tillroll.plans import inputs
 from tillroll.sources.outputs import output_folder, write_tables
-from tillroll.sources.tables import spread
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's apparent type, and its counts of present, missing and readable values."""
-    return profiling.schema_profile(spread(inputs.raw_orders(spark, data_dir)))
+    return profiling.schema_profile(inputs.orders_to_parse(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export are repeats, and of how many different rows."""
-    orders = spread(inputs.raw_orders(spark, data_dir))
+    orders = inputs.orders_to_parse(spark, data_dir)
     return duplicates.duplicate_count(duplicates.count_copies(orders))
 
 
@@ -68,7 +67,7 @@ def notebook_eda_report(
     Writes one folder per section, plus `schema_profile` and `describe_numeric`. With `strict`,
     an unreadable date fails the run.
     """
-    orders, folder = spread(inputs.raw_orders(spark, data_dir)), output_folder(spark, output_dir)
+    orders, folder = inputs.orders_to_parse(spark, data_dir), output_folder(spark, output_dir)
     sections, profile, _ = in_parallel(
         spark,
         [

@@ -8,13 +8,21 @@ from tillroll.models.features import select_features
 from tillroll.models.linear import LinearModel, fit_linear
 from tillroll.models.splitting import Split, train_test_split
 from tillroll.operators import cleaning
-from tillroll.sources.tables import read_table, spread
+from tillroll.sources.tables import read_for_parsing, read_table
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders")
 
 
+def orders_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "raw_orders")
+
+
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "order_feed")
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_ledger")
 
@@ -24,7 +32,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sales(spread(raw_orders(spark, data_dir)))
+    return cleaning.clean_sales(orders_to_parse(spark, data_dir))
 
 
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillroll.schemas import ORDER_COLUMNS
 from tillroll.sources import csv_files, synthetic, targets
 from tillroll.sources.ledger_table import LedgerTable, RevenueReport
 from tillroll.sources.outputs import output_folder
-from tillroll.sources.tables import read_table, spread
+from tillroll.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def _catalog_name(name: str, output_dir: str | None) -> str:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the uploaded CSV files as text. Malformed lines go to `quarantine`."""
-    quarantine = f"{output_folder(spark, output_dir)}/quarantine"
-    return csv_files.scan_uploads(_lines(spark, data_dir), quarantine)
+    return csv_files.scan_uploads(_lines(spark, data_dir), output_folder(spark, output_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw orders as CSV files to `export`, and return them as read back."""
     folder = f"{output_folder(spark, output_dir)}/export"
-    csv_files.write_export(spread(inputs.raw_orders(spark, data_dir)), folder)
+    csv_files.write_export(inputs.orders_to_parse(spark, data_dir), folder, "overwrite")
     return csv_files.read_export(spark, folder)
 
 
@@ -54,7 +53,7 @@ def csv_to_sales_table(
 ) -> DataFrame:
     """Clean all uploaded CSV files together, and replace the table `retail_sales` with them."""
     folder = output_folder(spark, output_dir)
-    target = targets.FolderTarget(f"{folder}/{targets.DEFAULT_TABLE}")
+    target = targets.FolderTarget(folder)
     targets.replace_sales_table(clean_sales(csv_scan(spark, data_dir, folder)), target)
     return target.read(spark)
 
@@ -77,7 +76,7 @@ def typed_sales_table(
     folder = output_folder(spark, output_dir)
     database = _catalog_name(targets.DEFAULT_DATABASE, output_dir)
     table = targets.create_typed_table(spark, f"{folder}/{targets.DEFAULT_DATABASE}", database)
-    fitting, rejected = fit_to_ledger(spread(inputs.raw_orders(spark, data_dir)))
+    fitting, rejected = fit_to_ledger(inputs.orders_to_parse(spark, data_dir))
     in_parallel(
         spark,
         [
@@ -95,7 +94,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     table = LedgerTable(spark, f"{folder}/ledger")
-    changes, unusable = usable_messages(read_table(spark, data_dir, "order_feed"))
+    changes, unusable = usable_messages(inputs.feed(spark, data_dir))
     in_parallel(
         spark,
         [
@@ -112,7 +111,7 @@ def monthly_revenue_refresh(
 ) -> DataFrame:
     """Restate the months of the stored `revenue_report` that the feed changes, and show how."""
     ledger = inputs.ledger(spark, data_dir)
-    changes, _ = usable_messages(read_table(spark, data_dir, "order_feed"))
+    changes, _ = usable_messages(inputs.feed(spark, data_dir))
     report = RevenueReport(spark, f"{output_folder(spark, output_dir)}/revenue_report")
     report.start_from(ledger)
     report.refresh(ledger, changes)

@@ -24,8 +24,8 @@ FITTED_IMPUTER = f"""{_FILLED_REQUESTS}
 
 
 def _levels(name: str) -> str:
-    levels = f"(SELECT list(DISTINCT {name} ORDER BY {name}) FROM labelled WHERE {name} IS NOT NULL)"
-    return f"coalesce({levels}, []) AS {name}_levels"
+    return f"""(SELECT coalesce(list(DISTINCT {name} ORDER BY {name}), []) FROM labelled
+                WHERE {name} IS NOT NULL) AS {name}_levels"""
 
 
 _ENCODED_REQUESTS = f"""{_FILLED_REQUESTS},
@@ -39,6 +39,5 @@ ONE_HOT_ENCODE = f"""{_ENCODED_REQUESTS}
 
 ASSEMBLE_FEATURES = f"""{_ENCODED_REQUESTS}
     SELECT request_id, region_indicators || category_indicators
-               || [x FOR x IN [quantity, profit, IF(EXISTS (FROM labelled), order_month, NULL)]
-                   IF x IS NOT NULL] AS features
+               || [x FOR x IN [quantity, profit, order_month] IF x IS NOT NULL] AS features
     FROM encoded"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, reports, trends
 from tillroll.plans import inputs
-from tillroll.sources.exports import read_orders_or_none
+from tillroll.sources.exports import read_orders_or_empty
 from tillroll.sources.home_page import publish_home_page
 from tillroll.sources.outputs import output_folder, write_tables
 from tillroll.sources.tables import table_path
@@ -84,8 +84,8 @@ def dashboard_summary(
     The bundle is looked for in `bundle_dir`, or where training into `output_dir` leaves it.
     """
     folder = output_folder(spark, output_dir)
-    orders = read_orders_or_none(spark, table_path(data_dir, "raw_orders"))
-    page = publish_home_page(orders, bundle_dir or f"{folder}/bundle", f"{folder}/home_page")
+    orders = read_orders_or_empty(spark, table_path(data_dir, "raw_orders"))
+    page = publish_home_page(orders, bundle_dir or f"{folder}/bundle", folder)
     return page.select(*dashboard.FIGURES)
 
 

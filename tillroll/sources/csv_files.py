@@ -85,14 +85,14 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     return rename_columns(split_fields(record_lines(lines)))
 
 
-def scan_uploads(lines: DataFrame, quarantine: str) -> DataFrame:
-    """`parse_orders`, after replacing the table at `quarantine` with the malformed lines."""
-    malformed_lines(lines).write.parquet(quarantine, "overwrite")
+def scan_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
+    """`parse_orders`, after writing the malformed lines to `<output_dir>/quarantine`."""
+    malformed_lines(lines).write.parquet(f"{output_dir}/quarantine", "overwrite")
     return parse_orders(lines)
 
 
 def parse_with_verdict(lines: DataFrame) -> DataFrame:
-    """All lines with content, plus `is_malformed` and the fields, which only then are unreliable."""
+    """All lines with content, with their fields, which mean nothing if `is_malformed`."""
     judged = lines.where(_HAS_CONTENT).selectExpr("*", f"NOT {_IS_WELL_FORMED} AS is_malformed")
     return rename_columns(split_fields(judged, *judged.columns))
 
@@ -103,10 +103,10 @@ def preview(lines: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return rename_columns(split_fields(first, "file_id", "line_no"))
 
 
-def write_export(orders: DataFrame, folder: str) -> None:
-    """Replace `folder` with headered CSV files of the nine order columns."""
+def write_export(orders: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write the nine order columns to `folder` as headered CSV files."""
     headed = orders.select(*schemas.ORDER_COLUMNS).toDF(*schemas.HEADER_COLUMNS)
-    writer = headed.write.mode("overwrite").option("maxRecordsPerFile", EXPORT_ROWS_PER_FILE)
+    writer = headed.write.mode(mode).option("maxRecordsPerFile", EXPORT_ROWS_PER_FILE)
     writer.csv(folder, emptyValue="", lineSep="\n", **_EXPORT_DIALECT)
 
 

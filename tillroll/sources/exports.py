@@ -19,7 +19,7 @@ def read_orders(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.read_export(spark, path, line_ending=None)
 
 
-def read_orders_or_none(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_orders`, with no rows if there is no export yet."""
     if not storage.exists(spark, path):
         log.warning("There is no order export at %s.", path)
@@ -36,8 +36,8 @@ def read_orders_or_sample(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_orders(orders: DataFrame, path: str) -> None:
-    """Replace the export at `path`, in the format that `read_orders` expects there."""
+    """Write a new export to `path`, in the format that `read_orders` expects there."""
     if path.rstrip("/").endswith(".parquet"):
-        orders.write.mode("overwrite").parquet(path)
+        orders.write.parquet(path)
     else:
         csv_files.write_export(orders, path)

@@ -16,9 +16,9 @@ _MODEL_FACTS = """model_name string,
                   regions array<string>, categories array<string>"""
 
 
-def publish_home_page(orders: DataFrame, bundle_dir: str, path: str) -> DataFrame:
-    """Replace `path` with the dashboard figures and the served model's facts, and read it back."""
-    spark = orders.sparkSession
+def publish_home_page(orders: DataFrame, bundle_dir: str, output_dir: str) -> DataFrame:
+    """Write the figures and the served model's facts to `<output_dir>/home_page`; return them."""
+    spark, path = orders.sparkSession, f"{output_dir}/home_page"
     facts = {"model_name": NOT_TRAINED, "metrics": [], "regions": [], "categories": []}
     if manifest := load_manifest(spark, bundle_dir):
         facts = {

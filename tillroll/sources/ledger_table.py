@@ -6,14 +6,12 @@ an order wins regardless of arrival, appending a change twice or out of order do
 stopped merge is simply run again.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.periods import month_label, month_start
-from tillroll.operators.ledger import latest_versions, merge_changes, monthly_movements
+from tillroll.operators.ledger import latest_versions, merge_changes, monthly_movements, unversioned
 from tillroll.sources.outputs import read_or_empty
 from tillroll.sources.versions import VersionedFolder
 
@@ -21,31 +19,12 @@ _REVENUE = "month date, revenue decimal(22,2)"
 _MOVEMENTS = "month date, revenue_moved decimal(22,2), rows_removed bigint, rows_added bigint"
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """The usable feed messages received since a snapshot was taken."""
-
-    spark: SparkSession
-    path: str
+def _log_changes(snapshot: str, changes: DataFrame) -> None:
+    latest_versions(changes).write.parquet(f"{snapshot}/changes", "append")
 
-    def append(self, changes: DataFrame) -> None:
-        versions = VersionedFolder(self.spark, self.path)
-        writer = latest_versions(changes).write.mode("append")
-        if current := versions.current():
-            writer.parquet(current)
-        else:
-            with versions.publish() as first:
-                writer.parquet(first)
 
-    def read(self) -> DataFrame:
-        current = VersionedFolder(self.spark, self.path).current()
-        return read_or_empty(self.spark, current, schemas.LEDGER_CHANGES)
-
-    def compact(self) -> None:
-        """Rewrite the many small appended files as few, without the superseded versions."""
-        latest = latest_versions(self.read())
-        with VersionedFolder(self.spark, self.path).publish() as compacted:
-            latest.write.parquet(compacted)
+def _logged_changes(spark: SparkSession, snapshot: str) -> DataFrame:
+    return read_or_empty(spark, f"{snapshot}/changes", schemas.LEDGER_CHANGES)
 
 
 class LedgerTable:
@@ -58,22 +37,31 @@ class LedgerTable:
     def start_from(self, ledger: DataFrame) -> None:
         """Store the initial rows, unless an earlier run has completed that."""
         if self._snapshots.current() is None:
-            with self._snapshots.publish() as snapshot:
-                ledger.select(*schemas.SALES_COLUMNS).write.parquet(f"{snapshot}/rows")
-
-    @property
-    def changes(self) -> ChangeLog:
-        return ChangeLog(self._spark, f"{self._snapshots.require_current()}/changes")
+            self._take_snapshot(unversioned(ledger))
 
     def upsert(self, changes: DataFrame) -> None:
         """Add new orders and replace corrected ones, unless a later version is already stored."""
-        self.changes.append(changes)
+        _log_changes(self._snapshots.require_current(), changes)
 
     def read(self) -> DataFrame:
         """The current rows. `feed_id` names the message behind a row, if there is one."""
-        reader = self._spark.read.schema(schemas.ORDER_LEDGER)
-        base = reader.parquet(f"{self._snapshots.require_current()}/rows")
-        return merge_changes(base, self.changes.read())
+        return self._merged().select(*schemas.SALES_COLUMNS, "feed_id")
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, which makes reading cheap again.
+
+        No upsert may run meanwhile.
+        """
+        self._take_snapshot(self._merged())
+
+    def _merged(self) -> DataFrame:
+        snapshot = self._snapshots.require_current()
+        stored = self._spark.read.schema(schemas.LEDGER_CHANGES).parquet(f"{snapshot}/rows")
+        return merge_changes(stored, _logged_changes(self._spark, snapshot))
+
+    def _take_snapshot(self, rows: DataFrame) -> None:
+        with self._snapshots.publish() as snapshot:
+            rows.write.parquet(f"{snapshot}/rows")
 
 
 class RevenueReport:
@@ -94,9 +82,8 @@ class RevenueReport:
     def refresh(self, ledger: DataFrame, changes: DataFrame) -> None:
         """Restate the months that changes touch. `ledger` is the one the report started from."""
         snapshot = self._snapshots.require_current()
-        log = ChangeLog(self._spark, f"{snapshot}/changes")
-        log.append(changes)
-        movements = monthly_movements(ledger, log.read()).withColumn(
+        _log_changes(snapshot, changes)
+        movements = monthly_movements(ledger, _logged_changes(self._spark, snapshot)).withColumn(
             "revenue_moved", F.expr("CAST(revenue_moved AS decimal(22,2))")
         )
         with VersionedFolder(self._spark, f"{snapshot}/restated").publish() as restated:

@@ -16,8 +16,8 @@ TABLE_SCHEMAS = {
 # A backlog is worked off in micro-batches of this size, so a restart repeats no more than that.
 MAX_BYTES_PER_TRIGGER = 512 * 1024**3
 
-# A scan is spread out when it would leave this many cores per split.
-IDLE_CORES_PER_SPLIT = 4
+# Files of these sizes are worth several tasks, but Spark does not split them.
+SINGLE_SPLIT_BYTES = range(256 * 1024, 4 * 1024**2)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,12 +39,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of very few splits over all cores, ahead of costly parsing.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a table of orders whose every field is about to be parsed.
 
-    Large tables have more splits than cores and pass through without a shuffle.
+    A lone small file would be parsed by a single core, so its rows are dealt out first. That is
+    done by order id, which also spares a later search for repeats its own shuffle. Larger tables
+    have enough splits and are not touched.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * IDLE_CORES_PER_SPLIT <= cores:
-        return scan.repartition(cores)
-    return scan
+    orders, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if storage.is_file(spark, path) and storage.file_size(spark, path) in SINGLE_SPLIT_BYTES:
+        return orders.repartition(spark.sparkContext.defaultParallelism, "order_id")
+    return orders

@@ -16,15 +16,15 @@ DEFAULT_TABLE = "retail_sales"
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """A folder of Parquet files."""
+    """Parquet files in `<folder>/retail_sales`. Nothing else in the folder is touched."""
 
-    path: str
+    folder: str
 
     def replace(self, sales: DataFrame) -> None:
-        sales.write.mode("overwrite").parquet(self.path)
+        sales.write.parquet(f"{self.folder}/{DEFAULT_TABLE}", "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.CLEAN_SALES).parquet(self.path)
+        return spark.read.schema(schemas.CLEAN_SALES).parquet(f"{self.folder}/{DEFAULT_TABLE}")
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,8 @@ class JdbcTarget:
         sales.write.jdbc(self.url, self.table, mode="overwrite", properties=tuning)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(
-            self.url, self.table, column="order_month", lowerBound=1, upperBound=13, numPartitions=12
-        )
+        by_month = {"column": "order_month", "lowerBound": 1, "upperBound": 13, "numPartitions": 12}
+        return spark.read.jdbc(self.url, self.table, **by_month)
 
 
 Target = FolderTarget | CatalogTarget | JdbcTarget

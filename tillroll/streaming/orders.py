@@ -1,12 +1,13 @@
 """Streams that bring orders into tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.execution import in_parallel
+from tillroll.execution import in_parallel, write_and_read
 from tillroll.operators.cleaning import drop_missing, drop_reason
 from tillroll.operators.coercion import coerce_orders, date_features
 from tillroll.operators.duplicates import ROW_KEY, with_row_key
@@ -31,12 +32,9 @@ def ingest_csv(lines: DataFrame, home: StreamFolder) -> DataFrame:
     state holds a SHA-256 digest per record instead of the record itself.
     """
     records = with_row_key(csv_files.parse_with_verdict(lines))
-    # Adding zero turns -0.0 into 0.0, which is the same value but not the same JSON.
-    fields = [f"{name} + 0D AS {name}" if name.endswith("_value") else name for name in ROW_KEY]
-    identity = f"IF(is_malformed, 'line ' || line_text, to_json(struct({', '.join(fields)})))"
-    digested = records.selectExpr(
-        *lines.columns, "is_malformed", *schemas.ORDER_COLUMNS, f"unhex(sha2({identity}, 256)) AS digest"
-    )
+    identity = f"IF(is_malformed, 'line ' || line_text, to_json(struct({', '.join(ROW_KEY)})))"
+    digest = f"unhex(sha2({identity}, 256)) AS digest"
+    digested = records.selectExpr(*lines.columns, "is_malformed", *schemas.ORDER_COLUMNS, digest)
 
     def route(batch: DataFrame) -> dict[str, DataFrame]:
         typed = date_features(coerce_orders(batch))
@@ -91,12 +89,10 @@ def upsert_feed(feed: DataFrame, table: LedgerTable, home: StreamFolder) -> None
 
     def merge(batch: DataFrame, number: int) -> None:
         changes, unusable = usable_messages(batch)
+        quarantine = f"{home.path}/quarantine/batch={number}"
         in_parallel(
             batch.sparkSession,
-            [
-                lambda: table.upsert(changes),
-                lambda: unusable.write.parquet(f"{home.path}/quarantine/batch={number}", "overwrite"),
-            ],
+            [partial(table.upsert, changes), partial(write_and_read, unusable, quarantine)],
         )
 
     home.run(feed, merge)

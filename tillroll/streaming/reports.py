@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.execution import write_and_read
 from tillroll.functions.periods import month_label, month_start
-from tillroll.operators.coercion import coerce_date, coerce_numeric
+from tillroll.operators.coercion import coerce_orders
 from tillroll.operators.dashboard import dashboard_figures, dashboard_totals
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ledger import latest_versions
@@ -74,7 +74,7 @@ def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
 
 
 def _revenue_versions(feed: DataFrame) -> DataFrame:
-    typed = coerce_numeric(coerce_date(feed), ["sales"])
+    typed = coerce_orders(feed, ["sales"])
     return typed.where("order_id IS NOT NULL AND order_date IS NOT NULL AND sales > 0").select(
         "order_id",
         "sent_at",

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.execution import cached
 from tillroll.sources.outputs import read_or_empty, write_tables
 
 # No message is ever too late, so state is never evicted; RocksDB keeps it off the heap.
@@ -94,16 +95,6 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch for several writes, so its source and state are worked through once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open, just long enough for a query to copy them."""
