@@ -46,7 +46,8 @@ class DenseLinearModel:
         for name, fill in self.fills.items():
             values = rows[name].where(rows[name].notna(), fill)
             if name in TEXTS:
-                columns |= {f"{name.title()}: {level}": values == level for level in self.levels[name]}
+                for level in self.levels[name]:
+                    columns[f"{name.title()}: {level}"] = values == level
             else:
                 columns[name.title()] = values
         return pd.DataFrame(columns, rows.index).astype(float)

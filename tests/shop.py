@@ -34,7 +34,7 @@ ARROW_SCHEMAS = {
 ODD_TEXTS = ["", " ", "north", "North ", 'a,"b"\\', "it's ${x}", "é", "Ａ", "\U0001f600"]
 ODD_NUMBERS = ["0", "-0", "-4.5", " 3", "3.0", "+3.", ".5", "1E+02", "1.005", "2.675", "1e-400"]
 BAD_NUMBERS = ["", " ", "NaN", "inf", "1e999", "$5", "1,250", "2d", "3\n", "\t3", "0x1p3", "٣"]
-ODD_DATES = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-6-1", " 2024-06-01", "2024-06-01\n", ""]
+ODD_DATES = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-6-1", " 2024-06-01", "2024-06-01\n"]
 
 
 def write_file(path: Path, table: str, rows: list[dict]) -> None:
@@ -107,7 +107,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         numbers = [*ODD_NUMBERS, *BAD_NUMBERS]
         too_large = ["99999999.994", "99999999.995", "2147483647.4", "-2147483648.5"]
         return labels() | {
-            "order_date": usually(some_day().isoformat(), ODD_DATES),
+            "order_date": usually(some_day().isoformat(), [*ODD_DATES, ""]),
             "sales": usually(f"{dice.uniform(1, 900):.2f}", numbers),
             "profit": usually(f"{dice.uniform(-20, 90):.2f}", numbers + too_large),
             "quantity": usually(str(dice.randint(1, 9)), numbers + too_large),

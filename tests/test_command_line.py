@@ -71,7 +71,8 @@ def test_loading_and_watching_a_folder_of_uploads(spark, tillroll, tmp_path):
 
     tillroll("load-csv", folder=uploads, output=tmp_path, table="table:uploaded")
     assert sorted(spark.table("uploaded").toPandas().order_id) == ["A-1", "A-2"]
-    assert pd.read_parquet(tmp_path / "quarantine").file_path.str.endswith("a.csv").tolist() == [True]
+    (damaged_file,) = pd.read_parquet(tmp_path / "quarantine").file_path
+    assert damaged_file.endswith("a.csv")
 
 
 def test_generating_an_export_and_running_a_job_on_it(tillroll, tmp_path):

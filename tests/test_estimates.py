@@ -22,8 +22,8 @@ def test_approximate_cleaning_differs_only_in_its_medians(spark, data_dir):
     exact = run_sql(data_dir, cleaning_sql.CLEAN_SALES).drop_columns(["profit", "quantity"])
     assert_rows(found.select(exact.column_names), tuples(exact))
 
-    usable = sql_frame(data_dir, distinct_typed("raw_orders")).dropna(subset=["order_date", "sales"])
-    rows = found.toPandas()
+    typed = sql_frame(data_dir, distinct_typed("raw_orders"))
+    usable, rows = typed.dropna(subset=["order_date", "sales"]), found.toPandas()
     for name in ("profit", "quantity"):
         fills, values = set(rows[name][rows[f"{name}_filled"]]), usable[name].dropna()
         assert len(fills) == (0 < len(values) < len(usable))
@@ -55,8 +55,9 @@ def test_distinct_counts(spark, data_dir):
     exact = run_sql(
         data_dir,
         """SELECT period, count(*), count(DISTINCT order_id), count(DISTINCT product_name)
-           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all'])
-                     AS period FROM order_ledger WHERE order_date IS NOT NULL) GROUP BY period""",
+           FROM (SELECT *, strftime(order_date, unnest(['%Y-%m', '%Y', 'all'])) AS period
+                 FROM order_ledger WHERE order_date IS NOT NULL)
+           GROUP BY period""",
     )
     found = sorted(exploration.approx_distinct_counts(spark, data_dir).collect())
     for estimate, truth in zip(found, sorted(tuples(exact)), strict=True):

@@ -109,7 +109,8 @@ def test_cross_validation_learns_everything_from_the_other_folds(spark, small_di
         train, test = rows[rows.fold != fold], rows[rows.fold == fold]
         predictions = brute_force.DenseLinearModel(train).predict(test)
         expected.append((fold, *brute_force.metrics(test.sales, predictions)))
-    assert_rows(results.where("model = 'Linear Regression'").drop("model", "is_best"), expected, 1e-8)
+    linear = results.where("model = 'Linear Regression'").drop("model", "is_best")
+    assert_rows(linear, expected, 1e-8)
 
     table = results.toPandas()
     assert Counter(table[table.is_best].model) == {table.groupby("model").rmse.mean().idxmin(): 5}

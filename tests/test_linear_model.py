@@ -30,12 +30,11 @@ def test_coefficients_are_the_smallest_least_squares_fit(spark, data_dir, dense)
 
 
 def test_dependent_and_constant_inputs_share_their_effect(spark, tables):
-    folder = tables(
-        order_ledger=[
-            booked(region=f"R{n % 3}", category=f"C{n % 3}", quantity=n, profit=0.1 * n + 7, sales=n * n)
-            for n in range(1, 40)
-        ]
-    )
+    def order(n: int) -> dict:
+        twins = {"region": f"R{n % 3}", "category": f"C{n % 3}"}
+        return booked(**twins, quantity=n, profit=0.1 * n + 7, sales=n * n)
+
+    folder = tables(order_ledger=[order(n) for n in range(1, 40)])
     expected = DenseLinearModel(brute_force.labelled_rows(folder))
     assert_rows(modelling.linear_regression(spark, folder), expected.terms(), 1e-7)
 
@@ -70,7 +69,7 @@ def test_ablation_refits_without_each_input(spark, data_dir):
         for name in ("none", *features.INPUTS)
     }
     full = measured["none"][1]
-    expected = [(name, *found, found[1] / full if full else None) for name, found in measured.items()]
+    expected = [(name, *row, row[1] / full if full else None) for name, row in measured.items()]
     assert_rows(modelling.feature_ablation(spark, data_dir), expected, 1e-8)
 
 
@@ -107,10 +106,13 @@ def test_intervals_are_calibrated_per_category_or_overall(spark, data_dir, dense
 def test_retraining_includes_the_feed(spark, data_dir):
     merged = LABELLED_ROWS.replace("order_ledger", f"({loading_sql.LEDGER_UPSERT})")
     clean = brute_force.clean_sales(data_dir)
-    current, retrained = [
-        (len(rows), *brute_force.rounded_metrics(clean.sales, DenseLinearModel(rows).predict(clean)))
-        for rows in (brute_force.labelled_rows(data_dir), sql_frame(data_dir, merged))
-    ]
+
+    def measure(rows) -> tuple:
+        predictions = DenseLinearModel(rows).predict(clean)
+        return len(rows), *brute_force.rounded_metrics(clean.sales, predictions)
+
+    current = measure(brute_force.labelled_rows(data_dir))
+    retrained = measure(sql_frame(data_dir, merged))
     better = bool(retrained[2] < current[2])
     expected = [("current", *current, not better), ("retrained", *retrained, better)]
     assert_rows(serving.retrain_and_promote(spark, data_dir), expected)
@@ -146,7 +148,8 @@ def test_streamed_daily_errors(spark, data_dir, dense):
         f"""SELECT * FROM ({streams_sql.STREAM_CLEAN_ORDERS})
             JOIN (SELECT DISTINCT feed_id, sent_at FROM order_feed) USING (feed_id)""",
     )
-    scored = messages.assign(day=messages.sent_at.dt.date, prediction=dense.predict(messages).clip(0))
+    served = dense.predict(messages).clip(0)
+    scored = messages.assign(day=messages.sent_at.dt.date, prediction=served)
     expected = brute_force.error_profile(scored, ["day"])
     assert_rows(streams.stream_model_error(spark, data_dir), expected, 1e-8)
 
@@ -172,7 +175,8 @@ def test_no_labelled_rows_give_no_rows(spark, tables, job):
 
 @pytest.mark.parametrize("job", ["feature_ablation", "prediction_intervals", "retrain_and_promote"])
 def test_no_clean_rows_give_no_rows(spark, tables, job):
-    assert JOBS[job](spark, tables(order_ledger=[booked()], score_requests=[request(1)])).collect() == []
+    folder = tables(order_ledger=[booked()], score_requests=[request(1)])
+    assert JOBS[job](spark, folder).collect() == []
 
 
 def test_metrics_without_a_model_count_nothing(spark, tables):

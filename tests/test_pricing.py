@@ -41,10 +41,9 @@ def test_product_models_tell_dependent_from_nearly_dependent_inputs(spark, table
     one_month = [booked(quantity=n, profit=n * n) for n in range(30)]
     products = {"tied": tied, "nearly": nearly, "one month": one_month, "rare": tied[1:]}
     rows = [row | {"product_name": name} for name, orders in products.items() for row in orders]
-    assert_rows(
-        pricing.product_models(spark, tables(order_ledger=rows)),
-        [("nearly", 31, 5.0, 2.0, 0.0, 0.0, 0.0), ("tied", 30, *[None] * 5), ("one month", 30, *[None] * 5)],
-    )
+    undetermined = [(name, 30, *[None] * 5) for name in ("tied", "one month")]
+    expected = [("nearly", 31, 5.0, 2.0, 0.0, 0.0, 0.0), *undetermined]
+    assert_rows(pricing.product_models(spark, tables(order_ledger=rows)), expected)
 
 
 @pytest.fixture
@@ -161,7 +160,8 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
     assert forecast[~forecast.is_backtest].actual_sales.isna().all()
 
     tested = forecast[forecast.is_backtest]
-    months = [(r.region, r.category, r.month_start.year, r.month_start.month) for r in tested.itertuples()]
+    keys = zip(tested.region, tested.category, tested.month_start)
+    months = [(region, category, start.year, start.month) for region, category, start in keys]
     np.testing.assert_allclose(tested.actual_sales, [actual.get(month, 0) for month in months])
     last_year = [actual.get((*series, year - 1, month), 0) for *series, year, month in months]
     error = (tested.actual_sales - tested.forecast_sales).abs().sum()
@@ -180,7 +180,7 @@ def test_the_forecast_continues_a_clean_trend_and_season_without_peeking(spark,
 
     later = [in_month(40, sales=900_000), in_month(41, region="New", category="New")]
     changed = pricing.monthly_sales_forecast(spark, tables(order_ledger=rows + later))
-    before, after = [table.where("is_backtest").drop("actual_sales") for table in (forecast, changed)]
+    before, after = [run.where("is_backtest").drop("actual_sales") for run in (forecast, changed)]
     assert_rows(after.where("region = 'North'"), tuples(before))
     assert [row.forecast_sales for row in after.where("region = 'New'").collect()] == [0] * 12
 

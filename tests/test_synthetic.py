@@ -16,7 +16,8 @@ def ids(spark):
 
 def test_orders_follow_the_shops_rules(ids):
     orders = synthetic.generate_sales(ids).toPandas()
-    assert (orders.order_date.min(), orders.order_date.max()) == (synthetic.FIRST_DAY, synthetic.LAST_DAY)
+    assert orders.order_date.min() == synthetic.FIRST_DAY
+    assert orders.order_date.max() == synthetic.LAST_DAY
     assert set(orders.quantity) == set(range(1, 11)) and orders.sales.min() == 12
     shelves = orders[["category", "sub_category", "product_name"]].drop_duplicates().to_numpy()
     assert len(shelves) == 36

@@ -111,7 +111,8 @@ def test_the_home_page_without_data_or_model(spark, tmp_path, output):
 
 def test_a_rerun_that_the_linear_model_wins_leaves_nothing_of_the_forest(spark, tables, output):
     def train_on(power: int) -> str:
-        orders = [raw(order_id=str(n), quantity=str(n % 9 + 1), sales=str((n % 9 + 1) ** power)) for n in range(200)]
+        units = {str(number): number % 9 + 1 for number in range(200)}
+        orders = [raw(order_id=i, quantity=str(n), sales=str(n**power)) for i, n in units.items()]
         training.train(inputs.clean_sales(spark, tables(raw_orders=orders)), output, trees=10)
         return load_bundle(spark, f"{output}/bundle").model.name
 

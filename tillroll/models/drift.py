@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
+from tillroll.execution import in_parallel, stage
 from tillroll.functions.periods import month_label, month_start
 from tillroll.models.features import TEXT_INPUTS
 from tillroll.operators.imputation import value_counts
@@ -19,27 +19,31 @@ def request_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
     Text is compared value by value, and numbers in bins cut at the training deciles. A request
     is unseen if its text never occurred in training, or its number lies outside their range.
     """
-    learned = stage(value_counts(training, TEXT_INPUTS, NUMBER_FIELDS))
-    ranks = [f"greatest(1, ({k} * total + {NUMBER_BINS - 1}) DIV {NUMBER_BINS})" for k in range(NUMBER_BINS + 1)]
-    found = order_statistics(learned.where("value IS NOT NULL"), ["column_name"], ranks)
-    edges = {row.column_name: row.ranked for row in found.collect()}
-
     by_month = requests.withColumn("month", month_start("requested_at"))
+    learned, requested = in_parallel(
+        training.sparkSession,
+        [
+            lambda: stage(value_counts(training, TEXT_INPUTS, NUMBER_FIELDS)),
+            lambda: stage(value_counts(by_month, TEXT_INPUTS, NUMBER_FIELDS, ["month"])),
+        ],
+    )
+    edges = _bin_edges(learned)
+    known = _binned(learned, edges).groupBy("column_name", "bin").agg(F.expr("sum(weight) known"))
     asked = (
-        _binned(value_counts(by_month, TEXT_INPUTS, NUMBER_FIELDS, ["month"]), edges)
+        _binned(requested, edges)
         .groupBy("month", "column_name", "bin")
         .agg(F.expr("sum(weight) AS asked"), F.expr("sum(IF(out_of_range, weight, 0)) AS outside"))
     )
-    asked = stage(asked)
-    known = _binned(learned, edges).groupBy("column_name", "bin").agg(F.expr("sum(weight) AS known"))
 
     # These totals have one row per field, and one per field and calendar month.
     known_totals = learned.groupBy("column_name").agg(F.expr("sum(weight) AS training_count"))
-    asked_totals = asked.groupBy("month", "column_name").agg(F.expr("sum(asked) AS request_count"))
+    asked_totals = requested.groupBy("month", "column_name").agg(
+        F.expr("sum(weight) AS request_count")
+    )
     # Both sets of shares add up to 1, so half of all differences is the sum of the positive ones,
     # and bins that nobody asked for need no row.
     excess = "greatest(asked / request_count - coalesce(known, 0) / training_count, 0)"
-    unseen = "sum(IF(known IS NULL AND column_name IN ('region', 'category'), asked, outside))"
+    unseen = f"sum(IF(known IS NULL AND column_name IN {TEXT_INPUTS}, asked, outside))"
     return (
         asked.join(known, ["column_name", "bin"], "left")
         .join(F.broadcast(known_totals), "column_name", "left")
@@ -56,6 +60,16 @@ def request_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _bin_edges(counts: DataFrame) -> dict[str, list[float]]:
+    """Each number's minimum, its deciles (as values that occur) and its maximum."""
+    ranks = [
+        f"greatest(1, ({step} * total + {NUMBER_BINS - 1}) DIV {NUMBER_BINS})"
+        for step in range(NUMBER_BINS + 1)
+    ]
+    found = order_statistics(counts.where("value IS NOT NULL"), ["column_name"], ranks)
+    return {row.column_name: row.ranked for row in found.collect()}
+
+
 def _binned(counts: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
     """Add the `bin` and `out_of_range` to value counts, given each number's extremes and cuts."""
     bins, outside = ["text"], ["false"]

@@ -110,7 +110,7 @@ def _shop_forecast(history: dict[int, float], origin: int) -> dict[int, float]:
     Months without any order are gaps in the records rather than a lack of demand, and are skipped.
     """
     months, logs = np.array(list(history)), np.log(list(history.values()))
-    ratios = [sales / history[month - 12] for month, sales in history.items() if month - 12 in history]
+    ratios = [history[month] / history[month - 12] for month in history if month - 12 in history]
     growth = np.clip(np.median(ratios[-24:] or [1]), 1 / MAX_YEARLY_GROWTH, MAX_YEARLY_GROWTH)
     slope = np.log(growth) / 12
 

@@ -9,13 +9,14 @@ measures it on all rows and splits the cells along it, until the two figures mee
 
 import logging
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage, staged
+from tillroll.execution import small_frame, stage, staged
 from tillroll.functions.buckets import magnitude_bucket
 from tillroll.operators.joins import join_lookup
 
@@ -39,10 +40,9 @@ def least_absolute_fit(
     """Coefficients, `mae` and `settled` for each category with enough complete rows."""
     finished = []
     with staged(sales.select("category", *_INPUTS, "sales").dropna()) as rows:
-        pending = stage(_refit(rows, 0, min_rows))
+        pending = _refit(rows, small_frame(sales.sparkSession, [], _STATE), 0, min_rows)
         for tried in range(1, max_passes + 1):
-            known = join_lookup(rows, pending.select("category", "fits"), ["category"])
-            state = stage(_refit(known, tried, min_rows))
+            state = _refit(rows, pending, tried, min_rows)
             finished.append(state.where("settled"))
             pending = state.where("NOT settled")
             if pending.isEmpty():
@@ -56,10 +56,10 @@ def least_absolute_fit(
     )
 
 
-def _refit(rows: DataFrame, tried: int, min_rows: int) -> DataFrame:
-    """Measure the newest of the `tried` fits on all rows, and propose the next one."""
+def _refit(rows: DataFrame, pending: DataFrame, tried: int, min_rows: int) -> DataFrame:
+    """Measure the newest of each category's `tried` fits on all its rows, and propose the next."""
 
-    def propose(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    def propose(cells: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
         row_count = cells["row_count"].sum()
         if row_count < min_rows:
             return pd.DataFrame()
@@ -67,10 +67,17 @@ def _refit(rows: DataFrame, tried: int, min_rows: int) -> DataFrame:
         proposal, lower_bound = _minimise_absolute_error(design, cells["sales"].to_numpy())
         mae, lowest = cells["error"].sum() / row_count, max(lower_bound / row_count, 0)
         settled = mae - lowest <= max(RELATIVE_GAP * lowest, ABSOLUTE_GAP)
-        earlier = cells["fits"].iloc[0] if tried else []
-        return pd.DataFrame([(key[0], row_count, [proposal, *earlier], mae, settled)])
-
-    return _cells(rows, tried).groupBy("category").applyInPandas(propose, _STATE)
+        fits = [proposal, *chain.from_iterable(earlier["fits"])]
+        return pd.DataFrame([(cells["category"].iloc[0], row_count, fits, mae, settled)])
+
+    fits = pending.select("category", "fits")
+    cells = _cells(join_lookup(rows, fits, ["category"]) if tried else rows, tried)
+    # The cells are few bytes but much work, so adaptive execution must not merge their tasks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cell_groups, fit_groups = [
+        side.repartition(cores, "category").groupBy("category") for side in (cells, fits)
+    ]
+    return stage(cell_groups.cogroup(fit_groups).applyInPandas(propose, _STATE))
 
 
 def _cells(rows: DataFrame, tried: int) -> DataFrame:
@@ -91,11 +98,10 @@ def _cells(rows: DataFrame, tried: int) -> DataFrame:
         F.expr("(order_month - 1) DIV 3"),
         *[F.expr(f"{error(fit)} > 0") for fit in range(1, tried)],
     ]
-    carried = ["category", "fits"] if tried else ["category"]
     sums = [f"sum({name}) AS {name}" for name in (*_INPUTS, "sales")]
     sums += ["sum(abs(error)) AS error", "count(*) AS row_count"]
-    cells = measured.groupBy(*carried, *keys).agg(*map(F.expr, sums))
-    return cells.select(*carried, *_INPUTS, "sales", "error", "row_count")
+    cells = measured.groupBy("category", *keys).agg(*map(F.expr, sums))
+    return cells.select("category", *_INPUTS, "sales", "error", "row_count")
 
 
 def _minimise_absolute_error(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:

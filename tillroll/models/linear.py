@@ -171,9 +171,8 @@ def _pool(segments: list[Row], encoder: FeatureEncoder) -> NormalEquations:
 
     levels = [(name, level) for name in TEXT_INPUTS for level in encoder.levels[name]]
     slot_of = {level: slot for slot, level in enumerate(levels)}
-    segment_slots = [
-        [slot_of[name, level] for level in filled(name)] for name in TEXT_INPUTS if encoder.levels[name]
-    ]
+    texts = [name for name in TEXT_INPUTS if encoder.levels[name]]
+    segment_slots = [[slot_of[name, level] for level in filled(name)] for name in texts]
     together = np.zeros((len(levels), len(levels)))
     mixed = np.zeros((len(levels), len(measures)))
     for slots in segment_slots:

@@ -8,6 +8,7 @@ determinant of exactly zero, with no tolerance to tune.
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from operator import mul
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ def product_models(dated_sales: DataFrame, min_rows: int = MIN_PRODUCT_ROWS) ->
 
     They are null if the inputs do not determine them, as when all orders fall in one month.
     """
-    whole = dated_sales.dropna(subset=["product_name", "quantity", "profit"]).selectExpr(
-        "product_name", *[f"CAST({value} AS decimal(10,0)) AS {name}" for name, value in _VARIABLES.items()]
-    )
+    complete = dated_sales.dropna(subset=["product_name", "quantity", "profit"])
+    variables = [f"CAST({value} AS decimal(10,0)) AS {name}" for name, value in _VARIABLES.items()]
+    whole = complete.selectExpr("product_name", *variables)
     names = list(_VARIABLES)
     sums = [f"sum({name})" for name in names] + [f"sum({names[i]} * {names[j]})" for i, j in _PAIRS]
     moments = whole.groupBy("product_name").agg(
@@ -60,8 +61,8 @@ def _solve(n: int, moments: Sequence) -> tuple[float, ...]:
     if divisor == 0:
         return (math.nan,) * 5
     slopes = [_determinant([*inputs[:k], target, *inputs[k + 1 :]]) for k in range(3)]
-    offset = sums[3] * divisor - sum(slope * total for slope, total in zip(slopes, sums))
-    unexplained = scatter[3][3] * divisor - sum(slope * cross for slope, cross in zip(slopes, target))
+    offset = sums[3] * divisor - sum(map(mul, slopes, sums))
+    unexplained = scatter[3][3] * divisor - sum(map(mul, slopes, target))
     return (
         offset / (100 * n * divisor),
         slopes[0] / (100 * divisor),

@@ -46,26 +46,28 @@ def fit_price_factors(dated_sales: DataFrame, max_passes: int = MAX_PASSES) -> F
         .agg(F.expr("sum(quantity) AS units"), F.expr("double(sum(sales)) AS total_sales"))
     )
     levels, sales, units = _level_totals(cells)
+    slotted = cells.withColumns({f"{name}_slot": _slot(name, levels) for name in DIMENSIONS})
     dimension_of = np.array([DIMENSIONS.index(dimension) for dimension, _ in levels], dtype=int)
-    log_factors, error = np.log(sales / units), 0.0
-    if levels:
-        log_factors[dimension_of > 0] -= np.log(sales.sum() / units.sum())
-        for _ in range(max_passes):
-            shared = _fitted_sales_by_pair(cells, levels, log_factors)
-            error = np.abs(shared.diagonal() / sales - 1).max()
-            if error <= TOLERANCE:
-                break
-            log_factors += _newton_step(shared, sales, dimension_of)
+
+    log_factors = np.where(dimension_of == 0, np.log(sales / units), 0)
+    for _ in range(max_passes):
+        shared = _fitted_sales_by_pair(slotted, log_factors)
+        error = np.abs(shared.diagonal() / sales - 1).max(initial=0)
+        if error <= TOLERANCE:
+            break
+        log_factors += _newton_step(shared, sales, dimension_of)
 
     settled = bool(error <= TOLERANCE)
     if not settled:
         log.warning("The price factors have not settled: a total is still off by %.2g.", error)
+    centred = _centred(log_factors, dimension_of)
     factors = small_frame(
         cells.sparkSession,
-        [(*level, factor, settled) for level, factor in zip(levels, _centred(log_factors, dimension_of))],
+        [(*level, factor, settled) for level, factor in zip(levels, centred)],
         "dimension string, level_name string, factor double, settled boolean",
     )
-    return FactorFit(cells.withColumn("fitted_price", _price(levels, log_factors)), factors, settled)
+    fitted = slotted.selectExpr(*cells.columns, f"{_price(log_factors)} AS fitted_price")
+    return FactorFit(fitted, factors, settled)
 
 
 def _level_totals(cells: DataFrame) -> tuple[list[_Level], np.ndarray, np.ndarray]:
@@ -87,26 +89,23 @@ def _slot(dimension: str, levels: list[_Level]) -> Column:
     return place.cast("int") - 1
 
 
-def _price(levels: list[_Level], log_factors: np.ndarray) -> Column:
-    table = F.lit(log_factors)
-    return F.exp(sum(F.get(table, _slot(dimension, levels)) for dimension in DIMENSIONS))
+def _price(log_factors: np.ndarray) -> str:
+    """SQL for a cell's fitted price, given its three slots."""
+    listed = ", ".join(f"{value!r}D" for value in log_factors.tolist())
+    table = f"CAST(array({listed}) AS array<double>)"
+    return f"exp({' + '.join(f'{table}[{name}_slot]' for name in DIMENSIONS)})"
 
 
-def _fitted_sales_by_pair(
-    cells: DataFrame, levels: list[_Level], log_factors: np.ndarray
-) -> np.ndarray:
+def _fitted_sales_by_pair(slotted: DataFrame, log_factors: np.ndarray) -> np.ndarray:
     """The fitted sales that each two levels share; the diagonal has each level's total."""
-    fitted = cells.select(
-        *[_slot(dimension, levels) for dimension in DIMENSIONS],
-        F.col("units") * _price(levels, log_factors),
-    ).toDF(*DIMENSIONS, "sales")
-    pairs = [f"{a}, {b}" for a, b in combinations(DIMENSIONS, 2)]
+    pairs = [f"{a}_slot, {b}_slot" for a, b in combinations(DIMENSIONS, 2)]
     sums = (
-        fitted.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)", "sales")
+        slotted.selectExpr("*", f"units * {_price(log_factors)} AS sales")
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)", "sales")
         .groupBy("a", "b")
         .sum("sales")
     )
-    shared = np.zeros((len(levels), len(levels)))
+    shared = np.zeros((len(log_factors), len(log_factors)))
     for a, b, sales in collect_at_most(sums, MAX_SEGMENTS, "pairs of region and category"):
         shared[a, b] = shared[b, a] = sales
     np.fill_diagonal(shared, shared.sum(axis=1) / (len(DIMENSIONS) - 1))

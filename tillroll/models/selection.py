@@ -167,7 +167,8 @@ def yearly_backtest(sales: DataFrame) -> DataFrame:
 def feature_ablation(equations: NormalEquations, test: DataFrame) -> DataFrame:
     """Measure the linear model without each input in turn. All six fits share their equations."""
     variants = {name: equations.solve(without=name).prediction() for name in ("none", *INPUTS)}
-    measured = compare_predictions(test.select("sales", *variants.values()).toDF("sales", *variants), list(variants), "left_out")
+    scored = test.select("sales", *variants.values()).toDF("sales", *variants)
+    measured = compare_predictions(scored, list(variants), "left_out")
     # This window sees the six rows of metrics.
     full_model = "max(IF(left_out = 'none', rmse, NULL)) OVER ()"
     return measured.selectExpr("*", f"try_divide(rmse, {full_model}) AS rmse_ratio")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.execution import stage
-from tillroll.functions.periods import month_label
+from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import date_features
 from tillroll.operators.duplicates import distinct_orders, duplicate_count
 from tillroll.operators.imputation import fill_missing, learn_fill_values
@@ -37,31 +37,40 @@ def correlation_chart(sales: DataFrame) -> DataFrame:
 
 def standard_charts(clean: DataFrame) -> dict[str, DataFrame]:
     """The five charts that accompany a training run."""
+    subtotals = _subtotals(clean)
     return {
-        "monthly_sales_trend": trend_chart(clean),
-        "sales_by_region": bar_chart(clean, "region", "sales"),
-        "sales_by_category": bar_chart(clean, "category", "sales"),
-        "profit_by_category": bar_chart(clean, "category", "profit"),
+        "monthly_sales_trend": trend_chart(subtotals),
+        "sales_by_region": bar_chart(subtotals, "region", "sales"),
+        "sales_by_category": bar_chart(subtotals, "category", "sales"),
+        "profit_by_category": bar_chart(subtotals, "category", "profit"),
         "correlation": correlation_chart(clean),
     }
 
 
 def exploratory_charts(orders: DataFrame, strict_dates: bool = False) -> dict[str, DataFrame]:
     """A first look at a raw export, which removes repeats and fills gaps but drops nothing else."""
-    typed = stage(distinct_orders(orders, strict_dates).drop("order_id", "sub_category", "product_name"))
+    distinct = distinct_orders(orders, strict_dates)
+    typed = stage(distinct.drop("order_id", "sub_category", "product_name"))
     fills = learn_fill_values(typed, ["region", "category"], ["profit"])
     sales = date_features(fill_missing(typed, fills))
+    subtotals = _subtotals(sales)
     return {
         "duplicates": duplicate_count(typed).selectExpr(
             "'rows' AS label", "double(duplicate_rows) AS amount"
         ),
-        "monthly_sales": trend_chart(sales),
-        "sales_by_region": bar_chart(sales, "region", "sales"),
-        "sales_by_category": bar_chart(sales, "category", "sales"),
+        "monthly_sales": trend_chart(subtotals),
+        "sales_by_region": bar_chart(subtotals, "region", "sales"),
+        "sales_by_category": bar_chart(subtotals, "category", "sales"),
         "correlation": correlation_chart(sales),
     }
 
 
+def _subtotals(sales: DataFrame) -> DataFrame:
+    """Sums per month, region and category, so that all charts of totals share one scan."""
+    groups = sales.groupBy(month_start("order_date").alias("order_date"), "region", "category")
+    return stage(groups.agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit")))
+
+
 def stack_charts(charts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """All charts in one table, each row led by its chart's name."""
     named = [chart.select(F.lit(name).alias(name_column), "*") for name, chart in charts.items()]

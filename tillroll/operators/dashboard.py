@@ -32,15 +32,11 @@ def dashboard_totals(orders: DataFrame) -> DataFrame:
 
 def _per_dimension(totals: DataFrame) -> DataFrame:
     """For `category` and for `region`: the grand totals and the `best` named group."""
-    groups = (
-        totals.unpivot(["row_count", "sales", "profit"], ["category", "region"], "dimension", "name")
-        .groupBy("dimension", "name")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("row_count", "sales", "profit")])
-    )
-    return groups.groupBy("dimension").agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in ("row_count", "sales", "profit")],
-        F.expr("min(struct(-sales, name, sales)) FILTER (WHERE name IS NOT NULL) AS best"),
-    )
+    measures = ["row_count", "sales", "profit"]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
+    best = F.expr("min(struct(-sales, name, sales)) FILTER (WHERE name IS NOT NULL) AS best")
+    named = totals.unpivot(measures, ["category", "region"], "dimension", "name")
+    return named.groupBy("dimension", "name").agg(*sums).groupBy("dimension").agg(*sums, best)
 
 
 def best_groups(totals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ HOT_KEY_SALTS = 1024
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner, left, semi or anti join of `rows` to `lookup`, which should be a stored table.
+    """Inner, left, semi or anti join of `rows` to a stored `lookup` with few rows per key.
 
     The lookup is measured first and broadcast if it is small, so `rows` is not shuffled at all.
     Otherwise the keys that are frequent in `rows` are salted, and only their lookup rows are

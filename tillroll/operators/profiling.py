@@ -17,8 +17,8 @@ CORRELATED_COLUMNS = ("sales", "profit", "quantity", "order_month", "order_year"
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """The number of nulls in each column."""
-    totals = frame.selectExpr(*[f"count_if(`{name}` IS NULL) AS `{name}`" for name in frame.columns])
-    return totals.unpivot([], None, "column_name", "null_count")
+    totals = [f"count_if(`{name}` IS NULL) AS `{name}`" for name in frame.columns]
+    return frame.selectExpr(*totals).unpivot([], None, "column_name", "null_count")
 
 
 def schema_profile(frame: DataFrame) -> DataFrame:
@@ -86,16 +86,23 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str] = CORRELATED_COL
     variance of a constant can come out a hair above zero.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
+
+    def offset(side: str) -> str:
+        overall = f"sum(n * {side}.mean) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
+        return f"{side}.mean - {overall} AS {side}_offset"
+
+    def spread(side: str) -> str:
+        return f"sqrt(sum(n * ({side}.variance + {side}_offset * {side}_offset)))"
+
+    together = "sum(n * (covariance + a_offset * b_offset))"
     measured = (
-        frame.selectExpr(*[f"double({name}) AS {name}" for name in columns])
-        .selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        _pair_moments(frame, columns, pairs)
+        .selectExpr("*", offset("a"), offset("b"))
         .groupBy("pair")
         .agg(
-            F.expr("count(*) AS pair_rows"),
-            F.expr("min(a) < max(a) AND min(b) < max(b) AS both_vary"),
-            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS pearson"),
+            F.expr("sum(n) AS pair_rows"),
+            F.expr("min(a.low) < max(a.high) AND min(b.low) < max(b.high) AS both_vary"),
+            F.expr(f"try_divide({together}, {spread('a')} * {spread('b')}) AS pearson"),
         )
     )
     numbers = {pair: number for number, (a, b) in enumerate(pairs) for pair in [(a, b), (b, a)]}
@@ -113,3 +120,30 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str] = CORRELATED_COL
                 WHEN both_vary AND abs(pearson) < 2 THEN greatest(-1D, least(1D, pearson))
            END AS correlation""",
     )
+
+
+def _pair_moments(
+    frame: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The moments of each numbered `pair` among rows with the same gaps.
+
+    Such rows share their column statistics across all pairs, so each is computed only once.
+    """
+    gaps = " + ".join(f"IF({name} IS NULL, {2**place}L, 0)" for place, name in enumerate(columns))
+    own = {
+        name: f"""struct(avg({name}) AS mean, var_pop({name}) AS variance,
+                         min({name}) AS low, max({name}) AS high)"""
+        for name in columns
+    }
+    entries = [
+        f"""struct({number} AS pair, count(*) AS n, {own[a]} AS a, {own[b]} AS b,
+                   {f"var_pop({a})" if a == b else f"covar_pop({a}, {b})"} AS covariance)"""
+        for number, (a, b) in enumerate(pairs)
+    ]
+    return (
+        frame.selectExpr(*[f"double({name}) AS {name}" for name in columns])
+        .groupBy(F.expr(gaps))
+        .agg(F.expr(f"array({', '.join(entries)}) AS entries"))
+        .selectExpr("inline(entries)")
+        .where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
+    )

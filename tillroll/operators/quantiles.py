@@ -5,8 +5,8 @@ is used only for few values. Otherwise they are counted in ordered buckets, and
 that holds a wanted rank is opened, with finer buckets if it is still crowded. No task sorts more
 than about `SORT_LIMIT` rows of one group.
 
-The input is a stored or cached table with key columns (not null), a finite double `value` and the number
-of rows it stands for, `weight`. A value may be listed more than once.
+The input is a stored or cached table with key columns (not null), a finite double `value` and
+the number of rows it stands for, `weight`. A value may be listed more than once.
 """
 
 from collections.abc import Sequence

@@ -143,9 +143,8 @@ def product_profit_rollup(ledger: DataFrame) -> DataFrame:
         F.expr("double(sum(sales)) AS total_sales"),
         F.expr("double(sum(profit)) AS total_profit"),
     )
-    return rolled.selectExpr(
-        "depth", "* EXCEPT (depth)", "IF(total_sales > 0, total_profit / total_sales, NULL) AS margin"
-    )
+    margin = "IF(total_sales > 0, total_profit / total_sales, NULL) AS margin"
+    return rolled.selectExpr("depth", "* EXCEPT (depth)", margin)
 
 
 def dimension_values(

@@ -102,9 +102,9 @@ _BRIDGE_SUMS = ", ".join(
 DASHBOARD_RECONCILIATION = f"""{_OUTCOMES}
     SELECT region, {_BRIDGE_SUMS} FROM outcomes WHERE sales IS NOT NULL GROUP BY region"""
 
+_COMPARED = {name: compared(name) if name in NUMBER_COLUMNS else name for name in ORDER_COLUMNS}
 _DIFFERING = ", ".join(
-    f"IF(count(DISTINCT [{compared(name) if name in NUMBER_COLUMNS else name}]) > 1, '{name}', NULL)"
-    for name in ORDER_COLUMNS
+    f"IF(count(DISTINCT [{value}]) > 1, '{name}', NULL)" for name, value in _COMPARED.items()
 )
 ORDER_ID_CONFLICTS = f"""
     SELECT order_id, count(*) AS versions, sum(copies)::BIGINT AS raw_rows,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel
+from tillroll.execution import in_parallel, write_and_read
 from tillroll.operators import bootstrap, charts, duplicates, profiling, sketches
 from tillroll.operators.coercion import coerce_numeric
 from tillroll.plans import inputs
@@ -72,11 +72,11 @@ def notebook_eda_report(
         spark,
         [
             lambda: write_tables(spark, charts.exploratory_charts(orders, strict), folder),
-            lambda: write_tables(spark, {"schema_profile": schema_profile(spark, data_dir)}, folder),
-            lambda: write_tables(spark, {"describe_numeric": describe_numeric(spark, data_dir)}, folder),
+            lambda: write_and_read(schema_profile(spark, data_dir), f"{folder}/schema_profile"),
+            lambda: write_and_read(describe_numeric(spark, data_dir), f"{folder}/describe_numeric"),
         ],
     )
-    missing = profile["schema_profile"].selectExpr("column_name AS label", "double(null_count) AS amount")
+    missing = profile.selectExpr("column_name AS label", "double(null_count) AS amount")
     return charts.stack_charts({"missing": missing, **sections}, "section")
 
 

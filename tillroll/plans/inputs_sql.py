@@ -1,15 +1,17 @@
 """DuckDB SQL for the readings and tables that many jobs start from."""
 
+from tillroll.schemas import LABEL_COLUMNS
+
 _NUMBER = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
-LABELS = "region, category, sub_category, product_name"
+LABELS = ", ".join(LABEL_COLUMNS)
 ORDER_FIELDS = f"order_id, order_date, {LABELS}, sales, profit, quantity"
 PERIOD = "year(order_date)::INT AS order_year, month(order_date)::INT AS order_month"
 
 
 def number(text: str) -> str:
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"IF(regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def day(text: str) -> str:
@@ -61,7 +63,7 @@ def distinct_typed(source: str) -> str:
 
 def filled(source: str, history: str) -> str:
     """Typed rows with all six fillable columns filled from the rows of `history`."""
-    texts = [f"coalesce({name}, {commonest(name, history)}) AS {name}" for name in LABELS.split(", ")]
+    texts = [f"coalesce({name}, {commonest(name, history)}) AS {name}" for name in LABEL_COLUMNS]
     return f"""SELECT * REPLACE ({", ".join(texts)},
                    coalesce(profit, (SELECT median(profit) FROM {history})) AS profit,
                    coalesce(quantity, (SELECT median(quantity) FROM {history})) AS quantity)

@@ -7,7 +7,8 @@ from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS, TEXT_LENGTHS
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 _RECORD = _FIELD + f"(?:,{_FIELD})?" * (len(ORDER_COLUMNS) - 1)
 _UNQUOTED_FIELDS = ", ".join(
-    f"""nullif(IF(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    f"""nullif(IF(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '')
+        AS {name}"""
     for name in ORDER_COLUMNS
 )
 
@@ -38,7 +39,7 @@ def _rounded(name: str, scale: int) -> str:
 
 
 def _fitting(source: str) -> str:
-    lengths = " AND ".join(f"coalesce(length({name}), 0) <= {n}" for name, n in TEXT_LENGTHS.items())
+    lengths = " AND ".join(f"ifnull(length({name}), 0) <= {n}" for name, n in TEXT_LENGTHS.items())
     return f"""
         SELECT * REPLACE (TRY_CAST(sales AS DECIMAL(10, 2)) AS sales,
                           TRY_CAST(profit AS DECIMAL(10, 2)) AS profit,

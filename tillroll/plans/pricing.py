@@ -27,7 +27,8 @@ def sales_factor_fit(
 ) -> DataFrame:
     """Unit prices as a product of category, region and month factors, written to `factors`."""
     fit = fit_price_factors(inputs.dated_sales(spark, data_dir))
-    fit.factors.coalesce(1).write.parquet(f"{output_folder(spark, output_dir)}/factors", "overwrite")
+    folder = output_folder(spark, output_dir)
+    fit.factors.coalesce(1).write.parquet(f"{folder}/factors", "overwrite")
     return fit.cells
 
 
@@ -43,5 +44,5 @@ def unit_price_clipping(
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next year's monthly sales per region and category, and last year's as a test of the method."""
+    """Next year's monthly sales per region and category, and last year's as a backtest."""
     return forecast.monthly_sales_forecast(inputs.dated_sales(spark, data_dir))

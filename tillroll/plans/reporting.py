@@ -47,7 +47,7 @@ def top_products_by_region_month(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, profit, margin and losses for the shop, its categories, sub-categories and products."""
+    """Sales, profit, margin and losses overall and per category, sub-category and product."""
     return reports.product_profit_rollup(inputs.ledger(spark, data_dir))
 
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default cache of compiled code has room for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import write_and_read
+from tillroll.execution import small_frame, write_and_read
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import coerce_orders
 from tillroll.operators.dashboard import dashboard_figures, dashboard_totals
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ledger import latest_versions
 from tillroll.operators.reports import best_sellers, product_totals
+from tillroll.schemas import RAW_ORDERS
 from tillroll.streaming.runner import StreamFolder
 
-_DASHBOARD_TOTALS = "region string, category string, row_count bigint, sales double, profit double"
 DASHBOARD = """row_count bigint, total_sales double, total_profit double,
                average_order_value double, best_category string, best_region string"""
 TOP_PRODUCTS = (
@@ -23,8 +23,6 @@ MONTHLY_REVENUE = "sales_month string, order_count bigint, monthly_revenue doubl
 # Withdrawing a version must undo its amount exactly, so amounts are decimals. The rare one that
 # is too large for that is `outsized`, and is tallied by its value until it is withdrawn.
 _AMOUNT = "decimal(24,10)"
-_VERSIONS = f"""order_id string, sent_at timestamp_ntz, feed_id bigint,
-                month date, amount {_AMOUNT}, outsized double, batch int"""
 _RUNNING_TOTALS = "month date, outsized double, order_count bigint, revenue decimal(38,10)"
 
 
@@ -33,7 +31,7 @@ def live_dashboard(orders: DataFrame, home: StreamFolder) -> DataFrame:
     home.publish(dashboard_totals(orders), "dashboard", dashboard_figures)
     figures = home.read("dashboard", DASHBOARD)
     if not figures.inputFiles():
-        return dashboard_figures(home.spark.createDataFrame([], _DASHBOARD_TOTALS))
+        return dashboard_figures(dashboard_totals(small_frame(home.spark, [], RAW_ORDERS)))
     return figures
 
 
@@ -56,9 +54,9 @@ def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
 
     def update(batch: DataFrame, number: int) -> None:
         log = f"{home.path}/versions"
-        latest_versions(_revenue_versions(batch)).write.parquet(f"{log}/batch={number}", "overwrite")
-        versions = home.spark.read.schema(_VERSIONS).parquet(log)
-        changes = _revenue_changes(versions.where(f"batch = {number}"), versions.where(f"batch < {number}"))
+        arrived = write_and_read(latest_versions(_revenue_versions(batch)), f"{log}/batch={number}")
+        logged = home.spark.read.schema(f"{arrived.schema.toDDL()}, batch int").parquet(log)
+        changes = _revenue_changes(arrived, logged.where(f"batch < {number}").drop("batch"))
         totals = (
             home.read(f"totals/batch={number - 1}", _RUNNING_TOTALS)
             .union(changes)
