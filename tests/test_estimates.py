@@ -55,7 +55,7 @@ def test_distinct_counts(spark, data_dir):
     exact = run_sql(
         data_dir,
         """SELECT period, count(*), count(DISTINCT order_id), count(DISTINCT product_name)
-           FROM (SELECT *, strftime(order_date, unnest(['%Y-%m', '%Y', 'all'])) AS period
+           FROM (SELECT *, order_date::TEXT AS day, unnest([day[:7], day[:4], 'all']) AS period
                  FROM order_ledger WHERE order_date IS NOT NULL)
            GROUP BY period""",
     )

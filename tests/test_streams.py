@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their input arrives and wherever they are stopped."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -42,7 +44,11 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> None:
         number = len(list(self._files.iterdir()))
-        shop.write_file(self._files / f"part-{number}.parquet", self._table, rows)
+        path = self._files / f"part-{number}.parquet"
+        shop.write_file(path, self._table, rows)
+        # Each file is stamped a month older than the last, like one restored from a backup.
+        stamp = time.time() - number * 30 * 86_400
+        os.utime(path, (stamp, stamp))
 
 
 @pytest.mark.parametrize("name", SOURCES)

@@ -17,14 +17,13 @@ from tillroll.models.scoring import score_requests
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.reports import report_pack
 from tillroll.plans.catalogue import JOBS
+from tillroll.plans.streams import stream_csv_ingest
 from tillroll.session import get_session
 from tillroll.sources import csv_files, exports, synthetic
 from tillroll.sources.home_page import publish_home_page
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.sources.outputs import write_tables
 from tillroll.sources.targets import parse_target, replace_sales_table
-from tillroll.streaming.orders import ingest_csv
-from tillroll.streaming.runner import StreamFolder
 
 # Holds the default for --table, which keeps a database password out of the process list.
 TABLE_VARIABLE = "TILLROLL_TABLE"
@@ -91,9 +90,7 @@ def load_csv(options: argparse.Namespace) -> None:
 
 def watch_csv(options: argparse.Namespace) -> None:
     """Append the distinct records of new CSV files in a folder to a typed table."""
-    spark = get_session()
-    home = StreamFolder(spark, options.output, options.interval)
-    _show(ingest_csv(csv_files.stream_lines(spark, options.folder), home))
+    _show(stream_csv_ingest(get_session(), options.folder, options.output, options.interval))
 
 
 def reports(options: argparse.Namespace) -> None:

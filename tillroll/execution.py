@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources import storage
@@ -65,12 +65,20 @@ def evaluate_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fenced.selectExpr(*[f"`{name}`" for name in frame.columns])
 
 
-def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
+def group_on_all_cores(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group summaries that are few bytes but much work, which Spark would pack into one task."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys).groupBy(*keys)
+
+
+def in_parallel(
+    spark: SparkSession, jobs: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     The actions inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import small_frame, stage, staged
+from tillroll.execution import group_on_all_cores, small_frame, stage, staged
 from tillroll.functions.buckets import magnitude_bucket
 from tillroll.operators.joins import join_lookup
 
@@ -72,12 +72,8 @@ def _refit(rows: DataFrame, pending: DataFrame, tried: int, min_rows: int) -> Da
 
     fits = pending.select("category", "fits")
     cells = _cells(join_lookup(rows, fits, ["category"]) if tried else rows, tried)
-    # The cells are few bytes but much work, so adaptive execution must not merge their tasks.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    cell_groups, fit_groups = [
-        side.repartition(cores, "category").groupBy("category") for side in (cells, fits)
-    ]
-    return stage(cell_groups.cogroup(fit_groups).applyInPandas(propose, _STATE))
+    groups = group_on_all_cores(cells, "category").cogroup(group_on_all_cores(fits, "category"))
+    return stage(groups.applyInPandas(propose, _STATE))
 
 
 def _cells(rows: DataFrame, tried: int) -> DataFrame:

@@ -97,9 +97,13 @@ class NormalEquations:
 
     def solve(self, without: str | None = None) -> LinearModel:
         """Fit the model, optionally as if the input named `without` did not exist."""
+        if not np.isfinite(self.scatter[-1, -1]):
+            raise OverflowError("some sales are too large to be squared, so no model can be fitted")
         spreads = np.sqrt(np.diag(self.scatter)[:-1])
         varies = spreads > _CONSTANT_TOLERANCE * np.abs(self.means[:-1]) * np.sqrt(self.row_count)
-        used = np.flatnonzero(varies & [name != without for name, _ in self.encoder.slots])
+        wanted = [name != without for name, _ in self.encoder.slots]
+        # An input with values too large to be squared would get a vanishing coefficient anyway.
+        used = np.flatnonzero(varies & np.isfinite(spreads) & wanted)
         scale = spreads[used]
 
         # Dependences are found on the correlation scale, where units do not matter.

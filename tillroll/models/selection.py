@@ -1,6 +1,7 @@
 """Comparing models: on a holdout, over folds, by forest size, by year and by input."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -8,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.execution import collect_at_most, small_frame
+from tillroll.execution import collect_at_most, in_parallel, small_frame
 from tillroll.models.bundle import SalesModel
 from tillroll.models.features import INPUTS, TrainingSets, fit_encoder, select_features
 from tillroll.models.forest import MAX_DEPTH, MIN_ROWS, TREES, ForestModel, fit_forest, fit_forests
-from tillroll.models.linear import NormalEquations, fit_linear, normal_equations
+from tillroll.models.linear import LinearModel, NormalEquations, fit_linear, normal_equations
 from tillroll.models.metrics import compare_predictions, regression_metrics, rounded
 from tillroll.models.splitting import FOLDS, Split, assign_folds, train_test_split
 
@@ -20,6 +21,8 @@ TOP_IMPORTANCES = 10
 TUNED_TREE_COUNTS = (50, 150)
 TUNED_DEPTHS = (4, 7, 10)
 MAX_YEARS = 9_999
+# One fold is prepared or scored while another grows its trees. Each holds a forest in memory.
+CONCURRENT_FOLDS = 2
 
 _METRICS = "test_rows bigint, rmse double, mae double, r2 double"
 COMPARISON = f"model string, train_rows bigint, {_METRICS}, is_best boolean"
@@ -97,20 +100,21 @@ def cross_validate(
         return small_frame(sales.sparkSession, [], FOLD_RESULTS)
 
     other_folds = TrainingSets("fold", f"array_remove(sequence(1, {folds}), part)", folds)
-    results: dict[str, list[Row]] = {}
-    # A forest's groves already run side by side; taking folds in turn holds one forest at a time.
-    for fold, equations in sorted(normal_equations(split.rows, other_folds).items()):
+    equations = normal_equations(split.rows, other_folds)
+
+    def measure(fold: int) -> dict[str, Row]:
         train, test = split.rows.where(f"fold != {fold}"), split.rows.where(f"fold = {fold}")
-        models = [equations.solve(), fit_forest(train, equations.encoder, trees, max_depth)]
-        measured = _by_first_column(score_models(models, test))
-        for model in models:
-            results.setdefault(model.name, []).append(measured[model.name])
+        forest = fit_forest(train, equations[fold].encoder, trees, max_depth)
+        return _by_first_column(score_models([equations[fold].solve(), forest], test))
 
-    best = min(results, key=lambda name: fmean(row.rmse for row in results[name]))
+    jobs = [partial(measure, fold) for fold in sorted(equations)]
+    results = in_parallel(sales.sparkSession, jobs, CONCURRENT_FOLDS)
+    names = (LinearModel.name, ForestModel.name)
+    best = min(names, key=lambda name: fmean(result[name].rmse for result in results))
     rows = [
-        (name, fold, *row[1:], name == best)
-        for name in results
-        for fold, row in enumerate(results[name], start=1)
+        (name, fold, *result[name][1:], name == best)
+        for name in names
+        for fold, result in enumerate(results, start=1)
     ]
     return small_frame(sales.sparkSession, rows, FOLD_RESULTS)
 

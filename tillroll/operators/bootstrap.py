@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
+from tillroll.execution import group_on_all_cores, stage
 from tillroll.operators.joins import join_lookup
 
 RESAMPLES = 1_000
@@ -69,7 +69,7 @@ def total_intervals(
         low, high = [round(float(total + end), 4) for end in np.quantile(changes, [tail, 1 - tail])]
         return pd.DataFrame([(dimension, level_name, histogram["weight"].sum(), total, low, high)])
 
-    return histograms.groupBy(*_GROUP, "total_sales").applyInPandas(
+    return group_on_all_cores(histograms, *_GROUP, "total_sales").applyInPandas(
         interval,
         """dimension string, level_name string, row_count bigint,
            total_sales double, ci_low double, ci_high double""",

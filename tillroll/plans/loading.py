@@ -16,10 +16,6 @@ from tillroll.sources.outputs import output_folder
 from tillroll.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_csv_lines")
-
-
 def _catalog_name(name: str, output_dir: str | None) -> str:
     """A run into scratch space gets a name of its own, and so never touches the real table."""
     return name if output_dir else f"{name}_{uuid.uuid4().hex}"
@@ -27,17 +23,18 @@ def _catalog_name(name: str, output_dir: str | None) -> str:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the uploaded CSV files as text. Malformed lines go to `quarantine`."""
-    return csv_files.scan_uploads(_lines(spark, data_dir), output_folder(spark, output_dir))
+    lines = csv_files.read_lines(spark, data_dir)
+    return csv_files.scan_uploads(lines, output_folder(spark, output_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of each uploaded file."""
-    return csv_files.preview(_lines(spark, data_dir))
+    return csv_files.preview(read_table(spark, data_dir, csv_files.LINES_TABLE))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded record with its file and line, under the reporting table's column names."""
-    records = csv_files.record_lines(_lines(spark, data_dir))
+    records = csv_files.record_lines(read_table(spark, data_dir, csv_files.LINES_TABLE))
     return coercion.rename_columns(csv_files.split_fields(records, "file_id", "line_no"))
 
 

@@ -39,5 +39,7 @@ ONE_HOT_ENCODE = f"""{_ENCODED_REQUESTS}
 
 ASSEMBLE_FEATURES = f"""{_ENCODED_REQUESTS}
     SELECT request_id, region_indicators || category_indicators
-               || [x FOR x IN [quantity, profit, order_month] IF x IS NOT NULL] AS features
+               || IF((SELECT count(quantity) FROM labelled) > 0, [quantity], [])
+               || IF((SELECT count(profit) FROM labelled) > 0, [profit], [])
+               || [order_month::DOUBLE] AS features
     FROM encoded"""

@@ -14,6 +14,7 @@ from tillroll.models.scoring import ANSWERS
 from tillroll.operators.cleaning import learn_order_fills
 from tillroll.operators.imputation import FillValues
 from tillroll.plans import inputs
+from tillroll.sources.csv_files import stream_lines
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.sources.outputs import output_folder
 from tillroll.sources.tables import stream_table
@@ -25,7 +26,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append uploaded CSV records to a typed table, each distinct record only once."""
-    lines = stream_table(spark, data_dir, "order_csv_lines")
+    lines = stream_lines(spark, data_dir)
     return orders.ingest_csv(lines, _home(spark, output_dir, interval))
 
 

@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.operators.coercion import rename_columns
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources.tables import MAX_BYTES_PER_TRIGGER
+from tillroll.sources import storage, tables
+
+LINES_TABLE = "order_csv_lines"
+_UPLOAD_NAMES = "*.{csv,CSV,csv.gz}"
 
 # A field is either quoted as a whole, with inner quotes doubled, or does not start with a quote.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
@@ -37,14 +40,20 @@ _EXPORT_DIALECT = {
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all uploads in `folder`, as `file_path` and `line_text`."""
-    return _name_lines(spark.read.text(folder))
+    """The `line_text` of all uploads in `folder`, with columns that tell where it came from.
+
+    The uploads are the folder's table of lines if it has one, and otherwise its CSV files.
+    """
+    if storage.exists(spark, tables.table_path(folder, LINES_TABLE)):
+        return tables.read_table(spark, folder, LINES_TABLE)
+    return _name_lines(spark.read.text(folder, pathGlobFilter=_UPLOAD_NAMES))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_lines`, picking up files as they are moved into the folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
-    return _name_lines(reader.text(folder))
+    if storage.exists(spark, tables.table_path(folder, LINES_TABLE)):
+        return tables.stream_table(spark, folder, LINES_TABLE)
+    return _name_lines(tables.file_stream(spark).text(folder, pathGlobFilter=_UPLOAD_NAMES))
 
 
 def _name_lines(text: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shop's five input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll import schemas
 from tillroll.sources import storage
@@ -15,6 +16,8 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in micro-batches of this size, so a restart repeats no more than that.
 MAX_BYTES_PER_TRIGGER = 512 * 1024**3
+# By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
 
 # Files of these sizes are worth several tasks, but Spark does not split them.
 SINGLE_SPLIT_BYTES = range(256 * 1024, 4 * 1024**2)
@@ -35,8 +38,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(path)
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(
+        maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge=MAX_FILE_AGE
+    )
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

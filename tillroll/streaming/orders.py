@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.execution import in_parallel, write_and_read
-from tillroll.operators.cleaning import drop_missing, drop_reason
+from tillroll.operators.cleaning import drop_reason
 from tillroll.operators.coercion import coerce_orders, date_features
-from tillroll.operators.duplicates import ROW_KEY, with_row_key
+from tillroll.operators.duplicates import ROW_KEY, typed_from_key, with_row_key
 from tillroll.operators.imputation import (
     FillValues,
     fill_missing,
@@ -33,19 +33,29 @@ def ingest_csv(lines: DataFrame, home: StreamFolder) -> DataFrame:
     """
     records = with_row_key(csv_files.parse_with_verdict(lines))
     identity = f"IF(is_malformed, 'line ' || line_text, to_json(struct({', '.join(ROW_KEY)})))"
-    digest = f"unhex(sha2({identity}, 256)) AS digest"
-    digested = records.selectExpr(*lines.columns, "is_malformed", *schemas.ORDER_COLUMNS, digest)
+    typed = typed_from_key(
+        records,
+        "is_malformed",
+        f"unhex(sha2({identity}, 256)) AS digest",
+        f"struct({', '.join(lines.columns)}) AS line",
+    )
+    reason = """CASE WHEN is_malformed THEN 'malformed'
+                     WHEN order_date IS NULL THEN 'no_date'
+                     WHEN sales IS NULL THEN 'no_sales' END"""
+    judged = typed.selectExpr(
+        *schemas.ORDER_COLUMNS,
+        "digest",
+        f"{reason} AS reason",
+        f"IF({reason} IS NULL, NULL, line) AS line",
+    )
 
     def route(batch: DataFrame) -> dict[str, DataFrame]:
-        typed = date_features(coerce_orders(batch))
-        reason = F.when(F.col("is_malformed"), "malformed").otherwise(drop_reason())
-        rejected = typed.where("is_malformed OR order_date IS NULL OR sales IS NULL")
         return {
-            "orders": drop_missing(typed.where("NOT is_malformed")).select(*schemas.SALES_COLUMNS),
-            "quarantine": rejected.select(*lines.columns, reason.alias("reason")),
+            "orders": date_features(batch.where("reason IS NULL").select(*schemas.ORDER_COLUMNS)),
+            "quarantine": batch.where("reason IS NOT NULL").select("line.*", "reason"),
         }
 
-    home.append(once_per(digested, "digest"), route)
+    home.append(once_per(judged, "digest"), route)
     return home.read("orders", schemas.CLEAN_SALES)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.execution import small_frame, write_and_read
+from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import coerce_orders
 from tillroll.operators.dashboard import dashboard_figures, dashboard_totals
@@ -86,9 +87,15 @@ def _revenue_versions(feed: DataFrame) -> DataFrame:
 def _revenue_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """For the orders that just arrived: plus their latest version, minus their previous one."""
     before = join_lookup(earlier, arrived.select("order_id"), ["order_id"], "left_semi")
-    withdrawn = latest_versions(before).selectExpr("month", "outsized", "-1L", "-amount")
-    counted = latest_versions(before.union(arrived)).selectExpr("month", "outsized", "1L", "amount")
-    return withdrawn.union(counted)
+    versions = before.selectExpr("*", "true AS is_earlier").union(arrived.selectExpr("*", "false"))
+    latest = "max(struct(sent_at, feed_id, month, outsized, amount))"
+    return (
+        versions.groupBy(sort_prefix(["order_id"]), "order_id")
+        .agg(F.expr(f"{latest} AS counted"), F.expr(f"{latest} FILTER (WHERE is_earlier) AS old"))
+        .selectExpr("stack(2, 1L, counted, -1L, old) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .selectExpr("version.month", "version.outsized", "sign", "int(sign) * version.amount")
+    )
 
 
 def _revenue_report(totals: DataFrame) -> DataFrame:
