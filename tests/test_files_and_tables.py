@@ -25,6 +25,7 @@ from tillroll.plans import (
 )
 from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS
 from tillroll.sources import storage, targets
+from tillroll.sources.outputs import read_or_empty, swap_in
 
 
 def test_any_text_survives_the_csv_export(spark, tables, output):
@@ -187,3 +188,12 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(session)
+
+
+def test_a_failed_swap_leaves_the_published_table(spark, output):
+    swap_in(spark.range(2), output)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        swap_in(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure'))"), output)
+    assert_rows(read_or_empty(spark, output, "id bigint"), [(0,), (1,)])
+    swap_in(spark.range(5, 6), output)
+    assert_rows(read_or_empty(spark, output, "id bigint"), [(5,)])

@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def train(options: argparse.Namespace) -> None:
     """Clean an export, chart it, compare both models and save the better one."""
     read = exports.read_orders_or_sample if options.sample_if_missing else exports.read_orders
-    clean = clean_sales(read(get_session(), options.orders))
+    clean = clean_sales(read(get_session(), options.orders), details=options.load_table)
     _show(training.train(clean, options.output, options.trees, options.max_depth))
     if options.load_table:
         replace_sales_table(clean, parse_target(options.table))

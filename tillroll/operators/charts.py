@@ -13,6 +13,7 @@ from tillroll.operators.duplicates import distinct_orders, duplicate_count
 from tillroll.operators.imputation import fill_missing, learn_fill_values
 from tillroll.operators.profiling import correlation_matrix
 from tillroll.operators.trends import monthly_sales_trend
+from tillroll.schemas import DETAIL_COLUMNS
 
 
 def group_totals(sales: DataFrame, key: str, measure: str) -> DataFrame:
@@ -49,8 +50,7 @@ def standard_charts(clean: DataFrame) -> dict[str, DataFrame]:
 
 def exploratory_charts(orders: DataFrame, strict_dates: bool = False) -> dict[str, DataFrame]:
     """A first look at a raw export, which removes repeats and fills gaps but drops nothing else."""
-    distinct = distinct_orders(orders, strict_dates)
-    typed = stage(distinct.drop("order_id", "sub_category", "product_name"))
+    typed = stage(distinct_orders(orders, strict_dates).drop(*DETAIL_COLUMNS))
     fills = learn_fill_values(typed, ["region", "category"], ["profit"])
     sales = date_features(fill_missing(typed, fills))
     subtotals = _subtotals(sales)

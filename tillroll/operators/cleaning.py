@@ -19,7 +19,7 @@ from tillroll.operators.imputation import (
     fill_missing,
     learn_fill_values,
 )
-from tillroll.schemas import LABEL_COLUMNS, NUMBER_COLUMNS
+from tillroll.schemas import DETAIL_COLUMNS, LABEL_COLUMNS, NUMBER_COLUMNS
 
 REQUIRED_COLUMNS = ("order_date", "sales")
 MEDIAN_FILLED_COLUMNS = ("profit", "quantity")
@@ -51,17 +51,19 @@ def drop_reason() -> Column:
 
 
 def learn_order_fills(typed: DataFrame) -> FillValues:
-    """Fill values for the four label columns, profit and quantity."""
-    return learn_fill_values(typed, LABEL_COLUMNS, MEDIAN_FILLED_COLUMNS)
+    """Fill values for profit, quantity and the label columns that are there."""
+    labels = [name for name in LABEL_COLUMNS if name in typed.columns]
+    return learn_fill_values(typed, labels, MEDIAN_FILLED_COLUMNS)
 
 
-def clean_sales(orders: DataFrame) -> DataFrame:
+def clean_sales(orders: DataFrame, details: bool = True) -> DataFrame:
     """Remove repeats, type the fields, fill gaps and keep the real, dated sales.
 
     The export is parsed and shuffled once. The result is a thin view of that stored copy, so
-    callers can scan it repeatedly.
+    callers can scan it repeatedly. Without `details` it has the same rows but lacks the bulky
+    `DETAIL_COLUMNS`, which charts and models do not use.
     """
-    usable = _usable_orders(orders)
+    usable = _usable_orders(orders, () if details else DETAIL_COLUMNS)
     return filter_positive(fill_missing(usable, learn_order_fills(usable)))
 
 
@@ -72,8 +74,8 @@ def approx_clean_sales(orders: DataFrame) -> DataFrame:
     return filter_positive(fill_and_flag(usable, fills, MEDIAN_FILLED_COLUMNS))
 
 
-def _usable_orders(orders: DataFrame) -> DataFrame:
-    return date_features(drop_missing(stage(distinct_orders(orders).drop("copies"))))
+def _usable_orders(orders: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    return date_features(drop_missing(stage(distinct_orders(orders).drop("copies", *without))))
 
 
 def dated_sales(ledger: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def value_counts(
         .where("text IS NOT NULL OR value IS NOT NULL")
         .groupBy(*keys, "column_name", "text", "value")
         .agg(F.expr("count(*) AS weight"))
+        .coalesce(frame.sparkSession.sparkContext.defaultParallelism)
     )
 
 

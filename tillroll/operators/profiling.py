@@ -10,7 +10,7 @@ from tillroll.execution import small_frame, stage
 from tillroll.functions.parsing import readable_date, readable_number
 from tillroll.operators.imputation import value_counts
 from tillroll.operators.quantiles import quantiles
-from tillroll.schemas import NUMBER_COLUMNS
+from tillroll.schemas import LABEL_COLUMNS, NUMBER_COLUMNS
 
 CORRELATED_COLUMNS = ("sales", "profit", "quantity", "order_month", "order_year")
 
@@ -50,6 +50,25 @@ def schema_profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Names that differ from a more frequent one only in case, outer spaces or Unicode form.
+
+    Reports and models take each spelling as a group of its own. A row shows how many rows and
+    sales a variant keeps from its `usual_spelling`; of equally frequent ones that is the smallest.
+    """
+    spellings = (
+        sales.unpivot("sales", list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(F.expr("count(*) AS row_count"), F.expr("double(nvl(sum(sales), 0)) AS total_sales"))
+    )
+    # The window sees one row for each spelling of a name.
+    usual = """first(spelling) OVER (PARTITION BY column_name, trim(spelling) COLLATE UNICODE_CI
+                                     ORDER BY row_count DESC, spelling) AS usual_spelling"""
+    named = spellings.selectExpr("column_name", "spelling", usual, "row_count", "total_sales")
+    return named.where("spelling != usual_spelling")
+
+
 def describe_numeric(typed: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column.
 

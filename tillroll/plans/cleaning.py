@@ -10,7 +10,7 @@ from tillroll.sources.outputs import output_folder
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed sales that charts, reports and models are built on."""
-    return inputs.clean_sales(spark, data_dir)
+    return inputs.clean_sales(spark, data_dir, details=True)
 
 
 def approx_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_count(duplicates.count_copies(orders))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's stray spellings of a name, and the sales that reports split off for each."""
+    return profiling.spelling_variants(inputs.ledger(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the ledger's sales, profit, quantity and booked month and year."""
     return profiling.correlation_matrix(inputs.ledger(spark, data_dir))

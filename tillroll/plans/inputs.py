@@ -31,8 +31,9 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sales(orders_to_parse(spark, data_dir))
+def clean_sales(spark: SparkSession, data_dir: str, details: bool = False) -> DataFrame:
+    """The clean export; with order ids and product names only if `details` are asked for."""
+    return cleaning.clean_sales(orders_to_parse(spark, data_dir), details)
 
 
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

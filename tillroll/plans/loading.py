@@ -59,7 +59,7 @@ def table_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Replace the catalog table `retail_sales` with the clean export, for use from SQL."""
     path = f"{output_folder(spark, output_dir)}/{targets.DEFAULT_TABLE}"
     target = targets.CatalogTarget(_catalog_name(targets.DEFAULT_TABLE, output_dir), path)
-    targets.replace_sales_table(inputs.clean_sales(spark, data_dir), target)
+    targets.replace_sales_table(inputs.clean_sales(spark, data_dir, details=True), target)
     return target.read(spark)
 
 

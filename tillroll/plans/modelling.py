@@ -19,7 +19,7 @@ def training_workflow(
 
     With `table` (a folder, `table:<name>` or a JDBC URL) the clean rows also replace that table.
     """
-    clean = inputs.clean_sales(spark, data_dir)
+    clean = inputs.clean_sales(spark, data_dir, details=bool(table))
     comparison = training.train(clean, output_folder(spark, output_dir))
     if table:
         replace_sales_table(clean, parse_target(table))

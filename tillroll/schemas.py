@@ -15,6 +15,7 @@ PERIOD_COLUMNS = ("order_year", "order_month")
 SALES_COLUMNS = ORDER_COLUMNS + PERIOD_COLUMNS
 LABEL_COLUMNS = ("region", "category", "sub_category", "product_name")
 NUMBER_COLUMNS = ("sales", "profit", "quantity")
+DETAIL_COLUMNS = ("order_id", "sub_category", "product_name")
 
 # The first line of an order export, and the export's names for the two derived columns.
 HEADER_LINE = "Order ID,Order Date,Region,Category,Sub-Category,Product Name,Sales,Profit,Quantity"

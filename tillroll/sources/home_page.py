@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import currency_text
 from tillroll.models.bundle import load_manifest
 from tillroll.operators.dashboard import AMOUNT_FIGURES, dashboard_figures, dashboard_totals
+from tillroll.sources.outputs import swap_in
 
 NOT_TRAINED = "Model not trained"
 
@@ -31,5 +32,5 @@ def publish_home_page(orders: DataFrame, bundle_dir: str, output_dir: str) -> Da
     additions["facts"] = F.from_json(F.lit(json.dumps(facts)), _MODEL_FACTS)
     figures = dashboard_figures(dashboard_totals(orders))
     page = figures.withColumns(additions).selectExpr("* EXCEPT (facts)", "facts.*")
-    page.write.json(path, "overwrite", ignoreNullFields=False)
-    return spark.read.schema(page.schema).json(path)
+    swap_in(page, path, "json")
+    return spark.read.schema(page.schema).json(path, recursiveFileLookup=True)

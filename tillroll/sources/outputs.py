@@ -22,6 +22,16 @@ def write_tables(
     return dict(zip(tables, in_parallel(spark, writes)))
 
 
+def swap_in(table: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Replace a table that others may be reading, keeping the old rows until the new are written.
+
+    A plain overwrite empties the folder before the work starts. Overwriting a partition swaps it
+    only on commit, so the rows go into a single one. An empty result leaves the old rows.
+    """
+    writer = table.selectExpr("*", "'current' AS edition").write.partitionBy("edition")
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic")
+
+
 def read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
     """Read a Parquet table, taking one that was never written as having no rows."""
     if path is None or not storage.exists(spark, path):

@@ -12,6 +12,7 @@ from tillroll.operators.joins import join_lookup
 from tillroll.operators.ledger import latest_versions
 from tillroll.operators.reports import best_sellers, product_totals
 from tillroll.schemas import RAW_ORDERS
+from tillroll.sources.outputs import swap_in
 from tillroll.streaming.runner import StreamFolder
 
 DASHBOARD = """row_count bigint, total_sales double, total_profit double,
@@ -66,7 +67,7 @@ def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
             .where("order_count > 0")
         )
         stored = write_and_read(totals, f"{home.path}/totals/batch={number}")
-        _revenue_report(stored).write.parquet(f"{home.path}/monthly_revenue", "overwrite")
+        swap_in(_revenue_report(stored), f"{home.path}/monthly_revenue")
 
     home.run(feed, update)
     return home.read("monthly_revenue", MONTHLY_REVENUE)

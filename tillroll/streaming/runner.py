@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.execution import cached
-from tillroll.sources.outputs import read_or_empty, write_tables
+from tillroll.sources.outputs import read_or_empty, swap_in, write_tables
 
 # No message is ever too late, so state is never evicted; RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -71,11 +71,8 @@ class StreamFolder:
         present: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ) -> None:
         """After each micro-batch, replace table `name` with a view of a running aggregation."""
-
-        def write(batch: DataFrame, _: int) -> None:
-            present(batch).write.parquet(f"{self.path}/{name}", "overwrite")
-
-        self.run(totals, write, "complete")
+        path = f"{self.path}/{name}"
+        self.run(totals, lambda batch, _: swap_in(present(batch), path), "complete")
 
     def read(self, name: str, schema: str) -> DataFrame:
         """One of the stream's tables as it stands."""
