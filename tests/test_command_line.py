@@ -76,7 +76,9 @@ def test_loading_and_watching_a_folder_of_uploads(spark, tillroll, tmp_path):
 
 
 def test_generating_an_export_and_running_a_job_on_it(tillroll, tmp_path):
-    tillroll("generate", orders=tmp_path / "raw_orders.parquet", rows=5_000)
+    tillroll("generate", orders=tmp_path / "export.parquet", rows=5_000)
+    tillroll("init", orders=tmp_path / "export.parquet", data=tmp_path)
+    assert "Office Supplies" in tillroll("run", "top_categories", data=tmp_path)
     tillroll("run", "duplicate_count", data=tmp_path, output=tmp_path)
     assert pd.read_parquet(tmp_path / "result").distinct_rows.tolist() == [5_000]
     with pytest.raises(SystemExit, match="duplicate_count does not take --strict"):

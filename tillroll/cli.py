@@ -15,6 +15,7 @@ from tillroll.functions.money import currency_text
 from tillroll.models import forest, training
 from tillroll.models.scoring import score_requests
 from tillroll.operators.cleaning import clean_sales
+from tillroll.operators.ledger import fit_to_ledger
 from tillroll.operators.reports import report_pack
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.streams import stream_csv_ingest
@@ -23,6 +24,7 @@ from tillroll.sources import csv_files, exports, synthetic
 from tillroll.sources.home_page import publish_home_page
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.sources.outputs import write_tables
+from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.targets import parse_target, replace_sales_table
 
 # Holds the default for --table, which keeps a database password out of the process list.
@@ -115,6 +117,15 @@ def generate(options: argparse.Namespace) -> None:
     exports.write_orders(orders, options.orders)
 
 
+def init(options: argparse.Namespace) -> None:
+    """Start a data folder for `run` from an export: `raw_orders` and the typed `order_ledger`."""
+    spark = get_session()
+    exports.read_orders(spark, options.orders).write.parquet(table_path(options.data, "raw_orders"))
+    fitting, rejected = fit_to_ledger(read_table(spark, options.data, "raw_orders"))
+    fitting.write.parquet(table_path(options.data, "order_ledger"))
+    rejected.write.parquet(f"{options.data}/quarantine")
+
+
 def jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` offers."""
     for name, job in JOBS.items():
@@ -207,6 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--rows", type=int, default=synthetic.SAMPLE_ROWS)
     sub.add_argument("--seed", type=int, default=synthetic.SEED)
 
+    sub = command(init)
+    sub.add_argument("--orders", **orders)
+    sub.add_argument("--data", required=True, help="a folder that has no such tables yet")
+
     command(jobs)
 
     sub = command(run)

@@ -23,9 +23,10 @@ def join_lookup(
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), HOT_KEY_SALTS).otherwise(1)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
+    salts = F.expr(f"IF({is_hot}, {HOT_KEY_SALTS}, 1)")
     # The partition number also separates identical rows, and a retried task gets the same one.
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
