@@ -1,4 +1,4 @@
-"""Plain single-machine versions of the models, to hold the Spark ones to."""
+"""Plain single-machine versions of the parser and the models, to hold the Spark ones to."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -25,6 +25,23 @@ def requests(data_dir: str) -> pd.DataFrame:
     return sql_frame(data_dir, inputs_sql.CHECKED_REQUESTS)
 
 
+def csv_fields(line: str) -> list[str] | None:
+    """Split a line character by character; None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state == "start" else state
+    return None if state == "quoted" else fields
+
+
 class DenseLinearModel:
     """Minimum-norm least squares on the full design matrix."""
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import shop
-from tillroll.session import get_session
+from tillroll.runtime.session import get_session
 
 
 @pytest.fixture(scope="session")

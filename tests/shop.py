@@ -31,9 +31,9 @@ ARROW_SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_TEXTS = ["", " ", "north", "North ", 'a,"b"\\', "it's ${x}", "é", "Ａ", "\U0001f600"]
+ODD_TEXTS = ["", " ", "north", "North ", 'a,"b"\\', "it's ${x}", "e\u0301", "\uff21", "\U0001f600"]
 ODD_NUMBERS = ["0", "-0", "-4.5", " 3", "3.0", "+3.", ".5", "1E+02", "1.005", "2.675", "1e-400"]
-BAD_NUMBERS = ["", " ", "NaN", "inf", "1e999", "$5", "1,250", "2d", "3\n", "\t3", "0x1p3", "٣"]
+BAD_NUMBERS = ["", " ", "NaN", "inf", "1e999", "$5", "1,250", "2d", "3\n", "\t3", "0x1p3", "\u0663"]
 ODD_DATES = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-6-1", " 2024-06-01", "2024-06-01\n"]
 
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.shop import booked, csv_line, message, raw, upload
 from tillroll.cli import main
-from tillroll.execution import stage, staged
 from tillroll.plans import (
     cleaning,
     exploration,
@@ -23,14 +23,16 @@ from tillroll.plans import (
     reporting,
     reporting_sql,
 )
+from tillroll.runtime import storage
+from tillroll.runtime.execution import stage, staged
+from tillroll.runtime.outputs import read_or_empty, swap_in
 from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS
-from tillroll.sources import storage, targets
-from tillroll.sources.outputs import read_or_empty, swap_in
+from tillroll.sources import targets
 
 
 def test_any_text_survives_the_csv_export(spark, tables, output):
     # Made-up text from the characters that CSV readers and writers treat specially.
-    dice, alphabet = random.Random(5), 'a ,"\\\n\r\t#\'\x00﻿ é\U0001f600'
+    dice, alphabet = random.Random(5), 'a ,"\\\n\r\t#\'\x00\ufeff\u2028\xe9\U0001f600'
 
     def text() -> str:
         return "".join(dice.choices(alphabet, k=dice.randrange(5)))
@@ -64,6 +66,17 @@ def test_uploads_are_split_by_strict_rules(spark, tables, output):
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("line_text"), zip(malformed))
 
 
+def test_random_lines_are_split_as_by_a_plain_parser(spark, tables, output):
+    # Made-up lines, about half of which are malformed.
+    dice, alphabet = random.Random(9), 'a\U0001f600 ,,""\\\r'
+    lines = ["".join(dice.choices(alphabet, k=dice.randrange(20))) for _ in range(9_000)]
+    parsed = [(line, brute_force.csv_fields(line)) for line in lines if line.strip(" ")]
+    records = [fields + [""] * 9 for _, fields in parsed if fields and len(fields) <= 9]
+    found = loading.csv_scan(spark, tables(order_csv_lines=upload(1, lines)), output)
+    assert_rows(found, [[field or None for field in fields[:9]] for fields in records])
+    assert spark.read.parquet(f"{output}/quarantine").count() == len(parsed) - len(records)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

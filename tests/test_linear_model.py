@@ -9,12 +9,12 @@ from tests import brute_force
 from tests.brute_force import DenseLinearModel
 from tests.compare import assert_rows, sql_frame
 from tests.shop import booked, message, raw, request
-from tillroll.execution import TooManyRowsError
 from tillroll.models import features
 from tillroll.models.bundle import load_bundle
 from tillroll.plans import loading_sql, modelling, serving, streams, streams_sql
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.inputs_sql import LABELLED_ROWS
+from tillroll.runtime.execution import TooManyRowsError
 
 with_sales = pytest.mark.parametrize("data_dir", ["small", "awkward", "hollow"], indirect=True)
 

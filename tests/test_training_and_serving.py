@@ -14,7 +14,7 @@ from tillroll.models.bundle import MissingBundleError, ModelBundle, load_bundle,
 from tillroll.models.features import FeatureEncoder
 from tillroll.models.linear import LinearModel
 from tillroll.plans import cleaning_sql, inputs, modelling, reporting, serving, streams
-from tillroll.sources import storage
+from tillroll.runtime import storage
 
 
 @pytest.fixture(scope="module")

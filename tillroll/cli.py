@@ -10,7 +10,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tillroll import schemas
-from tillroll.execution import TooManyRowsError, small_frame, write_and_read
 from tillroll.functions.money import currency_text
 from tillroll.models import forest, training
 from tillroll.models.scoring import score_requests
@@ -19,11 +18,12 @@ from tillroll.operators.ledger import fit_to_ledger
 from tillroll.operators.reports import report_pack
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.streams import stream_csv_ingest
-from tillroll.session import get_session
+from tillroll.runtime.execution import TooManyRowsError, small_frame, write_and_read
+from tillroll.runtime.outputs import write_tables
+from tillroll.runtime.session import get_session
 from tillroll.sources import csv_files, exports, synthetic
 from tillroll.sources.home_page import publish_home_page
 from tillroll.sources.ledger_table import LedgerTable
-from tillroll.sources.outputs import write_tables
 from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.targets import parse_target, replace_sales_table
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import in_parallel, stage
 from tillroll.functions.periods import month_label, month_start
 from tillroll.models.features import TEXT_INPUTS
 from tillroll.operators.imputation import value_counts
 from tillroll.operators.quantiles import order_statistics
+from tillroll.runtime.execution import in_parallel, stage
 
 NUMBER_FIELDS = ("quantity", "profit")
 NUMBER_BINS = 10

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import TooManyRowsError, cached, collect_at_most, in_parallel
 from tillroll.operators.imputation import FillValues, value_counts
 from tillroll.operators.quantiles import quantiles
+from tillroll.runtime.execution import TooManyRowsError, cached, collect_at_most, in_parallel
 
 TEXT_INPUTS = ("region", "category")
 NUMBER_INPUTS = ("quantity", "profit", "order_month")

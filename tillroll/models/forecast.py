@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import collect_at_most, small_frame, stage
+from tillroll.runtime.execution import collect_at_most, small_frame, stage
 
 HORIZON = 12
 MIN_SPAN_MONTHS = 36

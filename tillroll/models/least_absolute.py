@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import group_on_all_cores, small_frame, stage, staged
 from tillroll.functions.buckets import magnitude_bucket
 from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import group_on_all_cores, small_frame, stage, staged
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.execution import collect_at_most, in_parallel
 from tillroll.models.features import (
     ALL_ROWS,
     NUMBER_INPUTS,
@@ -25,6 +24,7 @@ from tillroll.models.features import (
     TrainingSets,
     fit_encoders,
 )
+from tillroll.runtime.execution import collect_at_most, in_parallel
 
 MAX_SEGMENTS = 500_000
 

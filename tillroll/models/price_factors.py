@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import collect_at_most, small_frame, stage
 from tillroll.models.features import MAX_LEVELS
 from tillroll.models.linear import MAX_SEGMENTS
+from tillroll.runtime.execution import collect_at_most, small_frame, stage
 
 log = logging.getLogger(__name__)
 

@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.execution import collect_at_most, in_parallel, small_frame
 from tillroll.models.bundle import SalesModel
 from tillroll.models.features import INPUTS, TrainingSets, fit_encoder, select_features
 from tillroll.models.forest import MAX_DEPTH, MIN_ROWS, TREES, ForestModel, fit_forest, fit_forests
 from tillroll.models.linear import LinearModel, NormalEquations, fit_linear, normal_equations
 from tillroll.models.metrics import compare_predictions, regression_metrics, rounded
 from tillroll.models.splitting import FOLDS, Split, assign_folds, train_test_split
+from tillroll.runtime.execution import collect_at_most, in_parallel, small_frame
 
 TOP_IMPORTANCES = 10
 TUNED_TREE_COUNTS = (50, 150)

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.buckets import row_hash
+from tillroll.runtime.execution import stage
 
 SEED = 42
 FOLDS = 5

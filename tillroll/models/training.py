@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import collect_at_most, in_parallel, small_frame
 from tillroll.models.bundle import ModelBundle, SalesModel, require_bundle, save_bundle
 from tillroll.models.features import MAX_LEVELS, TEXT_INPUTS
 from tillroll.models.forest import MAX_DEPTH, TREES, ForestModel
 from tillroll.models.metrics import compare_predictions, rounded
 from tillroll.models.selection import COMPARISON, Score, select_best_model, top_importances
 from tillroll.operators.charts import standard_charts
-from tillroll.sources import storage
-from tillroll.sources.outputs import write_tables
+from tillroll.runtime import storage
+from tillroll.runtime.execution import collect_at_most, in_parallel, small_frame
+from tillroll.runtime.outputs import write_tables
 
 # The headings of the metrics file.
 METRICS_HEADER = {"model": "Model", "rmse": "RMSE", "mae": "MAE", "r2": "R2 Score"}

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.money import rounded_amount, to_ticks
 from tillroll.operators.cleaning import (
@@ -15,6 +14,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.duplicates import ROW_KEY, distinct_orders, typed_from_key, with_row_key
 from tillroll.operators.imputation import fill_and_flag, fill_missing, learn_fill_values
+from tillroll.runtime.execution import stage
 from tillroll.schemas import LABEL_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS
 
 _PARSED_COLUMNS = ("order_date", *NUMBER_COLUMNS)

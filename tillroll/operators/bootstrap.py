@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import group_on_all_cores, stage
 from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import group_on_all_cores, stage
 
 RESAMPLES = 1_000
 CONFIDENCE = 0.95

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import date_features
 from tillroll.operators.duplicates import distinct_orders, duplicate_count
 from tillroll.operators.imputation import fill_missing, learn_fill_values
 from tillroll.operators.profiling import correlation_matrix
 from tillroll.operators.trends import monthly_sales_trend
+from tillroll.runtime.execution import stage
 from tillroll.schemas import DETAIL_COLUMNS
 
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.operators.coercion import date_features
 from tillroll.operators.duplicates import distinct_orders
 from tillroll.operators.imputation import (
@@ -19,6 +18,7 @@ from tillroll.operators.imputation import (
     fill_missing,
     learn_fill_values,
 )
+from tillroll.runtime.execution import stage
 from tillroll.schemas import DETAIL_COLUMNS, LABEL_COLUMNS, NUMBER_COLUMNS
 
 REQUIRED_COLUMNS = ("order_date", "sales")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import evaluate_once
 from tillroll.functions.parsing import readable_date, readable_number, strict_date
+from tillroll.runtime.execution import evaluate_once
 from tillroll.schemas import NUMBER_COLUMNS, SNAKE_CASE_NAMES
 
 

@@ -7,11 +7,11 @@ Anything else, including a number that cannot be read, matches only as the same
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.parsing import readable_number
 from tillroll.operators.coercion import coerce_date
 from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import stage
 from tillroll.schemas import NUMBER_COLUMNS, ORDER_COLUMNS
 
 # The columns through which each field is compared, and all of them together.

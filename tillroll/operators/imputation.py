@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.execution import cached, in_parallel
 from tillroll.operators.quantiles import quantiles
-from tillroll.sources import storage
-from tillroll.sources.versions import VersionedFolder
+from tillroll.runtime import storage
+from tillroll.runtime.execution import cached, in_parallel
+from tillroll.runtime.versions import VersionedFolder
 
 # Column name to fill value. A column without any value has no entry, and so stays null.
 FillValues = dict[str, str | float]

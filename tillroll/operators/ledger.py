@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import evaluate_once
 from tillroll.functions.parsing import readable_date, readable_number, written_decimal
 from tillroll.functions.periods import month_start
 from tillroll.operators.coercion import date_features
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import top_k_per_group
+from tillroll.runtime.execution import evaluate_once
 from tillroll.schemas import NUMBER_COLUMNS, ORDER_COLUMNS, SALES_COLUMNS, TEXT_LENGTHS
 
 _TYPED_COLUMNS = ("order_date", *NUMBER_COLUMNS)

@@ -6,10 +6,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import small_frame, stage
 from tillroll.functions.parsing import readable_date, readable_number
 from tillroll.operators.imputation import value_counts
 from tillroll.operators.quantiles import quantiles
+from tillroll.runtime.execution import small_frame, stage
 from tillroll.schemas import LABEL_COLUMNS, NUMBER_COLUMNS
 
 CORRELATED_COLUMNS = ("sales", "profit", "quantity", "order_month", "order_year")

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.buckets import magnitude_bucket
 from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import stage
 
 SORT_LIMIT = 200_000
 

@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.buckets import sort_prefix
 from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import stage
 
 SINGLE_TASK_ROWS = 100_000
 

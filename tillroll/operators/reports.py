@@ -10,9 +10,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.execution import in_parallel, stage
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.ranking import top_k, top_k_per_group, with_rank
+from tillroll.runtime.execution import in_parallel, stage
 
 TOP_PRODUCTS = 5
 

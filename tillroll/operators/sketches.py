@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.periods import month_label, month_start
+from tillroll.runtime.execution import stage
 from tillroll.schemas import NUMBER_COLUMNS
 
 # A quartile's rank is off by at most one part in this many.

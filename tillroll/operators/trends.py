@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.execution import stage
 from tillroll.functions.periods import month_start
+from tillroll.runtime.execution import stage
 
 
 def monthly_series(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

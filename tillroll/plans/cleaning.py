@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, cleaning, coercion, duplicates, imputation
 from tillroll.plans import inputs
+from tillroll.runtime.outputs import output_folder
 from tillroll.schemas import LABEL_COLUMNS
-from tillroll.sources.outputs import output_folder
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel, write_and_read
 from tillroll.operators import bootstrap, charts, duplicates, profiling, sketches
 from tillroll.operators.coercion import coerce_numeric
 from tillroll.plans import inputs
-from tillroll.sources.outputs import output_folder, write_tables
+from tillroll.runtime.execution import in_parallel, write_and_read
+from tillroll.runtime.outputs import output_folder, write_tables
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

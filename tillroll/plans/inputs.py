@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel
 from tillroll.models.bundle import ModelBundle, load_manifest, save_bundle
 from tillroll.models.features import select_features
 from tillroll.models.linear import LinearModel, fit_linear
 from tillroll.models.splitting import Split, train_test_split
 from tillroll.operators import cleaning
+from tillroll.runtime.execution import in_parallel
 from tillroll.sources.tables import read_for_parsing, read_table
 
 

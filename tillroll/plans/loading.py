@@ -4,15 +4,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel
 from tillroll.operators import coercion
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.ledger import fit_to_ledger, usable_messages
 from tillroll.plans import inputs
+from tillroll.runtime.execution import in_parallel
+from tillroll.runtime.outputs import output_folder
 from tillroll.schemas import ORDER_COLUMNS
 from tillroll.sources import csv_files, synthetic, targets
 from tillroll.sources.ledger_table import LedgerTable, RevenueReport
-from tillroll.sources.outputs import output_folder
 from tillroll.sources.tables import read_table
 
 

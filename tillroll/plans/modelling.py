@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel, small_frame
 from tillroll.models import features, metrics, selection, training
 from tillroll.models.linear import LinearModel, fit_linear, normal_equations
 from tillroll.operators import imputation
 from tillroll.operators.requests import FORM_FIELDS, distinct_requests
 from tillroll.plans import inputs
-from tillroll.sources.outputs import output_folder
+from tillroll.runtime.execution import in_parallel, small_frame
+from tillroll.runtime.outputs import output_folder
 from tillroll.sources.targets import parse_target, replace_sales_table
 
 

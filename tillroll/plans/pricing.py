@@ -6,7 +6,7 @@ from tillroll.models import forecast, least_absolute, per_product
 from tillroll.models.price_factors import fit_price_factors
 from tillroll.operators import price_outliers
 from tillroll.plans import inputs
-from tillroll.sources.outputs import output_folder
+from tillroll.runtime.outputs import output_folder
 
 
 def product_models(spark: SparkSession, data_dir: str) -> DataFrame:

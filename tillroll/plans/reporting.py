@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, reports, trends
 from tillroll.plans import inputs
+from tillroll.runtime.outputs import output_folder, write_tables
 from tillroll.sources.exports import read_orders_or_empty
 from tillroll.sources.home_page import publish_home_page
-from tillroll.sources.outputs import output_folder, write_tables
 from tillroll.sources.tables import table_path
 
 

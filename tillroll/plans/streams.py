@@ -8,15 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel, small_frame
 from tillroll.models.bundle import SalesModel, require_bundle
 from tillroll.models.scoring import ANSWERS
 from tillroll.operators.cleaning import learn_order_fills
 from tillroll.operators.imputation import FillValues
 from tillroll.plans import inputs
+from tillroll.runtime.execution import in_parallel, small_frame
+from tillroll.runtime.outputs import output_folder
 from tillroll.sources.csv_files import stream_lines
 from tillroll.sources.ledger_table import LedgerTable
-from tillroll.sources.outputs import output_folder
 from tillroll.sources.tables import stream_table
 from tillroll.streaming import orders, reports, serving
 from tillroll.streaming.runner import StreamFolder

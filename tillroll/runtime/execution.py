@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources import storage
+from tillroll.runtime import storage
 
 MAX_CONCURRENT_JOBS = 8
 

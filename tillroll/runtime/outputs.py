@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import in_parallel, small_frame, write_and_read
-from tillroll.sources import storage
+from tillroll.runtime import storage
+from tillroll.runtime.execution import in_parallel, small_frame, write_and_read
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillroll.sources import storage
+from tillroll.runtime import storage
 
 COMPLETE_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)")

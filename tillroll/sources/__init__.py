@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, reporting tables and shared folders."""
+"""Where orders come from and go to: input tables, CSV files, reporting tables and sample data."""

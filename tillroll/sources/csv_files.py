@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.operators.coercion import rename_columns
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources import storage, tables
+from tillroll.runtime import storage
+from tillroll.sources import tables
 
 LINES_TABLE = "order_csv_lines"
 _UPLOAD_NAMES = "*.{csv,CSV,csv.gz}"

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.execution import small_frame
-from tillroll.sources import csv_files, storage
+from tillroll.runtime import storage
+from tillroll.runtime.execution import small_frame
+from tillroll.sources import csv_files
 from tillroll.sources.synthetic import sample_orders
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import currency_text
 from tillroll.models.bundle import load_manifest
 from tillroll.operators.dashboard import AMOUNT_FIGURES, dashboard_figures, dashboard_totals
-from tillroll.sources.outputs import swap_in
+from tillroll.runtime.outputs import swap_in
 
 NOT_TRAINED = "Model not trained"
 

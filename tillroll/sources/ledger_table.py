@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.ledger import latest_versions, merge_changes, monthly_movements, unversioned
-from tillroll.sources.outputs import read_or_empty
-from tillroll.sources.versions import VersionedFolder
+from tillroll.runtime.outputs import read_or_empty
+from tillroll.runtime.versions import VersionedFolder
 
 _REVENUE = "month date, revenue decimal(22,2)"
 _MOVEMENTS = "month date, revenue_moved decimal(22,2), rows_removed bigint, rows_added bigint"

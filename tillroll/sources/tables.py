@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll import schemas
-from tillroll.sources import storage
+from tillroll.runtime import storage
 
 TABLE_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDERS,

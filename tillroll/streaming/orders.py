@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.execution import in_parallel, write_and_read
 from tillroll.operators.cleaning import drop_reason
 from tillroll.operators.coercion import coerce_orders, date_features
 from tillroll.operators.duplicates import ROW_KEY, typed_from_key, with_row_key
@@ -18,6 +17,7 @@ from tillroll.operators.imputation import (
     save_fill_values,
 )
 from tillroll.operators.ledger import usable_messages
+from tillroll.runtime.execution import in_parallel, write_and_read
 from tillroll.sources import csv_files
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.streaming.runner import StreamFolder, once_per

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.execution import small_frame, write_and_read
 from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import coerce_orders
@@ -11,8 +10,9 @@ from tillroll.operators.dashboard import dashboard_figures, dashboard_totals
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ledger import latest_versions
 from tillroll.operators.reports import best_sellers, product_totals
+from tillroll.runtime.execution import small_frame, write_and_read
+from tillroll.runtime.outputs import swap_in
 from tillroll.schemas import RAW_ORDERS
-from tillroll.sources.outputs import swap_in
 from tillroll.streaming.runner import StreamFolder
 
 DASHBOARD = """row_count bigint, total_sales double, total_profit double,

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.execution import cached
-from tillroll.sources.outputs import read_or_empty, swap_in, write_tables
+from tillroll.runtime.execution import cached
+from tillroll.runtime.outputs import read_or_empty, swap_in, write_tables
 
 # No message is ever too late, so state is never evicted; RocksDB keeps it off the heap.
 STATE_SETTINGS = {
