@@ -92,6 +92,18 @@ def test_least_absolute_fit_reaches_the_exhaustive_minimum(spark, hard_categorie
     assert "not settled" not in caplog.text
 
 
+def test_a_nearly_perfect_fit_on_huge_profits_settles(spark, tables):
+    dice = np.random.default_rng(4)
+    profits, errors = dice.random(3_000).round(2), dice.normal(0, 0.004, 3_000)
+    rows = [
+        in_month(n % 12, profit=90_000_000 + profit, sales=300 + 2 * profit + n % 12 + error)
+        for n, (profit, error) in enumerate(zip(profits, errors))
+    ]
+    sales = inputs.labelled_rows(spark, tables(order_ledger=rows + rows[:1] * 1_500))
+    fit = least_absolute.least_absolute_fit(sales, max_passes=8).first()
+    assert fit.settled and fit.profit_coef == pytest.approx(2, abs=1e-4)
+
+
 def test_an_unsettled_absolute_fit_is_reported(spark, hard_categories, caplog):
     sales = inputs.labelled_rows(spark, hard_categories)
     fits = least_absolute.least_absolute_fit(sales, max_passes=1).toPandas()

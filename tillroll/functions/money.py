@@ -15,7 +15,7 @@ TICKS_PER_CENT = 100
 
 def to_ticks(name: str) -> Column:
     """An amount in ticks: a whole number if it was written with at most four decimals."""
-    scaled = f"`{name}` * {TICKS_PER_UNIT}"
+    scaled = f"`{name}` * {TICKS_PER_UNIT}D"
     return F.expr(f"IF(rint({scaled}) / {TICKS_PER_UNIT} = `{name}`, rint({scaled}), {scaled})")
 
 

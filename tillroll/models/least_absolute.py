@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.buckets import magnitude_bucket
+from tillroll.functions.money import TICKS_PER_UNIT, to_ticks
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.execution import group_on_all_cores, small_frame, stage, staged
 
@@ -38,11 +39,14 @@ def least_absolute_fit(
     sales: DataFrame, min_rows: int = MIN_CATEGORY_ROWS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Coefficients, `mae` and `settled` for each category with enough complete rows."""
-    finished = []
+    spark, finished = sales.sparkSession, []
     with staged(sales.select("category", *_INPUTS, "sales").dropna()) as rows:
-        pending = _refit(rows, small_frame(sales.sparkSession, [], _STATE), 0, min_rows)
+        # This window sees a category's cells, not its rows.
+        sized = _cells(rows, 0).selectExpr("*", "sum(row_count) OVER (PARTITION BY category) size")
+        pending = _refit(sized.where(f"size >= {min_rows}"), small_frame(spark, [], _STATE))
         for tried in range(1, max_passes + 1):
-            state = _refit(rows, pending, tried, min_rows)
+            open_rows = join_lookup(rows, pending.select("category", "fits"), ["category"])
+            state = _refit(_cells(open_rows, tried), pending)
             finished.append(state.where("settled"))
             pending = state.where("NOT settled")
             if pending.isEmpty():
@@ -56,24 +60,21 @@ def least_absolute_fit(
     )
 
 
-def _refit(rows: DataFrame, pending: DataFrame, tried: int, min_rows: int) -> DataFrame:
-    """Measure the newest of each category's `tried` fits on all its rows, and propose the next."""
+def _refit(cells: DataFrame, pending: DataFrame) -> DataFrame:
+    cell_groups = group_on_all_cores(cells, "category")
+    fit_groups = group_on_all_cores(pending.select("category", "fits"), "category")
+    return stage(cell_groups.cogroup(fit_groups).applyInPandas(_next_state, _STATE))
 
-    def propose(cells: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        row_count = cells["row_count"].sum()
-        if row_count < min_rows:
-            return pd.DataFrame()
-        design = cells[["row_count", *_INPUTS]].to_numpy(float)
-        proposal, lower_bound = _minimise_absolute_error(design, cells["sales"].to_numpy())
-        mae, lowest = cells["error"].sum() / row_count, max(lower_bound / row_count, 0)
-        settled = mae - lowest <= max(RELATIVE_GAP * lowest, ABSOLUTE_GAP)
-        fits = [proposal, *chain.from_iterable(earlier["fits"])]
-        return pd.DataFrame([(cells["category"].iloc[0], row_count, fits, mae, settled)])
 
-    fits = pending.select("category", "fits")
-    cells = _cells(join_lookup(rows, fits, ["category"]) if tried else rows, tried)
-    groups = group_on_all_cores(cells, "category").cogroup(group_on_all_cores(fits, "category"))
-    return stage(groups.applyInPandas(propose, _STATE))
+def _next_state(cells: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+    """Hold one category's newest fit against the lower bound, and propose the next fit."""
+    row_count = cells["row_count"].sum()
+    design = cells[["row_count", *_INPUTS]].to_numpy(float)
+    proposal, lower_bound = _minimise_absolute_error(design, cells["sales"].to_numpy())
+    mae, lowest = cells["error"].sum() / row_count, max(lower_bound / row_count, 0)
+    settled = mae - lowest <= max(RELATIVE_GAP * lowest, ABSOLUTE_GAP)
+    fits = [proposal, *chain.from_iterable(earlier["fits"])]
+    return pd.DataFrame([(cells["category"].iloc[0], row_count, fits, mae, settled)])
 
 
 def _cells(rows: DataFrame, tried: int) -> DataFrame:
@@ -94,9 +95,11 @@ def _cells(rows: DataFrame, tried: int) -> DataFrame:
         F.expr("(order_month - 1) DIV 3"),
         *[F.expr(f"{error(fit)} > 0") for fit in range(1, tried)],
     ]
-    sums = [f"sum({name}) AS {name}" for name in (*_INPUTS, "sales")]
-    sums += ["sum(abs(error)) AS error", "count(*) AS row_count"]
-    cells = measured.groupBy("category", *keys).agg(*map(F.expr, sums))
+    # Rounding errors in these sums would hide the last gains of a nearly perfect fit.
+    sums = [(F.sum(to_ticks(name)) / TICKS_PER_UNIT).alias(name) for name in (*_INPUTS, "sales")]
+    cells = measured.groupBy("category", *keys).agg(
+        *sums, F.expr("sum(abs(error)) AS error"), F.expr("count(*) AS row_count")
+    )
     return cells.select("category", *_INPUTS, "sales", "error", "row_count")
 
 

@@ -100,7 +100,8 @@ class NormalEquations:
         if not np.isfinite(self.scatter[-1, -1]):
             raise OverflowError("some sales are too large to be squared, so no model can be fitted")
         spreads = np.sqrt(np.diag(self.scatter)[:-1])
-        varies = spreads > _CONSTANT_TOLERANCE * np.abs(self.means[:-1]) * np.sqrt(self.row_count)
+        sizes = np.abs(self.means[:-1]) * np.sqrt(self.row_count)
+        varies = spreads > _CONSTANT_TOLERANCE * sizes
         wanted = [name != without for name, _ in self.encoder.slots]
         # An input with values too large to be squared would get a vanishing coefficient anyway.
         used = np.flatnonzero(varies & np.isfinite(spreads) & wanted)
@@ -108,7 +109,9 @@ class NormalEquations:
 
         # Dependences are found on the correlation scale, where units do not matter.
         variances, axes = np.linalg.eigh(self.scatter[np.ix_(used, used)] / np.outer(scale, scale))
-        determined = variances > _DEPENDENCE_TOLERANCE
+        # An input that varies little beside its mean has lost digits, which blurs a dependence.
+        blur = _CONSTANT_TOLERANCE * (sizes[used] / scale) @ axes**2
+        determined = variances > _DEPENDENCE_TOLERANCE + blur
         axes = axes / scale[:, None]
         pulls = axes[:, determined].T @ self.scatter[used, -1]
         solution = axes[:, determined] @ (pulls / variances[determined])

@@ -116,7 +116,9 @@ def _newton_step(shared: np.ndarray, sales: np.ndarray, dimension_of: np.ndarray
     """A Newton step, shortened so that it cannot overshoot (Sun and Tran-Dinh, 2019)."""
     scale = np.sqrt(shared.diagonal())
     shortfall = (sales - shared.diagonal()) / scale
-    step = np.linalg.lstsq(shared / np.outer(scale, scale), shortfall, rcond=1e-13)[0] / scale
+    # The factors are fixed only up to scale; a slight ridge picks one of the equivalent steps.
+    curvature = shared / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    step = np.linalg.solve(curvature, shortfall) / scale
     parts = [step[dimension_of == number] for number in range(len(DIMENSIONS))]
     reach = max(sum(map(np.max, parts)), -sum(map(np.min, parts)), np.finfo(float).tiny)
     return step * np.log1p(reach) / reach
