@@ -108,3 +108,15 @@ def lowest_mean_absolute_error(design: np.ndarray, target: np.ndarray) -> float:
     picks = picks[np.abs(np.linalg.det(basis[picks])) > 1e-14]
     planes = np.linalg.solve(basis[picks], target[picks][..., None])[..., 0]
     return np.abs(planes @ basis.T - target).mean(axis=1).min()
+
+
+def reweighted_mean_absolute_error(rows: pd.DataFrame) -> float:
+    """Approach the lowest error from above by reweighted least squares, for many rows."""
+    design, target = numeric_design(rows), rows.sales.to_numpy()
+    design[:, 1:] -= np.median(design[:, 1:], axis=0)
+    errors = np.ones(len(rows))
+    for _ in range(500):
+        roots = np.maximum(errors, 1e-10) ** -0.5
+        fit = np.linalg.lstsq(design * roots[:, None], target * roots, rcond=None)[0]
+        errors = np.abs(target - design @ fit)
+    return errors.mean()

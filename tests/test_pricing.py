@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.shop import booked
-from tillroll.models import least_absolute
+from tillroll.models import least_absolute, price_factors
 from tillroll.models.price_factors import DIMENSIONS, fit_price_factors
 from tillroll.operators import price_outliers
 from tillroll.plans import inputs, pricing, pricing_sql
@@ -101,7 +101,19 @@ def test_a_nearly_perfect_fit_on_huge_profits_settles(spark, tables):
     ]
     sales = inputs.labelled_rows(spark, tables(order_ledger=rows + rows[:1] * 1_500))
     fit = least_absolute.least_absolute_fit(sales, max_passes=8).first()
-    assert fit.settled and fit.profit_coef == pytest.approx(2, abs=1e-4)
+    lowest = brute_force.reweighted_mean_absolute_error(sales.toPandas())
+    assert fit.settled and fit.mae == pytest.approx(lowest, rel=1e-3)
+
+
+def test_least_absolute_fit_on_a_whole_ledger(spark, medium_dir):
+    complete = brute_force.labelled_rows(medium_dir).dropna(subset=["quantity", "profit"])
+    expected = [
+        (category, len(rows), brute_force.reweighted_mean_absolute_error(rows))
+        for category, rows in complete.groupby("category")
+        if len(rows) >= 30
+    ]
+    fits = pricing.least_absolute_fit(spark, medium_dir)
+    assert_rows(fits.select("category", "row_count", "mae"), expected, 1e-3)
 
 
 def test_an_unsettled_absolute_fit_is_reported(spark, hard_categories, caplog):
@@ -146,6 +158,20 @@ def test_price_factors_settle_when_few_orders_link_the_shop(spark, tables):
     np.testing.assert_allclose(cells.fitted_price, cells.total_sales / cells.units, rtol=1e-6)
 
 
+def test_too_many_levels_for_newton_give_the_same_prices(spark, tables, monkeypatch):
+    rows = [
+        in_month(n % 2, region=f"R{n % 3}", category=f"C{n % 5}", quantity=90 + n, sales=900 + n)
+        for n in range(30)
+    ]
+    sales = inputs.dated_sales(spark, tables(order_ledger=rows))
+    usual = fit_price_factors(sales)
+    monkeypatch.setattr(price_factors, "MAX_LEVELS", 4)
+    proportional = fit_price_factors(sales)
+    assert proportional.settled
+    assert_rows(proportional.cells, tuples(usual.cells))
+    assert_rows(proportional.factors, tuples(usual.factors))
+
+
 def test_unsettled_price_factors_are_reported(spark, awkward_dir, caplog):
     assert not fit_price_factors(inputs.dated_sales(spark, awkward_dir), max_passes=1).settled
     assert "not settled" in caplog.text

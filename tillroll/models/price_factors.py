@@ -3,7 +3,8 @@
 The factors must reproduce the total sales of every category, region and month. Those are the
 equations of a log-linear Poisson model, and are solved by damped Newton steps. That takes a
 handful of Spark passes over the summed cells, also where proportional fitting would need
-thousands because few orders link two parts of the shop.
+thousands because few orders link two parts of the shop. With too many levels for Newton's
+matrix, the factors stay in Spark and are fitted proportionally after all.
 """
 
 import logging
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.models.features import MAX_LEVELS
 from tillroll.models.linear import MAX_SEGMENTS
-from tillroll.runtime.execution import collect_at_most, small_frame, stage
+from tillroll.operators.joins import join_lookup
+from tillroll.runtime.execution import TooManyRowsError, collect_at_most, stage, staged
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ DIMENSIONS = ("category", "region", "order_month")
 TOLERANCE = 1e-10
 MAX_PASSES = 200
 
+_PRICE = f"exp({' + '.join(f'log_{name}' for name in DIMENSIONS)})"
 _Level = tuple[str, str]
 
 
@@ -38,36 +41,73 @@ class FactorFit(NamedTuple):
 def fit_price_factors(dated_sales: DataFrame, max_passes: int = MAX_PASSES) -> FactorFit:
     """Fit the factors on the sales that have a region, a category and a positive quantity.
 
-    Category factors are prices. Region and month factors each have a geometric mean of 1.
+    Category factors are prices. Over the cells, region and month factors have a geometric mean
+    of 1.
     """
     cells = stage(
         dated_sales.where("region IS NOT NULL AND category IS NOT NULL AND quantity > 0")
         .groupBy(*DIMENSIONS)
         .agg(F.expr("sum(quantity) AS units"), F.expr("double(sum(sales)) AS total_sales"))
     )
+    try:
+        fitted, error = _fit_by_newton(cells, max_passes)
+    except TooManyRowsError:
+        fitted, error = _fit_proportionally(cells, max_passes)
+
+    settled = bool(error <= TOLERANCE)
+    if not settled:
+        log.warning("The price factors have not settled: a total is still off by %.2g.", error)
+    return FactorFit(
+        fitted.selectExpr(*cells.columns, f"{_PRICE} AS fitted_price"),
+        _factor_table(fitted).withColumn("settled", F.lit(settled)),
+        settled,
+    )
+
+
+def _factor_table(fitted: DataFrame) -> DataFrame:
+    """One row per level, with the common scale of the others moved into the category factors."""
+    means = fitted.selectExpr("nvl(avg(log_region), 0)", "nvl(avg(log_order_month), 0)").first()
+    shifts = zip(DIMENSIONS, [sum(means), -means[0], -means[1]])
+    rows = [f"'{name}', string({name}), exp(log_{name} + {shift!r}D)" for name, shift in shifts]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (dimension, level_name, factor)"
+    return fitted.selectExpr(stacked).distinct()
+
+
+def _fit_proportionally(cells: DataFrame, max_passes: int) -> tuple[DataFrame, float]:
+    """Scale the factors of each dimension in turn so that its totals come out right."""
+    fitted = cells.selectExpr("*", *[f"0D AS log_{name}" for name in DIMENSIONS])
+    correction = F.expr(f"ln(sum(total_sales) / sum(units * {_PRICE})) AS correction")
+    for _ in range(max_passes):
+        error = 0.0
+        for name in DIMENSIONS:
+            with staged(fitted.groupBy(name).agg(correction)) as levels:
+                error += levels.selectExpr("max(abs(correction))").first()[0]
+                corrected = join_lookup(fitted, levels, [name]).withColumn(
+                    f"log_{name}", F.expr(f"log_{name} + correction")
+                )
+                fitted = stage(corrected.drop("correction"))
+        if error <= TOLERANCE:
+            break
+    return fitted, error
+
+
+def _fit_by_newton(cells: DataFrame, max_passes: int) -> tuple[DataFrame, float]:
+    """Return the cells with their three log factors, and the largest relative error of a total."""
     levels, sales, units = _level_totals(cells)
     slotted = cells.withColumns({f"{name}_slot": _slot(name, levels) for name in DIMENSIONS})
     dimension_of = np.array([DIMENSIONS.index(dimension) for dimension, _ in levels], dtype=int)
 
     log_factors = np.where(dimension_of == 0, np.log(sales / units), 0)
     for _ in range(max_passes):
-        shared = _fitted_sales_by_pair(slotted, log_factors)
+        listed = ", ".join(f"{value!r}D" for value in log_factors.tolist())
+        table = f"CAST(array({listed}) AS array<double>)"
+        fitted = slotted.selectExpr("*", *[f"{table}[{n}_slot] AS log_{n}" for n in DIMENSIONS])
+        shared = _fitted_sales_by_pair(fitted, len(levels))
         error = np.abs(shared.diagonal() / sales - 1).max(initial=0)
         if error <= TOLERANCE:
             break
         log_factors += _newton_step(shared, sales, dimension_of)
-
-    settled = bool(error <= TOLERANCE)
-    if not settled:
-        log.warning("The price factors have not settled: a total is still off by %.2g.", error)
-    centred = _centred(log_factors, dimension_of)
-    factors = small_frame(
-        cells.sparkSession,
-        [(*level, factor, settled) for level, factor in zip(levels, centred)],
-        "dimension string, level_name string, factor double, settled boolean",
-    )
-    fitted = slotted.selectExpr(*cells.columns, f"{_price(log_factors)} AS fitted_price")
-    return FactorFit(fitted, factors, settled)
+    return fitted, error
 
 
 def _level_totals(cells: DataFrame) -> tuple[list[_Level], np.ndarray, np.ndarray]:
@@ -89,23 +129,12 @@ def _slot(dimension: str, levels: list[_Level]) -> Column:
     return place.cast("int") - 1
 
 
-def _price(log_factors: np.ndarray) -> str:
-    """SQL for a cell's fitted price, given its three slots."""
-    listed = ", ".join(f"{value!r}D" for value in log_factors.tolist())
-    table = f"CAST(array({listed}) AS array<double>)"
-    return f"exp({' + '.join(f'{table}[{name}_slot]' for name in DIMENSIONS)})"
-
-
-def _fitted_sales_by_pair(slotted: DataFrame, log_factors: np.ndarray) -> np.ndarray:
+def _fitted_sales_by_pair(fitted: DataFrame, level_count: int) -> np.ndarray:
     """The fitted sales that each two levels share; the diagonal has each level's total."""
     pairs = [f"{a}_slot, {b}_slot" for a, b in combinations(DIMENSIONS, 2)]
-    sums = (
-        slotted.selectExpr("*", f"units * {_price(log_factors)} AS sales")
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)", "sales")
-        .groupBy("a", "b")
-        .sum("sales")
-    )
-    shared = np.zeros((len(log_factors), len(log_factors)))
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)"
+    sums = fitted.selectExpr(stacked, f"units * {_PRICE} AS sales").groupBy("a", "b").sum("sales")
+    shared = np.zeros((level_count, level_count))
     for a, b, sales in collect_at_most(sums, MAX_SEGMENTS, "pairs of region and category"):
         shared[a, b] = shared[b, a] = sales
     np.fill_diagonal(shared, shared.sum(axis=1) / (len(DIMENSIONS) - 1))
@@ -122,13 +151,3 @@ def _newton_step(shared: np.ndarray, sales: np.ndarray, dimension_of: np.ndarray
     parts = [step[dimension_of == number] for number in range(len(DIMENSIONS))]
     reach = max(sum(map(np.max, parts)), -sum(map(np.min, parts)), np.finfo(float).tiny)
     return step * np.log1p(reach) / reach
-
-
-def _centred(log_factors: np.ndarray, dimension_of: np.ndarray) -> list[float]:
-    """Move the common scale of the region and month factors into the category factors."""
-    centred = log_factors.copy()
-    for number in np.unique(dimension_of[dimension_of > 0]):
-        shift = centred[dimension_of == number].mean()
-        centred[dimension_of == number] -= shift
-        centred[dimension_of == 0] += shift
-    return np.exp(centred).tolist()

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.buckets import row_hash
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.execution import group_on_all_cores, stage
 
@@ -33,6 +34,28 @@ def total_intervals(
     seed: int = SEED,
 ) -> DataFrame:
     """Each named group's total sales, with the bounds `ci_low` and `ci_high`."""
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+
+    def bounds(total: float, group_seed: int, *histogram: np.ndarray) -> list[float]:
+        changes = _resampled_changes(*histogram, resamples, np.random.default_rng(group_seed))
+        # Rounding hides the last digits, which depend on the order in which bins were summed.
+        return [round(float(total + change), 4) for change in np.quantile(changes, tails)]
+
+    @F.pandas_udf("ci_low double, ci_high double")
+    def interval(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(bounds, *columns))
+
+    histograms = group_on_all_cores(_bins(sales, dimensions), *_GROUP, "total_sales").agg(
+        F.expr("sum(weight) AS row_count"),
+        F.expr("sort_array(collect_list(struct(mean, variance, weight))) AS bins"),
+    )
+    group_seed = F.shiftrightunsigned(row_hash(_GROUP, seed), 1)
+    found = interval("total_sales", group_seed, "bins.weight", "bins.mean", "bins.variance")
+    return histograms.withColumn("ci", found).select(*_GROUP, "row_count", "total_sales", "ci.*")
+
+
+def _bins(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The `weight`, `mean` and `variance` of each bin, beside its group's exact `total_sales`."""
     amounts = stage(
         sales.unpivot("sales", list(dimensions), *_GROUP)
         .where("sales IS NOT NULL AND level_name IS NOT NULL")
@@ -49,44 +72,32 @@ def total_intervals(
             ),
         )
     )
-    histograms = (
+    offset = "sum(weight * (sales - edge)) / sum(weight)"
+    square = "sum(weight * pow(sales - edge, 2)) / sum(weight)"
+    return (
         join_lookup(amounts.withColumn("sales", F.expr("double(sales)")), groups, _GROUP)
         .selectExpr("*", "nvl(lowest + floor((sales - lowest) / width) * width, sales) AS edge")
         .groupBy(*_GROUP, "total_sales", "edge")
         .agg(
+            F.expr(f"edge + {offset} AS mean"),
+            F.expr(f"greatest({square} - pow({offset}, 2), 0) AS variance"),
             F.expr("sum(weight) AS weight"),
-            F.expr("sum(weight * (sales - edge)) / sum(weight) AS mean_offset"),
-            F.expr("sum(weight * pow(sales - edge, 2)) / sum(weight) AS mean_square_offset"),
         )
     )
 
-    def interval(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        dimension, level_name, total = key
-        random = np.random.default_rng([seed, *f"{dimension}:{level_name}".encode()])
-        changes = _resampled_changes(histogram.sort_values("edge"), resamples, random)
-        tail = (1 - confidence) / 2
-        # Rounding hides the last digits, which depend on the order in which bins were summed.
-        low, high = [round(float(total + end), 4) for end in np.quantile(changes, [tail, 1 - tail])]
-        return pd.DataFrame([(dimension, level_name, histogram["weight"].sum(), total, low, high)])
-
-    return group_on_all_cores(histograms, *_GROUP, "total_sales").applyInPandas(
-        interval,
-        """dimension string, level_name string, row_count bigint,
-           total_sales double, ci_low double, ci_high double""",
-    )
-
 
 def _resampled_changes(
-    histogram: pd.DataFrame, resamples: int, random: np.random.Generator
+    weights: np.ndarray,
+    means: np.ndarray,
+    variances: np.ndarray,
+    resamples: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """How far each resampled total lies from the real one.
 
     The scatter within bins is added as normal noise of the same variance. It is absent where
     each amount has its own bin, and otherwise made of many terms that are tiny beside the range.
     """
-    weights = histogram["weight"].to_numpy()
-    offsets = histogram["mean_offset"].to_numpy()
-    variances = np.maximum(histogram["mean_square_offset"].to_numpy() - offsets**2, 0)
     drawn = random.multinomial(weights.sum(), weights / weights.sum(), size=resamples)
-    between_bins = (drawn - weights) @ (histogram["edge"].to_numpy() + offsets)
-    return between_bins + np.sqrt(drawn @ variances) * random.standard_normal(resamples)
+    within_bins = np.sqrt(drawn @ variances) * random.standard_normal(resamples)
+    return (drawn - weights) @ means + within_bins

@@ -27,8 +27,7 @@ def sales_factor_fit(
 ) -> DataFrame:
     """Unit prices as a product of category, region and month factors, written to `factors`."""
     fit = fit_price_factors(inputs.dated_sales(spark, data_dir))
-    folder = output_folder(spark, output_dir)
-    fit.factors.coalesce(1).write.parquet(f"{folder}/factors", "overwrite")
+    fit.factors.write.parquet(f"{output_folder(spark, output_dir)}/factors", "overwrite")
     return fit.cells
 
 
