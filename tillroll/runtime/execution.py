@@ -19,9 +19,9 @@ class TooManyRowsError(ValueError):
     """A summary that has to fit in one process is larger than its limit."""
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def write_and_read(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with `frame` and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.parquet(path, "overwrite", compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
