@@ -1,27 +1,36 @@
 """Order-independent sums of amounts that are held as doubles.
 
-Amounts are added up in ticks, ten-thousandths of the currency unit. Whole numbers add exactly as
-doubles, so totals up to 900 billion do not depend on how rows are partitioned or batched, and
-equal totals tie. Larger totals and finer amounts keep ordinary double precision, where a decimal
-sum would overflow or cut digits.
+Amounts are added up in ten-thousandths of the currency unit. Whole numbers add exactly as doubles,
+so totals up to 900 billion do not depend on how rows are partitioned or batched, and equal totals
+tie. Larger totals and finer amounts keep ordinary double precision, where a decimal sum would
+overflow or cut digits. A tick is 2 ** 14 such steps: dividing by a power of two loses nothing, and
+keeps a sum in ticks finite whenever the plain sum is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TICKS_PER_UNIT = 10_000
-TICKS_PER_CENT = 100
+_STEPS_PER_UNIT, _STEPS_PER_TICK = 10_000, 2**14
+TICKS_PER_UNIT = _STEPS_PER_UNIT / _STEPS_PER_TICK
+TICKS_PER_CENT = 100 / _STEPS_PER_TICK
+# Beyond this many ticks a double has no cents to round.
+_WHOLE_TICKS = 2.0**53
+
+# Multiplied by this, which is exact, even the largest amount can be squared and summed.
+SQUARE_SAFE_SCALE = 2.0**-560
 
 
 def to_ticks(name: str) -> Column:
-    """An amount in ticks: a whole number if it was written with at most four decimals."""
-    scaled = f"`{name}` * {TICKS_PER_UNIT}D"
-    return F.expr(f"IF(rint({scaled}) / {TICKS_PER_UNIT} = `{name}`, rint({scaled}), {scaled})")
+    """An amount in ticks, without any error if it was written with at most four decimals."""
+    steps = f"rint(`{name}` * {_STEPS_PER_UNIT}D)"
+    exact, plain = f"{steps} / {_STEPS_PER_TICK}", f"`{name}` * {TICKS_PER_UNIT}D"
+    return F.expr(f"IF({steps} / {_STEPS_PER_UNIT} = `{name}`, {exact}, {plain})")
 
 
 def rounded_amount(ticks: str) -> Column:
     """Turn a SQL expression in ticks into an amount rounded to cents, half to even."""
-    return F.expr(f"rint(({ticks}) / {TICKS_PER_CENT}) / 100 + 0D")
+    rounded = f"rint(({ticks}) / {TICKS_PER_CENT}D) / 100 + 0D"
+    return F.expr(f"IF(abs({ticks}) < {_WHOLE_TICKS}D, {rounded}, ({ticks}) / {TICKS_PER_UNIT}D)")
 
 
 def currency_text(name: str) -> Column:

@@ -5,11 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RMSE = "sqrt(avg((sales - prediction) * (sales - prediction))) AS rmse"
-_MAE = "avg(abs(sales - prediction)) AS mae"
-_R2 = """IF(min(sales) < max(sales),
-            1 - try_divide(avg((sales - prediction) * (sales - prediction)), var_pop(sales)),
-            NULL) AS r2"""
+from tillroll.functions.money import SQUARE_SAFE_SCALE
+
+
+def _without_overflow(measure: str) -> str:
+    """Evaluate `measure` as it is, or with its `{scale}` set if a square could overflow."""
+    plain, scaled = (measure.format(scale=f"{scale!r}D") for scale in (1.0, SQUARE_SAFE_SCALE))
+    return f"IF(max(abs(sales)) + max(abs(prediction)) < 1e140, {plain}, {scaled})"
+
+
+_ERROR = "(sales * {scale} - prediction * {scale})"
+_MEAN_SQUARE = f"avg({_ERROR} * {_ERROR})"
+_RMSE = _without_overflow(f"sqrt({_MEAN_SQUARE}) / {{scale}}") + " AS rmse"
+_MAE = _without_overflow(f"avg(abs{_ERROR}) / {{scale}}") + " AS mae"
+_UNEXPLAINED = _without_overflow(f"try_divide({_MEAN_SQUARE}, var_pop(sales * {{scale}}))")
+_R2 = f"IF(min(sales) < max(sales), 1 - {_UNEXPLAINED}, NULL) AS r2"
 
 
 def regression_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
