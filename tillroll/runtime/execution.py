@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from tillroll.runtime import storage
 
 MAX_CONCURRENT_JOBS = 8
 
+_STAGE_OWNER: ContextVar[ExitStack] = ContextVar("stage_owner")
+
 
 class TooManyRowsError(ValueError):
     """A summary that has to fit in one process is larger than its limit."""
@@ -29,9 +32,24 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared scratch folder and return the stored rows.
 
     The copy outlives any executor, cuts the lineage, and lets later passes read single columns.
-    It is removed when the application ends.
+    It is removed when the enclosing `releasing_stages` ends, or else with the application.
     """
-    return write_and_read(frame, storage.scratch_folder(frame.sparkSession))
+    return write_and_read(frame, stage_folder(frame.sparkSession))
+
+
+def stage_folder(spark: SparkSession) -> str:
+    owner = _STAGE_OWNER.get(None)
+    if owner is None:
+        return storage.scratch_folder(spark)
+    return owner.enter_context(storage.temporary_folder(spark))
+
+
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Remove what a block or a decorated job staged. Its results must be written by then."""
+    with ExitStack() as owner:
+        owner.callback(_STAGE_OWNER.reset, _STAGE_OWNER.set(owner))
+        yield
 
 
 @contextmanager
@@ -76,10 +94,11 @@ def in_parallel(
 ) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    The actions inherit the caller's job group and scheduler pool.
+    The actions inherit the caller's job group, scheduler pool and `releasing_stages`.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
 
 

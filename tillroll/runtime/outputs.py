@@ -1,6 +1,6 @@
 """Where jobs put their results."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,13 @@ def swap_in(table: DataFrame, path: str, file_format: str = "parquet") -> None:
     writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic")
 
 
-def read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, taking one that was never written as having no rows."""
-    if path is None or not storage.exists(spark, path):
+    return read_all(spark, [path] if storage.exists(spark, path) else [], schema)
+
+
+def read_all(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read any number of Parquet folders as one table."""
+    if not paths:
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

@@ -17,9 +17,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
+def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that it means the same in every process."""
     file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The `absolute` path as an escaped URI, for libraries other than Spark."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
@@ -33,11 +39,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it is absent."""
     file_system, location = _locate(spark, folder)

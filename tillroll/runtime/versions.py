@@ -27,10 +27,11 @@ class VersionedFolder:
 
     def current(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
-            if storage.exists(self.spark, f"{self._folder(number)}/{COMPLETE_MARKER}"):
-                return self._folder(number)
-        return None
+        return next(self._newest_first(), None)
+
+    def complete(self) -> list[str]:
+        """The folders of all complete versions, from the oldest on."""
+        return list(self._newest_first())[::-1]
 
     def require_current(self) -> str:
         folder = self.current()
@@ -45,6 +46,11 @@ class VersionedFolder:
         yield folder
         storage.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}", "")
 
+    def _newest_first(self) -> Iterator[str]:
+        for number in sorted(self._numbers(), reverse=True):
+            if storage.exists(self.spark, f"{self._folder(number)}/{COMPLETE_MARKER}"):
+                yield self._folder(number)
+
     def _numbers(self) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
         return [int(match[1]) for match in matches if match]
