@@ -2,10 +2,15 @@
 
 Single series are too noisy to extrapolate, so only the shop's total is: by its year-on-year growth
 and its season. That total is divided among categories by their past share of that month of the
-year, and within a category among regions by their past share. Recent months weigh more.
+year, and within a category among regions by their past share.
+
+Every month of the history counts, and recent ones count more. Age is measured in months of trade,
+not on the calendar: a month without orders is a gap in the records, and one with a few strays
+counts as a fraction. So a mistyped year neither ages the real history nor stretches its trend.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,8 +22,14 @@ HORIZON = 12
 MIN_SPAN_MONTHS = 36
 MAX_MONTHS = 12 * 9_999
 
-HISTORY_MONTHS = 72
 HALF_LIFE_MONTHS = 24
+LEVEL_HALF_LIFE_MONTHS = 6
+# A month counts in full if it has this share of the orders of the month of a typical order.
+FULL_MONTH_SHARE = 0.25
+# The trend runs on through a gap for at most this long.
+MAX_GAP_MONTHS = 3
+# A log total pulls on a mean no harder than one that lies this far from it.
+ROBUST_REACH = 0.1
 # A category's season counts half when it rests on this many orders per month of the year.
 SEASON_PRIOR_ORDERS = 50
 MAX_YEARLY_GROWTH = 2.0
@@ -27,6 +38,18 @@ FORECAST = """region string, category string, month_start date,
               is_backtest boolean, actual_sales double, forecast_sales double"""
 
 
+class _History(NamedTuple):
+    """The shop's months with orders: their numbers, sales, and how far each counts as a month."""
+
+    months: np.ndarray
+    sales: np.ndarray
+    fullness: np.ndarray
+
+    def weights(self, half_life: int = HALF_LIFE_MONTHS) -> np.ndarray:
+        ages = self.fullness.sum() - self.fullness.cumsum()
+        return self.fullness * 0.5 ** (ages / half_life)
+
+
 def monthly_sales_forecast(dated_sales: DataFrame) -> DataFrame:
     """Forecast the next twelve months, and the last twelve from what was known before them."""
     cells = stage(
@@ -34,12 +57,12 @@ def monthly_sales_forecast(dated_sales: DataFrame) -> DataFrame:
             "region", "category", F.expr("order_year * 12 + order_month - 1 AS month")
         ).agg(F.expr("sum(sales) AS sales"), F.expr("count(*) AS orders"))
     )
-    months = cells.groupBy("month").agg(F.expr("double(sum(sales))"))
-    shop = dict(sorted(collect_at_most(months, MAX_MONTHS, "months with sales")))
-    if not shop or max(shop) - min(shop) + 1 < MIN_SPAN_MONTHS:
+    months = cells.groupBy("month").agg(F.expr("double(sum(sales))"), F.expr("sum(orders)"))
+    shop = sorted(collect_at_most(months, MAX_MONTHS, "months with sales"))
+    if not shop or shop[-1].month - shop[0].month + 1 < MIN_SPAN_MONTHS:
         return small_frame(dated_sales.sparkSession, [], FORECAST)
 
-    last = max(shop)
+    last = shop[-1].month
     series = cells.where("region IS NOT NULL AND category IS NOT NULL")
     forecasts = _forecast(series, shop, last - HORIZON).union(_forecast(series, shop, last))
     return forecasts.join(series, ["region", "category", "month"], "left").selectExpr(
@@ -52,15 +75,11 @@ def monthly_sales_forecast(dated_sales: DataFrame) -> DataFrame:
     )
 
 
-def _forecast(series: DataFrame, shop: dict[int, float], origin: int) -> DataFrame:
+def _forecast(series: DataFrame, shop: list[tuple], origin: int) -> DataFrame:
     """Forecast every series for the year after `origin`, looking at no later month."""
-    latest = max(month for month in shop if month <= origin)
-    earliest = latest - HISTORY_MONTHS + 1
-    history = {month: sales for month, sales in shop.items() if earliest <= month <= latest}
-    weights = _recency(np.array(list(history)), latest)
-    shop_by_season = np.bincount(
-        np.array(list(history)) % 12, weights * list(history.values()), minlength=12
-    )
+    history = _history([totals for totals in shop if totals[0] <= origin])
+    weights = history.weights()
+    shop_by_season = np.bincount(history.months % 12, weights * history.sales, minlength=12)
     ahead = small_frame(
         series.sparkSession,
         [
@@ -70,14 +89,15 @@ def _forecast(series: DataFrame, shop: dict[int, float], origin: int) -> DataFra
         "month int, season int, shop_forecast double, shop_in_season double",
     )
 
-    decay = f"pow(0.5, ({latest} - month) / {HALF_LIFE_MONTHS})"
-    recency = f"IF(month BETWEEN {earliest} AND {latest}, {decay}, 0)"
-    weighted = series.selectExpr(
+    # `recency` has at most one row for each month of the calendar.
+    by_month = zip(history.months.tolist(), weights.tolist())
+    recency = small_frame(series.sparkSession, by_month, "month int, weight double")
+    weighted = series.join(F.broadcast(recency), "month", "left").selectExpr(
         "region",
         "category",
         "pmod(month, 12) AS season",
-        f"{recency} * sales AS sales",
-        f"{recency} * orders AS orders",
+        "coalesce(weight, 0) * sales AS sales",
+        "coalesce(weight, 0) * orders AS orders",
     )
     seasons = ", ".join(f"sum(IF(season = {season}, sales, 0))" for season in range(12))
     categories = weighted.groupBy("category").agg(
@@ -104,26 +124,38 @@ def _forecast(series: DataFrame, shop: dict[int, float], origin: int) -> DataFra
     )
 
 
-def _shop_forecast(history: dict[int, float], origin: int) -> dict[int, float]:
-    """Extend the shop's monthly totals by a log-linear trend and a season.
+def _history(shop: list[tuple]) -> _History:
+    months, sales, orders = map(np.array, zip(*shop))
+    busy = np.sort(orders)
+    typical = busy[np.searchsorted(busy.cumsum(), busy.sum() / 2)]
+    return _History(months, sales, np.minimum(orders / (FULL_MONTH_SHARE * typical), 1))
+
 
-    Months without any order are gaps in the records rather than a lack of demand, and are skipped.
-    """
-    months, logs = np.array(list(history)), np.log(list(history.values()))
-    ratios = [history[month] / history[month - 12] for month in history if month - 12 in history]
-    growth = np.clip(np.median(ratios[-24:] or [1]), 1 / MAX_YEARLY_GROWTH, MAX_YEARLY_GROWTH)
-    slope = np.log(growth) / 12
+def _shop_forecast(history: _History, origin: int) -> dict[int, float]:
+    """Extend the shop's monthly totals by a log-linear trend and a season."""
+    months, logs, weights = history.months, np.log(history.sales), history.weights()
+    _, later, earlier = np.intersect1d(months, months + 12, return_indices=True)
+    growth = _robust_mean(logs[later] - logs[earlier], weights[later] * history.fullness[earlier])
+    slope = np.clip(growth, -np.log(MAX_YEARLY_GROWTH), np.log(MAX_YEARLY_GROWTH)) / 12
 
-    weights, seasons = _recency(months, months[-1]), months % 12
-    flat = logs - slope * (months - months[-1])
-    deviations = np.bincount(seasons, weights * (flat - np.average(flat, weights=weights)), 12)
-    season = deviations / np.maximum(np.bincount(seasons, weights, 12), np.finfo(float).tiny)
-    level = np.median((flat - season[seasons])[-12:])
+    steps = np.minimum(np.diff(months, prepend=months[0]), MAX_GAP_MONTHS) * history.fullness
+    flat = logs - slope * (steps.cumsum() - steps.sum())
+    deviations, seasons = flat - _robust_mean(flat, weights), months % 12
+    season = np.array([_robust_mean(deviations, weights * (seasons == n)) for n in range(12)])
+    level = _robust_mean(flat - season[seasons], history.weights(LEVEL_HALF_LIFE_MONTHS))
     return {
         origin + step: float(np.exp(level + slope * step + season[(origin + step) % 12]))
         for step in range(1, HORIZON + 1)
     }
 
 
-def _recency(months: np.ndarray, latest: int) -> np.ndarray:
-    return 0.5 ** ((latest - months) / HALF_LIFE_MONTHS)
+def _robust_mean(values: np.ndarray, weights: np.ndarray) -> float:
+    """Huber's weighted mean, found by halving: where the clipped pulls cancel. 0 without weight."""
+    if not weights.any():
+        return 0.0
+    low, high = values.min(), values.max()
+    while high - low > 1e-12:
+        middle = (low + high) / 2
+        pull = weights @ np.clip(values - middle, -ROBUST_REACH, ROBUST_REACH)
+        low, high = (middle, high) if pull > 0 else (low, middle)
+    return float(low)
