@@ -109,13 +109,18 @@ def test_error_bars(spark, data_dir):
 
 
 def test_error_bars_from_binned_amounts_are_right_and_repeatable(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(bootstrap, "HISTOGRAM_BINS", 32)
+    monkeypatch.setattr(bootstrap, "BINS_PER_DOUBLING", 2)
     ledger = spark.read.parquet(f"{small_dir}/order_ledger.parquet")
     found = bootstrap.total_intervals(ledger).collect()
     assert_like_a_plain_bootstrap(found, small_dir)
     assert_rows(bootstrap.total_intervals(ledger.repartition(5)), found, 0)
 
 
+def test_error_bars_of_amounts_that_barely_differ(spark, tables):
+    folder = tables(order_ledger=[booked(sales=50_000)] * 150 + [booked(sales=50_000.01)])
+    assert_like_a_plain_bootstrap(exploration.sales_total_intervals(spark, folder).collect(), folder)
+
+
 def test_equal_sales_have_no_error_bar(spark, tables):
     folder = tables(order_ledger=[booked(sales=0.1, category=None)] * 7)
     expected = [("region", "North", 7, 0.7, 0.7, 0.7)]

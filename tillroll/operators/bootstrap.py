@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.buckets import row_hash
+from tillroll.functions.buckets import magnitude_bucket, row_hash
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.execution import group_on_all_cores, stage
 
@@ -20,8 +20,9 @@ RESAMPLES = 1_000
 CONFIDENCE = 0.95
 SEED = 42
 
-# A group with more distinct amounts than this is cut into as many bins of equal width.
-HISTOGRAM_BINS = 1_024
+# Amounts are binned by their distance from the group's mean, on a log scale. A bin is 2% of that
+# distance wide, so that the bins hide at most a ten-thousandth of any group's variance.
+BINS_PER_DOUBLING = 36
 
 _GROUP = ("dimension", "level_name")
 
@@ -36,10 +37,13 @@ def total_intervals(
     """Each named group's total sales, with the bounds `ci_low` and `ci_high`."""
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def bounds(total: float, group_seed: int, *histogram: np.ndarray) -> list[float]:
+    def bounds(
+        total: float, lowest: float, highest: float, group_seed: int, *histogram: np.ndarray
+    ) -> list[float]:
         changes = _resampled_changes(*histogram, resamples, np.random.default_rng(group_seed))
+        found = np.clip(total + np.quantile(changes, tails), lowest, highest)
         # Rounding hides the last digits, which depend on the order in which bins were summed.
-        return [round(float(total + change), 4) for change in np.quantile(changes, tails)]
+        return [round(float(bound), 4) for bound in found]
 
     @F.pandas_udf("ci_low double, ci_high double")
     def interval(*columns: pd.Series) -> pd.DataFrame:
@@ -47,15 +51,18 @@ def total_intervals(
 
     histograms = group_on_all_cores(_bins(sales, dimensions), *_GROUP, "total_sales").agg(
         F.expr("sum(weight) AS row_count"),
+        F.expr("sum(weight) * min(lowest) AS lowest"),
+        F.expr("sum(weight) * max(highest) AS highest"),
         F.expr("sort_array(collect_list(struct(mean, variance, weight))) AS bins"),
     )
     group_seed = F.shiftrightunsigned(row_hash(_GROUP, seed), 1)
-    found = interval("total_sales", group_seed, "bins.weight", "bins.mean", "bins.variance")
+    histogram = ["bins.weight", "bins.mean", "bins.variance"]
+    found = interval("total_sales", "lowest", "highest", group_seed, *histogram)
     return histograms.withColumn("ci", found).select(*_GROUP, "row_count", "total_sales", "ci.*")
 
 
 def _bins(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The `weight`, `mean` and `variance` of each bin, beside its group's exact `total_sales`."""
+    """Each bin's weight and moments about its group's mean, beside the exact `total_sales`."""
     amounts = stage(
         sales.unpivot("sales", list(dimensions), *_GROUP)
         .where("sales IS NOT NULL AND level_name IS NOT NULL")
@@ -65,23 +72,21 @@ def _bins(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     groups = stage(
         amounts.groupBy(*_GROUP).agg(
             F.expr("double(sum(sales * weight)) AS total_sales"),
-            F.expr("double(min(sales)) AS lowest"),
-            F.expr(
-                f"""IF(count(*) > {HISTOGRAM_BINS},
-                       double(max(sales) - min(sales)) / {HISTOGRAM_BINS}, NULL) AS width"""
-            ),
+            F.expr("sum(weight) AS row_count"),
         )
     )
-    offset = "sum(weight * (sales - edge)) / sum(weight)"
-    square = "sum(weight * pow(sales - edge, 2)) / sum(weight)"
+    mean = "sum(weight * distance) / sum(weight)"
+    variance = f"greatest(sum(weight * distance * distance) / sum(weight) - pow({mean}, 2), 0)"
     return (
-        join_lookup(amounts.withColumn("sales", F.expr("double(sales)")), groups, _GROUP)
-        .selectExpr("*", "nvl(lowest + floor((sales - lowest) / width) * width, sales) AS edge")
-        .groupBy(*_GROUP, "total_sales", "edge")
+        join_lookup(amounts, groups, _GROUP)
+        .selectExpr("*", "double(sales) - total_sales / row_count AS distance")
+        .groupBy(*_GROUP, "total_sales", magnitude_bucket("distance", BINS_PER_DOUBLING))
         .agg(
-            F.expr(f"edge + {offset} AS mean"),
-            F.expr(f"greatest({square} - pow({offset}, 2), 0) AS variance"),
+            F.expr(f"{mean} AS mean"),
+            F.expr(f"IF(count(*) > 1, {variance}, 0) AS variance"),
             F.expr("sum(weight) AS weight"),
+            F.expr("double(min(sales)) AS lowest"),
+            F.expr("double(max(sales)) AS highest"),
         )
     )
 
@@ -96,7 +101,7 @@ def _resampled_changes(
     """How far each resampled total lies from the real one.
 
     The scatter within bins is added as normal noise of the same variance. It is absent where
-    each amount has its own bin, and otherwise made of many terms that are tiny beside the range.
+    each amount has its own bin, and otherwise tiny beside the scatter between bins.
     """
     drawn = random.multinomial(weights.sum(), weights / weights.sum(), size=resamples)
     within_bins = np.sqrt(drawn @ variances) * random.standard_normal(resamples)
