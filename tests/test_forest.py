@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows, tuples
@@ -64,7 +67,7 @@ def test_a_linear_model_has_no_importances(spark, small_dir):
 
 
 def test_the_same_rows_give_the_same_trees_in_any_layout(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(forest, "CELLS_PER_TASK", 100)
+    monkeypatch.setattr(forest, "FIRST_TASK_ROWS", 50)
     rows = inputs.labelled_rows(spark, awkward_dir)
     encoder = fit_encoder(rows)
     first, second = [
@@ -74,6 +77,35 @@ def test_the_same_rows_give_the_same_trees_in_any_layout(spark, awkward_dir, mon
     assert_rows(first, tuples(second), 0)
 
 
+@pytest.mark.parametrize("copies", [50, 30_000])
+def test_every_tree_draws_its_own_sample_of_single_rows(spark, tables, copies):
+    folder = tables(order_ledger=[booked(sales=1), booked(sales=1_000)] * copies)
+    rows = inputs.labelled_rows(spark, folder)
+    fitted = forest.fit_forest(rows, fit_encoder(rows), trees=50)
+    inputs_of_all = Vectors.dense([1, 1, 0, 0, 3])
+    votes = [tree.predict(inputs_of_all) for grove in fitted.groves for tree in grove.trees]
+    standard_error = 499.5 / (2 * copies) ** 0.5
+    assert np.std(votes) * fitted.sales_unit == pytest.approx(standard_error, rel=0.35)
+    assert np.mean(votes) * fitted.sales_unit == pytest.approx(500.5, abs=standard_error)
+
+
+def test_tasks_grow_with_the_rows():
+    assert [forest.training_tasks(10**power) for power in (3, 6, 8, 11)] == [1, 5, 50, 50_000]
+
+
+def test_held_out_rows_do_not_influence_the_fit(spark, awkward_dir):
+    split = inputs.holdout(spark, awkward_dir)
+    spoilt = {
+        name: F.expr(f"IF(is_test, {value}, {name})")
+        for name, value in {"sales": "1e6", "profit": "-5D", "region": "'Nowhere'"}.items()
+    }
+    first, second = [
+        selection.holdout_forest(split._replace(rows=rows)).transform(split.rows)
+        for rows in (split.rows, split.rows.withColumns(spoilt))
+    ]
+    assert_rows(first, tuples(second), 0)
+
+
 def test_constant_sales_give_trees_without_splits(spark, hollow_dir):
     assert {row.prediction for row in modelling.random_forest(spark, hollow_dir).collect()} == {10}
     assert_rows(modelling.feature_importance(spark, hollow_dir), [(1, "Order_Month", 0.0)])
@@ -117,6 +149,12 @@ def test_cross_validation_learns_everything_from_the_other_folds(spark, small_di
     assert table.groupby("fold").test_rows.nunique().tolist() == [1] * 5
 
 
+def test_cross_validated_accuracy(spark, medium_dir):
+    folds = modelling.cross_validate_models(spark, medium_dir).toPandas()
+    linear, trees = folds.groupby("model").r2.mean()
+    assert 0.7 < linear < 0.9 and 0.85 < trees < 0.99
+
+
 @pytest.mark.parametrize(
     "job",
     [

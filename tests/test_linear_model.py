@@ -3,13 +3,14 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.brute_force import DenseLinearModel
 from tests.compare import assert_rows, sql_frame
 from tests.shop import booked, message, raw, request
-from tillroll.models import features
+from tillroll.models import cells, features
 from tillroll.models.bundle import load_bundle
 from tillroll.plans import loading_sql, modelling, serving, streams, streams_sql
 from tillroll.plans.catalogue import JOBS
@@ -46,9 +47,41 @@ def test_a_barcode_typed_as_quantity_does_not_blur_the_other_terms(spark, tables
     assert (terms["Profit"], terms["Region: R1"]) == pytest.approx((3, 5))
 
 
-def test_too_many_levels_are_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LEVELS", 5)
-    with pytest.raises(TooManyRowsError, match="more than 5 regions and categories"):
+def test_segments_that_stay_in_spark_give_the_same_fit(spark, tables, monkeypatch):
+    linked = [booked(region=f"R{n % 3}", category=f"C{n % 2}", sales=n * n) for n in range(1, 12)]
+    apart = [booked(region="X", category="X", profit=n, sales=n + 5) for n in range(3)]
+    folder = tables(order_ledger=linked + apart)
+    monkeypatch.setattr(cells, "LOCAL_CELLS", 2)
+    expected = DenseLinearModel(brute_force.labelled_rows(folder))
+    assert_rows(modelling.linear_regression(spark, folder), expected.terms(), 1e-8)
+
+
+def test_five_thousand_levels_in_a_thin_chain(spark, tables):
+    effects = np.random.default_rng(2).integers(-40, 40, 5_000)
+    names = [f"{'Region' if n % 2 else 'Category'}: {n:04}" for n in range(5_000)]
+    rows = [
+        booked(
+            region=f"{n | 1:04}",
+            category=f"{n + n % 2:04}",
+            quantity=units,
+            sales=200 + effects[n] + effects[n + 1] + 7 * units,
+        )
+        for n in range(4_999)
+        for units in (1, 2 + n % 3)
+    ]
+    folder = tables(order_ledger=rows, score_requests=[request(1, region="0003", category="4998")])
+    terms = pd.Series(dict(modelling.linear_regression(spark, folder).collect()))
+    centred = effects.reshape(-1, 2) - effects.reshape(-1, 2).mean(axis=0)
+    np.testing.assert_allclose(terms[[*names, "Quantity"]], [*centred.ravel(), 7], atol=1e-6)
+    vector = modelling.assemble_features(spark, folder).first().features
+    assert np.flatnonzero(vector).tolist() == [1, 4_999, 5_000, 5_001, 5_002]
+    assert sum(modelling.one_hot_encode(spark, folder).first()[1:], []) == vector[:5_000]
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(cells, "LOCAL_CELLS", 5)
+    monkeypatch.setattr(cells, "MODEL_BYTES", 100)
+    with pytest.raises(TooManyRowsError, match="more than 100 bytes"):
         modelling.linear_regression(spark, awkward_dir)
 
 
@@ -125,7 +158,8 @@ def test_only_a_strictly_better_model_is_put_in_service(spark, tables, output, c
         order_feed=[message(1, sales=correction)],
         raw_orders=[raw(sales="100")],
     )
-    serving.retrain_and_promote(spark, folder, output)
+    first, again = [serving.retrain_and_promote(spark, folder, output).collect() for _ in range(2)]
+    assert first == again and [row.is_served for row in first] == [served == 50, served == 100]
     assert load_bundle(spark, f"{output}/bundle").model.intercept == served
 
 

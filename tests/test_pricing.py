@@ -10,7 +10,8 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.shop import booked
-from tillroll.models import least_absolute, price_factors
+from tillroll.models import cells as cell_tables
+from tillroll.models import least_absolute
 from tillroll.models.price_factors import DIMENSIONS, fit_price_factors
 from tillroll.operators import price_outliers
 from tillroll.plans import inputs, pricing, pricing_sql
@@ -105,14 +106,15 @@ def test_a_nearly_perfect_fit_on_huge_profits_settles(spark, tables):
     assert fit.settled and fit.mae == pytest.approx(lowest, rel=1e-3)
 
 
-def test_least_absolute_fit_on_a_whole_ledger(spark, medium_dir):
+def test_least_absolute_fit_on_a_whole_ledger(spark, medium_dir, output):
     complete = brute_force.labelled_rows(medium_dir).dropna(subset=["quantity", "profit"])
     expected = [
         (category, len(rows), brute_force.reweighted_mean_absolute_error(rows))
         for category, rows in complete.groupby("category")
         if len(rows) >= 30
     ]
-    fits = pricing.least_absolute_fit(spark, medium_dir)
+    fits = pricing.least_absolute_fit(spark, medium_dir, output)
+    assert pd.read_parquet(f"{output}/fits").settled.all()
     assert_rows(fits.select("category", "row_count", "mae"), expected, 1e-3)
 
 
@@ -158,18 +160,29 @@ def test_price_factors_settle_when_few_orders_link_the_shop(spark, tables):
     np.testing.assert_allclose(cells.fitted_price, cells.total_sales / cells.units, rtol=1e-6)
 
 
-def test_too_many_levels_for_newton_give_the_same_prices(spark, tables, monkeypatch):
+def test_price_factors_settle_for_five_thousand_weakly_linked_levels(spark, tables):
+    bulk = [
+        in_month(0, region=f"R{n}", category=f"C{n}", quantity=100_000, sales=900_000 + n)
+        for n in range(2_500)
+    ]
+    links = [in_month(0, region=f"R{n // 2}", category=f"C{n}", sales=500) for n in range(1, 2_500)]
+    cells = pricing.sales_factor_fit(spark, tables(order_ledger=bulk + links)).toPandas()
+    assert_totals_are_reproduced(cells)
+    np.testing.assert_allclose(cells.fitted_price, cells.total_sales / cells.units, rtol=1e-4)
+
+
+def test_cells_that_stay_in_spark_give_the_same_prices(spark, tables, monkeypatch):
     rows = [
-        in_month(n % 2, region=f"R{n % 3}", category=f"C{n % 5}", quantity=90 + n, sales=900 + n)
-        for n in range(30)
+        in_month(0, region=f"R{n % 2}", category=f"C{n // 2}", quantity=90 + n, sales=900 + n * n)
+        for n in range(4)
     ]
     sales = inputs.dated_sales(spark, tables(order_ledger=rows))
     usual = fit_price_factors(sales)
-    monkeypatch.setattr(price_factors, "MAX_LEVELS", 4)
-    proportional = fit_price_factors(sales)
-    assert proportional.settled
-    assert_rows(proportional.cells, tuples(usual.cells))
-    assert_rows(proportional.factors, tuples(usual.factors))
+    monkeypatch.setattr(cell_tables, "LOCAL_CELLS", 2)
+    distributed = fit_price_factors(sales)
+    assert distributed.settled
+    assert_rows(distributed.cells, tuples(usual.cells))
+    assert_rows(distributed.factors, tuples(usual.factors))
 
 
 def test_unsettled_price_factors_are_reported(spark, awkward_dir, caplog):
@@ -223,6 +236,26 @@ def test_the_forecast_continues_a_clean_trend_and_season_without_peeking(spark,
     assert [row.forecast_sales for row in after.where("region = 'New'").collect()] == [0] * 12
 
 
+def next_year(spark, tables, rows: list[dict]) -> float:
+    forecast = pricing.monthly_sales_forecast(spark, tables(order_ledger=rows)).toPandas()
+    return forecast.query("not is_backtest and region == 'North'").forecast_sales.sum()
+
+
+def test_the_oldest_months_still_count_in_the_forecast(spark, tables):
+    def decade(early_sales: int) -> list[dict]:
+        return [in_month(n, sales=early_sales if n < 48 else 1_000) for n in range(120)]
+
+    assert next_year(spark, tables, decade(1_000)) == pytest.approx(12_000)
+    assert 11_000 < next_year(spark, tables, decade(900_000)) < 11_990
+
+
+@pytest.mark.parametrize("orders, strays", [(1, [32 * 12]), (200, range(100, 90_000, 900))])
+def test_mistyped_years_do_not_push_out_the_real_history(spark, tables, orders, strays):
+    rows = [in_month(month, sales=1_000 / orders) for month in range(48)] * orders
+    mistyped = [in_month(month, region="South", sales=5) for month in strays]
+    assert next_year(spark, tables, rows + mistyped) == pytest.approx(12_000, rel=0.08)
+
+
 @pytest.mark.parametrize("last_month, row_count", [(34, 0), (35, 24), (40_000, 24)])
 def test_the_forecast_needs_a_span_of_three_years(spark, tables, last_month, row_count):
     folder = tables(order_ledger=[in_month(0), in_month(12, sales=900), in_month(last_month)])

@@ -1,15 +1,18 @@
 """The inputs of the sales models, and the preprocessing that is learned with each model."""
 
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.cells import collect_levels, with_level_value
 from tillroll.operators.imputation import FillValues, value_counts
 from tillroll.operators.quantiles import quantiles
-from tillroll.runtime.execution import TooManyRowsError, cached, collect_at_most, in_parallel
+from tillroll.runtime.execution import cached, in_parallel
 
 TEXT_INPUTS = ("region", "category")
 NUMBER_INPUTS = ("quantity", "profit", "order_month")
@@ -19,21 +22,16 @@ TARGET = "sales"
 # How the inputs are named in coefficients, importances and saved bundles.
 DISPLAY_NAMES = dict(zip(INPUTS, ("Region", "Category", "Quantity", "Profit", "Order_Month")))
 
-# Every level costs the models a column, so their number is checked. MLlib's own least-squares
-# solver stops at the same width.
-MAX_LEVELS = 4_096
-
 
 class TrainingSets(NamedTuple):
     """Overlapping training sets, such as folds or expanding years, that share passes over the rows.
 
     Rows are summarised by the SQL expression `part`. `members` is a SQL array over `part` that
-    numbers the sets to which such a part belongs; there are at most `count` sets.
+    numbers the sets to which such a part belongs.
     """
 
     part: str = "0"
     members: str = "array(0)"
-    count: int = 1
 
     def tag(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.part} AS part")
@@ -71,23 +69,32 @@ class FeatureEncoder:
     def filled(self, name: str) -> Column:
         return F.coalesce(name, F.lit(self.fills.get(name)))
 
-    def level_number(self, name: str) -> Column:
-        """The place of a row's level among the known ones, from 1; 0 for an unseen level."""
-        known = F.lit(self.levels[name]).cast("array<string>")
-        return F.coalesce(F.array_position(known, self.filled(name)).cast("int"), F.lit(0))
-
-    def indicators(self, name: str, level_number: str) -> list[str]:
-        """SQL for an input's one-hot slots, given the column that holds its `level_number`."""
-        return [f"double({level_number} = {n})" for n in range(1, len(self.levels[name]) + 1)]
+    def with_levels(self, rows: DataFrame, values: Mapping[str, Iterable[float]]) -> DataFrame:
+        """Add `_region` and `_category`: of an input's `values`, the one for the row's level.
+
+        An unseen level gets 0.
+        """
+        for name in TEXT_INPUTS:
+            by_level = dict(zip(self.levels[name], values[name]))
+            rows = with_level_value(rows, self.filled(name), by_level, f"_{name}")
+        return rows
+
+    def with_level_numbers(self, rows: DataFrame) -> DataFrame:
+        """`with_levels`, giving each level its place among the known ones, from 1."""
+        return self.with_levels(rows, {name: count(1.0) for name in TEXT_INPUTS})
+
+    def indicators(self, name: str) -> Column:
+        """An input's one-hot slots, for rows that have their level numbers."""
+        number, width = f"int(_{name})", len(self.levels[name])
+        return F.expr(
+            f"""concat(array_repeat(0D, {number} - 1), array_repeat(1D, least({number}, 1)),
+                       array_repeat(0D, {width} - {number}))"""
+        )
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add `region_indicators` and `category_indicators`; an unseen level is all zeros."""
-        numbered = rows.withColumns({f"_{name}": self.level_number(name) for name in TEXT_INPUTS})
-        arrays = [
-            f"{_double_array(self.indicators(name, f'_{name}'))} AS {name}_indicators"
-            for name in TEXT_INPUTS
-        ]
-        return numbered.selectExpr(*rows.columns, *arrays)
+        arrays = [self.indicators(name).alias(f"{name}_indicators") for name in TEXT_INPUTS]
+        return self.with_level_numbers(rows).select(*rows.columns, *arrays)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add `features`: the unscaled values of all `slots`."""
@@ -96,10 +103,6 @@ class FeatureEncoder:
         return self.one_hot(rows).select(*rows.columns, features.alias("features"))
 
 
-def _double_array(elements: list[str]) -> str:
-    return f"CAST(array({', '.join(elements)}) AS array<double>)"
-
-
 def select_features(sales: DataFrame, *leading: str) -> DataFrame:
     """Keep the model inputs and the target, after any `leading` columns."""
     return sales.select(*leading, *INPUTS, TARGET)
@@ -120,7 +123,7 @@ def fit_encoders(rows: DataFrame, sets: TrainingSets) -> dict[int, FeatureEncode
         level_rows, quartile_rows = in_parallel(
             rows.sparkSession,
             [
-                lambda: collect_at_most(levels, MAX_LEVELS * sets.count, "regions and categories"),
+                lambda: collect_levels(levels),
                 lambda: quantiles(numbers, keys, [0.25, 0.5, 0.75]).collect(),
             ],
         )
@@ -133,6 +136,4 @@ def fit_encoders(rows: DataFrame, sets: TrainingSets) -> dict[int, FeatureEncode
     for number, name, _, (lower, median, upper) in quartile_rows:
         encoders[number].fills[name] = median
         encoders[number].quartile_ranges[name] = upper - lower
-    if any(sum(map(len, encoder.levels.values())) > MAX_LEVELS for encoder in encoders.values()):
-        raise TooManyRowsError(f"found more than {MAX_LEVELS:,} regions and categories")
     return dict(encoders)

@@ -1,20 +1,26 @@
 """The least-squares sales model.
 
 A full set of indicators next to an intercept is collinear. MLlib then falls back to an iterative
-solver and stops at one of many equally good fits. To get a unique answer, Spark reduces the rows
-to means and covariances per region and category, from which the small normal equations are
-solved for the fit with the smallest coefficients.
+solver and stops at one of many equally good fits. To get a unique answer, Spark reduces the rows to
+means and covariances per segment, a pair of region and category. Passes over the segments find
+what the levels explain of every number. What is left gives three small equations for the numeric
+inputs, and of all equally good fits the one with the smallest coefficients is taken.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import SQUARE_SAFE_SCALE
+from tillroll.models.cells import CellTable, conjugate_gradients, hold, slots_of
 from tillroll.models.features import (
     ALL_ROWS,
     NUMBER_INPUTS,
@@ -24,14 +30,13 @@ from tillroll.models.features import (
     TrainingSets,
     fit_encoders,
 )
-from tillroll.runtime.execution import collect_at_most, in_parallel
-
-MAX_SEGMENTS = 500_000
+from tillroll.runtime.execution import in_parallel
 
 # On the correlation scale, a direction with less variance than this is an exact dependence.
 _DEPENDENCE_TOLERANCE = 1e-11
 # A column whose deviation is below this share of its mean differs by rounding only.
 _CONSTANT_TOLERANCE = 1e-13
+_SOLVER_TOLERANCE = 1e-15
 
 _MEASURES = (*NUMBER_INPUTS, TARGET)
 
@@ -55,21 +60,16 @@ class LinearModel:
         """None: unscaled coefficients do not tell how much an input matters."""
         return {}
 
-    def prediction(self) -> Column:
-        """The model's value for a row. Gaps are filled, and an unseen level adds nothing."""
+    def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the model's value for each row. Gaps are filled, and an unseen level adds nothing."""
         by_input = defaultdict(list)
         for (name, _), coefficient in zip(self.encoder.slots, self.coefficients):
             by_input[name].append(coefficient)
-        total = F.lit(self.intercept)
-        for name in TEXT_INPUTS:
-            effects = ", ".join(f"{effect!r}D" for effect in [0.0, *by_input[name]])
-            total += F.get(F.expr(f"array({effects})"), self.encoder.level_number(name))
+        effects = [f"_{name}" for name in TEXT_INPUTS]
+        total = sum(map(F.col, effects), F.lit(self.intercept))
         for name in self.encoder.number_inputs:
             total += self.encoder.filled(name) * by_input[name][0]
-        return total
-
-    def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        return rows.withColumn(output, self.prediction())
+        return self.encoder.with_levels(rows, by_input).withColumn(output, total).drop(*effects)
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Return the model's state. It needs no files of its own."""
@@ -86,41 +86,46 @@ class LinearModel:
         return cls(encoder, **state)
 
 
+class _Segments(NamedTuple):
+    """Segments as arrays: their two slots, their rows, and the moments of their measures."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+
 @dataclass(frozen=True)
 class NormalEquations:
-    """Means and centred cross-products of the encoder's slots, followed by the target."""
+    """The segments of one training set, from which its model can be solved."""
 
     encoder: FeatureEncoder
-    row_count: int
-    means: np.ndarray
-    scatter: np.ndarray
+    segments: pa.Table | DataFrame
+    training_set: int
 
+    @np.errstate(over="ignore", invalid="ignore")
     def solve(self, without: str | None = None) -> LinearModel:
         """Fit the model, optionally as if the input named `without` did not exist."""
-        if not np.isfinite(self.scatter[-1, -1]):
-            raise OverflowError("some sales are too large to be squared, so no model can be fitted")
-        spreads = np.sqrt(np.diag(self.scatter)[:-1])
-        sizes = np.abs(self.means[:-1]) * np.sqrt(self.row_count)
-        varies = spreads > _CONSTANT_TOLERANCE * sizes
-        wanted = [name != without for name, _ in self.encoder.slots]
-        # An input with values too large to be squared would get a vanishing coefficient anyway.
-        used = np.flatnonzero(varies & np.isfinite(spreads) & wanted)
-        scale = spreads[used]
-
-        # Dependences are found on the correlation scale, where units do not matter.
-        variances, axes = np.linalg.eigh(self.scatter[np.ix_(used, used)] / np.outer(scale, scale))
-        # An input that varies little beside its mean has lost digits, which blurs a dependence.
-        blur = _CONSTANT_TOLERANCE * (sizes[used] / scale) @ axes**2
-        determined = variances > _DEPENDENCE_TOLERANCE + blur
-        axes = axes / scale[:, None]
-        pulls = axes[:, determined].T @ self.scatter[used, -1]
-        solution = axes[:, determined] @ (pulls / variances[determined])
-        free, _ = np.linalg.qr(axes[:, ~determined])
-
-        coefficients = np.zeros(len(spreads))
-        coefficients[used] = solution - free @ (free.T @ solution)
-        intercept = float(self.means[-1] - self.means[:-1] @ coefficients)
-        return LinearModel(self.encoder, intercept, coefficients.tolist(), self.row_count)
+        # An input without levels is treated as having a single one, which then adds nothing.
+        levels = {n: [] if n == without else self.encoder.levels[n] for n in TEXT_INPUTS}
+        numbers = [name for name in self.encoder.number_inputs if name != without]
+        prepare = partial(_as_arrays, self.training_set, self.encoder.fills, levels, numbers)
+        cells = CellTable(self.segments, [len(found) or 1 for found in levels.values()], prepare)
+
+        sizes = cells.per_slot(lambda block: block.counts)
+        row_count = sizes.sum() / len(TEXT_INPUTS)
+        means = cells.total(lambda block: block.counts * block.means) / row_count
+        level_terms, slopes = _smallest_fit(cells, sizes, means, row_count)
+        intercept = means[-1] - means[:-1] @ slopes - sizes[:, 0] @ level_terms / row_count
+
+        by_input = [*np.split(level_terms, cells.level_counts[:1]), *slopes[:, None]]
+        terms = dict(zip([*TEXT_INPUTS, *numbers], map(iter, by_input)))
+        coefficients = [
+            0.0 if name == without else float(next(terms[name]) / SQUARE_SAFE_SCALE)
+            for name, _ in self.encoder.slots
+        ]
+        intercept = float(intercept / SQUARE_SAFE_SCALE)
+        return LinearModel(self.encoder, intercept, coefficients, int(row_count))
 
 
 def fit_linear(rows: DataFrame) -> LinearModel | None:
@@ -135,60 +140,134 @@ def normal_equations(rows: DataFrame, sets: TrainingSets = ALL_ROWS) -> dict[int
     Segments keep their gaps, which are filled afterwards. So this pass does not wait for the fill
     values, and serves training sets that fill differently.
     """
-    segments = sets.distribute(_segment_moments(sets.tag(rows)))
-    encoders, collected = in_parallel(
-        rows.sparkSession,
-        [
-            lambda: fit_encoders(rows, sets),
-            lambda: collect_at_most(segments, MAX_SEGMENTS, "pairs of region and category"),
-        ],
+    moments = sets.distribute(_segment_moments(sets.tag(rows)))
+    encoders, segments = in_parallel(
+        rows.sparkSession, [partial(fit_encoders, rows, sets), partial(hold, moments)]
     )
-    by_set = defaultdict(list)
-    for segment in collected:
-        by_set[segment.training_set].append(segment)
-    return {number: _pool(by_set[number], encoder) for number, encoder in encoders.items()}
+    return {n: NormalEquations(encoder, segments, n) for n, encoder in encoders.items()}
 
 
 def _segment_moments(rows: DataFrame) -> DataFrame:
     gaps = [F.expr(f"{name} IS NULL AS no_{name}") for name in NUMBER_INPUTS]
     pairs = combinations_with_replacement(_MEASURES, 2)
-    return rows.groupBy("part", *TEXT_INPUTS, *gaps).agg(
+    scaled = rows.withColumn(TARGET, F.col(TARGET) * SQUARE_SAFE_SCALE)
+    return scaled.groupBy("part", *TEXT_INPUTS, *gaps).agg(
         F.expr("count(*) AS row_count"),
         *[F.expr(f"avg({name}) AS {name}") for name in _MEASURES],
         *[F.expr(f"coalesce(covar_pop({a}, {b}), 0) AS {a}_by_{b}") for a, b in pairs],
     )
 
 
-def _pool(segments: list[Row], encoder: FeatureEncoder) -> NormalEquations:
-    """Combine the moments within segments with those between them."""
-    columns = dict(zip(segments[0].asDict(), zip(*segments)))
+def _as_arrays(
+    training_set: int, fills: dict, levels: dict[str, list[str]], numbers: list[str], table: pa.Table
+) -> _Segments:
+    table = table.filter(pc.equal(table["training_set"], training_set))
 
-    def filled(name: str) -> list:
-        return [encoder.fills[name] if value is None else value for value in columns[name]]
+    def filled(name: str) -> pa.ChunkedArray:
+        return table[name].fill_null(fills.get(name))
 
-    counts = np.array(columns["row_count"], dtype=float)
-    total = counts.sum()
-    measures = [*encoder.number_inputs, TARGET]
-    segment_means = np.array([filled(name) for name in measures]).T
-    means = counts @ segment_means / total
-    offsets = segment_means - means
-    numeric = (offsets.T * counts) @ offsets
+    regions, categories = (slots_of(filled(name), levels[name]) for name in TEXT_INPUTS)
+    measures = [*numbers, TARGET]
+    covariances = np.empty((len(table), len(measures), len(measures)))
     for (i, a), (j, b) in combinations_with_replacement(enumerate(measures), 2):
-        numeric[i, j] = numeric[j, i] = numeric[i, j] + counts @ columns[f"{a}_by_{b}"]
-
-    levels = [(name, level) for name in TEXT_INPUTS for level in encoder.levels[name]]
-    slot_of = {level: slot for slot, level in enumerate(levels)}
-    texts = [name for name in TEXT_INPUTS if encoder.levels[name]]
-    segment_slots = [[slot_of[name, level] for level in filled(name)] for name in texts]
-    together = np.zeros((len(levels), len(levels)))
-    mixed = np.zeros((len(levels), len(measures)))
-    for slots in segment_slots:
-        np.add.at(mixed, slots, offsets * counts[:, None])
-        for other_slots in segment_slots:
-            np.add.at(together, (slots, other_slots), counts)
-    sizes = together.diagonal()
-    indicators = together - np.outer(sizes, sizes) / total
-    np.fill_diagonal(indicators, sizes * (total - sizes) / total)
-
-    scatter = np.block([[indicators, mixed], [mixed.T, numeric]])
-    return NormalEquations(encoder, int(total), np.concatenate([sizes / total, means]), scatter)
+        covariances[:, i, j] = covariances[:, j, i] = table[f"{a}_by_{b}"].to_numpy()
+    return _Segments(
+        np.array([regions, categories + (len(levels["region"]) or 1)]),
+        table["row_count"].to_numpy().astype(float)[:, None],
+        np.column_stack([filled(name).to_numpy() for name in measures]),
+        covariances,
+    )
+
+
+def _smallest_fit(
+    cells: CellTable, sizes: np.ndarray, means: np.ndarray, row_count: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients of the levels and those of the numeric inputs."""
+
+    def squares(block: _Segments) -> np.ndarray:
+        within = block.covariances.diagonal(axis1=1, axis2=2)
+        return block.counts * (within + (block.means - means) ** 2)
+
+    spreads, bulks = np.sqrt(cells.total(squares)[:-1]), np.abs(means[:-1]) * np.sqrt(row_count)
+    # An input with values too large to be squared would get a vanishing coefficient anyway.
+    used = np.flatnonzero((spreads > _CONSTANT_TOLERANCE * bulks) & np.isfinite(spreads))
+    effects, scatter = _explain_by_levels(cells, sizes, means, np.append(used, len(spreads)))
+
+    # Dependences are found on the correlation scale, where units do not matter.
+    scale = spreads[used]
+    variances, axes = np.linalg.eigh(scatter[:-1, :-1] / np.outer(scale, scale))
+    # An input that varies little beside its mean has lost digits, which blurs a dependence.
+    blur = _CONSTANT_TOLERANCE * (bulks[used] / scale) @ axes**2
+    determined = variances > _DEPENDENCE_TOLERANCE + blur
+    axes = axes / scale[:, None]
+    pulls = axes[:, determined].T @ scatter[:-1, -1]
+
+    # Moving the slopes along an axis moves the levels' coefficients by what they explain of it.
+    moves = np.vstack([-effects[:, :-1] @ axes, axes])
+    solution = np.append(effects[:, -1], np.zeros(len(used)))
+    solution += moves[:, determined] @ (pulls / variances[determined])
+    free, _ = np.linalg.qr(moves[:, ~determined])
+    solution -= free @ (free.T @ solution)
+
+    slopes = np.zeros(len(spreads))
+    slopes[used] = solution[len(sizes) :]
+    return solution[: len(sizes)], slopes
+
+
+def _explain_by_levels(
+    cells: CellTable, sizes: np.ndarray, means: np.ndarray, measures: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit each measure on the levels alone: the smallest coefficients, and the scatter left."""
+
+    def offsets(block: _Segments) -> np.ndarray:
+        return block.means[:, measures] - means[measures]
+
+    # Holding the largest level of each linked group at 0 leaves equations with a single solution.
+    groups = _linked_groups(cells)
+    by_size = np.argsort(-sizes[:, 0], kind="stable")
+    movable = np.ones_like(sizes)
+    movable[by_size[np.unique(groups[by_size], return_index=True)[1]]] = 0
+
+    def multiply(trial: np.ndarray) -> np.ndarray:
+        return movable * cells.per_slot(lambda block: block.counts * trial[block.slots].sum(axis=0))
+
+    targets = movable * cells.per_slot(lambda block: block.counts * offsets(block))
+    effects = conjugate_gradients(multiply, sizes, targets, _SOLVER_TOLERANCE)
+
+    def left_over(block: _Segments) -> np.ndarray:
+        errors = offsets(block) - effects[block.slots].sum(axis=0)
+        within = block.covariances[:, measures[:, None], measures]
+        products = within + errors[:, :, None] * errors[:, None, :]
+        return block.counts * products.reshape(-1, len(measures) ** 2)
+
+    scatter = cells.total(left_over).reshape(len(measures), -1)
+    return _without_idle_shifts(effects, groups, cells.level_counts[0]), scatter
+
+
+def _linked_groups(cells: CellTable) -> np.ndarray:
+    """For each slot, the least slot that a chain of segments links it to."""
+    groups = np.arange(sum(cells.level_counts))
+    while True:
+        least = cells.per_slot(lambda block: groups[block.slots].min(axis=0)[:, None] * 1.0, "min")
+        if (least[:, 0] == groups).all():
+            return groups
+        np.minimum.at(groups, groups.copy(), least[:, 0].astype(groups.dtype))
+        while (groups != groups[groups]).any():
+            groups = groups[groups]
+
+
+def _without_idle_shifts(effects: np.ndarray, groups: np.ndarray, n_regions: int) -> np.ndarray:
+    """Take out the shifts that change no prediction.
+
+    These move an amount from a linked group's categories to its regions, or from the intercept to
+    all regions.
+    """
+    signs = np.where(np.arange(len(groups)) < n_regions, 1.0, -1.0)[:, None]
+
+    def balanced(columns: np.ndarray) -> np.ndarray:
+        excess = np.zeros_like(columns)
+        np.add.at(excess, groups, signs * columns)
+        return columns - signs * excess[groups] / np.bincount(groups)[groups, None]
+
+    effects, overall = balanced(effects), balanced(signs + 1)
+    return effects - overall @ (overall.T @ effects) / (overall**2).sum()

@@ -1,24 +1,29 @@
 """Splitting unit prices into category, region and month factors that multiply.
 
 The factors must reproduce the total sales of every category, region and month. Those are the
-equations of a log-linear Poisson model, and are solved by damped Newton steps. That takes a
-handful of Spark passes over the summed cells, also where proportional fitting would need
-thousands because few orders link two parts of the shop. With too many levels for Newton's
-matrix, the factors stay in Spark and are fitted proportionally after all.
+equations of a log-linear Poisson model. They are solved by damped Newton steps, each found by
+conjugate gradients over the summed cells. That settles also where proportional fitting would need
+thousands of rounds, because few orders link two parts of the shop.
 """
 
 import logging
-from itertools import combinations
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.features import MAX_LEVELS
-from tillroll.models.linear import MAX_SEGMENTS
-from tillroll.operators.joins import join_lookup
-from tillroll.runtime.execution import TooManyRowsError, collect_at_most, stage, staged
+from tillroll.models.cells import (
+    CellTable,
+    collect_levels,
+    conjugate_gradients,
+    hold,
+    slots_of,
+    with_level_value,
+)
+from tillroll.runtime.execution import in_parallel, stage
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +31,10 @@ DIMENSIONS = ("category", "region", "order_month")
 TOLERANCE = 1e-10
 MAX_PASSES = 200
 
+_STEP_TOLERANCE = 1e-8
+# The factors are fixed only up to scale; a slight ridge picks one of the equivalent steps.
+_RIDGE = 1e-12
 _PRICE = f"exp({' + '.join(f'log_{name}' for name in DIMENSIONS)})"
-_Level = tuple[str, str]
 
 
 class FactorFit(NamedTuple):
@@ -38,25 +45,37 @@ class FactorFit(NamedTuple):
     settled: bool
 
 
+class _Cells(NamedTuple):
+    slots: np.ndarray
+    units: np.ndarray
+    sales: np.ndarray
+
+    def fitted_sales(self, log_factors: np.ndarray) -> np.ndarray:
+        return self.units * np.exp(log_factors[self.slots].sum(axis=0))
+
+
 def fit_price_factors(dated_sales: DataFrame, max_passes: int = MAX_PASSES) -> FactorFit:
     """Fit the factors on the sales that have a region, a category and a positive quantity.
 
     Category factors are prices. Over the cells, region and month factors have a geometric mean
-    of 1.
+    of 1. A pass is one Newton step.
     """
     cells = stage(
         dated_sales.where("region IS NOT NULL AND category IS NOT NULL AND quantity > 0")
         .groupBy(*DIMENSIONS)
         .agg(F.expr("sum(quantity) AS units"), F.expr("double(sum(sales)) AS total_sales"))
     )
-    try:
-        fitted, error = _fit_by_newton(cells, max_passes)
-    except TooManyRowsError:
-        fitted, error = _fit_proportionally(cells, max_passes)
-
+    levels, held = in_parallel(cells.sparkSession, [partial(_levels, cells), partial(hold, cells)])
+    table = CellTable(held, [len(names) for names in levels], partial(_as_arrays, levels))
+    log_factors, error = _fit(table, max_passes)
     settled = bool(error <= TOLERANCE)
     if not settled:
         log.warning("The price factors have not settled: a total is still off by %.2g.", error)
+
+    fitted, values = cells, iter(log_factors[:, 0].tolist())
+    for name, names in zip(DIMENSIONS, levels):
+        level = F.col(name).cast("string")
+        fitted = with_level_value(fitted, level, dict(zip(names, values)), f"log_{name}")
     return FactorFit(
         fitted.selectExpr(*cells.columns, f"{_PRICE} AS fitted_price"),
         _factor_table(fitted).withColumn("settled", F.lit(settled)),
@@ -73,81 +92,46 @@ def _factor_table(fitted: DataFrame) -> DataFrame:
     return fitted.selectExpr(stacked).distinct()
 
 
-def _fit_proportionally(cells: DataFrame, max_passes: int) -> tuple[DataFrame, float]:
-    """Scale the factors of each dimension in turn so that its totals come out right."""
-    fitted = cells.selectExpr("*", *[f"0D AS log_{name}" for name in DIMENSIONS])
-    correction = F.expr(f"ln(sum(total_sales) / sum(units * {_PRICE})) AS correction")
-    for _ in range(max_passes):
-        error = 0.0
-        for name in DIMENSIONS:
-            with staged(fitted.groupBy(name).agg(correction)) as levels:
-                error += levels.selectExpr("max(abs(correction))").first()[0]
-                corrected = join_lookup(fitted, levels, [name]).withColumn(
-                    f"log_{name}", F.expr(f"log_{name} + correction")
-                )
-                fitted = stage(corrected.drop("correction"))
-        if error <= TOLERANCE:
-            break
-    return fitted, error
-
-
-def _fit_by_newton(cells: DataFrame, max_passes: int) -> tuple[DataFrame, float]:
-    """Return the cells with their three log factors, and the largest relative error of a total."""
-    levels, sales, units = _level_totals(cells)
-    slotted = cells.withColumns({f"{name}_slot": _slot(name, levels) for name in DIMENSIONS})
-    dimension_of = np.array([DIMENSIONS.index(dimension) for dimension, _ in levels], dtype=int)
-
-    log_factors = np.where(dimension_of == 0, np.log(sales / units), 0)
-    for _ in range(max_passes):
-        listed = ", ".join(f"{value!r}D" for value in log_factors.tolist())
-        table = f"CAST(array({listed}) AS array<double>)"
-        fitted = slotted.selectExpr("*", *[f"{table}[{n}_slot] AS log_{n}" for n in DIMENSIONS])
-        shared = _fitted_sales_by_pair(fitted, len(levels))
-        error = np.abs(shared.diagonal() / sales - 1).max(initial=0)
-        if error <= TOLERANCE:
-            break
-        log_factors += _newton_step(shared, sales, dimension_of)
-    return fitted, error
-
-
-def _level_totals(cells: DataFrame) -> tuple[list[_Level], np.ndarray, np.ndarray]:
+def _levels(cells: DataFrame) -> list[list[str]]:
+    """The sorted levels of each dimension."""
     named = ", ".join(f"'{name}', string({name})" for name in DIMENSIONS)
-    totals = (
-        cells.selectExpr(f"stack({len(DIMENSIONS)}, {named}) AS (dimension, level)", "*")
-        .groupBy("dimension", "level")
-        .agg(F.expr("sum(total_sales) AS sales"), F.expr("sum(double(units)) AS units"))
-    )
-    rows = sorted(collect_at_most(totals, MAX_LEVELS, "regions and categories"))
-    levels = [(row.dimension, row.level) for row in rows]
-    return levels, np.array([row.sales for row in rows]), np.array([row.units for row in rows])
-
+    rows = sorted(collect_levels(cells.selectExpr(f"stack({len(DIMENSIONS)}, {named})").distinct()))
+    return [[level for owner, level in rows if owner == name] for name in DIMENSIONS]
+
+
+def _as_arrays(levels: list[list[str]], table: pa.Table) -> _Cells:
+    first_slots = np.cumsum([0, *map(len, levels[:-1])])[:, None]
+    slots = np.array([slots_of(table[name], names) for name, names in zip(DIMENSIONS, levels)])
+    units, sales = (table[name].to_numpy()[:, None] * 1.0 for name in ("units", "total_sales"))
+    return _Cells(slots + first_slots, units, sales)
+
+
+def _fit(table: CellTable, max_passes: int) -> tuple[np.ndarray, float]:
+    """The log factor of every slot, and the largest relative error of a total."""
+    sales, units = table.per_slot(lambda cells: cells.sales), table.per_slot(lambda c: c.units)
+    log_factors = np.log(sales / units)
+    log_factors[table.level_counts[0] :] = 0
+    for passes_left in range(max_passes, -1, -1):
+        totals = table.per_slot(partial(_Cells.fitted_sales, log_factors=log_factors))
+        error = np.abs(totals / sales - 1).max(initial=0)
+        if error <= TOLERANCE or not passes_left:
+            break
+        log_factors = log_factors + _newton_step(table, log_factors, totals, sales)
+    return log_factors, error
 
-def _slot(dimension: str, levels: list[_Level]) -> Column:
-    """The index in `levels` of a cell's value in one dimension."""
-    names = [level if owner == dimension else None for owner, level in levels]
-    place = F.array_position(F.lit(names).cast("array<string>"), F.expr(f"string({dimension})"))
-    return place.cast("int") - 1
 
+def _newton_step(
+    table: CellTable, log_factors: np.ndarray, totals: np.ndarray, sales: np.ndarray
+) -> np.ndarray:
+    """A Newton step, shortened so that it cannot overshoot (Sun and Tran-Dinh, 2019)."""
 
-def _fitted_sales_by_pair(fitted: DataFrame, level_count: int) -> np.ndarray:
-    """The fitted sales that each two levels share; the diagonal has each level's total."""
-    pairs = [f"{a}_slot, {b}_slot" for a, b in combinations(DIMENSIONS, 2)]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)"
-    sums = fitted.selectExpr(stacked, f"units * {_PRICE} AS sales").groupBy("a", "b").sum("sales")
-    shared = np.zeros((level_count, level_count))
-    for a, b, sales in collect_at_most(sums, MAX_SEGMENTS, "pairs of region and category"):
-        shared[a, b] = shared[b, a] = sales
-    np.fill_diagonal(shared, shared.sum(axis=1) / (len(DIMENSIONS) - 1))
-    return shared
+    def multiply(trial: np.ndarray) -> np.ndarray:
+        def change(cells: _Cells) -> np.ndarray:
+            return cells.fitted_sales(log_factors) * trial[cells.slots].sum(axis=0)
 
+        return table.per_slot(change) + _RIDGE * totals * trial
 
-def _newton_step(shared: np.ndarray, sales: np.ndarray, dimension_of: np.ndarray) -> np.ndarray:
-    """A Newton step, shortened so that it cannot overshoot (Sun and Tran-Dinh, 2019)."""
-    scale = np.sqrt(shared.diagonal())
-    shortfall = (sales - shared.diagonal()) / scale
-    # The factors are fixed only up to scale; a slight ridge picks one of the equivalent steps.
-    curvature = shared / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
-    step = np.linalg.solve(curvature, shortfall) / scale
-    parts = [step[dimension_of == number] for number in range(len(DIMENSIONS))]
-    reach = max(sum(map(np.max, parts)), -sum(map(np.min, parts)), np.finfo(float).tiny)
+    step = conjugate_gradients(multiply, totals, sales - totals, _STEP_TOLERANCE)
+    moves = table.per_slot(lambda cells: np.abs(step[cells.slots].sum(axis=0)), "max")
+    reach = moves.max(initial=np.finfo(float).tiny)
     return step * np.log1p(reach) / reach

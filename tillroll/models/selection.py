@@ -99,7 +99,7 @@ def cross_validate(
     if split.row_count < max(MIN_ROWS, folds):
         return small_frame(sales.sparkSession, [], FOLD_RESULTS)
 
-    other_folds = TrainingSets("fold", f"array_remove(sequence(1, {folds}), part)", folds)
+    other_folds = TrainingSets("fold", f"array_remove(sequence(1, {folds}), part)")
     equations = normal_equations(split.rows, other_folds)
 
     def measure(fold: int) -> dict[str, Row]:
@@ -155,11 +155,13 @@ def yearly_backtest(sales: DataFrame) -> DataFrame:
         return small_frame(sales.sparkSession, [], BACKTEST_RESULTS)
 
     listed = ", ".join(str(year) for (year,) in years)
-    later_years = TrainingSets("order_year", f"filter(array({listed}), y -> y > part)", len(years))
+    later_years = TrainingSets("order_year", f"filter(array({listed}), y -> y > part)")
     models = {year: found.solve() for year, found in normal_equations(sales, later_years).items()}
-    year = F.col("order_year")
-    predictions = [F.when(year == tested, model.prediction()) for tested, model in models.items()]
-    scored = sales.where(year >= min(models)).withColumn("prediction", F.coalesce(*predictions))
+    scored = sales.where(f"order_year >= {min(models)}")
+    for tested, model in models.items():
+        scored = model.transform(scored, f"for_{tested}")
+    cases = " ".join(f"WHEN {tested} THEN `for_{tested}`" for tested in models)
+    scored = scored.withColumn("prediction", F.expr(f"CASE order_year {cases} END"))
     train_rows = ", ".join(f"{tested}, {model.train_rows}L" for tested, model in models.items())
     return regression_metrics(scored, ["order_year"]).selectExpr(
         "order_year AS test_year",
@@ -170,9 +172,11 @@ def yearly_backtest(sales: DataFrame) -> DataFrame:
 
 def feature_ablation(equations: NormalEquations, test: DataFrame) -> DataFrame:
     """Measure the linear model without each input in turn. All six fits share their equations."""
-    variants = {name: equations.solve(without=name).prediction() for name in ("none", *INPUTS)}
-    scored = test.select("sales", *variants.values()).toDF("sales", *variants)
-    measured = compare_predictions(scored, list(variants), "left_out")
+    variants = ["none", *INPUTS]
+    for name in variants:
+        test = equations.solve(without=name).transform(test, f"without_{name}")
+    scored = test.selectExpr("sales", *[f"without_{name} AS {name}" for name in variants])
+    measured = compare_predictions(scored, variants, "left_out")
     # This window sees the six rows of metrics.
     full_model = "max(IF(left_out = 'none', rmse, NULL)) OVER ()"
     return measured.selectExpr("*", f"try_divide(rmse, {full_model}) AS rmse_ratio")

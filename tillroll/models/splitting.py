@@ -33,7 +33,7 @@ class Split(NamedTuple):
 
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Split:
     """Add `fold`, from 1. Sizes differ by at most one row, and the larger folds come first."""
-    numbered = _number_copies(rows)
+    numbered = number_copies(rows)
     drawn = stage(numbered.select(*rows.columns, row_hash(numbered.columns, seed).alias("draw")))
     histogram = _count_prefixes(drawn, _PREFIX_BITS[0])
     row_count = sum(histogram.values())
@@ -49,7 +49,7 @@ def train_test_split(rows: DataFrame, seed: int = SEED) -> Split:
     return Split(folded.selectExpr("* EXCEPT (fold)", "fold = 1 AS is_test"), row_count)
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
+def number_copies(rows: DataFrame) -> DataFrame:
     """Tell identical rows apart by a `copy` number, so that each draws for itself.
 
     A window would send all copies of a row to one task. They are counted instead and written out

@@ -1,17 +1,22 @@
 """The training run, and the promotion of a retrained model."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models.bundle import ModelBundle, SalesModel, require_bundle, save_bundle
-from tillroll.models.features import MAX_LEVELS, TEXT_INPUTS
+from tillroll.models.bundle import ModelBundle, SalesModel, load_bundle, save_bundle
+from tillroll.models.cells import collect_levels
+from tillroll.models.features import TEXT_INPUTS
 from tillroll.models.forest import MAX_DEPTH, TREES, ForestModel
 from tillroll.models.metrics import compare_predictions, rounded
 from tillroll.models.selection import COMPARISON, Score, select_best_model, top_importances
-from tillroll.operators.charts import standard_charts
+from tillroll.operators.charts import STANDARD_CHARTS, standard_charts
 from tillroll.runtime import storage
-from tillroll.runtime.execution import collect_at_most, in_parallel, small_frame
+from tillroll.runtime.execution import in_parallel, small_frame
 from tillroll.runtime.outputs import write_tables
 
+log = logging.getLogger(__name__)
+
 # The headings of the metrics file.
 METRICS_HEADER = {"model": "Model", "rmse": "RMSE", "mae": "MAE", "r2": "R2 Score"}
 
@@ -44,10 +49,16 @@ def train(
     return small_frame(spark, scores, COMPARISON)
 
 
+def chart_folders(output_dir: str) -> dict[str, str]:
+    """Where `train` leaves the table of each chart."""
+    standard = {name: f"{output_dir}/charts/{name}" for name in STANDARD_CHARTS}
+    return standard | {"feature_importance": f"{output_dir}/importances"}
+
+
 def form_levels(sales: DataFrame) -> dict[str, list[str]]:
     """The sorted regions and categories of all rows, including those held out from training."""
     found = sales.unpivot([], list(TEXT_INPUTS), "name", "level").dropna().distinct()
-    levels = sorted(collect_at_most(found, MAX_LEVELS, "regions and categories"))
+    levels = sorted(collect_levels(found))
     return {name: [row.level for row in levels if row.name == name] for name in TEXT_INPUTS}
 
 
@@ -62,26 +73,36 @@ def _write_importances(spark: SparkSession, winner: SalesModel | None, folder: s
         top_importances(spark, winner).coalesce(1).write.parquet(folder, "overwrite")
 
 
-def promote_if_better(retrained: SalesModel, test: DataFrame, bundle_dir: str) -> DataFrame:
-    """Serve `retrained` if its RMSE on `test` is at least a cent below that of the served model.
+def promote_if_better(
+    current: ModelBundle, retrained: SalesModel, test: DataFrame, bundle_dir: str
+) -> DataFrame:
+    """Serve `retrained` if its RMSE on `test` is at least a cent below that of `current`.
 
-    Returns the comparison. Without test rows it is empty, and the served model stays.
+    If `bundle_dir` has no bundle yet, `current` goes into service first. A model that an earlier
+    run put there stays unless it is beaten too. Returns the comparison of the two candidates, which
+    is empty without test rows.
     """
     spark = test.sparkSession
-    candidates = {"current": require_bundle(spark, bundle_dir).model, "retrained": retrained}
-    for name, model in candidates.items():
+    in_service = load_bundle(spark, bundle_dir)
+    if in_service is None:
+        save_bundle(spark, in_service := current, bundle_dir)
+    candidates = {"current": current.model, "retrained": retrained}
+    compared = candidates | {"in_service": in_service.model}
+    for name, model in compared.items():
         test = model.transform(test, name)
-    metrics = rounded(compare_predictions(test, list(candidates), "candidate"))
+    metrics = rounded(compare_predictions(test, list(compared), "candidate"))
     measured = {row.candidate: row for row in metrics.collect()}
     if not measured:
         return small_frame(spark, [], PROMOTION)
 
-    served = min(candidates, key=lambda name: measured[name].rmse)
+    winner = min(candidates, key=lambda name: measured[name].rmse)
     scores = {
-        name: Score(model.name, model.train_rows, *measured[name][1:], name == served)
+        name: Score(model.name, model.train_rows, *measured[name][1:], name == winner)
         for name, model in candidates.items()
     }
-    if served == "retrained":
-        bundle = ModelBundle(retrained, retrained.encoder.levels, [scores[served]._asdict()])
+    if measured["in_service"].rmse < measured[winner].rmse:
+        log.warning("The model in %s beats both candidates and stays in service.", bundle_dir)
+    elif winner == "retrained" and measured[winner].rmse < measured["in_service"].rmse:
+        bundle = ModelBundle(retrained, retrained.encoder.levels, [scores[winner]._asdict()])
         save_bundle(spark, bundle, bundle_dir)
     return small_frame(spark, [(name, *score[1:]) for name, score in scores.items()], PROMOTION)

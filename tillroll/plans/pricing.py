@@ -6,6 +6,7 @@ from tillroll.models import forecast, least_absolute, per_product
 from tillroll.models.price_factors import fit_price_factors
 from tillroll.operators import price_outliers
 from tillroll.plans import inputs
+from tillroll.runtime.execution import releasing_stages, write_and_read
 from tillroll.runtime.outputs import output_folder
 
 
@@ -14,12 +15,17 @@ def product_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_product.product_models(inputs.dated_sales(spark, data_dir))
 
 
-def least_absolute_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+@releasing_stages()
+def least_absolute_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per category, the linear model with the least absolute error, which typos barely move.
 
-    A warning is logged if a category's fit could not be proven to be that close to the best.
+    The fits are written to `fits`. There `settled` tells whether a category's fit was proven to be
+    that close to the best; a warning is logged if one was not.
     """
-    return least_absolute.least_absolute_fit(inputs.labelled_rows(spark, data_dir)).drop("settled")
+    fits = least_absolute.least_absolute_fit(inputs.labelled_rows(spark, data_dir))
+    return write_and_read(fits, f"{output_folder(spark, output_dir)}/fits").drop("settled")
 
 
 def sales_factor_fit(
