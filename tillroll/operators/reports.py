@@ -66,13 +66,17 @@ def product_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return sales_totals(sales, [*keys, "product_name", "category"])
 
 
+def best_first() -> list[Column]:
+    """The order of `product_totals` in a list of best sellers."""
+    return [F.desc("total_sales"), F.asc("product_name"), F.asc("category")]
+
+
 def best_sellers(totals: DataFrame, keys: Sequence[str] = (), k: int = TOP_PRODUCTS) -> DataFrame:
     """The `k` largest `product_totals` overall, or within each group of `keys`."""
-    order: list[Column] = [F.desc("total_sales"), F.asc("product_name"), F.asc("category")]
     if keys:
-        best = top_k_per_group(totals, keys, order, k, "sales_rank")
+        best = top_k_per_group(totals, keys, best_first(), k, "sales_rank")
     else:
-        best = top_k(totals, order, k, "sales_rank")
+        best = top_k(totals, best_first(), k, "sales_rank")
     return best.selectExpr(
         *keys, "sales_rank", "product_name", "category", "double(total_sales) AS total_sales"
     )

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.buckets import sort_prefix
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import coerce_orders
 from tillroll.operators.dashboard import dashboard_figures, dashboard_totals
-from tillroll.operators.joins import join_lookup
-from tillroll.operators.ledger import latest_versions
-from tillroll.operators.reports import best_sellers, product_totals
+from tillroll.operators.ranking import top_k_per_group
+from tillroll.operators.reports import TOP_PRODUCTS as LIST_LENGTH
+from tillroll.operators.reports import best_first, best_sellers, product_totals
 from tillroll.runtime.execution import small_frame, write_and_read
 from tillroll.runtime.outputs import swap_in
 from tillroll.schemas import RAW_ORDERS
 from tillroll.streaming.runner import StreamFolder
+from tillroll.streaming.versions import version_changes
+
+# How many of a region's best products are watched, so that the list survives returns.
+CONTENDERS = 200
 
 DASHBOARD = """row_count bigint, total_sales double, total_profit double,
                average_order_value double, best_category string, best_region string"""
@@ -26,6 +29,8 @@ MONTHLY_REVENUE = "sales_month string, order_count bigint, monthly_revenue doubl
 # is too large for that is `outsized`, and is tallied by its value until it is withdrawn.
 _AMOUNT = "decimal(24,10)"
 _RUNNING_TOTALS = "month date, outsized double, order_count bigint, revenue decimal(38,10)"
+_PRODUCT = ["region", "product_name", "category"]
+_PRODUCT_TOTALS = f"{' string, '.join(_PRODUCT)} string, total_sales decimal(38,2), as_of int"
 
 
 def live_dashboard(orders: DataFrame, home: StreamFolder) -> DataFrame:
@@ -40,25 +45,55 @@ def live_dashboard(orders: DataFrame, home: StreamFolder) -> DataFrame:
 def live_top_products(sales: DataFrame, home: StreamFolder) -> DataFrame:
     """Keep each region's best sellers in the table `top_products`, and return it.
 
-    Returns can pull a product off the list, so the state holds the totals of all products.
+    The state holds the totals of all products, and a micro-batch emits only those that it changed.
+    They are ranked with the contenders of the batch before. A `cutoff` among the contenders marks
+    how good a product that was left out can be at most. Only if returns let a cutoff rise into a
+    published list are the contenders drawn afresh from the log of totals.
     """
-    totals = product_totals(sales.where("sales IS NOT NULL"), ["region"])
-    home.publish(totals, "top_products", lambda batch: best_sellers(batch, ["region"]))
+
+    def update(batch: DataFrame, number: int) -> None:
+        stamped = batch.selectExpr(
+            *_PRODUCT, "CAST(total_sales AS decimal(38,2))", f"{number} AS as_of"
+        )
+        touched = write_and_read(stamped, f"{home.path}/totals/batch={number}")
+        before = home.read(f"contenders/batch={number - 1}", f"{_PRODUCT_TOTALS}, cutoff boolean")
+        known = _latest_totals(before.where("NOT cutoff").drop("cutoff").union(touched))
+        folder = f"{home.path}/contenders/batch={number}"
+        contenders = write_and_read(_contenders(known.union(before.where("cutoff"))), folder)
+        if not contenders.where(f"cutoff AND place <= {LIST_LENGTH}").isEmpty():
+            everything = _latest_totals(home.read("totals", _PRODUCT_TOTALS))
+            contenders = write_and_read(_contenders(everything), folder)
+        best = best_sellers(contenders.where("NOT cutoff"), ["region"])
+        swap_in(best, f"{home.path}/top_products")
+
+    home.run(product_totals(sales.where("sales IS NOT NULL"), ["region"]), update, "update")
     return home.read("top_products", TOP_PRODUCTS)
 
 
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_PRODUCT).agg(
+        F.expr("max_by(total_sales, as_of) AS total_sales"),
+        F.expr("max(as_of) AS as_of"),
+        F.expr("false AS cutoff"),
+    )
+
+
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """Each region's best candidates. The first that misses out stays on as a cutoff."""
+    order = [*best_first(), F.asc("cutoff")]
+    best = top_k_per_group(candidates, ["region"], order, CONTENDERS + 1, "place")
+    return best.withColumn("cutoff", F.expr(f"cutoff OR place > {CONTENDERS}"))
+
+
 def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
     """Keep the revenue of each order's latest version in `monthly_revenue`, and return it.
 
-    A micro-batch logs its versions and looks up what it supersedes among the earlier ones. The
-    difference is added to the running totals of the batch before.
+    The state holds each order's latest version, so a micro-batch yields only differences. They are
+    added to the running totals of the batch before.
     """
 
     def update(batch: DataFrame, number: int) -> None:
-        log = f"{home.path}/versions"
-        arrived = write_and_read(latest_versions(_revenue_versions(batch)), f"{log}/batch={number}")
-        logged = home.spark.read.schema(f"{arrived.schema.toDDL()}, batch int").parquet(log)
-        changes = _revenue_changes(arrived, logged.where(f"batch < {number}").drop("batch"))
+        changes = batch.selectExpr("month", "outsized", "sign", "sign * amount")
         totals = (
             home.read(f"totals/batch={number - 1}", _RUNNING_TOTALS)
             .union(changes)
@@ -69,7 +104,7 @@ def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
         stored = write_and_read(totals, f"{home.path}/totals/batch={number}")
         swap_in(_revenue_report(stored), f"{home.path}/monthly_revenue")
 
-    home.run(feed, update)
+    home.run(version_changes(_revenue_versions(feed)), update)
     return home.read("monthly_revenue", MONTHLY_REVENUE)
 
 
@@ -85,20 +120,6 @@ def _revenue_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For the orders that just arrived: plus their latest version, minus their previous one."""
-    before = join_lookup(earlier, arrived.select("order_id"), ["order_id"], "left_semi")
-    versions = before.selectExpr("*", "true AS is_earlier").union(arrived.selectExpr("*", "false"))
-    latest = "max(struct(sent_at, feed_id, month, outsized, amount))"
-    return (
-        versions.groupBy(sort_prefix(["order_id"]), "order_id")
-        .agg(F.expr(f"{latest} AS counted"), F.expr(f"{latest} FILTER (WHERE is_earlier) AS old"))
-        .selectExpr("stack(2, 1L, counted, -1L, old) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .selectExpr("version.month", "version.outsized", "sign", "int(sign) * version.amount")
-    )
-
-
 def _revenue_report(totals: DataFrame) -> DataFrame:
     return totals.groupBy(month_label("month").alias("sales_month")).agg(
         F.expr("sum(order_count) AS order_count"),
