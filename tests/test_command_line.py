@@ -28,15 +28,30 @@ def write_upload(path: Path, *lines: str) -> None:
     path.write_bytes("\r\n".join([HEADER_LINE, *lines]).encode("utf-8-sig"))
 
 
-def test_from_nothing_to_predictions_and_reports(tillroll, tables, tmp_path):
-    orders, run, table = tmp_path / "orders.csv", tmp_path / "run", tmp_path / "table"
-    switches = ["--sample-if-missing", "--load-table"]
-    trained = tillroll("train", *switches, orders=orders, output=run, table=table, trees=20)
-    assert "Linear Regression" in trained and len(pd.read_parquet(table / "retail_sales")) == 320
+@pytest.fixture
+def orders(tmp_path) -> Path:
+    """A hundred orders after one deliberately damaged line."""
+    prices = {"Garden": 5, "Toys": 40}
+    records = [
+        raw(order_id=f"{name}-{n}", category=name, quantity=str(n), sales=str(n * price))
+        for name, price in prices.items()
+        for n in range(1, 51)
+    ]
+    write_upload(tmp_path / "orders.csv", 'A-0,"unclosed', *map(csv_line, records))
+    return tmp_path / "orders.csv"
+
+
+def test_from_an_export_to_predictions_and_reports(tillroll, tables, orders, tmp_path, caplog):
+    run, table = tmp_path / "run", tmp_path / "table"
+    trained = tillroll("train", "--load-table", orders=orders, output=run, table=table, trees=20)
+    assert "Linear Regression" in trained and len(pd.read_parquet(table / "retail_sales")) == 100
+    assert pd.read_parquet(run / "malformed").line_no.tolist() == [2]
+    assert "Malformed lines" in caplog.text
 
     bundle = run / "bundle"
-    form = {"bundle": bundle, "region": "East", "category": "Technology", "profit": 45}
-    assert tillroll("predict-one", **form, quantity=3).startswith("$")
+    form = {"bundle": bundle, "region": "North", "category": "Toys", "profit": 45}
+    shown = "Region: North\nCategory: Toys\nQuantity: 3\nProfit: 45\nPredicted sales: $"
+    assert tillroll("predict-one", **form, quantity=3).startswith(shown)
     with pytest.raises(SystemExit, match="must be numbers"):
         tillroll("predict-one", **form, quantity="three")
 
@@ -44,9 +59,10 @@ def test_from_nothing_to_predictions_and_reports(tillroll, tables, tmp_path):
     tillroll("predict", requests=requests, bundle=bundle, output=run, month=12)
     assert pd.read_parquet(run / "predictions").order_month.tolist() == [12]
 
-    assert "Technology" in tillroll("dashboard", orders=orders, bundle=bundle, output=run)
+    page = tillroll("dashboard", orders=orders, training=run, output=tmp_path / "page")
+    assert "$57,375.00" in page and f"{run}/charts/sales_by_region" in page
     tillroll("reports", table=table, output=run / "reports")
-    assert pd.read_parquet(run / "reports" / "top_categories").category[0] == "Technology"
+    assert pd.read_parquet(run / "reports" / "top_categories").category[0] == "Toys"
 
 
 def test_predicting_before_training(tillroll, tmp_path):
@@ -57,8 +73,8 @@ def test_predicting_before_training(tillroll, tmp_path):
 def test_an_export_from_a_spreadsheet(tillroll, tmp_path):
     orders = tmp_path / "orders.csv"
     write_upload(orders, csv_line(raw(sales="1234.5")), csv_line(raw(product_name="two\nlines")))
-    shown = tillroll("dashboard", orders=orders, bundle=tmp_path / "none", output=tmp_path / "page")
-    assert "$1,244.50" in shown and "Model not trained" in shown
+    shown = tillroll("dashboard", "--multi-line", orders=orders, output=tmp_path / "page")
+    assert "$1,244.50" in shown and "Model not trained" in shown and "[Garden]" in shown
 
 
 def test_loading_and_watching_a_folder_of_uploads(spark, tillroll, tmp_path):
@@ -75,12 +91,11 @@ def test_loading_and_watching_a_folder_of_uploads(spark, tillroll, tmp_path):
     assert damaged_file.endswith("a.csv")
 
 
-def test_generating_an_export_and_running_a_job_on_it(tillroll, tmp_path):
-    tillroll("generate", orders=tmp_path / "export.parquet", rows=5_000)
-    tillroll("init", orders=tmp_path / "export.parquet", data=tmp_path)
-    assert "Office Supplies" in tillroll("run", "top_categories", data=tmp_path)
+def test_starting_a_data_folder_and_running_a_job_on_it(tillroll, orders, tmp_path):
+    tillroll("init", orders=orders, data=tmp_path)
+    assert "Toys" in tillroll("run", "top_categories", data=tmp_path)
     tillroll("run", "duplicate_count", data=tmp_path, output=tmp_path)
-    assert pd.read_parquet(tmp_path / "result").distinct_rows.tolist() == [5_000]
+    assert pd.read_parquet(tmp_path / "result").distinct_rows.tolist() == [100]
     with pytest.raises(SystemExit, match="duplicate_count does not take --strict"):
         tillroll("run", "duplicate_count", "--strict", data=tmp_path)
 

@@ -27,7 +27,7 @@ from tillroll.runtime import storage
 from tillroll.runtime.execution import stage, staged
 from tillroll.runtime.outputs import read_or_empty, swap_in
 from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS
-from tillroll.sources import targets
+from tillroll.sources import csv_files, exports, targets
 
 
 def test_any_text_survives_the_csv_export(spark, tables, output):
@@ -77,6 +77,46 @@ def test_random_lines_are_split_as_by_a_plain_parser(spark, tables, output):
     assert spark.read.parquet(f"{output}/quarantine").count() == len(parsed) - len(records)
 
 
+def test_a_large_damaged_file_is_split_and_every_line_keeps_its_number(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4_096)
+    lines = [HEADER_LINE, *[csv_line(raw(order_id=str(n))) for n in range(2, 1_000)]]
+    lines[1], lines[500], lines[900] = 'A-1,"unclosed', "", "," * 9
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    (uploads / "a.csv").write_text("\n".join(lines))
+    (uploads / "b.csv").write_text("\n".join([csv_line(raw(order_id="7", sales="1e1")), "short"]))
+
+    orders = exports.read_orders(session, str(uploads / "a.csv"))
+    assert orders.count() == 995 and orders.rdd.getNumPartitions() > 10
+    numbered = loading.rename_columns(session, str(uploads / "a.csv"))
+    assert numbered.where("order_id = string(line_no)").count() == 995
+    first = loading.preview(session, str(uploads)).select("file_id", "line_no")
+    assert_rows(first, [(1, n) for n in range(3, 8)] + [(2, 1), (2, 2)])
+
+    audit = loading.csv_upload_audit(session, str(uploads), output)
+    assert_rows(audit, [(1, 999, 1, 1, 1, 1, 995, 0, 0, 2), (2, 2, 0, 0, 0, 0, 2, 1, 1, None)])
+    quarantined = session.read.parquet(f"{output}/quarantine").drop("file_path")
+    assert_rows(quarantined, [(1, 2, lines[1], "bad_quote"), (1, 901, lines[900], "extra_field")])
+
+
+@pytest.mark.parametrize(
+    "damage", ['A-1,"unclosed', 'a,b,c,d,e,f,g,h,"last', "," * 9, '"a"b,,,,,,,,', "short"]
+)
+def test_reading_records_that_span_lines_fails_on_damage(spark, tmp_path, damage):
+    (tmp_path / "orders").write_text("\n".join([HEADER_LINE, damage, *[csv_line(raw())] * 3]))
+    with pytest.raises(csv_files.DamagedExportError):
+        exports.read_orders(spark, str(tmp_path / "orders"), multi_line=True)
+
+
+@pytest.mark.parametrize("job", [exploration.notebook_eda_report, loading.csv_to_sales_table])
+def test_a_job_that_has_written_its_result_leaves_no_staged_copy(spark, small_dir, output, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert job(spark, small_dir, output).count() > 0
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
@@ -128,6 +168,10 @@ def test_the_typed_table_is_declared_once_and_reloaded(spark, tables, output):
     faults = spark.read.parquet(f"{output}/quarantine").select("column_at_fault")
     assert_rows(faults, [("order_id",), ("profit",), ("quantity",)])
 
+    with pytest.raises(FileExistsError, match="is kept in"):
+        loading.typed_sales_table(spark, tables(raw_orders=[raw()]), f"{output}-elsewhere")
+    assert spark.read.parquet(f"{output}/retail_sales_db/retail_sales").collect() == [row]
+
 
 def test_the_audit_quarantines_each_dropped_row_as_it_was_written(spark, awkward_dir, output):
     measures = dict(cleaning.cleaning_audit(spark, awkward_dir, output).collect())
@@ -156,7 +200,8 @@ def test_feeds_merge_in_any_order_and_any_number_of_times(spark, tables, output)
     assert_rows(quarantined, [(9, "sales_does_not_fit")])
 
     main(["compact", "--ledger", f"{output}/ledger"])
-    assert spark.read.parquet(f"{output}/ledger/v000002/rows").count() == 4
+    snapshot = [f"{output}/ledger/v000002/{name}" for name in ("rows", "apart")]
+    assert spark.read.parquet(*snapshot).count() == 4
     merged = loading.ledger_upsert(spark, older, output)
     assert_rows(merged.select("order_id", "feed_id"), expected)
 

@@ -14,6 +14,7 @@ from tillroll.plans import loading_sql, streams, streams_sql
 from tillroll.plans.catalogue import JOBS
 from tillroll.sources import tables as table_sources
 from tillroll.sources.ledger_table import LedgerTable
+from tillroll.streaming import reports
 from tillroll.streaming.runner import STATE_SETTINGS, StreamFolder
 
 SOURCES = {
@@ -111,6 +112,63 @@ def test_corrections_move_revenue_and_late_versions_do_not(spark, tmp_path, outp
     assert_rows(revenue_after(emptied), [("2024-04", 2, 17.0)])
 
 
+def nth_batch(table: str, n: int) -> list[dict]:
+    if table == "order_ledger":
+        return [booked(product_name=f"P{(n + step) % 9}", sales=n + step) for step in range(3)]
+    day = f"2024-{n % 12 + 1:02}-01"
+    return [message(n, n * 7 % 20, order_id=f"A-{n % 6}", order_date=day, sales=str(n + 1))]
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_revenue", "stream_top_products"])
+def test_twenty_batches_never_read_further_back_than_the_last(
+    spark, tables, tmp_path, output, monkeypatch, name
+):
+    batches = [nth_batch(SOURCES[name], number) for number in range(20)]
+    inbox = Inbox(tmp_path / "shop", SOURCES[name], [])
+    for rows in batches:
+        inbox.deliver(rows)
+    monkeypatch.setattr(table_sources, "MAX_BYTES_PER_TRIGGER", 1)
+    run, spoilt = StreamFolder.run, []
+
+    def run_and_spoil_older_batches(home, stream, handle, *arguments):
+        def handle_and_spoil(batch, number):
+            handle(batch, number)
+            for path in Path(output).glob(f"*/batch={number - 1}/*.parquet"):
+                # Deliberately corrupted, so that reading it again would fail.
+                path.write_bytes(b"spoilt")
+                spoilt.append(number - 1)
+
+        run(home, stream, handle_and_spoil, *arguments)
+
+    monkeypatch.setattr(StreamFolder, "run", run_and_spoil_older_batches)
+    everything = tables(**{SOURCES[name]: sum(batches, [])})
+    result = JOBS[name](spark, inbox.data_dir, output)
+    assert_matches_sql(result, everything, getattr(streams_sql, name.upper()))
+    assert set(spoilt) == set(range(19))
+
+
+def test_returns_let_a_product_that_was_left_out_into_the_list(
+    spark, tables, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(reports, "CONTENDERS", 6)
+    inbox, delivered = Inbox(tmp_path / "shop", "order_ledger", []), []
+    sold = [booked(product_name=f"P{n:02}", sales=100 - n // 2) for n in range(15)]
+    returned = [row | {"sales": -row["sales"]} for row in sold]
+    for rows in [sold, returned[:1], returned[1:3], returned[3:9]]:
+        inbox.deliver(rows)
+        delivered += rows
+        result = streams.stream_top_products(spark, inbox.data_dir, output)
+        assert_matches_sql(result, tables(order_ledger=delivered), streams_sql.STREAM_TOP_PRODUCTS)
+
+
+def test_messages_that_are_delivered_again_add_nothing_to_the_log(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "shop", "order_feed", [booked()] * 10)
+    for _ in range(2):
+        inbox.deliver([message(1), message(2, order_id="A-2")])
+        streams.stream_ledger_upsert(spark, inbox.data_dir, output)
+        assert LedgerTable(spark, f"{output}/ledger").logged_rows() == 2
+
+
 def test_cleaning_keeps_its_first_fill_values_and_explains_what_it_drops(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "shop", "order_feed", [booked(region="First")])
     inbox.deliver([message(1, region=None), message(2, sales="tbd")])

@@ -91,11 +91,49 @@ def test_scoring_without_a_bundle_says_so(spark, small_dir, output):
     assert load_bundle(spark, output) is None
     with pytest.raises(MissingBundleError, match="Run the training first"):
         serving.predict_sales(spark, small_dir, bundle_dir=output)
+    with pytest.raises(MissingBundleError, match="Run the training first"):
+        serving.predict_sales(spark, small_dir, output)
+
+
+def test_scoring_leaves_the_bundle_in_service_untouched(spark, small_dir, output):
+    flat_rate = LinearModel(FeatureEncoder(), 7.0, [0.0], 1)
+    save_bundle(spark, ModelBundle(flat_rate, {}), f"{output}/bundle")
+    saved = set(Path(output, "bundle").rglob("*"))
+    answers = serving.predict_sales(spark, small_dir, output).where("status = 'ok'")
+    assert {row[3:] for row in answers.collect()} == {(7, "Linear Regression")}
+    assert set(Path(output, "bundle").rglob("*")) == saved
+
+
+def test_a_few_huge_sales_do_not_stop_training(spark, tables, output):
+    sales = {n: "1e200" if n % 3 == 0 else str(n) for n in range(1, 60)}
+    orders = [raw(order_id=str(n), quantity=str(n), sales=text) for n, text in sales.items()]
+    clean = inputs.clean_sales(spark, tables(raw_orders=orders))
+    scores = training.train(clean, output, trees=10).collect()
+    assert [1e199 < row.mae <= row.rmse < 1e200 and -9 < row.r2 < 1 for row in scores] == [True] * 2
+
+
+def test_the_whole_home_page_before_and_after_training(spark, medium_dir, comparison, output):
+    trained, untrained = sorted(reporting.home_page_record(spark, medium_dir, output).collect())
+    clean = brute_force.clean_sales(medium_dir)
+    menus = (sorted(set(clean.region)), sorted(set(clean.category)))
+    figures = reporting.dashboard_summary(spark, medium_dir).first()
+    assert trained[1:8] == untrained[1:8] == (*figures, *menus)
+    assert untrained[9:] == ([0] * 5, 0, "Model not trained", *[None] * 6)
+    chart_rows = [60, len(menus[0]), len(menus[1]), len(menus[1]), 25]
+    metrics = [value for row in comparison for value in (row.rmse, row.mae, row.r2)]
+    assert trained[9:] == (chart_rows, 10, "Random Forest Regressor", *metrics)
+    for chart in spark.read.json(f"{output}/trained/home_page").first().charts:
+        assert spark.read.parquet(chart.path).count() == chart.row_count
+
+
+def test_the_whole_home_page_without_an_export(spark, tmp_path):
+    (page,) = reporting.home_page_record(spark, str(tmp_path)).collect()
+    assert page[:8] == ("untrained", 0, 0, 0, "N/A", "N/A", [], []) and len(page.charts) == 6
 
 
 def test_the_home_page_shows_the_served_model(spark, medium_dir, bundle_dir, comparison, output):
     figures = reporting.dashboard_summary(spark, medium_dir, output, bundle_dir).first()
-    page = spark.read.json(f"{output}/home_page").first()
+    page = spark.read.json(f"{output}/dashboard").first()
     assert page.model_name == "Random Forest Regressor"
     assert [metric.rmse for metric in page.metrics] == [row.rmse for row in comparison]
     assert page.regions == sorted(set(brute_force.clean_sales(medium_dir).region))
@@ -105,7 +143,7 @@ def test_the_home_page_shows_the_served_model(spark, medium_dir, bundle_dir, com
 def test_the_home_page_without_data_or_model(spark, tmp_path, output):
     figures = reporting.dashboard_summary(spark, str(tmp_path), output)
     assert_rows(figures, [(0.0, 0.0, 0.0, "N/A", "N/A")])
-    page = spark.read.json(f"{output}/home_page").first()
+    page = spark.read.json(f"{output}/dashboard").first()
     assert (page.model_name, page.metrics) == ("Model not trained", [])
 
 

@@ -14,14 +14,21 @@ from tillroll.functions.money import currency_text
 from tillroll.models import forest, training
 from tillroll.models.scoring import score_requests
 from tillroll.operators.cleaning import clean_sales
+from tillroll.operators.history import as_of
 from tillroll.operators.ledger import fit_to_ledger
 from tillroll.operators.reports import report_pack
+from tillroll.operators.requests import FORM_FIELDS
 from tillroll.plans.catalogue import JOBS
 from tillroll.plans.streams import stream_csv_ingest
-from tillroll.runtime.execution import TooManyRowsError, small_frame, write_and_read
+from tillroll.runtime.execution import (
+    TooManyRowsError,
+    releasing_stages,
+    small_frame,
+    write_and_read,
+)
 from tillroll.runtime.outputs import write_tables
 from tillroll.runtime.session import get_session
-from tillroll.sources import csv_files, exports, synthetic
+from tillroll.sources import csv_files, exports
 from tillroll.sources.home_page import publish_home_page
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.sources.tables import read_table, table_path
@@ -31,6 +38,13 @@ from tillroll.sources.targets import parse_target, replace_sales_table
 TABLE_VARIABLE = "TILLROLL_TABLE"
 SHOWN_ROWS = 20
 
+_EXPECTED_PROBLEMS = (
+    FileNotFoundError,
+    FileExistsError,
+    TooManyRowsError,
+    csv_files.DamagedExportError,
+)
+
 # Options of `run`, by the name of the job parameter that each one sets.
 _JOB_OPTIONS = {
     "bundle_dir": "--bundle",
@@ -44,15 +58,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
     try:
-        options.command(options)
-    except (FileNotFoundError, TooManyRowsError) as problem:
+        with releasing_stages():
+            options.command(options)
+    except _EXPECTED_PROBLEMS as problem:
         raise SystemExit(str(problem)) from None
 
 
 def train(options: argparse.Namespace) -> None:
     """Clean an export, chart it, compare both models and save the better one."""
-    read = exports.read_orders_or_sample if options.sample_if_missing else exports.read_orders
-    clean = clean_sales(read(get_session(), options.orders), details=options.load_table)
+    orders = exports.read_orders(get_session(), *_export(options, options.output))
+    clean = clean_sales(orders, details=options.load_table)
     _show(training.train(clean, options.output, options.trees, options.max_depth))
     if options.load_table:
         replace_sales_table(clean, parse_target(options.table))
@@ -72,22 +87,24 @@ def predict_one(options: argparse.Namespace) -> None:
     request = small_frame(get_session(), [form], schemas.SCORE_REQUESTS)
     answers = score_requests(request, options.bundle, options.month)
     answer = answers.withColumn("amount", currency_text("predicted_sales")).first()
+    for field, value in zip(FORM_FIELDS, form[2:]):
+        print(f"{field.title()}: {value}")
     if answer.status != "ok":
         raise SystemExit("Quantity and profit must be numbers.")
-    print(f"{answer.amount} ({answer.model_name})")
+    print(f"Predicted sales: {answer.amount} ({answer.model_name})")
 
 
 def dashboard(options: argparse.Namespace) -> None:
-    """Publish the home page figures of an export, with the facts of the served model."""
-    orders = exports.read_orders_or_empty(get_session(), options.orders)
-    publish_home_page(orders, options.bundle, options.output).show(truncate=False, vertical=True)
+    """Publish the home page of an export: figures, menus, the served model and its charts."""
+    orders = exports.read_orders_or_empty(get_session(), *_export(options, options.output))
+    page = publish_home_page(orders, options.training or options.output, options.output)
+    page.show(truncate=False, vertical=True)
 
 
 def load_csv(options: argparse.Namespace) -> None:
     """Clean a folder of uploaded CSV files and replace the reporting table with them."""
-    lines = csv_files.read_lines(get_session(), options.folder)
-    clean = clean_sales(csv_files.scan_uploads(lines, options.output))
-    replace_sales_table(clean, parse_target(options.table))
+    orders = csv_files.scan_uploads(get_session(), options.folder, f"{options.output}/quarantine")
+    replace_sales_table(clean_sales(orders), parse_target(options.table))
 
 
 def watch_csv(options: argparse.Namespace) -> None:
@@ -111,16 +128,17 @@ def compact(options: argparse.Namespace) -> None:
     LedgerTable(get_session(), options.ledger).compact()
 
 
-def generate(options: argparse.Namespace) -> None:
-    """Write a made-up order export of any size."""
-    orders = synthetic.sample_orders(get_session(), options.rows, options.seed)
-    exports.write_orders(orders, options.orders)
+def rewind(options: argparse.Namespace) -> None:
+    """Write the reporting table as it stood at a past time, from the stored order history."""
+    orders = as_of(get_session().read.parquet(options.history), options.time)
+    _show(write_and_read(orders, f"{options.output}/orders"))
 
 
 def init(options: argparse.Namespace) -> None:
     """Start a data folder for `run` from an export: `raw_orders` and the typed `order_ledger`."""
     spark = get_session()
-    exports.read_orders(spark, options.orders).write.parquet(table_path(options.data, "raw_orders"))
+    orders = exports.read_orders(spark, *_export(options, options.data))
+    orders.write.parquet(table_path(options.data, "raw_orders"))
     fitting, rejected = fit_to_ledger(read_table(spark, options.data, "raw_orders"))
     fitting.write.parquet(table_path(options.data, "order_ledger"))
     rejected.write.parquet(f"{options.data}/quarantine")
@@ -146,6 +164,11 @@ def run(options: argparse.Namespace) -> None:
     _show(write_and_read(result, f"{options.output}/result") if options.output else result)
 
 
+def _export(options: argparse.Namespace, folder: str) -> tuple[str, str, bool]:
+    """Where the export lies, where its malformed lines go, and whether records span lines."""
+    return options.orders, f"{folder}/malformed", options.multi_line
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=60)
 
@@ -160,7 +183,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=handler)
         return added
 
-    orders = {"required": True, "help": "the export: CSV files, or a path ending in .parquet"}
+    def export_command(handler) -> argparse.ArgumentParser:
+        added = command(handler)
+        added.add_argument("--orders", required=True, help="the export: CSV, or a .parquet path")
+        added.add_argument(
+            "--multi-line", action="store_true", help="let records span lines, and fail on damage"
+        )
+        return added
+
     bundle = {"required": True, "help": "the `bundle` folder that training wrote"}
     output = {"required": True, "help": "the folder to write to"}
     month = {"type": int, "choices": range(1, 13), "metavar": "1-12", "help": "the month to score"}
@@ -170,12 +200,10 @@ def _parser() -> argparse.ArgumentParser:
         "help": f"a folder, table:NAME or a JDBC URL (default: ${TABLE_VARIABLE})",
     }
 
-    sub = command(train)
-    sub.add_argument("--orders", **orders)
+    sub = export_command(train)
     sub.add_argument("--output", **output)
     sub.add_argument("--load-table", action="store_true", help="also replace the reporting table")
     sub.add_argument("--table", **table)
-    sub.add_argument("--sample-if-missing", action="store_true", help="make up a missing export")
     sub.add_argument("--trees", type=int, default=forest.TREES)
     sub.add_argument("--max-depth", type=int, default=forest.MAX_DEPTH)
 
@@ -186,14 +214,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--month", **month)
 
     sub = command(predict_one)
-    for field in ("region", "category", "quantity", "profit"):
+    for field in FORM_FIELDS:
         sub.add_argument(f"--{field}", required=True)
     sub.add_argument("--bundle", **bundle)
     sub.add_argument("--month", **month)
 
-    sub = command(dashboard)
-    sub.add_argument("--orders", **orders)
-    sub.add_argument("--bundle", **bundle)
+    sub = export_command(dashboard)
+    sub.add_argument("--training", help="the output folder of `train` (default: --output)")
     sub.add_argument("--output", **output)
 
     sub = command(load_csv)
@@ -213,13 +240,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(compact)
     sub.add_argument("--ledger", required=True, help="the `ledger` folder that an upsert job wrote")
 
-    sub = command(generate)
-    sub.add_argument("--orders", **orders)
-    sub.add_argument("--rows", type=int, default=synthetic.SAMPLE_ROWS)
-    sub.add_argument("--seed", type=int, default=synthetic.SEED)
+    sub = command(rewind)
+    sub.add_argument("--history", required=True, help="the `history` folder of order_history")
+    sub.add_argument("--time", required=True, type=datetime.fromisoformat, help="ISO 8601, in UTC")
+    sub.add_argument("--output", **output)
 
-    sub = command(init)
-    sub.add_argument("--orders", **orders)
+    sub = export_command(init)
     sub.add_argument("--data", required=True, help="a folder that has no such tables yet")
 
     command(jobs)

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_label, month_start
 from tillroll.operators.coercion import date_features
-from tillroll.operators.duplicates import distinct_orders, duplicate_count
+from tillroll.operators.duplicates import duplicate_count
 from tillroll.operators.imputation import fill_missing, learn_fill_values
 from tillroll.operators.profiling import correlation_matrix
 from tillroll.operators.trends import monthly_sales_trend
 from tillroll.runtime.execution import stage
-from tillroll.schemas import DETAIL_COLUMNS
+
+STANDARD_CHARTS = (
+    "monthly_sales_trend",
+    "sales_by_region",
+    "sales_by_category",
+    "profit_by_category",
+    "correlation",
+)
 
 
 def group_totals(sales: DataFrame, key: str, measure: str) -> DataFrame:
@@ -39,18 +46,18 @@ def correlation_chart(sales: DataFrame) -> DataFrame:
 def standard_charts(clean: DataFrame) -> dict[str, DataFrame]:
     """The five charts that accompany a training run."""
     subtotals = _subtotals(clean)
-    return {
-        "monthly_sales_trend": trend_chart(subtotals),
-        "sales_by_region": bar_chart(subtotals, "region", "sales"),
-        "sales_by_category": bar_chart(subtotals, "category", "sales"),
-        "profit_by_category": bar_chart(subtotals, "category", "profit"),
-        "correlation": correlation_chart(clean),
-    }
-
-
-def exploratory_charts(orders: DataFrame, strict_dates: bool = False) -> dict[str, DataFrame]:
-    """A first look at a raw export, which removes repeats and fills gaps but drops nothing else."""
-    typed = stage(distinct_orders(orders, strict_dates).drop(*DETAIL_COLUMNS))
+    tables = [
+        trend_chart(subtotals),
+        bar_chart(subtotals, "region", "sales"),
+        bar_chart(subtotals, "category", "sales"),
+        bar_chart(subtotals, "category", "profit"),
+        correlation_chart(clean),
+    ]
+    return dict(zip(STANDARD_CHARTS, tables, strict=True))
+
+
+def exploratory_charts(typed: DataFrame) -> dict[str, DataFrame]:
+    """A first look at an export's stored `distinct_orders`, which fills gaps but drops nothing."""
     fills = learn_fill_values(typed, ["region", "category"], ["profit"])
     sales = date_features(fill_missing(typed, fills))
     subtotals = _subtotals(sales)

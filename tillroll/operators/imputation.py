@@ -23,8 +23,9 @@ def value_counts(
     text_columns: Sequence[str] = (),
     number_columns: Sequence[str] = (),
     keys: Sequence[str] = (),
+    copies: str = "1L",
 ) -> DataFrame:
-    """Count the non-null values of several columns in one pass.
+    """Count the non-null values of several columns in one pass; a row counts `copies` times.
 
     The result has the keys, `column_name`, either `text` or `value`, and the count as `weight`.
     """
@@ -32,11 +33,10 @@ def value_counts(
     cells += [f"'{name}', string(NULL), double({name})" for name in number_columns]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, value)"
     return (
-        frame.selectExpr(*keys, stacked)
+        frame.selectExpr(*keys, stacked, f"{copies} AS weight")
         .where("text IS NOT NULL OR value IS NOT NULL")
         .groupBy(*keys, "column_name", "text", "value")
-        .agg(F.expr("count(*) AS weight"))
-        .coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+        .agg(F.expr("sum(weight) AS weight"))
     )
 
 

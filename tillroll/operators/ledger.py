@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import readable_date, readable_number, written_decimal
-from tillroll.functions.periods import month_start
 from tillroll.operators.coercion import date_features
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.runtime.execution import evaluate_once
+from tillroll.runtime.execution import evaluate_once, stage
 from tillroll.schemas import NUMBER_COLUMNS, ORDER_COLUMNS, SALES_COLUMNS, TEXT_LENGTHS
 
 _TYPED_COLUMNS = ("order_date", *NUMBER_COLUMNS)
+_VERSION = "struct(sent_at, feed_id)"
 _TOO_LONG = {name: f"char_length({name}) > {length}" for name, length in TEXT_LENGTHS.items()}
 
 
@@ -80,22 +80,25 @@ def unversioned(ledger: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace all rows of each changed order by its latest version, stored or new."""
-    changed = changes.select("order_id")
-    untouched = join_lookup(stored, changed, ["order_id"], "left_anti")
-    rivals = join_lookup(stored.where("feed_id IS NOT NULL"), changed, ["order_id"], "left_semi")
-    return latest_versions(changes.unionByName(rivals)).unionByName(untouched)
+def newer_than(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that beat whatever `stored` has of their order."""
+    same_or_later = F.expr(f"order_id = rival_id AND {_VERSION} <= rival_version")
+    return versions.join(_as_rivals(stored), same_or_later, "left_anti")
 
 
-def monthly_movements(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each `month` that the changes touch: rows removed, rows added and the revenue moved."""
-    removed = join_lookup(base, changes.select("order_id"), ["order_id"], "left_semi")
-    movements = removed.selectExpr("order_date", "-sales AS sales", "false AS is_added").union(
-        latest_versions(changes).selectExpr("order_date", "sales", "true")
-    )
-    return movements.groupBy(month_start("order_date").alias("month")).agg(
-        F.expr("coalesce(sum(sales), 0) AS revenue_moved"),
-        F.expr("count_if(NOT is_added) AS rows_removed"),
-        F.expr("count_if(is_added) AS rows_added"),
-    )
+def superseded(stored: DataFrame, versions: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The stored rows that one of the versions replaces, or with `left_anti` the others."""
+    later = F.expr(f"order_id = rival_id AND (feed_id IS NULL OR {_VERSION} < rival_version)")
+    return stored.join(_as_rivals(versions), later, how)
+
+
+def _as_rivals(rows: DataFrame) -> DataFrame:
+    from_feed = rows.where("feed_id IS NOT NULL")
+    return from_feed.selectExpr("order_id AS rival_id", f"{_VERSION} AS rival_version")
+
+
+def merge_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ledger with all rows of each changed order replaced by its latest version."""
+    latest = stage(latest_versions(changes).select(ledger.columns))
+    untouched = join_lookup(ledger, latest.select("order_id"), ["order_id"], "left_anti")
+    return latest.unionByName(untouched)

@@ -13,6 +13,8 @@ from tillroll.runtime.execution import small_frame, stage
 from tillroll.schemas import LABEL_COLUMNS, NUMBER_COLUMNS
 
 CORRELATED_COLUMNS = ("sales", "profit", "quantity", "order_month", "order_year")
+# Control and format characters, the grapheme joiner and the variation selectors.
+_INVISIBLE = r"\p{Cc}\p{Cf}\x{34F}\x{FE00}-\x{FE0F}\x{E0100}-\x{E01EF}"
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
@@ -62,19 +64,25 @@ def spelling_variants(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS)
         .groupBy("column_name", "spelling")
         .agg(F.expr("count(*) AS row_count"), F.expr("double(nvl(sum(sales), 0)) AS total_sales"))
     )
+    # The collation would overlook invisible characters, so their kinds and places are compared too.
+    same_name = f"""regexp_replace(trim(spelling), r'[{_INVISIBLE}]', '\ufffd') COLLATE UNICODE_CI,
+                    regexp_replace(spelling, r'[^{_INVISIBLE}]', '')"""
     # The window sees one row for each spelling of a name.
-    usual = """first(spelling) OVER (PARTITION BY column_name, trim(spelling) COLLATE UNICODE_CI
-                                     ORDER BY row_count DESC, spelling) AS usual_spelling"""
+    usual = f"""first(spelling) OVER (PARTITION BY column_name, {same_name}
+                                      ORDER BY row_count DESC, spelling) AS usual_spelling"""
     named = spellings.selectExpr("column_name", "spelling", usual, "row_count", "total_sales")
     return named.where("spelling != usual_spelling")
 
 
-def describe_numeric(typed: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
+def describe_numeric(
+    typed: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS, copies: str = "1L"
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column.
 
-    The rows are read once. Everything is derived from the counts of their distinct values.
+    The rows are read once, each standing for so many `copies`. Everything is derived from the
+    counts of their distinct values.
     """
-    counts = stage(value_counts(typed, number_columns=columns))
+    counts = stage(value_counts(typed, number_columns=columns, copies=copies))
     spots = quantiles(counts, ["column_name"], [0, 0.25, 0.5, 0.75, 1])
     means = counts.groupBy("column_name").agg(
         F.expr("sum(value * weight) / sum(weight) AS mean_value")

@@ -15,12 +15,12 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales with sketched medians, flagging the profits and quantities that were filled."""
-    return cleaning.approx_clean_sales(inputs.orders_to_parse(spark, data_dir))
+    return cleaning.approx_clean_sales(inputs.raw_orders(spark, data_dir))
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export without repeated rows, with the number of copies that each row had."""
-    return duplicates.dedup_rows(inputs.orders_to_parse(spark, data_dir))
+    return duplicates.dedup_rows(inputs.raw_orders(spark, data_dir))
 
 
 def coerce_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -58,19 +58,22 @@ def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger row's year and month from its date, and whether it was booked under others."""
+    """Each ledger row's year and month from its date, and whether it was booked under others.
+
+    A year or month counts as different only if both the date and the booked value are present.
+    """
     booked = inputs.ledger(spark, data_dir).selectExpr(
         "order_id", "order_date", "order_year AS booked_year", "order_month AS booked_month"
     )
     return coercion.date_features(booked).selectExpr(
         "* EXCEPT (booked_year, booked_month)",
-        "NOT (order_year <=> booked_year AND order_month <=> booked_month) AS booked_elsewhere",
+        "(order_year != booked_year OR order_month != booked_month) IS TRUE AS booked_elsewhere",
     )
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what cleaning drops and fills, and write the dropped rows to `quarantine`."""
-    trace = audit.trace_cleaning(inputs.orders_to_parse(spark, data_dir))
+    trace = audit.trace_cleaning(inputs.raw_orders(spark, data_dir))
     quarantine = f"{output_folder(spark, output_dir)}/quarantine"
     audit.dropped_rows(trace).write.parquet(quarantine, "overwrite")
     return audit.cleaning_measures(trace)
@@ -78,7 +81,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the amounts that separate the dashboard's sales from the clean table's."""
-    return audit.reconcile_dashboard(inputs.orders_to_parse(spark, data_dir))
+    return audit.reconcile_dashboard(inputs.raw_orders(spark, data_dir))
 
 
 def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ FILTER_POSITIVE = "SELECT * FROM order_ledger WHERE sales > 0 AND quantity > 0"
 
 DATE_FEATURES = f"""
     SELECT order_id, order_date, {PERIOD},
-           l.order_year IS DISTINCT FROM year(order_date)
-               OR l.order_month IS DISTINCT FROM month(order_date) AS booked_elsewhere
+           coalesce(l.order_year <> year(order_date) OR l.order_month <> month(order_date), false)
+               AS booked_elsewhere
     FROM order_ledger l"""
 
 _OUTCOMES = f"""

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import bootstrap, charts, duplicates, profiling, sketches
 from tillroll.operators.coercion import coerce_numeric
 from tillroll.plans import inputs
-from tillroll.runtime.execution import in_parallel, write_and_read
+from tillroll.runtime.execution import in_parallel, releasing_stages, stage, write_and_read
 from tillroll.runtime.outputs import output_folder, write_tables
+from tillroll.schemas import DETAIL_COLUMNS
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's apparent type, and its counts of present, missing and readable values."""
-    return profiling.schema_profile(inputs.orders_to_parse(spark, data_dir))
+    return profiling.schema_profile(inputs.raw_orders(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export are repeats, and of how many different rows."""
-    orders = inputs.orders_to_parse(spark, data_dir)
+    orders = inputs.raw_orders(spark, data_dir)
     return duplicates.duplicate_count(duplicates.count_copies(orders))
 
 
@@ -55,6 +56,7 @@ def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.group_totals(inputs.clean_sales(spark, data_dir), "category", "profit")
 
 
+@releasing_stages()
 def eda_chart_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +66,7 @@ def eda_chart_tables(
     return charts.stack_charts(stored, "chart")
 
 
+@releasing_stages()
 def notebook_eda_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -72,15 +75,23 @@ def notebook_eda_report(
     Writes one folder per section, plus `schema_profile` and `describe_numeric`. With `strict`,
     an unreadable date fails the run.
     """
-    orders, folder = inputs.orders_to_parse(spark, data_dir), output_folder(spark, output_dir)
-    sections, profile, _ = in_parallel(
-        spark,
-        [
-            lambda: write_tables(spark, charts.exploratory_charts(orders, strict), folder),
-            lambda: write_and_read(schema_profile(spark, data_dir), f"{folder}/schema_profile"),
-            lambda: write_and_read(describe_numeric(spark, data_dir), f"{folder}/describe_numeric"),
-        ],
-    )
+    orders, folder = inputs.raw_orders(spark, data_dir), output_folder(spark, output_dir)
+
+    def write_sections() -> dict[str, DataFrame]:
+        typed = stage(duplicates.distinct_orders(orders, strict).drop(*DETAIL_COLUMNS))
+        summary = f"{folder}/describe_numeric"
+        return in_parallel(
+            spark,
+            [
+                lambda: write_tables(spark, charts.exploratory_charts(typed), folder),
+                lambda: write_and_read(profiling.describe_numeric(typed, copies="copies"), summary),
+            ],
+        )[0]
+
+    def write_profile() -> DataFrame:
+        return write_and_read(profiling.schema_profile(orders), f"{folder}/schema_profile")
+
+    sections, profile = in_parallel(spark, [write_sections, write_profile])
     missing = profile.selectExpr("column_name AS label", "double(null_count) AS amount")
     return charts.stack_charts({"missing": missing, **sections}, "section")
 

@@ -8,19 +8,15 @@ from tillroll.models.linear import LinearModel, fit_linear
 from tillroll.models.splitting import Split, train_test_split
 from tillroll.operators import cleaning
 from tillroll.runtime.execution import in_parallel
-from tillroll.sources.tables import read_for_parsing, read_table
+from tillroll.sources.tables import read_table
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders")
 
 
-def orders_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "raw_orders")
-
-
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "order_feed")
+    return read_table(spark, data_dir, "order_feed")
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +29,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str, details: bool = False) -> DataFrame:
     """The clean export; with order ids and product names only if `details` are asked for."""
-    return cleaning.clean_sales(orders_to_parse(spark, data_dir), details)
+    return cleaning.clean_sales(raw_orders(spark, data_dir), details)
 
 
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

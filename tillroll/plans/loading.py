@@ -4,16 +4,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import coercion
+from tillroll.operators import coercion, defects, history
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.ledger import fit_to_ledger, usable_messages
 from tillroll.plans import inputs
-from tillroll.runtime.execution import in_parallel
+from tillroll.runtime.execution import in_parallel, releasing_stages, stage, write_and_read
 from tillroll.runtime.outputs import output_folder
 from tillroll.schemas import ORDER_COLUMNS
-from tillroll.sources import csv_files, synthetic, targets
+from tillroll.sources import csv_files, targets
 from tillroll.sources.ledger_table import LedgerTable, RevenueReport
-from tillroll.sources.tables import read_table
 
 
 def _catalog_name(name: str, output_dir: str | None) -> str:
@@ -23,28 +22,37 @@ def _catalog_name(name: str, output_dir: str | None) -> str:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of the uploaded CSV files as text. Malformed lines go to `quarantine`."""
-    lines = csv_files.read_lines(spark, data_dir)
-    return csv_files.scan_uploads(lines, output_folder(spark, output_dir))
+    return csv_files.scan_uploads(spark, data_dir, f"{output_folder(spark, output_dir)}/quarantine")
+
+
+def csv_upload_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Account for every line of every uploaded file. Malformed lines go to `quarantine`."""
+    quarantine = f"{output_folder(spark, output_dir)}/quarantine"
+    csv_files.quarantine_malformed(spark, data_dir, quarantine)
+    return csv_files.audit_uploads(csv_files.read_numbered_lines(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of each uploaded file."""
-    return csv_files.preview(read_table(spark, data_dir, csv_files.LINES_TABLE))
+    return csv_files.preview(csv_files.read_numbered_lines(spark, data_dir))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded record with its file and line, under the reporting table's column names."""
-    records = csv_files.record_lines(read_table(spark, data_dir, csv_files.LINES_TABLE))
+    records = csv_files.record_lines(csv_files.read_numbered_lines(spark, data_dir))
     return coercion.rename_columns(csv_files.split_fields(records, "file_id", "line_no"))
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw orders as CSV files to `export`, and return them as read back."""
     folder = f"{output_folder(spark, output_dir)}/export"
-    csv_files.write_export(inputs.orders_to_parse(spark, data_dir), folder, "overwrite")
+    csv_files.write_export(inputs.raw_orders(spark, data_dir), folder, "overwrite")
     return csv_files.read_export(spark, folder)
 
 
+@releasing_stages()
 def csv_to_sales_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +63,7 @@ def csv_to_sales_table(
     return target.read(spark)
 
 
+@releasing_stages()
 def table_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the catalog table `retail_sales` with the clean export, for use from SQL."""
     path = f"{output_folder(spark, output_dir)}/{targets.DEFAULT_TABLE}"
@@ -73,7 +82,7 @@ def typed_sales_table(
     folder = output_folder(spark, output_dir)
     database = _catalog_name(targets.DEFAULT_DATABASE, output_dir)
     table = targets.create_typed_table(spark, f"{folder}/{targets.DEFAULT_DATABASE}", database)
-    fitting, rejected = fit_to_ledger(inputs.orders_to_parse(spark, data_dir))
+    fitting, rejected = fit_to_ledger(inputs.raw_orders(spark, data_dir))
     in_parallel(
         spark,
         [
@@ -115,11 +124,39 @@ def monthly_revenue_refresh(
     return report.read()
 
 
-def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the ledger that is safe to share: its order ids, with made-up content."""
-    return synthetic.generate_sales(inputs.ledger(spark, data_dir).select("order_id"))
+@releasing_stages()
+def ledger_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold the weekday messages into a snapshot of `ledger`, then deliver the whole feed to it.
+
+    Messages of the weekend arrive late. Returns the snapshot's rows as `kept` or `replaced`, and
+    the late messages that beat the version in the snapshot as `added`.
+    """
+    table = LedgerTable(spark, f"{output_folder(spark, output_dir)}/ledger", compacts_itself=False)
+    changes, _ = in_parallel(
+        spark,
+        [
+            lambda: stage(usable_messages(inputs.feed(spark, data_dir))[0]),
+            lambda: table.start_from(inputs.ledger(spark, data_dir)),
+        ],
+    )
+    on_time = changes.where("weekday(sent_at) < 5")
+    # A rerun finds nothing to merge, and compacts only if the first run stopped short of that.
+    if table.upsert(on_time) or not (table.was_compacted() or on_time.isEmpty()):
+        table.compact()
+    table.upsert(changes)
+    return table.row_states()
+
+
+@releasing_stages()
+def order_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every version of every order, with the time for which it was valid, to `history`."""
+    changes, _ = usable_messages(inputs.feed(spark, data_dir))
+    versions = history.order_history(inputs.ledger(spark, data_dir), changes)
+    return write_and_read(versions, f"{output_folder(spark, output_dir)}/history")
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's orders with known shares of blanked values and repeats, to rehearse cleaning."""
-    return synthetic.inject_defects(inputs.ledger(spark, data_dir).select(*ORDER_COLUMNS))
+    return defects.inject_defects(inputs.ledger(spark, data_dir).select(*ORDER_COLUMNS))

@@ -1,6 +1,6 @@
 """The results of the loading jobs, stated in DuckDB's SQL."""
 
-from tillroll.plans.inputs_sql import LABELS, ORDER_FIELDS, PERIOD, cleaned, day, number
+from tillroll.plans.inputs_sql import LABELS, ORDER_FIELDS, PERIOD, cleaned, compared, day, number
 from tillroll.schemas import HEADER_LINE, ORDER_COLUMNS, TEXT_LENGTHS
 
 # One pattern with a group per field; a line that it does not match is malformed.
@@ -76,3 +76,52 @@ MONTHLY_REVENUE_REFRESH = f"""
           UNION ALL
           SELECT order_date, sales, IF(feed_id IS NULL, 'kept', 'added') FROM ({LEDGER_UPSERT}))
     GROUP BY sales_month"""
+
+_WEEKDAY_FEED = "(FROM order_feed WHERE isodow(sent_at) <= 5)"
+
+LEDGER_COMPACTION = f"""
+    WITH snapshot AS ({LEDGER_UPSERT.replace("order_feed", _WEEKDAY_FEED)}),
+    late AS (FROM ({WINNING_MESSAGES}) ANTI JOIN {_WEEKDAY_FEED} USING (feed_id))
+    SELECT *, IF(order_id IN (SELECT order_id FROM late), 'replaced', 'kept') AS row_state
+    FROM snapshot
+    UNION ALL SELECT *, 'added' FROM late"""
+
+ORDER_HISTORY = f"""
+    WITH opening AS (
+        SELECT * FROM (SELECT DISTINCT * FROM ({_fitting("order_feed")}))
+        WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND sales IS NOT NULL
+        QUALIFY row({ORDER_FIELDS}) IS DISTINCT FROM
+                lag(row({ORDER_FIELDS})) OVER (PARTITION BY order_id ORDER BY sent_at, feed_id))
+    SELECT {ORDER_FIELDS}, (row_number() OVER versions)::INT AS version_no, feed_id,
+           sent_at AS valid_from, lead(sent_at) OVER versions AS valid_to
+    FROM opening WINDOW versions AS (PARTITION BY order_id ORDER BY sent_at, feed_id)
+    UNION ALL
+    SELECT {ORDER_FIELDS}, 0, NULL, NULL,
+           (SELECT min(sent_at) FROM opening WHERE opening.order_id = order_ledger.order_id)
+    FROM order_ledger"""
+
+CSV_UPLOAD_AUDIT = f"""
+    WITH resent AS (
+        SELECT file_id, line_no FROM ({NUMBERED_RECORDS})
+        QUALIFY file_id > min(file_id) OVER (
+            PARTITION BY order_id, order_date, {LABELS},
+                         {compared("sales")}, {compared("profit")}, {compared("quantity")})),
+    judged AS (
+        SELECT *, CASE WHEN line_text IS NULL OR trim(line_text, ' ') = '' THEN 'blank'
+                       WHEN line_text = '{HEADER_LINE}' THEN 'header'
+                       WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'quote'
+                       WHEN NOT regexp_full_match(line_text, '{_RECORD}') THEN 'extra'
+                       WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD}){{8}}') THEN 'full'
+                       ELSE 'short' END AS outcome
+        FROM order_csv_lines)
+    SELECT file_id, count(*) AS line_count,
+           count(*) FILTER (outcome = 'blank') AS blank_lines,
+           count(*) FILTER (outcome = 'header') AS header_lines,
+           count(*) FILTER (outcome = 'quote') AS bad_quote_lines,
+           count(*) FILTER (outcome = 'extra') AS extra_field_lines,
+           count(*) FILTER (outcome IN ('full', 'short')) AS record_count,
+           count(*) FILTER (outcome = 'short') AS short_records,
+           count(resent.line_no) AS resent_records,
+           min(judged.line_no) FILTER (outcome IN ('quote', 'extra')) AS first_bad_line
+    FROM judged LEFT JOIN resent USING (file_id, line_no)
+    GROUP BY file_id"""

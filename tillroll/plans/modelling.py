@@ -7,11 +7,12 @@ from tillroll.models.linear import LinearModel, fit_linear, normal_equations
 from tillroll.operators import imputation
 from tillroll.operators.requests import FORM_FIELDS, distinct_requests
 from tillroll.plans import inputs
-from tillroll.runtime.execution import in_parallel, small_frame
+from tillroll.runtime.execution import in_parallel, releasing_stages, small_frame
 from tillroll.runtime.outputs import output_folder
 from tillroll.sources.targets import parse_target, replace_sales_table
 
 
+@releasing_stages()
 def training_workflow(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
@@ -59,6 +60,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("request_id", "features")
 
 
+@releasing_stages()
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the least-squares model of all dated sales in the ledger."""
     model = fit_linear(inputs.labelled_rows(spark, data_dir))
@@ -73,12 +75,14 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("order_id", "order_date", "sales", "is_test", "prediction")
 
 
+@releasing_stages()
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms on which the ledger's forest relies most."""
     forest = selection.holdout_forest(inputs.holdout(spark, data_dir))
     return selection.top_importances(spark, forest)
 
 
+@releasing_stages()
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that predicts a holdout of the ledger better, with its metrics."""
     _, scores = selection.select_best_model(inputs.labelled_rows(spark, data_dir))
@@ -96,11 +100,13 @@ def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.error_profile(_scored_export(spark, data_dir), features.TEXT_INPUTS, "row_count")
 
 
+@releasing_stages()
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' errors on each of five folds of the ledger, and which is better overall."""
     return selection.cross_validate(inputs.labelled_rows(spark, data_dir))
 
 
+@releasing_stages()
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout errors of forests with fewer or shallower trees than the standard one."""
     return selection.tune_forest(inputs.holdout(spark, data_dir))

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.models.forest import ForestModel
+from tillroll.models.linear import LinearModel
+from tillroll.models.training import train
 from tillroll.operators import dashboard, reports, trends
+from tillroll.operators.cleaning import clean_sales
 from tillroll.plans import inputs
+from tillroll.runtime.execution import releasing_stages
 from tillroll.runtime.outputs import output_folder, write_tables
 from tillroll.sources.exports import read_orders_or_empty
-from tillroll.sources.home_page import publish_home_page
+from tillroll.sources.home_page import publish_figures, publish_home_page
 from tillroll.sources.tables import table_path
 
 
@@ -35,6 +40,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_products(inputs.ledger(spark, data_dir))
 
 
+@releasing_stages()
 def sql_report_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five business reports from one scan of the ledger, each to a folder of its name."""
     pack = reports.report_pack(inputs.ledger(spark, data_dir))
@@ -79,16 +85,51 @@ def best_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """The home page's totals and leaders, published to `home_page` with the served model's facts.
+    """The home page's totals and leaders, published to `dashboard` with the served model's facts.
 
     The bundle is looked for in `bundle_dir`, or where training into `output_dir` leaves it.
     """
     folder = output_folder(spark, output_dir)
     orders = read_orders_or_empty(spark, table_path(data_dir, "raw_orders"))
-    page = publish_home_page(orders, bundle_dir or f"{folder}/bundle", folder)
+    page = publish_figures(orders, bundle_dir or f"{folder}/bundle", folder)
     return page.select(*dashboard.FIGURES)
 
 
+@releasing_stages()
+def home_page_record(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """All that the home page shows, published to `untrained` and, after training, to `trained`.
+
+    With too few clean rows to train on there is only the first record.
+    """
+    folder = output_folder(spark, output_dir)
+    orders = read_orders_or_empty(spark, table_path(data_dir, "raw_orders"))
+
+    def publish(stage: str) -> DataFrame:
+        metrics = [
+            f"get(filter(metrics, m -> m.model = '{model.name}'), 0).{name} AS {kind}_{name}"
+            for kind, model in {"linear": LinearModel, "forest": ForestModel}.items()
+            for name in ("rmse", "mae", "r2")
+        ]
+        return publish_home_page(orders, f"{folder}/{stage}", f"{folder}/{stage}").selectExpr(
+            f"'{stage}' AS stage",
+            *dashboard.FIGURES,
+            "regions",
+            "categories",
+            "charts.name AS charts",
+            "slice(charts.row_count, 1, size(charts) - 1) AS chart_rows",
+            "element_at(charts.row_count, -1) AS importance_rows",
+            "model_name",
+            *metrics,
+        )
+
+    before = publish("untrained")
+    if train(clean_sales(orders, details=False), f"{folder}/trained").isEmpty():
+        return before
+    return before.union(publish("trained"))
+
+
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's dashboard totals under every filter by region, category and year."""
     return dashboard.dashboard_slices(inputs.ledger(spark, data_dir))

@@ -1,20 +1,28 @@
 """Order CSV files.
 
-Uploads hold one record per line and may be damaged, so they are read as lines and split here.
-Spark's CSV parser would repair stray quotes silently, where such lines must be set aside.
-Exports are well formed but may hold line breaks within a field, and use Spark's parser.
+A file holds one record per line and may be damaged, so it is read as lines, by as many tasks as its
+size calls for, and split here. Spark's CSV parser would repair stray quotes silently, where such
+lines must be set aside. It is used only for files with line breaks within fields.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.operators.coercion import rename_columns
-from tillroll.operators.ranking import top_k_per_group
+from tillroll.operators.duplicates import ROW_KEY, with_row_key
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ranking import top_k_per_group, with_rank
 from tillroll.runtime import storage
+from tillroll.runtime.execution import stage, write_and_read
 from tillroll.sources import tables
 
+log = logging.getLogger(__name__)
+
 LINES_TABLE = "order_csv_lines"
 _UPLOAD_NAMES = "*.{csv,CSV,csv.gz}"
 
@@ -24,6 +32,15 @@ _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{0,{len(schemas.HEADER_COLUMNS) - 1}
 
 _HAS_CONTENT = f"trim(line_text) != '' AND line_text != '{schemas.HEADER_LINE}'"
 _IS_WELL_FORMED = f"line_text RLIKE r'{_RECORD}'"
+_HAS_SOUND_QUOTES = rf"line_text RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'"
+_FAULT = f"IF({_HAS_SOUND_QUOTES}, 'extra_field', 'bad_quote')"
+_OUTCOME = f"""CASE WHEN coalesce(trim(line_text), '') = '' THEN 'blank'
+                    WHEN line_text = '{schemas.HEADER_LINE}' THEN 'header'
+                    WHEN {_IS_WELL_FORMED} THEN 'record'
+                    ELSE {_FAULT} END"""
+_FIELDS = rf"""IF(contains(line_text, '"'),
+                  regexp_extract_all(line_text || ',', r'\G({_FIELD}),'),
+                  split(line_text, ','))"""
 
 PREVIEW_ROWS = 5
 
@@ -40,19 +57,58 @@ _EXPORT_DIALECT = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `line_text` of all uploads in `folder`, with columns that tell where it came from.
+class DamagedExportError(ValueError):
+    """A file with records that span lines cannot be read without losing some."""
+
+
+def _holds_lines_table(spark: SparkSession, path: str) -> bool:
+    table = tables.table_path(path, LINES_TABLE)
+    return not storage.is_file(spark, path) and storage.exists(spark, table)
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    names = None if storage.is_file(spark, path) else _UPLOAD_NAMES
+    return spark.read.text(path, pathGlobFilter=names)
+
 
-    The uploads are the folder's table of lines if it has one, and otherwise its CSV files.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `line_text` of all uploads at `path`, with columns that tell where it came from.
+
+    That is one CSV file, or else a folder's table of lines if it has one, or else its CSV files.
+    """
+    if _holds_lines_table(spark, path):
+        return tables.read_table(spark, path, LINES_TABLE)
+    return _name_lines(_read_text(spark, path))
+
+
+def read_numbered_lines(spark: SparkSession, path: str, wanted: str = "true") -> DataFrame:
+    """Like `read_lines`, for the lines that satisfy `wanted`, with `file_id` and `line_no`.
+
+    CSV files are numbered from 1 in the order of their paths. Each task numbers the lines of its
+    own split, and the splits of a file are then lined up by their sizes.
     """
-    if storage.exists(spark, tables.table_path(folder, LINES_TABLE)):
-        return tables.read_table(spark, folder, LINES_TABLE)
-    return _name_lines(spark.read.text(folder, pathGlobFilter=_UPLOAD_NAMES))
+    if _holds_lines_table(spark, path):
+        return read_lines(spark, path).where(wanted)
+
+    text = _read_text(spark, path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
+    )
+    lines = stage(text.withColumn("line_text", F.expr(f"IF({wanted}, line_text, NULL)")))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
+    splits = lines.groupBy("file_path", "split").agg((so_far - F.max("serial")).alias("shift"))
+    files = with_rank(lines.select("file_path").distinct(), "file_path", "file_id")
+    shifts = stage(splits.join(files, "file_path"))
+    return join_lookup(lines.dropna(), shifts, ["file_path", "split"]).selectExpr(
+        "bigint(file_id) AS file_id", "serial + shift AS line_no", "line_text", "file_path"
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_lines`, picking up files as they are moved into the folder."""
-    if storage.exists(spark, tables.table_path(folder, LINES_TABLE)):
+    if _holds_lines_table(spark, folder):
         return tables.stream_table(spark, folder, LINES_TABLE)
     return _name_lines(tables.file_stream(spark).text(folder, pathGlobFilter=_UPLOAD_NAMES))
 
@@ -61,9 +117,14 @@ def _name_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path", "value AS line_text")
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with too many fields, an unclosed quote, or text after a closing quote."""
-    return lines.where(f"{_HAS_CONTENT} AND NOT {_IS_WELL_FORMED}")
+def quarantine_malformed(spark: SparkSession, path: str, quarantine: str) -> int:
+    """Replace `quarantine` with the malformed lines at `path`, and tell how many there are.
+
+    Each has its file, number, text and `reason`: `bad_quote` for an unclosed quote or text after a
+    closing one, else `extra_field`.
+    """
+    malformed = read_numbered_lines(spark, path, f"{_HAS_CONTENT} AND NOT {_IS_WELL_FORMED}")
+    return write_and_read(malformed.withColumn("reason", F.expr(_FAULT)), quarantine).count()
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -73,12 +134,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(records: DataFrame, *leading: str) -> DataFrame:
     """Split `record_lines` into the declared export columns. Empty and absent fields are null."""
-    fields = records.selectExpr(
-        *leading,
-        rf"""IF(contains(line_text, '"'),
-                regexp_extract_all(line_text || ',', r'\G({_FIELD}),'),
-                split(line_text, ',')) AS fields""",
-    )
+    fields = records.selectExpr(*leading, f"{_FIELDS} AS fields")
     columns = []
     for place, column in enumerate(StructType.fromDDL(schemas.ORDER_EXPORT)):
         field = f"get(fields, {place})"
@@ -95,10 +151,46 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     return rename_columns(split_fields(record_lines(lines)))
 
 
-def scan_uploads(lines: DataFrame, output_dir: str) -> DataFrame:
-    """`parse_orders`, after writing the malformed lines to `<output_dir>/quarantine`."""
-    malformed_lines(lines).write.parquet(f"{output_dir}/quarantine", "overwrite")
-    return parse_orders(lines)
+def scan_uploads(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """The raw orders at `path`. Malformed lines are written to `quarantine`, with a warning."""
+    if count := quarantine_malformed(spark, path, quarantine):
+        log.warning("Malformed lines in %s: %d. They are set aside in %s.", path, count, quarantine)
+    return parse_orders(read_lines(spark, path))
+
+
+def audit_uploads(lines: DataFrame) -> DataFrame:
+    """For each file of numbered lines, how many had each outcome.
+
+    A record is short if it has fewer than nine fields, and resent if a file with a smaller id
+    holds it too. Counting instead where each record came first needs no join back to the lines.
+    """
+    width = len(schemas.HEADER_COLUMNS)
+    skipped = ("blank", "header", "bad_quote", "extra_field")
+    files = (
+        lines.withColumn("outcome", F.expr(_OUTCOME))
+        .groupBy("file_id")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            *[F.expr(f"count_if(outcome = '{name}') AS {name}_lines") for name in skipped],
+            F.expr("count_if(outcome = 'record') AS record_count"),
+            F.expr(f"count_if(outcome = 'record' AND size({_FIELDS}) < {width}) AS short_records"),
+            F.expr(f"min(line_no) FILTER (WHERE outcome IN {skipped[2:]}) AS first_bad_line"),
+        )
+    )
+    first_sent = (
+        with_row_key(rename_columns(split_fields(record_lines(lines), "file_id")))
+        .groupBy(*ROW_KEY, "file_id")
+        .count()
+        .groupBy(*ROW_KEY)
+        .agg(F.expr("min(file_id) AS file_id"), F.expr("min_by(count, file_id) AS copies"))
+        .groupBy("file_id")
+        .agg(F.expr("sum(copies) AS first_sent"))
+    )
+    return files.join(first_sent, "file_id", "left").selectExpr(
+        "* EXCEPT (first_sent, first_bad_line)",
+        "record_count - coalesce(first_sent, 0) AS resent_records",
+        "first_bad_line",
+    )
 
 
 def parse_with_verdict(lines: DataFrame) -> DataFrame:
@@ -120,11 +212,29 @@ def write_export(orders: DataFrame, folder: str, mode: str = "errorifexists") ->
     writer.csv(folder, emptyValue="", lineSep="\n", **_EXPORT_DIALECT)
 
 
-def read_export(spark: SparkSession, path: str, line_ending: str | None = "\n") -> DataFrame:
-    """Read well-formed CSV files as raw orders.
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read back the files of `write_export` as raw orders."""
+    return _parse_files(spark, path, lineSep="\n")
+
+
+def read_multi_line(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose fields may hold line breaks, which become line feeds.
 
-    With `line_ending=None` the ending is detected per file, but line breaks within fields are
-    then normalised to line feeds.
+    Such a file is read by a single task, and one bad quote blurs all later records. So any damage
+    is an error: a quote without a partner or out of place, or a record without nine fields.
     """
-    reader = spark.read.schema(schemas.ORDER_EXPORT)
-    return rename_columns(reader.csv(path, multiLine=True, lineSep=line_ending, **_EXPORT_DIALECT))
+    quotes = F.expr("""sum(length(value) - length(replace(value, '"', ''))) AS quotes""")
+    by_file = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes)
+    if unpaired := by_file.where("quotes % 2 = 1").first():
+        raise DamagedExportError(f"{unpaired.file_path} has a quote without a partner")
+    try:
+        return stage(_parse_files(spark, path, unescapedQuoteHandling="RAISE_ERROR"))
+    except Py4JJavaError as failure:
+        if not any(sign in str(failure) for sign in ("MALFORMED_", "TextParsingException")):
+            raise
+        raise DamagedExportError(f"{path} holds a malformed record") from failure
+
+
+def _parse_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    reader = spark.read.schema(schemas.ORDER_EXPORT).options(**_EXPORT_DIALECT, **options)
+    return rename_columns(reader.csv(path, multiLine=True, mode="FAILFAST"))

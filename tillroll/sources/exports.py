@@ -8,37 +8,30 @@ from tillroll import schemas
 from tillroll.runtime import storage
 from tillroll.runtime.execution import small_frame
 from tillroll.sources import csv_files
-from tillroll.sources.synthetic import sample_orders
 
 log = logging.getLogger(__name__)
 
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Raw orders from a `.parquet` file or folder, or else from headered CSV files."""
+def read_orders(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Raw orders from a `.parquet` file or folder, or else from a CSV file or a folder of them.
+
+    Malformed CSV lines are reported and written to `quarantine`, by default a scratch folder. With
+    `multi_line`, records may span lines, and any damage is an error.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.RAW_ORDERS).parquet(path)
-    return csv_files.read_export(spark, path, line_ending=None)
+    if multi_line:
+        return csv_files.read_multi_line(spark, path)
+    return csv_files.scan_uploads(spark, path, quarantine or storage.scratch_folder(spark))
 
 
-def read_orders_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_or_empty(
+    spark: SparkSession, path: str, quarantine: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Like `read_orders`, with no rows if there is no export yet."""
     if not storage.exists(spark, path):
         log.warning("There is no order export at %s.", path)
         return small_frame(spark, [], schemas.RAW_ORDERS)
-    return read_orders(spark, path)
-
-
-def read_orders_or_sample(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_orders`, first writing the sample shop's orders if there is no export yet."""
-    if not storage.exists(spark, path):
-        log.warning("There is no order export at %s, so a made-up one is written there.", path)
-        write_orders(sample_orders(spark), path)
-    return read_orders(spark, path)
-
-
-def write_orders(orders: DataFrame, path: str) -> None:
-    """Write a new export to `path`, in the format that `read_orders` expects there."""
-    if path.rstrip("/").endswith(".parquet"):
-        orders.write.parquet(path)
-    else:
-        csv_files.write_export(orders, path)
+    return read_orders(spark, path, quarantine, multi_line)

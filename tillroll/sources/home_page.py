@@ -1,36 +1,79 @@
 """The one JSON record from which a web front end renders the home page."""
 
 import json
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import currency_text
 from tillroll.models.bundle import load_manifest
+from tillroll.models.training import chart_folders, form_levels
+from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.dashboard import AMOUNT_FIGURES, dashboard_figures, dashboard_totals
+from tillroll.runtime import storage
+from tillroll.runtime.execution import in_parallel, releasing_stages
 from tillroll.runtime.outputs import swap_in
 
 NOT_TRAINED = "Model not trained"
 
-_MODEL_FACTS = """model_name string,
-                  metrics array<struct<model: string, rmse: double, mae: double, r2: double>>,
-                  regions array<string>, categories array<string>"""
-
-
-def publish_home_page(orders: DataFrame, bundle_dir: str, output_dir: str) -> DataFrame:
-    """Write the figures and the served model's facts to `<output_dir>/home_page`; return them."""
-    spark, path = orders.sparkSession, f"{output_dir}/home_page"
-    facts = {"model_name": NOT_TRAINED, "metrics": [], "regions": [], "categories": []}
-    if manifest := load_manifest(spark, bundle_dir):
-        facts = {
-            "model_name": manifest["model_name"],
-            "metrics": manifest["metrics"],
-            "regions": manifest["levels"]["region"],
-            "categories": manifest["levels"]["category"],
-        }
+_FACT_TYPES = {
+    "model_name": "string",
+    "metrics": "array<struct<model: string, rmse: double, mae: double, r2: double>>",
+    "regions": "array<string>",
+    "categories": "array<string>",
+    "charts": "array<struct<name: string, path: string, row_count: bigint>>",
+}
+
+
+def publish_figures(orders: DataFrame, bundle_dir: str, output_dir: str) -> DataFrame:
+    """Write the figures and the served model's facts to `<output_dir>/dashboard`; return them.
+
+    This is the part of the home page that takes a single scan of the export.
+    """
+    facts = _model_facts(orders.sparkSession, bundle_dir)
+    return _publish(orders, facts, f"{output_dir}/dashboard")
+
+
+@releasing_stages()
+def publish_home_page(orders: DataFrame, run_dir: str, output_dir: str) -> DataFrame:
+    """Write the whole record to `<output_dir>/home_page`, and return it as read back.
+
+    It has the figures, the model's facts, the form's menus, and where each chart table of the
+    training run in `run_dir` lies. That folder is only read. Before any training, the menus come
+    from the clean export.
+    """
+    spark = orders.sparkSession
+    facts = _model_facts(spark, f"{run_dir}/bundle")
+    if facts["model_name"] == NOT_TRAINED:
+        facts |= _menus(form_levels(clean_sales(orders, details=False)))
+    charts = [partial(_chart, spark, *chart) for chart in chart_folders(run_dir).items()]
+    facts["charts"] = in_parallel(spark, charts)
+    return _publish(orders, facts, f"{output_dir}/home_page")
+
+
+def _model_facts(spark: SparkSession, bundle_dir: str) -> dict:
+    manifest = load_manifest(spark, bundle_dir) or {"model_name": NOT_TRAINED}
+    menus = _menus(manifest.get("levels", {}))
+    return {"model_name": manifest["model_name"], "metrics": manifest.get("metrics", []), **menus}
+
+
+def _menus(levels: dict[str, list[str]]) -> dict:
+    return {"regions": levels.get("region", []), "categories": levels.get("category", [])}
+
+
+def _chart(spark: SparkSession, name: str, folder: str) -> dict:
+    if not storage.exists(spark, folder):
+        return {"name": name, "path": None, "row_count": 0}
+    row_count = spark.read.schema("label string").parquet(folder).count()
+    return {"name": name, "path": storage.absolute(spark, folder), "row_count": row_count}
+
+
+def _publish(orders: DataFrame, facts: dict, path: str) -> DataFrame:
     additions = {f"{name}_text": currency_text(name) for name in AMOUNT_FIGURES}
-    additions["facts"] = F.from_json(F.lit(json.dumps(facts)), _MODEL_FACTS)
+    fields = ", ".join(f"{name} {_FACT_TYPES[name]}" for name in facts)
+    additions["facts"] = F.from_json(F.lit(json.dumps(facts)), fields)
     figures = dashboard_figures(dashboard_totals(orders))
     page = figures.withColumns(additions).selectExpr("* EXCEPT (facts)", "facts.*")
     swap_in(page, path, "json")
-    return spark.read.schema(page.schema).json(path, recursiveFileLookup=True)
+    return orders.sparkSession.read.schema(page.schema).json(path, recursiveFileLookup=True)

@@ -1,107 +1,239 @@
 """The reporting table and its monthly report, in forms that accept corrections.
 
-Both keep a snapshot next to an append-only folder of changes, and apply the changes on reading.
-A merge therefore costs as much as the feed, not as much as the table. Since the latest version of
-an order wins regardless of arrival, appending a change twice or out of order does no harm, and a
-stopped merge is simply run again.
+Since the latest version of an order wins regardless of arrival, delivering a change twice or out of
+order does no harm, and a stopped merge is simply run again. Each allows one writer at a time.
 """
 
+import math
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.periods import month_label, month_start
-from tillroll.operators.ledger import latest_versions, merge_changes, monthly_movements, unversioned
-from tillroll.runtime.outputs import read_or_empty
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ledger import latest_versions, newer_than, superseded, unversioned
+from tillroll.runtime import storage
+from tillroll.runtime.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
+from tillroll.runtime.execution import cached, collect_at_most, in_parallel, staged, write_and_read
+from tillroll.runtime.outputs import read_all, read_or_empty
 from tillroll.runtime.versions import VersionedFolder
 
-_REVENUE = "month date, revenue decimal(22,2)"
-_MOVEMENTS = "month date, revenue_moved decimal(22,2), rows_removed bigint, rows_added bigint"
+BUCKET_ROWS = 2_000_000
+# Corrections are folded in once they number this share of the snapshot's rows. Rewriting the table
+# then costs a fixed number of rows for each correction.
+COMPACTION_SHARE = 0.5
+
+_REPORT = """month date, revenue_before decimal(22,2), revenue_after decimal(22,2),
+             rows_before bigint, rows_removed bigint, rows_added bigint"""
+_COUNTED = (
+    "order_id string, sent_at timestamp_ntz, feed_id bigint, order_date date, sales decimal(10,2)"
+)
+
+
+class _Snapshot:
+    """Rows bucketed by order id, and a log of the corrections since.
+
+    Rows without an id, and those of `crowded` ids that would overfill a bucket, lie apart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._layout = storage.read_json(spark, f"{folder}/layout.json")
+        self.row_count: int = self._layout["rows"]
+
+    @staticmethod
+    def write(rows: DataFrame, folder: str) -> None:
+        spark, row_count = rows.sparkSession, rows.count()
+        bucket_rows = max(BUCKET_ROWS, math.ceil(row_count / MAX_BUCKETS))
+        buckets = max(math.ceil(row_count / bucket_rows), spark.sparkContext.defaultParallelism)
+        crowded = _ids_with_more_rows(rows, bucket_rows) if row_count > bucket_rows else []
+        apart = F.col("order_id").isNull() | F.col("order_id").isin(crowded)
+        in_parallel(
+            spark,
+            [
+                lambda: write_bucketed(rows.where(~apart), f"{folder}/rows", "order_id", buckets),
+                lambda: rows.where(apart).write.parquet(f"{folder}/apart"),
+            ],
+        )
+        layout = {"rows": row_count, "buckets": buckets, "crowded": crowded}
+        storage.write_json(spark, f"{folder}/layout.json", layout)
+
+    def bucketed_rows(self) -> DataFrame:
+        path, buckets = f"{self._folder}/rows", self._layout["buckets"]
+        return read_bucketed(self._spark, path, schemas.LEDGER_CHANGES, "order_id", buckets)
+
+    def corrections(self) -> DataFrame:
+        """The latest logged version of each order."""
+        log = read_or_empty(self._spark, f"{self._folder}/changes", schemas.LEDGER_CHANGES)
+        return latest_versions(log)
+
+    def log(self, versions: DataFrame) -> int:
+        """Add a part to the log, named for its size, unless there are no versions."""
+        with cached(versions):
+            if count := versions.count():
+                versions.write.parquet(f"{self._folder}/changes/{uuid.uuid4().hex}-{count}")
+        return count
+
+    def logged_rows(self) -> int:
+        parts = storage.list_names(self._spark, f"{self._folder}/changes")
+        return sum(int(part.rpartition("-")[2]) for part in parts)
+
+    def rows_by_state(self) -> dict[str, DataFrame]:
+        rows, corrections = self.bucketed_rows(), self.corrections()
+        apart = read_or_empty(self._spark, f"{self._folder}/apart", schemas.LEDGER_CHANGES)
+        # There are fewer crowded ids than buckets, and one correction at most for each.
+        of_crowded = F.broadcast(corrections.where(F.col("order_id").isin(self._layout["crowded"])))
 
+        def stored(how: str) -> DataFrame:
+            return superseded(rows, corrections, how).union(superseded(apart, of_crowded, how))
 
-def _log_changes(snapshot: str, changes: DataFrame) -> None:
-    latest_versions(changes).write.parquet(f"{snapshot}/changes", "append")
+        added = newer_than(corrections, rows)
+        return {"kept": stored("left_anti"), "replaced": stored("left_semi"), "added": added}
 
+    def current_rows(self) -> DataFrame:
+        states = self.rows_by_state()
+        return states["added"].union(states["kept"])
 
-def _logged_changes(spark: SparkSession, snapshot: str) -> DataFrame:
-    return read_or_empty(spark, f"{snapshot}/changes", schemas.LEDGER_CHANGES)
+
+def _ids_with_more_rows(rows: DataFrame, limit: int) -> list[str]:
+    counts = rows.groupBy("order_id").count().where(f"order_id IS NOT NULL AND count > {limit}")
+    return [row.order_id for row in collect_at_most(counts, MAX_BUCKETS, "crowded order ids")]
 
 
 class LedgerTable:
-    """A writable copy of the reporting table in the folder `path`."""
+    """A writable copy of the reporting table in the folder `path`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._snapshots = VersionedFolder(spark, path)
+    Merging and reading shuffle only corrections, never the stored rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compacts_itself: bool = True):
+        self._spark, self._compacts_itself = spark, compacts_itself
+        self._snapshots = VersionedFolder(spark, storage.absolute(spark, path))
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store the initial rows, unless an earlier run has completed that."""
         if self._snapshots.current() is None:
-            self._take_snapshot(unversioned(ledger))
+            self._publish(unversioned(ledger))
+
+    def upsert(self, changes: DataFrame) -> int:
+        """Log the changes that beat their order's stored version, and tell how many they were."""
+        snapshot = self._current()
+        unbeaten = newer_than(latest_versions(changes), snapshot.corrections())
+        return self._log(snapshot, newer_than(unbeaten, snapshot.bucketed_rows()))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Add new orders and replace corrected ones, unless a later version is already stored."""
-        _log_changes(self._snapshots.require_current(), changes)
+    def append(self, changes: DataFrame) -> int:
+        """Like `upsert` without a look at the table: changes that lose are dropped on reading."""
+        return self._log(self._current(), latest_versions(changes))
 
     def read(self) -> DataFrame:
         """The current rows. `feed_id` names the message behind a row, if there is one."""
-        return self._merged().select(*schemas.SALES_COLUMNS, "feed_id")
+        return self._current().current_rows().select(*schemas.SALES_COLUMNS, "feed_id")
+
+    def row_states(self) -> DataFrame:
+        """The rows of the last snapshot as `kept` or `replaced`, and the rows `added` since."""
+        kept, replaced, added = (
+            rows.select(*schemas.SALES_COLUMNS, "feed_id", F.lit(state).alias("row_state"))
+            for state, rows in self._current().rows_by_state().items()
+        )
+        return kept.union(replaced).union(added)
+
+    def logged_rows(self) -> int:
+        return self._current().logged_rows()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which makes reading cheap again.
+        """Fold the log, if there is one, into a new snapshot that remembers each row's version."""
+        if self.logged_rows():
+            self._publish(self._current().current_rows())
 
-        No upsert may run meanwhile.
-        """
-        self._take_snapshot(self._merged())
+    def was_compacted(self) -> bool:
+        return len(self._snapshots.complete()) > 1
 
-    def _merged(self) -> DataFrame:
-        snapshot = self._snapshots.require_current()
-        stored = self._spark.read.schema(schemas.LEDGER_CHANGES).parquet(f"{snapshot}/rows")
-        return merge_changes(stored, _logged_changes(self._spark, snapshot))
+    def _current(self) -> _Snapshot:
+        return _Snapshot(self._spark, self._snapshots.require_current())
 
-    def _take_snapshot(self, rows: DataFrame) -> None:
-        with self._snapshots.publish() as snapshot:
-            rows.write.parquet(f"{snapshot}/rows")
+    def _log(self, snapshot: _Snapshot, versions: DataFrame) -> int:
+        count = snapshot.log(versions)
+        if self._compacts_itself and snapshot.logged_rows() > COMPACTION_SHARE * snapshot.row_count:
+            self.compact()
+        return count
+
+    def _publish(self, rows: DataFrame) -> None:
+        with self._snapshots.publish() as folder:
+            _Snapshot.write(rows, folder)
 
 
 class RevenueReport:
-    """A stored monthly revenue report in the folder `path`."""
+    """A stored monthly revenue report in the folder `path`.
+
+    Each refresh publishes the months as they then stand, together with the versions that it
+    counted. A version is only ever counted once, so no movement is worked out twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._snapshots = VersionedFolder(spark, path)
+        self._editions = VersionedFolder(spark, path)
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store the revenue of every month, unless an earlier run has completed that."""
-        if self._snapshots.current() is None:
-            months = ledger.groupBy(month_start("order_date").alias("month"))
-            revenue = months.agg(F.expr("CAST(sum(sales) AS decimal(22,2)) AS revenue"))
-            with self._snapshots.publish() as snapshot:
-                revenue.write.parquet(f"{snapshot}/months")
+        if self._editions.current() is None:
+            with self._editions.publish() as edition:
+                _write_months(_entries(ledger, before="sales", after="sales", rows=1), edition)
 
     def refresh(self, ledger: DataFrame, changes: DataFrame) -> None:
         """Restate the months that changes touch. `ledger` is the one the report started from."""
-        snapshot = self._snapshots.require_current()
-        _log_changes(snapshot, changes)
-        movements = monthly_movements(ledger, _logged_changes(self._spark, snapshot)).withColumn(
-            "revenue_moved", F.expr("CAST(revenue_moved AS decimal(22,2))")
-        )
-        with VersionedFolder(self._spark, f"{snapshot}/restated").publish() as restated:
-            movements.write.parquet(restated)
+        refreshes = [f"{edition}/counted" for edition in self._editions.complete()[1:]]
+        counted = read_all(self._spark, refreshes, _COUNTED)
+        with staged(latest_versions(changes.select(counted.columns))) as arrived:
+            previous = latest_versions(_of_orders(counted, arrived))
+            if newer_than(arrived, previous).isEmpty():
+                return
+            months = self._months()
+            with self._editions.publish() as edition:
+                added = write_and_read(newer_than(arrived, previous), f"{edition}/counted")
+                withdrawn = previous.join(added, "order_id", "left_semi")
+                removed = _of_orders(ledger, added.join(previous, "order_id", "left_anti"))
+                movements = [
+                    _entries(added, after="sales", added=1),
+                    _entries(withdrawn, after="-sales", added=-1),
+                    _entries(removed, after="-sales", removed=1),
+                ]
+                _write_months(reduce(DataFrame.union, movements, months), edition)
 
     def read(self) -> DataFrame:
         """Each month's revenue as first stored and as it stands, and the rows that moved it."""
-        snapshot = self._snapshots.require_current()
-        stored = self._spark.read.schema(_REVENUE).parquet(f"{snapshot}/months")
-        restated = VersionedFolder(self._spark, f"{snapshot}/restated").current()
-        return stored.join(
-            read_or_empty(self._spark, restated, _MOVEMENTS).withColumnRenamed("month", "touched"),
-            F.expr("month <=> touched"),
-            "full",
-        ).select(
-            F.coalesce(month_label("month"), month_label("touched")).alias("sales_month"),
-            F.expr("double(coalesce(revenue, 0)) AS revenue_before"),
-            F.expr("double(coalesce(revenue, 0) + coalesce(revenue_moved, 0)) AS revenue_after"),
-            F.expr("coalesce(rows_removed, 0) AS rows_removed"),
-            F.expr("coalesce(rows_added, 0) AS rows_added"),
+        return self._months().select(
+            month_label("month").alias("sales_month"),
+            F.expr("double(revenue_before) AS revenue_before"),
+            F.expr("double(revenue_after) AS revenue_after"),
+            "rows_removed",
+            "rows_added",
         )
+
+    def _months(self) -> DataFrame:
+        return read_all(self._spark, [f"{self._editions.require_current()}/months"], _REPORT)
+
+
+def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    return join_lookup(rows, orders.select("order_id"), ["order_id"], "left_semi")
+
+
+def _entries(
+    sales: DataFrame, after: str, before: str = "0", rows: int = 0, removed: int = 0, added: int = 0
+) -> DataFrame:
+    """What each row adds to the columns of its month in the report."""
+    amounts = [F.expr(str(amount)) for amount in (before, after, rows, removed, added)]
+    return sales.select(month_start("order_date").alias("month"), *amounts)
+
+
+def _write_months(entries: DataFrame, edition: str) -> None:
+    declared = StructType.fromDDL(_REPORT)
+    sums = [
+        F.coalesce(F.sum(field.name), F.lit(0)).cast(field.dataType).alias(field.name)
+        for field in declared[1:]
+    ]
+    months = entries.toDF(*declared.names).groupBy("month").agg(*sums)
+    months.where("rows_before + rows_added > 0").write.parquet(f"{edition}/months")

@@ -19,9 +19,6 @@ MAX_BYTES_PER_TRIGGER = 512 * 1024**3
 # By default Spark ignores a new file whose time stamp is a week older than the newest one seen.
 MAX_FILE_AGE = "36500d"
 
-# Files of these sizes are worth several tasks, but Spark does not split them.
-SINGLE_SPLIT_BYTES = range(256 * 1024, 4 * 1024**2)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -45,16 +42,3 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(
         maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER, maxFileAge=MAX_FILE_AGE
     )
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for a table of orders whose every field is about to be parsed.
-
-    A lone small file would be parsed by a single core, so its rows are dealt out first. That is
-    done by order id, which also spares a later search for repeats its own shuffle. Larger tables
-    have enough splits and are not touched.
-    """
-    orders, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if storage.is_file(spark, path) and storage.file_size(spark, path) in SINGLE_SPLIT_BYTES:
-        return orders.repartition(spark.sparkContext.defaultParallelism, "order_id")
-    return orders

@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.runtime import storage
 
 log = logging.getLogger(__name__)
 
@@ -85,14 +87,18 @@ def replace_sales_table(sales: DataFrame, target: Target | None) -> None:
 def create_typed_table(
     spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE, table: str = DEFAULT_TABLE
 ) -> str:
-    """Declare the database and the typed reporting table unless they exist; return its name."""
+    """Declare the database and the typed reporting table unless they exist; return its name.
+
+    A table of that name that is kept outside `folder` is an error, so that loading never replaces
+    files which the caller did not name.
+    """
     types = {
         column.name: column.dataType.simpleString()
         for column in StructType.fromDDL(schemas.ORDER_LEDGER)
     }
     types |= {name: f"varchar({length})" for name, length in schemas.TEXT_LENGTHS.items()}
     columns = ", ".join(f"{name} {declared}" for name, declared in types.items())
-    name = f"{database}.{table}"
+    name, folder = f"{database}.{table}", storage.absolute(spark, folder)
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
         {"database": database, "folder": folder},
@@ -101,4 +107,8 @@ def create_typed_table(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :folder",
         {"name": name, "folder": f"{folder}/{table}"},
     )
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    location = described.where("col_name = 'Location'").first().data_type
+    if unquote(location) != unquote(f"{folder}/{table}"):
+        raise FileExistsError(f"The table {name} is kept in {location}, not in {folder}.")
     return name

@@ -17,7 +17,7 @@ from tillroll.operators.imputation import (
     save_fill_values,
 )
 from tillroll.operators.ledger import usable_messages
-from tillroll.runtime.execution import in_parallel, write_and_read
+from tillroll.runtime.execution import cached, in_parallel, write_and_read
 from tillroll.sources import csv_files
 from tillroll.sources.ledger_table import LedgerTable
 from tillroll.streaming.runner import StreamFolder, once_per
@@ -94,15 +94,17 @@ def clean_feed(feed: DataFrame, fills: FillValues, home: StreamFolder) -> DataFr
 def upsert_feed(feed: DataFrame, table: LedgerTable, home: StreamFolder) -> None:
     """Merge usable messages into `table` as they arrive; the others go to `quarantine`.
 
-    The stream needs no state, because the table itself lets only the latest version count.
+    The stream remembers the ids of its messages, so a micro-batch logs only new ones without any
+    look at the table, which itself lets only the latest version count.
     """
 
     def merge(batch: DataFrame, number: int) -> None:
         changes, unusable = usable_messages(batch)
         quarantine = f"{home.path}/quarantine/batch={number}"
-        in_parallel(
-            batch.sparkSession,
-            [partial(table.upsert, changes), partial(write_and_read, unusable, quarantine)],
-        )
+        with cached(batch):
+            in_parallel(
+                batch.sparkSession,
+                [partial(table.append, changes), partial(write_and_read, unusable, quarantine)],
+            )
 
-    home.run(feed, merge)
+    home.run(once_per(feed, "feed_id"), merge)
