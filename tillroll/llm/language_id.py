@@ -68,16 +68,16 @@ def normalise(text: bytes) -> bytes:
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_rows: int = 384, passage_chars: int = 384
+    labelled: DataFrame, sample_rows: int = 384, passage_bytes: int = 384
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang` alone; rows without a label or a letter are skipped.
 
-    The sample is bounded. For each language it has one passage of up to `passage_chars` characters
+    The sample is bounded. For each language it has one passage of up to `passage_bytes` bytes
     from each of up to `sample_rows` different texts, both chosen by a hash of the text, so copies
     count once and the layout of the table does not matter. More than `MAX_LANGUAGES` labels are an
     error.
     """
-    spare = f"greatest(char_length(text) - {passage_chars}, 0) + 1"
+    start = f"int(pmod(draw >> 20, greatest(octet_length(text) - {passage_bytes}, 0) + 1)) + 1"
     passages = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -85,10 +85,10 @@ def fit_language_model(
         .selectExpr(
             "lang",
             "draw",
-            f"substring(text, int(pmod(draw >> 20, {spare})) + 1, {passage_chars}) AS passage",
+            f"substring(binary(text), {start}, {passage_bytes}) AS passage",
         )
         .groupBy("lang", F.pmod("draw", F.lit(sample_rows)))
-        .agg(F.min_by("passage", "draw").cast("binary").alias("passage"))
+        .agg(F.min_by("passage", "draw").alias("passage"))
         .select("lang", "passage")
     )
     built = map_groups(passages, ["lang"], _learn, "lang string, bits double, edges binary")
