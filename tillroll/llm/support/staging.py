@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tillroll.runtime import storage
-from tillroll.runtime.execution import write_and_read
+from tillroll.runtime.execution import stage_folder, write_and_read
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,8 +27,8 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once; the stored rows are removed when the application ends."""
-    return store(frame, storage.scratch_folder(frame.sparkSession))
+    """Compute `frame` once; the stored rows last as long as `releasing_stages` or the session."""
+    return store(frame, stage_folder(frame.sparkSession))
 
 
 @contextmanager
