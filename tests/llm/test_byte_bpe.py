@@ -21,6 +21,7 @@ AWKWARD_TEXTS = [
     "a" * 5_001,
     prose(60_000, 1, "east"),
 ]
+NEAR_CUTS = "    \n\x1c\x85\xa0\u1680\u2003\u3000'st1"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -38,28 +39,28 @@ def encoder(tokenizer):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'st1")))
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(NEAR_CUTS)))
 def test_any_text_gets_the_expected_ids(encoder, expected_ids, text):
-    assert encoder(text.encode()).tolist() == expected_ids(text)
+    assert encoder([text.encode()]).to_pylist() == [expected_ids(text)]
 
 
 def test_every_token_of_the_vocabulary_gets_the_expected_ids(encoder, tokenizer, expected_ids):
-    for token in tokenizer.tokens():
-        assert encoder(token).tolist() == expected_ids(token.decode(errors="replace"))
+    expected = [expected_ids(token.decode(errors="replace")) for token in tokenizer.tokens()]
+    assert encoder(tokenizer.tokens()).to_pylist() == expected
 
 
 def test_pieces_are_scored_by_negative_rank_and_merge_in_that_order():
     tiny = Tokenizer.from_ranks(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258})
     model = sentencepiece.SentencePieceProcessor(model_proto=tiny.model)
     assert [model.get_score(piece) for piece in (1, 256, 258)] == [-1, -256, -258]
-    assert Encoder(tiny)(b"abc aaa").tolist() == [97, 256, 32, 258, 97]
+    assert Encoder(tiny)([b"abc aaa", b""]).to_pylist() == [[97, 256, 32, 258, 97], []]
 
 
 def test_a_full_cache_changes_nothing(tokenizer, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 500)
     forgetful = Encoder(tokenizer)
     for text in (prose(50, seed % 3) for seed in range(9)):
-        assert forgetful(text.encode()).tolist() == expected_ids(text)
+        assert forgetful([text.encode()]).to_pylist() == [expected_ids(text)]
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 300}, SINGLE_BYTES | {b"": 256}])

@@ -6,6 +6,7 @@ negated rank, which makes sentencepiece merge in the order of the ranks. Nothing
 
 import base64
 import struct
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,13 +23,17 @@ from tillroll.llm.support.tasks import batch_function
 
 # The pre-token pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 64 * 1024**2
+CACHE_BYTES = 16 * 1024**2
 
-_CACHE_ENTRY_BYTES = 130
+_PRE_TOKENS_PER_CALL = 32
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
-# No token holds this character, so it encodes as the unknown piece and nothing merges across it.
-_BARRIER = "|"
+# UTF-8 never uses this byte. Mapped to a character that no piece holds, it encodes as the unknown
+# piece, and nothing merges across it.
+_BARRIER = b"\xff"
+_WITH_BARRIERS = _BYTE_TO_CHARACTER | {_BARRIER[0]: ord("|")}
+# The first bytes, in UTF-8, of Unicode's white space characters.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 # Enum values of sentencepiece's model format.
 _UNKNOWN_PIECE, _BPE_MODEL = 2, 2
 
@@ -39,22 +44,20 @@ class Tokenizer:
 
     model: bytes
     size: int
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_ranks(cls, ranks: dict[bytes, int]) -> "Tokenizer":
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("the ranks must count from 0 without gaps or repeats")
         if b"" in ranks or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the vocabulary must hold every single byte and no empty token")
-        return cls(_serialise(sorted(ranks, key=ranks.get)), len(ranks), pattern)
+        return cls(_serialise(sorted(ranks, key=ranks.get)), len(ranks))
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_rank_file(cls, path: str) -> "Tokenizer":
         """Read lines of a base64 token and its rank. Only this process needs to see the file."""
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls.from_ranks(ranks, pattern)
+        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def tokens(self) -> list[bytes]:
         """The bytes of every id: the model's pieces, mapped back."""
@@ -66,31 +69,42 @@ class Tokenizer:
 
 
 class Encoder:
-    """Encodes the texts of one task, remembering the ids of recent pre-tokens."""
+    """Encodes the texts of one task. A word is split and merged once, and then remembered."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.model)
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        pre_tokens = self._split(text.decode(errors="replace"), concurrent=False)
-        if unseen := list(set(pre_tokens).difference(self._cache)):
-            self._remember(unseen)
-        return np.frombuffer(b"".join(map(self._cache.__getitem__, pre_tokens)), np.int32)
-
-    def _remember(self, pre_tokens: list[str]) -> None:
-        mapped = "".join(_as_piece(pre_token.encode()) + _BARRIER for pre_token in pre_tokens)
-        ids = np.array(self._pieces.encode(mapped), np.int32)
-        packed, start = ids.tobytes(), 0
-        ends = np.flatnonzero(ids == self._pieces.unk_id()) * ids.itemsize
-        for pre_token, end in zip(pre_tokens, ends.tolist(), strict=True):
-            self._cache[pre_token] = packed[start:end]
-            start = end + ids.itemsize
-        self._cache_bytes += len(mapped) + len(packed) + _CACHE_ENTRY_BYTES * len(pre_tokens)
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each text."""
+        if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        words = _cut_into_words(texts)
+        # A dictionary lists values in order of appearance, so the known ones keep their places.
+        coded = pa.concat_arrays([self._known, words.values]).dictionary_encode()
+        n_known, self._known = len(self._known), coded.dictionary
+        new_ids = self._encode_words(self._known[n_known:])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return _join_lists(self._known_ids.take(coded.indices[n_known:]), words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        pre_tokens, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            pre_tokens += self._split(word.decode("utf-8", "replace"))
+            offsets.append(len(pre_tokens))
+        coded = pa.array(pre_tokens, pa.binary()).dictionary_encode()
+        return _join_lists(self._merge(coded.dictionary).take(coded.indices), offsets)
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
+        listed, found = pre_tokens.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(listed), _PRE_TOKENS_PER_CALL):
+            joined = _BARRIER.join(listed[start : start + _PRE_TOKENS_PER_CALL]) + _BARRIER
+            found += self._pieces.encode(joined.decode("latin-1").translate(_WITH_BARRIERS))
+        ids = np.array(found, np.int32)
+        is_token = ids != self._pieces.unk_id()
+        return pa.ListArray.from_arrays(np.append(0, is_token.cumsum()[~is_token]), ids[is_token])
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -104,7 +118,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def start_task():
         encoder = Encoder(Tokenizer(**shared.value))
-        return lambda texts: [encoder(text) for text in texts.to_pylist()]
+        return lambda texts: encoder(texts.to_pylist())
 
     to_ids = batch_function(docs.sparkSession, start_task, "array<int>")
     return docs.withColumn("token_ids", to_ids(text_bytes()))
@@ -137,6 +151,24 @@ def packed_ids(spark: SparkSession, token_ids: Column) -> Column:
     return batch_function(spark, lambda: pack, "binary")(token_ids)
 
 
+def _cut_into_words(texts: Sequence[bytes]) -> pa.ListArray:
+    """Cut before each space that is not followed by white space. No pre-token spans such a cut."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_edges = np.cumsum([0, *map(len, texts)])
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    is_edge[text_edges] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+    return pa.ListArray.from_arrays(edges.searchsorted(text_edges), words)
+
+
+def _join_lists(lists: pa.ListArray, offsets: Sequence[int] | pa.Array) -> pa.ListArray:
+    """Concatenate the lists from each offset to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 

@@ -40,10 +40,11 @@ def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: str) -
     """Stream each partition through `transform`, which takes and yields tuples."""
     _bound_batches(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    blobs = [index for index, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for chunk in _chunks(transform(rows), arrow_schema):
+        for chunk in chunks(transform(rows), blobs):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return frame.mapInArrow(run, schema)
@@ -67,8 +68,8 @@ def map_groups(
     return map_rows(grouped, each_group, schema)
 
 
-def _chunks(rows: Rows, schema: pa.Schema) -> Iterator[list[tuple]]:
-    blobs = [index for index, field in enumerate(schema) if pa.types.is_binary(field.type)]
+def chunks(rows: Rows, blobs: Sequence[int]) -> Iterator[list[tuple]]:
+    """Gather rows into batches, counting the bytes of their fields at the places `blobs`."""
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)

@@ -14,7 +14,7 @@ import hashlib
 import uuid
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -26,7 +26,7 @@ from tillroll.llm.byte_bpe import Encoder, Tokenizer
 from tillroll.llm.feistel import FeistelPermutation
 from tillroll.llm.support.documents import KEY, keyed, text_bytes
 from tillroll.llm.support.staging import staged, store
-from tillroll.llm.support.tasks import Rows, map_rows
+from tillroll.llm.support.tasks import Rows, chunks, map_rows
 from tillroll.runtime import storage
 from tillroll.runtime.execution import small_frame
 
@@ -35,7 +35,6 @@ INDEX_SCHEMA = (
     " doc_ids array<long>, sequence_sha256 string"
 )
 _FRAGMENT_SCHEMA = "slot long, start long, doc_id long, ids binary"
-_FRAGMENTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -143,10 +142,12 @@ def _encode_in_order(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataF
 
     def encode_range(rows: Rows) -> Rows:
         encoder, start = Encoder(Tokenizer(**shared.value)), 0
-        for part, doc_id, text in rows:
-            ids = encoder(text)
-            yield part, start, len(ids) + 1, doc_id, ids.astype(dtype).tobytes() + separator
-            start += len(ids) + 1
+        for chunk in chunks(rows, blobs=[2]):
+            parts, doc_ids, texts = zip(*chunk)
+            for part, doc_id, ids in zip(parts, doc_ids, encoder(texts)):
+                packed = ids.values.to_numpy().astype(dtype).tobytes() + separator
+                yield part, start, len(ids) + 1, doc_id, packed
+                start += len(ids) + 1
 
     ranges = (
         keyed(docs, F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -171,8 +172,7 @@ def _with_stream_positions(encoded: DataFrame) -> tuple[DataFrame, int]:
 
 def _slotted_fragments(layout: ShardLayout, documents: Rows) -> Rows:
     permute = FeistelPermutation(layout.n_sequences, layout.key)
-    fragments = _cut_at_sequence_ends(layout, documents)
-    while chunk := list(islice(fragments, _FRAGMENTS_AT_ONCE)):
+    for chunk in chunks(_cut_at_sequence_ends(layout, documents), blobs=[2]):
         slots = permute(np.array([start for start, _, _ in chunk]) // layout.sequence_tokens)
         yield from ((slot, *fragment) for slot, fragment in zip(slots.tolist(), chunk))
 
