@@ -13,8 +13,8 @@ and training resumes from nothing but a slot number.
 import hashlib
 import uuid
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import accumulate, groupby
+from functools import partial, reduce
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -73,19 +73,21 @@ def write_training_shards(
     key: str = "epoch-0",
     sequence_tokens: int = 2048,
     shard_sequences: int = 8192,
+    passes: int = 2,
 ) -> DataFrame:
     """Write the shards into `folder`, which executors must reach, and return their index.
 
     The files depend only on the documents and the arguments; another `key` gives another order.
     The first id after the vocabulary separates documents and pads the stream's last sequence,
-    whose `n_tokens` leaves the padding out. Ids take two bytes if they fit, else four.
+    whose `n_tokens` leaves the padding out. Ids take two bytes if they fit, else four. The shards
+    are written in so many `passes`, which divides the disk that their shuffle takes.
 
     A null or empty text adds nothing, and a long one spans many sequences. A repeated row is
     written once for each copy. Null ids come last and other columns are ignored. An empty table
     gives a manifest without shards. A folder that holds a complete set is never written to again.
     """
-    if min(sequence_tokens, shard_sequences) < 1:
-        raise ValueError("sequences and shards must have a positive size")
+    if min(sequence_tokens, shard_sequences, passes) < 1:
+        raise ValueError("the sizes and the number of passes must be positive")
     spark = docs.sparkSession
     if storage.exists(spark, f"{folder}/manifest.json"):
         raise FileExistsError(f"{folder} already holds training shards")
@@ -94,15 +96,13 @@ def write_training_shards(
     with staged(_encode_in_order(docs, tokenizer, dtype)) as encoded:
         placed, n_tokens = _with_stream_positions(encoded)
         layout = ShardLayout(n_tokens, sequence_tokens, shard_sequences, dtype, tokenizer.size, key)
-        fragments = map_rows(placed, partial(_slotted_fragments, layout), _FRAGMENT_SCHEMA)
-        shard = F.expr(f"int(slot DIV {shard_sequences})")
-        in_order = fragments.repartitionById(max(layout.n_shards, 1), shard).sortWithinPartitions(
-            "slot", "start"
-        )
-        write = partial(_write_shards, layout, storage.qualified(spark, folder))
-        index = store(map_rows(in_order, write, INDEX_SCHEMA), f"{folder}/index")
+        edges = [layout.n_shards * number // passes for number in range(passes + 1)]
+        indexes = [
+            store(_write_range(placed, layout, range(*ends), folder), f"{folder}/index/pass={n}")
+            for n, ends in enumerate(pairwise(edges))
+        ]
     storage.write_json(spark, f"{folder}/manifest.json", asdict(layout))
-    return index
+    return reduce(DataFrame.union, indexes)
 
 
 def read_layout(spark: SparkSession, folder: str) -> ShardLayout:
@@ -170,11 +170,22 @@ def _with_stream_positions(encoded: DataFrame) -> tuple[DataFrame, int]:
     return placed, n_tokens
 
 
-def _slotted_fragments(layout: ShardLayout, documents: Rows) -> Rows:
+def _write_range(placed: DataFrame, layout: ShardLayout, shards: range, folder: str) -> DataFrame:
+    """The index rows of some shards. Computing them writes the shards, one for each task."""
+    fragments = map_rows(placed, partial(_slotted_fragments, layout, shards), _FRAGMENT_SCHEMA)
+    task = F.expr(f"int(slot DIV {layout.shard_sequences} - {shards.start})")
+    ranges = fragments.repartitionById(max(len(shards), 1), task)
+    write = partial(_write_shards, layout, storage.qualified(placed.sparkSession, folder))
+    return map_rows(ranges.sortWithinPartitions("slot", "start"), write, INDEX_SCHEMA)
+
+
+def _slotted_fragments(layout: ShardLayout, shards: range, documents: Rows) -> Rows:
     permute = FeistelPermutation(layout.n_sequences, layout.key)
     for chunk in chunks(_cut_at_sequence_ends(layout, documents), blobs=[2]):
         slots = permute(np.array([start for start, _, _ in chunk]) // layout.sequence_tokens)
-        yield from ((slot, *fragment) for slot, fragment in zip(slots.tolist(), chunk))
+        for slot, fragment in zip(slots.tolist(), chunk):
+            if slot // layout.shard_sequences in shards:
+                yield slot, *fragment
 
 
 def _cut_at_sequence_ends(layout: ShardLayout, documents: Rows) -> Rows:
