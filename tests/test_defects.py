@@ -22,4 +22,5 @@ def test_defects_come_at_their_rates_and_change_nothing_else(spark, tables):
 
 def test_defects_do_not_depend_on_partitioning(spark, awkward_dir):
     ledger = inputs.ledger(spark, awkward_dir)
-    assert_rows(defects.inject_defects(ledger.repartition(3)), tuples(defects.inject_defects(ledger)))
+    expected = tuples(defects.inject_defects(ledger))
+    assert_rows(defects.inject_defects(ledger.repartition(3)), expected)

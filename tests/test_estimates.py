@@ -118,7 +118,8 @@ def test_error_bars_from_binned_amounts_are_right_and_repeatable(spark, small_di
 
 def test_error_bars_of_amounts_that_barely_differ(spark, tables):
     folder = tables(order_ledger=[booked(sales=50_000)] * 150 + [booked(sales=50_000.01)])
-    assert_like_a_plain_bootstrap(exploration.sales_total_intervals(spark, folder).collect(), folder)
+    found = exploration.sales_total_intervals(spark, folder).collect()
+    assert_like_a_plain_bootstrap(found, folder)
 
 
 def test_equal_sales_have_no_error_bar(spark, tables):

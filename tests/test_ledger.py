@@ -63,7 +63,8 @@ def test_crowded_ids_are_kept_out_of_the_buckets(wide, awkward_dir, output, monk
     everything["order_ledger"] += [booked(order_id=name) for name in ("hot", "cold")] * 150
     everything["order_feed"].append(message(9_000, order_id="hot"))
     folder = shop.write_tables(Path(output, "shop"), **everything)
-    assert_matches_sql(loading.ledger_upsert(wide, folder, output), folder, loading_sql.LEDGER_UPSERT)
+    merged = loading.ledger_upsert(wide, folder, output)
+    assert_matches_sql(merged, folder, loading_sql.LEDGER_UPSERT)
     bucketed = wide.read.parquet(f"{output}/ledger/v000001/rows")
     assert bucketed.where("order_id IS NULL OR order_id IN ('hot', 'cold')").isEmpty()
 
@@ -127,7 +128,8 @@ def test_a_version_opens_only_when_a_field_changes(spark, tables, output):
             (3, 4, ninth, None),
         ],
     )
-    main(["rewind", f"--history={output}/history", "--time=2026-07-01T00:09Z", f"--output={output}"])
+    moment = "--time=2026-07-01T02:09+02:00"
+    main(["rewind", f"--history={output}/history", moment, f"--output={output}"])
     assert [row.sales for row in spark.read.parquet(f"{output}/orders").collect()] == [10, 10]
 
 

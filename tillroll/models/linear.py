@@ -30,6 +30,7 @@ from tillroll.models.features import (
     TrainingSets,
     fit_encoders,
 )
+from tillroll.operators.imputation import FillValues
 from tillroll.runtime.execution import in_parallel
 
 # On the correlation scale, a direction with less variance than this is an exact dependence.
@@ -159,7 +160,11 @@ def _segment_moments(rows: DataFrame) -> DataFrame:
 
 
 def _as_arrays(
-    training_set: int, fills: dict, levels: dict[str, list[str]], numbers: list[str], table: pa.Table
+    training_set: int,
+    fills: FillValues,
+    levels: dict[str, list[str]],
+    numbers: list[str],
+    table: pa.Table,
 ) -> _Segments:
     table = table.filter(pc.equal(table["training_set"], training_set))
 

@@ -32,7 +32,7 @@ def order_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The orders as the reporting table had them at `moment`, which is in UTC unless it has a zone."""
+    """The reporting table as it stood at `moment`, which is in UTC unless it has a zone."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
     then = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
