@@ -63,7 +63,9 @@ def test_a_full_cache_changes_nothing(tokenizer, expected_ids, monkeypatch):
         assert forgetful([text.encode()]).to_pylist() == [expected_ids(text)]
 
 
-@pytest.mark.parametrize("ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 300}, SINGLE_BYTES | {b"": 256}])
+@pytest.mark.parametrize(
+    "ranks", [{b"a": 0}, SINGLE_BYTES | {b"ab": 300}, SINGLE_BYTES | {b"": 256}]
+)
 def test_an_unusable_vocabulary_is_refused(ranks):
     with pytest.raises(ValueError):
         Tokenizer.from_ranks(ranks)
@@ -80,7 +82,7 @@ def test_the_job_digests_ids_and_bytes(spark, medium_dir, medium_texts, expected
     def digests(text: str) -> tuple:
         ids = expected_ids(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))
 
     result = jobs.token_round_trip(spark, medium_dir)
     expected = {doc_id: digests(text) for doc_id, text in medium_texts.items()}

@@ -45,9 +45,9 @@ def test_the_pieces_miss_nothing_within_the_budget(error_rate):
         for _ in range(draw.randrange(8)):
             place = draw.randrange(len(copy))
             copy[place : place + draw.randrange(2)] = draw.choices("abc", k=draw.randrange(2))
-        text = "".join([*draw.choices("abc", k=draw.randrange(9)), *copy, *"ab" * draw.randrange(4)])
+        text = "".join(draw.choices("abc", k=draw.randrange(9)) + copy) + "ab" * draw.randrange(4)
         distances = [(number, distance_by_table(item, text), len(item)) for number, item in items]
-        within = [(number, edits) for number, edits, size in distances if edits <= size * error_rate]
+        within = [(n, edits) for n, edits, size in distances if edits <= size * error_rate]
         assert sorted(matcher.leaks(text)) == within
 
 

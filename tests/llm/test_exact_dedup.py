@@ -25,7 +25,7 @@ def test_all_short_texts_are_told_apart_even_if_every_hash_collides(spark, monke
 
 def test_very_long_texts_differ_by_one_byte(spark):
     text = "0123456789" * 600_000
-    assert_groups(spark, [text, text + "0", text[:-1] + "x", "x" + text[1:], text], block_bytes=2**17)
+    assert_groups(spark, [text, text + "0", text[:-1] + "x", "x" + text[1:], text])
 
 
 def test_a_frequent_text_is_named_from_the_dictionary(spark):

@@ -16,5 +16,6 @@ def test_job_matches_its_sql(spark, job, medium_dir):
         database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
         expected = database.sql(STATED[job]).to_arrow_table()
     found = job(spark, medium_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, tuples(expected))

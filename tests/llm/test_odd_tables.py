@@ -32,7 +32,8 @@ RESULTS = ["token_ids", "score", "component_id", "n_lines", "kept_bytes", "leaks
 
 @pytest.fixture(scope="module")
 def operators(spark, tokenizer) -> dict:
-    known = small_frame(spark, [(1, prose(9, 2), "north")], "item_id long, text string, lang string")
+    schema = "item_id long, text string, lang string"
+    known = small_frame(spark, [(1, prose(9, 2), "north")], schema)
     steps = [
         partial(byte_bpe.encode, tokenizer=tokenizer),
         partial(identify_languages, model=fit_language_model(known)),

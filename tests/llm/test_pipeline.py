@@ -32,7 +32,8 @@ def test_each_stage_drops_what_it_is_for(spark, tmp_path, expected_ids):
     folder = data_folder(spark, tmp_path, ROWS)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.dtypes, [row[0] for row in ROWS]
-    for (name, step), dropped in zip(corpus_pipeline.STAGES, [[10, 11, 12], [0, 16], [14], [15], []]):
+    losses = [[10, 11, 12], [0, 16], [14], [15], []]
+    for (name, step), dropped in zip(corpus_pipeline.STAGES, losses, strict=True):
         assert docs.dtypes == columns
         step(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -78,7 +78,8 @@ def merge_runs(runs: Sequence[Iterable[Entry]]) -> Iterator[Entry]:
                 losers[node], loser_shared[node] = run, shared
                 break
             if rival_shared > shared:
-                losers[node], loser_shared[node], run, shared = run, shared, losers[node], rival_shared
+                losers[node], run = run, losers[node]
+                loser_shared[node], shared = shared, rival_shared
             elif rival_shared == shared >= 0:
                 own, rival = heads[run][0], heads[losers[node]][0]
                 same = loser_shared[node] = common_prefix(own, rival, shared)

@@ -92,7 +92,8 @@ def _crowded_anchors(texts: DataFrame, window: int, bucket_size: float) -> froze
         anchors = Anchors(window)
         for (text,) in documents:
             for start, anchor, end in anchors.of(text):
-                yield text[anchor : anchor + anchors.length], xxh3_64_intdigest(text[start:end]) >> 1
+                digest = xxh3_64_intdigest(text[start:end]) >> 1
+                yield text[anchor : anchor + anchors.length], digest
 
     sample = texts.select("text").sample(SAMPLE_SHARE, seed=0)
     seen = map_rows(sample, surroundings, "anchor binary, surroundings long").distinct()
@@ -148,7 +149,7 @@ def _settle_copies(suffixes: list[Suffix], settled: list[Span]) -> list[Suffix]:
 
 
 def _merge_bucket(window: int, _bucket: tuple, rows: Rows) -> Iterator[Span]:
-    """Merge a bucket's runs in batches, carrying on only suffixes that still hold a first window."""
+    """Merge a bucket's runs in batches, carrying on only the suffixes with a first window."""
     runs, waiting = [], 0
     for n_suffixes, packed in rows:
         if not n_suffixes:
