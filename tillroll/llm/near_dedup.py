@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.minhash import Similarity, estimate_similarities
 from tillroll.llm.support.components import connected_components
-from tillroll.llm.support.documents import KEY, KEY_SCHEMA, attach, keyed, one_row_each, text_bytes
+from tillroll.llm.support.documents import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    hashed,
+    keyed,
+    one_row_each,
+    text_bytes,
+)
 from tillroll.llm.support.grouping import look_up, with_group_summary
 from tillroll.llm.support.staging import stage, staged
 from tillroll.llm.support.tasks import Rows, map_groups, map_rows
@@ -129,7 +137,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
 def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of one document of each node."""
-    wanted = texts.join(candidates.select(*KEY, "node"), KEY)
+    wanted = texts.join(hashed(candidates.select(*KEY, "node")), KEY)
     return wanted.dropDuplicates(KEY).select("node", "text")
 
 

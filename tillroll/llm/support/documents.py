@@ -23,24 +23,33 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(doc_key.alias("doc_key"), doc_tag.alias("doc_tag"), *columns)
 
 
+def hashed(results: DataFrame) -> DataFrame:
+    """Have narrow per-document rows joined to the texts by a shuffled hash join.
+
+    That spares the texts a sort. It also keeps Spark from broadcasting a table that grows with the
+    corpus on the strength of its compressed size.
+    """
+    return results.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add to `docs` the columns of `results`, which has at most one row for each `KEY`."""
     added = [name for name in results.columns if name not in KEY]
     carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return _packed(docs).join(results, KEY, "left").select(*carried, *added)
+    return _packed(docs).join(hashed(results), KEY, "left").select(*carried, *added)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose `KEY` is not in `unwanted`."""
-    return _packed(docs).join(unwanted.select(*KEY), KEY, "anti").select("row.*")
+    return _packed(docs).join(hashed(unwanted.select(*KEY)), KEY, "anti").select("row.*")
 
 
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of `docs` for every `KEY` in `wanted`, whose `n_rows` says how many there are."""
     wanted, packed = stage(wanted.select(*KEY, "n_rows")), _packed(docs)
-    single = packed.join(wanted.where("n_rows = 1"), KEY, "semi")
+    single = packed.join(hashed(wanted.where("n_rows = 1")), KEY, "semi")
     repeated = (
-        packed.join(wanted.where("n_rows > 1"), KEY, "semi")
+        packed.join(hashed(wanted.where("n_rows > 1")), KEY, "semi")
         .groupBy(*KEY)
         .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
     )
