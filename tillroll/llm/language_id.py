@@ -25,6 +25,8 @@ MAX_LANGUAGES = 256
 # Texts are parsed in blocks of this size, all at once. A block's end also ends a phrase, which
 # costs every language the same.
 BLOCK_BYTES = 512
+# What a byte costs in a language that was not learned.
+RAW_BITS = 8
 
 _VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double>"
 _ONLY_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
@@ -46,7 +48,8 @@ class LanguageModel:
         if judged:
             for index, bits in zip(judged, self.bits([words[index] for index in judged])):
                 best = int(bits.argmin())
-                score = 1 / np.exp2(bits[best] - bits).sum()
+                costs = np.append(bits, RAW_BITS * len(words[index]))
+                score = np.exp2(costs.min() - bits[best]) / np.exp2(costs.min() - costs).sum()
                 verdicts[index] = (self.languages[best], score, bits[best] / len(words[index]))
         return verdicts
 
@@ -100,10 +103,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, `score` and `cross_entropy` (bits per byte), from the whole text alone.
 
-    The score is the winner's share of the likelihood, from 0 to 1. A tie goes to the first language
-    in alphabetical order. A text that is null or has no letter is `und` with score 0 and no
-    entropy, as is every text if nothing was learned. Rows are judged one by one, without a shuffle,
-    so repeats and null ids make no difference.
+    The score is the winner's share of the likelihood, from 0 to 1. An unknown language has a share
+    too, so text in a foreign script scores near 0. A tie goes to the first language in alphabetical
+    order. A text that is null or has no letter is `und` with score 0 and no entropy, as is every
+    text if nothing was learned. Rows are judged one by one, without a shuffle, so repeats and null
+    ids make no difference.
     """
     results = ["lang_pred", "score", "cross_entropy"]
     judged = docs.withColumn("lang_pred", _verdict(docs, model))
