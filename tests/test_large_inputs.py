@@ -1,5 +1,7 @@
 """The paths that only large or skewed tables take, reached here by lowering their thresholds."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -73,6 +75,7 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_salted_join_equals_a_plain_one(skewed, lookup, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     expected = tuples(skewed.join(lookup, "name", how))
     assert_rows(joins.join_lookup(skewed, lookup, ["name"], how), expected)
     assert joins.join_lookup(skewed.limit(0), lookup, ["name"], how).isEmpty()
@@ -82,7 +85,9 @@ def test_only_a_small_lookup_is_broadcast(skewed, lookup, monkeypatch, capsys):
     assert "BroadcastHashJoin" in physical_plan(joins.join_lookup(skewed, lookup, ["name"]), capsys)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.measured_bytes(lookup) - 1)
     plan = physical_plan(joins.join_lookup(skewed, lookup, ["name"]), capsys)
-    assert "Broadcast" not in plan and "_salt" in plan
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcasts} == {"_key, _salt"}
+    assert "SortMergeJoin" in plan
 
 
 @pytest.mark.parametrize(
@@ -98,6 +103,7 @@ def test_only_a_small_lookup_is_broadcast(skewed, lookup, monkeypatch, capsys):
 )
 def test_jobs_give_the_same_result_on_their_large_paths(spark, awkward_dir, monkeypatch, job, sql):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 20)
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 4)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tillroll.runtime.execution import stage
+
 BROADCAST_BYTES = 32 * 1024**2
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SALTS = 1024
+# A key gets one salt for each so many of its rows. The list of such keys is broadcast, and has room
+# for all of them in a table of a trillion rows.
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 1_000_000
 
 
 def join_lookup(
@@ -23,13 +27,18 @@ def join_lookup(
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else "false"
-    salts = F.expr(f"IF({is_hot}, {HOT_KEY_SALTS}, 1)")
+    key = F.xxhash64(*keys).alias("_key")
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salt"))
+    hot = F.broadcast(stage(counts.where("_salt > 1").orderBy(F.desc("_salt")).limit(MAX_HOT_KEYS)))
+    salts = F.coalesce("_salt", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.select("*", key).join(hot, "_key", "left").drop("_key")
+        return marked.withColumn("_salt", salt)
+
     # The partition number also separates identical rows, and a retried task gets the same one.
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted_rows = salted(rows, F.spark_partition_id() % salts)
+    salted_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
