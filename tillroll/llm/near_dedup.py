@@ -6,13 +6,16 @@ forest of its links:
 1. Documents with the same shingle set become one node.
 2. A bucket of ordinary size is one tile. A crowded one is dealt into several, each of which also
    gets the bucket's most central node. That joins up a mass of near copies in linear time.
-3. In crowded buckets, nodes that are still outside the central node's component meet each other
-   and that whole component, block against block. So no pair of a bucket is left undecided.
+3. In crowded buckets, a node with too many shingles of its own cannot reach the threshold with any
+   other and leaves. That clears the buckets that a common passage fills, again in linear time.
+4. Nodes that remain outside the central node's component meet each other and that component, block
+   against block. So no pair of a bucket is left undecided.
 """
 
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from tillroll.llm.support.documents import (
 )
 from tillroll.llm.support.grouping import look_up, with_group_summary
 from tillroll.llm.support.staging import stage, staged
-from tillroll.llm.support.tasks import Rows, map_groups, map_rows
+from tillroll.llm.support.tasks import Rows, batch_function, map_groups, map_rows
 
 # A block holds about this many nodes; a long text counts once more for each `SHINGLES_PER_NODE`.
 BLOCK_NODES = 96
@@ -101,7 +104,8 @@ def _find_roots(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
         roots = connected_components(_links(tiles, node_texts, similarity))
         if centres.isEmpty():
             return roots
-        links = stage(_links(_tiles_across_blocks(crowded, roots), node_texts, similarity))
+        hopeful = _able_to_link(crowded, node_texts, similarity)
+        links = stage(_links(_tiles_across_blocks(hopeful, roots), node_texts, similarity))
         return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
@@ -159,6 +163,33 @@ def _tiles_within_buckets(members: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _able_to_link(crowded: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members of crowded buckets that are provably alike to no other member.
+
+    A shingle is private if no other node of these buckets has it. Two nodes can share only the
+    rest, and their union holds the private shingles of both.
+    """
+
+    def to_sets(texts: pa.Array) -> list[np.ndarray]:
+        return [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
+
+    shingles = batch_function(crowded.sparkSession, lambda: to_sets, "array<long>")
+    private = (
+        node_texts.join(hashed(crowded.select("node").distinct()), "node")
+        .select("node", shingles(F.col("text")).alias("shingles"))
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.first("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    counted = stage(crowded.join(private, "node", "left").fillna(0, "n_private"))
+    fewest = [F.min("n_private").alias("fewest")]
+    reachable = f"100 * (n_shingles - n_private) >= {similarity.percent} * (n_shingles + fewest)"
+    return stage(with_group_summary(counted, ["bucket"], fewest, ["node"]).where(reachable))
+
+
 def _tiles_across_blocks(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles for all pairs of a crowded bucket, but for those inside its central component.
 
