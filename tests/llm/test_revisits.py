@@ -146,7 +146,9 @@ def test_a_busy_url_that_spans_all_ranges_matches_a_plain_search(spark):
         earlier = [found for found in responses if found[0] == url and found[1] < minute]
         return max(earlier)[2] if earlier else None
 
-    assert {row.record_id: row.response_id for row in resolve(spark, records)} == {
+    rows = resolve(spark, records)
+    assert all(row.payload == f"body {row.response_id}".encode() for row in rows if row.response_id)
+    assert {row.record_id: row.response_id for row in rows} == {
         f"{number:04}": latest(url, minute)
         for number, (url, minute, full) in enumerate(events)
         if not full

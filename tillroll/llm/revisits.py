@@ -8,7 +8,7 @@ updated as an HTTP cache would update them (RFC 9111, sections 3.2 and 4.3.4).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.support.grouping import look_up
+from tillroll.llm.support.grouping import look_up, with_group_summary
 from tillroll.llm.support.staging import stage
 from tillroll.llm.urls import canonical_url
 
@@ -30,6 +30,9 @@ PROTECTED_HEADERS = (
     "upgrade",
 )
 
+# The revisits of a response with more than this many are spread over the tasks.
+POPULAR_REVISITS = 64
+
 # At the same instant a revisit sorts before a response, which makes "earlier" strict.
 _TIMELINE = ["resource", "fetched_at", "is_response", "capture"]
 
@@ -67,10 +70,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     dated = "resource IS NOT NULL AND fetched_at IS NOT NULL"
-    judged = _judge(_with_latest_response(heads.where(f"NOT is_response OR is_response AND {dated}")))
-    payloads = records.select(capture.alias("source"), "payload").dropDuplicates(["source"])
-    filled = look_up(stage(judged), payloads, ["source"], spread_by=["record_id", "fetched_at"])
-    return filled.drop("source")
+    events = heads.where(f"NOT is_response OR is_response AND {dated}")
+    payloads = records.select(_source(capture).alias("source"), "payload")
+    return _with_payloads(_judge(_with_latest_response(events)), payloads)
+
+
+def _source(capture: Column) -> Column:
+    return F.concat_ws(" ", capture["record_id"], capture["content"])
+
+
+def _with_payloads(judged: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Shuffle the payloads once. Only popular ones travel on, to the tasks of their revisits."""
+    spread = ["record_id", "fetched_at"]
+    judged, payloads = stage(judged), payloads.dropDuplicates(["source"])
+    popularity = [(F.count("*") > POPULAR_REVISITS).alias("popular")]
+    resolved = stage(with_group_summary(judged, ["source"], popularity, spread))
+    ordinary = resolved.where("NOT popular").hint("merge").join(payloads, "source")
+    popular = look_up(resolved.where("popular"), payloads, ["source"], spread)
+    unresolved = judged.where("source IS NULL")
+    filled = unresolved.unionByName(ordinary.unionByName(popular), allowMissingColumns=True)
+    return filled.drop("source", "popular")
 
 
 def _with_latest_response(events: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def _judge(revisits: DataFrame) -> DataFrame:
         F.col("response.capture.record_id").alias("response_id"),
         F.col("response.fetched_at").alias("response_at"),
         F.when(resolved, _merge_headers(stored, fresh)).alias("headers"),
-        F.when(resolved, F.col("response.capture")).alias("source"),
+        F.when(resolved, _source(F.col("response.capture"))).alias("source"),
     )
 
 
