@@ -26,11 +26,13 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def test_awkward_texts_get_the_expected_ids_and_come_back(spark, tokenizer, expected_ids):
-    both = byte_bpe.decode(byte_bpe.encode(numbered(spark, AWKWARD_TEXTS), tokenizer), tokenizer)
-    assert by_id(both, "token_ids", "decoded") == {
-        number: (expected_ids(text), (text or "").encode())
-        for number, text in enumerate(AWKWARD_TEXTS)
-    }
+    docs = numbered(spark, AWKWARD_TEXTS)
+    in_two_steps = byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer)
+    for result in (in_two_steps, byte_bpe.round_trip(docs, tokenizer)):
+        assert by_id(result, "token_ids", "decoded") == {
+            number: (expected_ids(text), (text or "").encode())
+            for number, text in enumerate(AWKWARD_TEXTS)
+        }
 
 
 @pytest.fixture(scope="module")

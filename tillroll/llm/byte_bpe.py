@@ -8,6 +8,7 @@ import base64
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.support.documents import text_bytes
@@ -130,25 +131,42 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     It is null if the list is null or holds a null or an id outside the vocabulary.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokenizer.tokens()))
+    from_ids = batch_function(encoded.sparkSession, lambda: partial(_spell, shared.value), "binary")
+    return encoded.withColumn("decoded", from_ids(F.col("token_ids")))
 
-    def to_bytes(lists: pa.ListArray) -> pa.Array:
-        ids, tokens = lists.values, shared.value
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        pieces = tokens.take(pc.if_else(known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
 
-    from_ids = batch_function(encoded.sparkSession, lambda: to_bytes, "binary")
-    return encoded.withColumn("decoded", from_ids(F.col("token_ids")))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode` and then `decode` in one step, which needs only one Python process for each task.
+
+    Also adds `packed_ids`, the ids as little-endian unsigned 32-bit integers.
+    """
+    spark = docs.sparkSession
+    types = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
+    shared = spark.sparkContext.broadcast((vars(tokenizer), pa.array(tokenizer.tokens())))
+
+    def start_task():
+        fields, tokens = shared.value
+        encoder = Encoder(Tokenizer(**fields))
+
+        def convert(texts: pa.Array) -> pa.StructArray:
+            lists = encoder(texts.to_pylist())
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+            return pa.StructArray.from_arrays([lists, packed, _spell(tokens, lists)], list(types))
 
+        return convert
 
-def packed_ids(spark: SparkSession, token_ids: Column) -> Column:
-    """The ids from `encode` as little-endian unsigned 32-bit integers."""
+    both_ways = batch_function(spark, start_task, ", ".join(map(" ".join, types.items())))
+    results = docs.withColumn("token_ids", both_ways(text_bytes()))
+    return results.withColumns({name: F.col("token_ids")[name] for name in types})
 
-    def pack(lists: pa.ListArray) -> list[bytes]:
-        return [ids.values.to_numpy().astype("<u4").tobytes() for ids in lists]
 
-    return batch_function(spark, lambda: pack, "binary")(token_ids)
+def _spell(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """Join the tokens of each list of ids."""
+    ids = lists.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = tokens.take(pc.if_else(known, ids, None))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
 
 
 def _cut_into_words(texts: Sequence[bytes]) -> pa.ListArray:

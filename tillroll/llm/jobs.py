@@ -48,12 +48,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; count its tokens and digest the ids and the bytes."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer).select(
+    docs, tokenizer = read_corpus_table(spark, data_dir), load_tokenizer(tokenizer_dir)
+    return byte_bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(spark, F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
