@@ -46,8 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, their number, and whether they decode to the text again."""
-    tokenizer = load_tokenizer()
-    return byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer).select(
+    return byte_bpe.round_trip(docs, load_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
