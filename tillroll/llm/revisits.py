@@ -103,6 +103,7 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
     ranged = stage(events.repartitionByRange(*_TIMELINE).withColumn("part", F.spark_partition_id()))
 
     closing = F.when(F.col("is_response"), F.struct("resource", response.alias("inherited")))
+    # This window sees one row for each range.
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
         ranged.groupBy("part")
