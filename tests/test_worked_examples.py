@@ -149,6 +149,13 @@ def test_the_loaded_table_answers_sql(spark, export, output):
     assert_rows(found, [("A-1", 2.0, 2024), ("A-2", 2.0, 2024), ("A-3", -1.0, 2024)])
 
 
+def test_tied_regions_share_a_rank_and_null_is_a_region(spark, tables):
+    sales = [("A", 12), ("A", -2), ("B", 10), (None, 3), ("C", None)]
+    folder = tables(order_ledger=[booked(region=name, sales=amount) for name, amount in sales])
+    expected = [("A", 10.0, 1), ("B", 10.0, 1), (None, 3.0, 3), ("C", None, 4)]
+    assert_rows(reporting.region_sales(spark, folder), expected)
+
+
 def test_each_region_and_month_has_its_own_top_five(spark, tables):
     march = [booked(product_name=name) for name in ["f", "f", "e", "d", "c", "b", None]]
     rows = [*march, booked(region=None, order_date=date(2024, 4, 1)), booked(order_date=None)]
@@ -230,6 +237,24 @@ def test_indicators_follow_the_sorted_levels(spark, tables):
     assert_rows(found, [(number, vector, []) for number, vector in enumerate(vectors)])
 
 
+def test_a_missing_field_outranks_a_bad_number_and_retries_count_once(spark, tables):
+    forms = [
+        *[request(1, region="")] * 2,
+        request(2, quantity=" .5"),
+        request(3, category=None, profit="x"),
+        request(4, quantity=""),
+    ]
+    assert_rows(
+        serving.validate_requests(spark, tables(score_requests=forms)),
+        [
+            (1, "ok", 2.0, 5.0, False),
+            (2, "ok", 0.5, 5.0, True),
+            (3, "missing_field", 2.0, None, False),
+            (4, "not_numeric", None, 5.0, False),
+        ],
+    )
+
+
 def test_drift_is_half_the_difference_in_shares(spark, tables):
     rows = [booked(region=name, quantity=n, profit=None) for n, name in enumerate("NNSS", start=1)]
     may = [request(n, region=name, quantity="1") for n, name in enumerate("NNNX")]
