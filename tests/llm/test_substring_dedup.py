@@ -77,7 +77,22 @@ def test_spliced_texts_match_every_window(spark, window):
     assert_exact(spark, [*texts, "ab" * 400, prose(9_000, 1) * 2], window)
 
 
-def test_small_runs_batched_merges_and_crowded_anchors_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("n_buckets, levels", [(1, 1), (2**14, 1), (2**14 + 1, 2), (10**9, 3)])
+def test_every_start_leads_to_the_same_bucket(n_buckets, levels):
+    grid = substring_dedup.Grid.covering(n_buckets)
+    assert grid.levels == levels and grid.fan_out <= substring_dedup.MAX_FAN_OUT
+    assert n_buckets <= grid.fan_out**levels <= 1.02 * n_buckets
+    for start in range(20):
+        bucket = grid.bucket_of(bytes([start]))
+        for level in range(levels):
+            (digit,) = grid.deal([(b"leading", None)], level)
+            bucket = grid.with_digit(bucket, level, digit)
+        assert bucket == grid.bucket_of(b"leading")
+
+
+@pytest.mark.parametrize("fan_out", [16, 4, 3], ids=["one exchange", "two", "three"])
+def test_small_runs_batched_merges_and_crowded_anchors_change_nothing(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(substring_dedup, "RUN_SUFFIXES", 500)
     monkeypatch.setattr(substring_dedup, "MERGE_SUFFIXES", 400)
     monkeypatch.setattr(substring_dedup, "SAMPLE_SHARE", 1.0)

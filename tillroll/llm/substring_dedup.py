@@ -3,7 +3,8 @@
 1. Tasks cut their documents into anchored suffixes (`sparse_suffixes`), deal them into buckets by
    their leading bytes, and sort and front-code one run for each bucket (`sorted_runs`).
 2. The runs are shuffled. A loser tree merges those of a bucket into its part of the suffix array
-   and of the LCP array, from which the repeated spans are read off.
+   and of the LCP array, from which the repeated spans are read off. The number of exchanges grows
+   with the logarithm of the buckets (`Grid`), so runs stay long and trees small at any size.
 3. The spans go back to their documents, which are cut.
 
 The result is exact: bytes are compared, and hashes only choose anchors and buckets. Two things keep
@@ -11,9 +12,13 @@ buckets even. A task settles the copies of a suffix that it holds itself and sen
 And where an anchor occurs in very many different surroundings, its windows are sorted one by one.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,8 @@ MIN_BYTES = 100
 RUN_SUFFIXES = 200_000
 BUCKET_SUFFIXES = 150_000
 MERGE_SUFFIXES = 250_000
+# Cutting a task's suffixes into more runs than this costs more than another exchange.
+MAX_FAN_OUT = 2**14
 # Crowded anchors are found in a sample. They affect the balance of tasks, never the result.
 SAMPLE_SHARE = 0.02
 MAX_CROWDED_ANCHORS = 100_000
@@ -41,6 +48,37 @@ _SPANS = "array<struct<start: long, end: long>>"
 _RUN_SCHEMA = "bucket long, n_suffixes long, packed binary"
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Buckets whose numbers have `levels` digits in base `fan_out`.
+
+    A suffix starts from any bucket. Each exchange gives one more digit the value that it has in
+    the suffix's hash, so a bucket sends to only `fan_out` others.
+    """
+
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def covering(cls, n_buckets: int) -> "Grid":
+        levels = next(digits for digits in count(1) if MAX_FAN_OUT**digits >= n_buckets)
+        return cls(math.ceil(n_buckets ** (1 / levels)), levels)
+
+    def bucket_of(self, content: bytes) -> int:
+        return xxh3_64_intdigest(content) % self.fan_out**self.levels
+
+    def deal(self, routed: Iterable[tuple[bytes, Suffix]], level: int) -> dict[int, list[Suffix]]:
+        """Split suffixes, keeping their order, by one digit of the hash of their leading bytes."""
+        place, by_digit = self.fan_out**level, defaultdict(list)
+        for leading, suffix in routed:
+            by_digit[xxh3_64_intdigest(leading) // place % self.fan_out].append(suffix)
+        return by_digit
+
+    def with_digit(self, bucket: int, level: int, digit: int) -> int:
+        place = self.fan_out**level
+        return bucket + (digit - bucket // place % self.fan_out) * place
+
+
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Cut every byte that lies in a string of `min_bytes` bytes which also starts earlier.
 
@@ -76,11 +114,19 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     n_suffixes = 2 * n_bytes // (window - Anchors(window).length + 2)
     n_buckets = max(n_suffixes // BUCKET_SUFFIXES, 4 * shuffle_width(spark))
     crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, window, n_suffixes / n_buckets))
+    grid = Grid.covering(n_buckets)
 
     def sort_runs(documents: Rows) -> Rows:
-        return _sorted_runs(_routed_suffixes(documents, window, crowded.value), n_buckets)
+        return _sorted_runs(_routed_suffixes(documents, window, crowded.value), grid)
 
-    runs = map_rows(texts, sort_runs, _RUN_SCHEMA)
+    def pass_on(level: int, key: tuple, rows: Rows) -> Rows:
+        return _pass_on(rows, key[0], grid, level, Anchors(window), crowded.value)
+
+    # Which suffixes share a run decides where they go. Fixed orders make a task that runs again
+    # send the same runs as before, some of which may have been merged already.
+    runs = map_rows(texts.sortWithinPartitions(*KEY), sort_runs, _RUN_SCHEMA)
+    for level in range(1, grid.levels):
+        runs = map_groups(runs, ["bucket"], partial(pass_on, level), _RUN_SCHEMA, ["packed"])
     schema = f"{KEY_SCHEMA}, start long, end long"
     return map_groups(runs, ["bucket"], partial(_merge_bucket, window), schema)
 
@@ -119,21 +165,60 @@ def _routed_suffixes(
                 yield whole, (whole, b"", doc_key, doc_tag, position)
 
 
-def _sorted_runs(routed: Iterator[tuple[bytes, Suffix]], n_buckets: int) -> Rows:
-    """Rows of runs. Spans that are already settled travel along, as rows without suffixes."""
-    while True:
-        buckets = defaultdict(list)
-        for _, (leading, suffix) in zip(range(RUN_SUFFIXES), routed):
-            buckets[xxh3_64_intdigest(leading) % n_buckets].append(suffix)
-        if not buckets:
-            return
-        settled: list[Span] = []
-        for bucket, suffixes in buckets.items():
-            firsts = _settle_copies(sorted(suffixes), settled)
-            yield bucket, len(firsts), pack_run(firsts)
-        if settled:
-            packed = np.array(_join_spans(settled), "<i8").tobytes()
-            yield xxh3_64_intdigest(packed) % n_buckets, 0, packed
+def _leading_bytes(suffix: Suffix, anchors: Anchors, crowded: Container[bytes]) -> bytes:
+    """The bytes by which `_routed_suffixes` routed a suffix."""
+    text, before = suffix[:2]
+    if not before and len(text) == anchors.window:
+        _, anchor, _ = next(anchors.of(text))
+        if text[anchor : anchor + anchors.length] in crowded:
+            return text
+    return text[: anchors.length]
+
+
+def _sorted_runs(routed: Iterator[tuple[bytes, Suffix]], grid: Grid) -> Rows:
+    """The runs of the first exchange. Each batch starts from a bucket of its own."""
+    while by_digit := grid.deal(islice(routed, RUN_SUFFIXES), level=0):
+        for suffixes in by_digit.values():
+            suffixes.sort()
+        least = min(suffixes[0] for suffixes in by_digit.values())
+        yield from _send(by_digit, grid.bucket_of(repr(least).encode()), grid, level=0)
+
+
+def _pass_on(
+    rows: Rows, bucket: int, grid: Grid, level: int, anchors: Anchors, crowded: Container[bytes]
+) -> Rows:
+    """Merge the runs of a bucket on the way, in batches, and split them for the next exchange."""
+
+    def split(runs: list[bytes]) -> Rows:
+        merged = (suffix for _, suffix in merge_runs([unpack_run(run) for run in runs]))
+        # The tree orders by text alone, and settling needs copies side by side.
+        ordered = (suffix for _, ties in groupby(merged, itemgetter(0)) for suffix in sorted(ties))
+        routed = ((_leading_bytes(suffix, anchors, crowded), suffix) for suffix in ordered)
+        return _send(grid.deal(routed, level), bucket, grid, level)
+
+    runs, waiting = [], 0
+    for n_suffixes, packed in rows:
+        if not n_suffixes:
+            yield bucket, 0, packed
+            continue
+        if waiting >= MERGE_SUFFIXES:
+            yield from split(runs)
+            runs, waiting = [], 0
+        runs.append(packed)
+        waiting += n_suffixes
+    yield from split(runs)
+
+
+def _send(by_digit: dict[int, list[Suffix]], origin: int, grid: Grid, level: int) -> Rows:
+    """Empty sorted lists into rows of runs. Settled spans travel along, in a row of no suffixes."""
+    settled: list[Span] = []
+    while by_digit:
+        digit, suffixes = by_digit.popitem()
+        firsts = _settle_copies(suffixes, settled)
+        yield grid.with_digit(origin, level, digit), len(firsts), pack_run(firsts)
+    if settled:
+        packed = np.array(_join_spans(settled), "<i8").tobytes()
+        yield grid.bucket_of(packed), 0, packed
 
 
 def _settle_copies(suffixes: list[Suffix], settled: list[Span]) -> list[Suffix]:

@@ -51,7 +51,11 @@ def map_rows(frame: DataFrame, transform: Callable[[Rows], Rows], schema: str) -
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], transform: Callable[[tuple, Rows], Rows], schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[tuple, Rows], Rows],
+    schema: str,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Call `transform(key, rows)` for every group, streaming the columns other than the keys.
 
@@ -64,8 +68,8 @@ def map_groups(
             yield from transform(key, (row[width:] for row in group))
 
     others = [name for name in frame.columns if name not in keys]
-    grouped = frame.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys)
-    return map_rows(grouped, each_group, schema)
+    dealt = frame.select(*keys, *others).repartition(*keys)
+    return map_rows(dealt.sortWithinPartitions(*keys, *order_by), each_group, schema)
 
 
 def chunks(rows: Rows, blobs: Sequence[int]) -> Iterator[list[tuple]]:
