@@ -8,11 +8,13 @@ forest of its links:
    gets the bucket's most central node. That joins up a mass of near copies in linear time.
 3. In crowded buckets, a node with too many shingles of its own cannot reach the threshold with any
    other and leaves. That clears the buckets that a common passage fills, again in linear time.
-4. Nodes that remain outside the central node's component meet each other and that component, block
+4. Where a large component shares a bucket with many other nodes, each of these is held against the
+   union of its sets. That parts masses of near copies which resemble each other, in linear time.
+5. Nodes that remain outside a bucket's largest component meet each other and that component, block
    against block. So no pair of a bucket is left undecided.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ from tillroll.llm.support.tasks import Rows, batch_function, map_groups, map_row
 # A block holds about this many nodes; a long text counts once more for each `SHINGLES_PER_NODE`.
 BLOCK_NODES = 96
 SHINGLES_PER_NODE = 20_000
+# Meeting more blocks of a component than this costs more than a test against their union.
+MASS_BLOCKS = 8
 
 _TILE = ["bucket", "row_block", "column_block"]
 _TILE_SCHEMA = "bucket long, row_block long, column_block long"
@@ -105,6 +109,7 @@ def _find_roots(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
         if centres.isEmpty():
             return roots
         hopeful = _able_to_link(crowded, node_texts, similarity)
+        hopeful = _masses_apart(hopeful, roots, node_texts, similarity)
         links = stage(_links(_tiles_across_blocks(hopeful, roots), node_texts, similarity))
         return roots if links.isEmpty() else connected_components(links.union(roots))
 
@@ -113,10 +118,6 @@ def _load() -> Column:
     return 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_NODE)
 
 
-def _n_blocks(load: Column) -> Column:
-    return F.ceil(F.sum(load) / BLOCK_NODES)
-
-
 def _block_among(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), n_blocks)
 
@@ -127,7 +128,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     A node's `centrality` is the number of nodes that it meets, summed over the bands.
     """
     entries = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = [F.count("*").alias("size"), _n_blocks(_load()).alias("n_blocks")]
+    sizes = [F.count("*").alias("size"), F.ceil(F.sum(_load()) / BLOCK_NODES).alias("n_blocks")]
     shared = (
         with_group_summary(entries, ["bucket"], sizes, spread_by=["node"], having="size > 1")
         .groupBy("node")
@@ -163,21 +164,28 @@ def _tiles_within_buckets(members: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _shingles_of(nodes: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct row of `nodes`, once for every `shingle` of its node."""
+
+    def to_sets(texts: pa.Array) -> list[np.ndarray]:
+        return [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
+
+    shingles = batch_function(nodes.sparkSession, lambda: to_sets, "array<long>")
+    return (
+        node_texts.join(hashed(nodes.distinct()), "node")
+        .select(*nodes.columns, shingles(F.col("text")).alias("shingles"))
+        .select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    )
+
+
 def _able_to_link(crowded: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop the members of crowded buckets that are provably alike to no other member.
 
     A shingle is private if no other node of these buckets has it. Two nodes can share only the
     rest, and their union holds the private shingles of both.
     """
-
-    def to_sets(texts: pa.Array) -> list[np.ndarray]:
-        return [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
-
-    shingles = batch_function(crowded.sparkSession, lambda: to_sets, "array<long>")
     private = (
-        node_texts.join(hashed(crowded.select("node").distinct()), "node")
-        .select("node", shingles(F.col("text")).alias("shingles"))
-        .select("node", F.explode("shingles").alias("shingle"))
+        _shingles_of(crowded.select("node"), node_texts, similarity)
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.first("node").alias("node"))
         .where("holders = 1")
@@ -190,23 +198,79 @@ def _able_to_link(crowded: DataFrame, node_texts: DataFrame, similarity: Similar
     return stage(with_group_summary(counted, ["bucket"], fewest, ["node"]).where(reachable))
 
 
+def _with_sides(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add `side`, the root of the node's component so far."""
+    side = F.coalesce("root", "node").alias("side")
+    return members.join(roots, "node", "left").select(*members.columns, side)
+
+
+def _side_loads(sided: DataFrame) -> DataFrame:
+    summary = F.sum(_load()).alias("load"), F.min("n_shingles").alias("smallest")
+    return sided.groupBy("bucket", "side").agg(*summary)
+
+
+def _masses_apart(
+    crowded: DataFrame, roots: DataFrame, node_texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Move each mass, a component that fills many blocks among many others, to a new bucket.
+
+    A node shares no more with any member of a mass than with the union of their sets. It is copied
+    into the new bucket only if that much would make it alike to a set of the smallest one's size.
+    Of two masses, only one asks to visit the other.
+    """
+    sided, heavy = _with_sides(crowded, roots), MASS_BLOCKS * BLOCK_NODES
+    mass = F.when(F.col("load") > heavy, F.struct(F.col("side").alias("mass"), "smallest"))
+    contested = stage(
+        _side_loads(sided)
+        .groupBy("bucket")
+        .agg(F.collect_list(mass).alias("masses"), F.expr("sum(load) - max(load) AS outside"))
+        .where(f"size(masses) > 0 AND outside > {heavy}")
+    )
+    if contested.isEmpty():
+        return crowded
+    in_mass = F.expr("array_contains(masses.mass, side) IS TRUE AS in_mass")
+    placed = stage(look_up(sided, contested, ["bucket"], spread_by=["node"]).select("*", in_mass))
+    new_bucket = F.xxhash64("bucket", "mass")
+    moved = placed.select("*", F.inline("masses")).withColumn("bucket", new_bucket)
+    hosts, asking = moved.where("side = mass"), moved.where("side < mass OR NOT in_mass")
+
+    reachable = f"100 * overlap >= {similarity.percent} * (n_shingles + unshared)"
+    visitors = (
+        asking.join(_overlaps(asking, hosts, node_texts, similarity), ["node", "mass"])
+        .withColumn("unshared", F.expr("greatest(smallest - overlap, 0)"))
+        .where(reachable)
+    )
+    parts = placed.where("NOT in_mass"), hosts, visitors
+    return reduce(DataFrame.union, (part.select(crowded.columns) for part in parts))
+
+
+def _overlaps(
+    asking: DataFrame, hosts: DataFrame, node_texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """`(node, mass, overlap)`: how many shingles of an asking node some host in the mass has."""
+    pair, held = ["node", "mass"], ["mass", "shingle"]
+    unions = _shingles_of(hosts.select(pair), node_texts, similarity).groupBy(held).count()
+    with staged(_shingles_of(asking.select(pair), node_texts, similarity)) as asked:
+        answered = look_up(asked, unions, held, spread_by=["node"])
+        return stage(answered.groupBy(pair).agg(F.count("count").alias("overlap")))
+
+
 def _tiles_across_blocks(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles for all pairs of a crowded bucket, but for those inside its central component.
+    """Tiles for all pairs of a crowded bucket, but for those inside its largest component.
 
-    Outsiders fill the first blocks and the central component the others. Row block `r`, always one
-    of outsiders, meets every column block from `r` on.
+    Outsiders fill the first blocks and that component the others. Row block `r`, always one of
+    outsiders, meets every column block from `r` on.
     """
-    sided = crowded.join(roots, "node", "left").withColumn("side", F.coalesce("root", "node"))
-    core = F.max_by("side", F.struct("centrality", "node")).alias("core")
-    sided = stage(with_group_summary(sided, ["bucket"], [core], spread_by=["node"]))
-
-    outside = F.col("side") != F.col("core")
-    counts = [
-        _n_blocks(F.when(outside, _load())).alias("outer_blocks"),
-        _n_blocks(F.when(~outside, _load())).alias("core_blocks"),
+    sided = stage(_with_sides(crowded, roots))
+    layout = [
+        F.max_by("side", F.struct("load", "side")).alias("core"),
+        F.ceil(F.max("load") / BLOCK_NODES).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_NODES).alias("outer_blocks"),
     ]
-    open_buckets = with_group_summary(sided, ["bucket"], counts, ["node"], "outer_blocks > 0")
-    outer_blocks = F.col("outer_blocks")
+    layouts = _side_loads(sided).groupBy("bucket").agg(*layout)
+    open_buckets = look_up(sided, layouts, ["bucket"], spread_by=["node"]).where("outer_blocks > 0")
+
+    outside, outer_blocks = F.col("side") != F.col("core"), F.col("outer_blocks")
     own = F.when(outside, _block_among("outer_blocks")).otherwise(
         outer_blocks + _block_among("core_blocks")
     )
