@@ -20,9 +20,12 @@ _EXHAUSTED = (-1, None)
 
 def common_prefix(first: bytes, second: bytes, known: int = 0) -> int:
     """The length of the common prefix, of which `known` bytes are not looked at again."""
-    end = min(len(first), len(second))
-    while known < end and first[known] == second[known]:
-        known += 1
+    # Most strings differ early, so meeting an end is cheaper to catch than to test for.
+    try:
+        while first[known] == second[known]:
+            known += 1
+    except IndexError:
+        pass
     return known
 
 
