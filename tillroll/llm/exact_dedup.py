@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.support.documents import KEY, attach, keyed, one_row_each, text_bytes
-from tillroll.llm.support.grouping import with_group_summary
+from tillroll.llm.support.grouping import origin, with_group_summary
 from tillroll.llm.support.staging import stage
 from tillroll.operators.ranking import top_k
 
@@ -103,15 +103,14 @@ def _name_values(items: DataFrame, value_bytes: int) -> DataFrame:
     A frequent value would overfill its bucket. It takes a negative name from the dictionary
     instead, and its rows pass through the shuffle without their value, evenly spread.
     """
-    place = F.xxhash64(*KEY, "position")
-    sampled = items.where(F.pmod(place, F.lit(SAMPLE_ONE_IN)) == 0).groupBy("value").count()
+    sampled = items.where(F.rand(seed=0) * SAMPLE_ONE_IN < 1).groupBy("value").count()
     frequent = top_k(
         sampled.where(F.col("count") >= FREQUENT_IN_SAMPLE),
         [F.desc("count"), F.asc("value")],
         max(DICTIONARY_BYTES // (value_bytes + 64), 1),
         "entry",
     )
-    is_rare = F.col("entry").isNull()
+    is_rare, place = F.col("entry").isNull(), F.xxhash64(*KEY, "position", origin())
     route = F.when(is_rare, F.xxhash64("value")).otherwise(place)
     routed = items.join(F.broadcast(frequent.drop("count")), "value", "left").withColumns(
         {"bucket": F.pmod(route, F.lit(SORT_BUCKETS)), "value": F.when(is_rare, F.col("value"))}

@@ -27,7 +27,8 @@ def hashed(results: DataFrame) -> DataFrame:
     """Have narrow per-document rows joined to the texts by a shuffled hash join.
 
     That spares the texts a sort. It also keeps Spark from broadcasting a table that grows with the
-    corpus on the strength of its compressed size.
+    corpus on the strength of its compressed size. Only the copies of one repeated row can crowd a
+    partition of this join, and adaptive execution splits that.
     """
     return results.hint("shuffle_hash")
 
@@ -48,12 +49,13 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of `docs` for every `KEY` in `wanted`, whose `n_rows` says how many there are."""
     wanted, packed = stage(wanted.select(*KEY, "n_rows")), _packed(docs)
     single = packed.join(hashed(wanted.where("n_rows = 1")), KEY, "semi")
+    # Grouping by the join's own keys would rely on its partitions, which could then not be split.
     repeated = (
         packed.join(hashed(wanted.where("n_rows > 1")), KEY, "semi")
-        .groupBy(*KEY)
+        .groupBy(F.struct(*KEY))
         .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
     )
-    return single.unionByName(repeated).select("row.*")
+    return single.select("row.*").union(repeated.select("row.*"))
 
 
 def _packed(docs: DataFrame) -> DataFrame:

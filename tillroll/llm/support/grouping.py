@@ -17,6 +17,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def origin() -> Column:
+    """A row's input partition. It parts even identical rows, and a retried task gets the same."""
+    return F.spark_partition_id().alias("origin")
+
+
 def with_group_summary(
     rows: DataFrame,
     keys: Sequence[str],
