@@ -1,7 +1,8 @@
 """Storing intermediate tables in the shared folder while using as little disk as possible.
 
 A stored table survives the loss of any executor, so the shuffle files behind it are of no further
-use. With a corpus as input they are large, and Spark is told to drop them as the write ends.
+use. With a corpus as input they are large, and Spark is told to drop them as the write ends. It is
+also told to split every skewed join, even where a later step then needs a shuffle of its own.
 """
 
 from collections.abc import Iterator
@@ -12,18 +13,23 @@ from pyspark.sql import DataFrame
 from tillroll.runtime import storage
 from tillroll.runtime.execution import stage_folder, write_and_read
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ON_WHILE_WRITING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `frame` and return the stored rows."""
     conf = frame.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {setting: conf.get(setting) for setting in _ON_WHILE_WRITING}
+    for setting in before:
+        conf.set(setting, "true")
     try:
         return write_and_read(frame, path, compression="zstd")
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        for setting, value in before.items():
+            conf.set(setting, value)
 
 
 def stage(frame: DataFrame) -> DataFrame:
