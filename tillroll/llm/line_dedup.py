@@ -28,7 +28,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
         cuts = stage(
             _later_occurrences(windows)
             .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_list("line")).alias("starts"))
+            .agg(F.sort_array(F.collect_set("line")).alias("starts"))
             .select(*KEY, _covered_lines(F.col("starts"), window_lines).alias("n_removed_lines"))
         )
 
