@@ -93,7 +93,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> D
     if not 1 <= min_bytes <= 2**16:
         raise ValueError("min_bytes must be from 1 to 65,536")
     spans = _repeated_spans(keyed(docs, text_bytes().alias("text")), min_bytes)
-    listed = spans.groupBy(*KEY).agg(F.expr("collect_list(array(start, end)) AS removed_spans"))
+    listed = spans.groupBy(*KEY).agg(F.expr("collect_set(array(start, end)) AS removed_spans"))
     cut = batch_function(docs.sparkSession, lambda: _cut, f"struct<spans: {_SPANS}, kept: binary>")
     results = attach(docs, stage(listed)).withColumn(
         "removed_spans", cut(F.struct(text_bytes().alias("text"), "removed_spans"))
