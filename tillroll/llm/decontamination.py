@@ -46,7 +46,7 @@ def mark_contaminated(
         .groupBy(*KEY)
         .agg(F.expr("sort_array(collect_list(struct(item_id, distance))) AS leaks"))
     )
-    return attach(docs, leaks).withColumns(
+    return attach(docs, stage(leaks)).withColumns(
         {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
     )
 
