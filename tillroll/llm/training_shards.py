@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.byte_bpe import Encoder, Tokenizer
 from tillroll.llm.feistel import FeistelPermutation
 from tillroll.llm.support.documents import KEY, keyed, text_bytes
+from tillroll.llm.support.grouping import origin
 from tillroll.llm.support.staging import staged, store
 from tillroll.llm.support.tasks import Rows, chunks, map_rows
 from tillroll.runtime import storage
@@ -150,9 +151,9 @@ def _encode_in_order(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataF
                 start += len(ids) + 1
 
     ranges = (
-        keyed(docs, F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        keyed(docs, F.col("doc_id").cast("long"), text_bytes().alias("text"), origin())
         .where("length(text) > 0")
-        .repartitionByRange(*KEY)
+        .repartitionByRange(*KEY, "origin")
         .sortWithinPartitions(*KEY)
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
     )
