@@ -62,7 +62,7 @@ def judge_urls(
     packed = pages.select(F.struct("*").alias("row"), canonical_url(url).alias("canonical"))
     probed = bloom_filter.probe(evaluate_once(packed, ["canonical"]), "canonical", "possible")
     cleared = probed.where("NOT possible").select("row", F.lit(False).alias("listed"))
-    suspects = stage(probed.where("possible").selectExpr("*", "xxhash64(string(row)) AS spread"))
+    suspects = stage(probed.where("possible").withColumn("spread", F.monotonically_increasing_id()))
     checked = look_up(
         suspects, entries.withColumn("found", F.lit(True)), ["canonical"], spread_by=["spread"]
     ).select("row", F.col("found").isNotNull().alias("listed"))
