@@ -8,7 +8,7 @@ updated as an HTTP cache would update them (RFC 9111, sections 3.2 and 4.3.4).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.support.grouping import look_up, with_group_summary
+from tillroll.llm.support.grouping import look_up, origin, shuffle_width, with_group_summary
 from tillroll.llm.support.staging import stage
 from tillroll.llm.urls import canonical_url
 
@@ -81,15 +81,15 @@ def _source(capture: Column) -> Column:
 
 def _with_payloads(judged: DataFrame, payloads: DataFrame) -> DataFrame:
     """Shuffle the payloads once. Only popular ones travel on, to the tasks of their revisits."""
-    spread = ["record_id", "fetched_at"]
-    judged, payloads = stage(judged), payloads.dropDuplicates(["source"])
+    judged = stage(judged.withColumn("spread", F.monotonically_increasing_id()))
+    payloads = payloads.dropDuplicates(["source"])
     popularity = [(F.count("*") > POPULAR_REVISITS).alias("popular")]
-    resolved = stage(with_group_summary(judged, ["source"], popularity, spread))
+    resolved = stage(with_group_summary(judged, ["source"], popularity, spread_by=["spread"]))
     ordinary = resolved.where("NOT popular").hint("merge").join(payloads, "source")
-    popular = look_up(resolved.where("popular"), payloads, ["source"], spread)
+    popular = look_up(resolved.where("popular"), payloads, ["source"], spread_by=["spread"])
     unresolved = judged.where("source IS NULL")
     filled = unresolved.unionByName(ordinary.unionByName(popular), allowMissingColumns=True)
-    return filled.drop("source", "popular")
+    return filled.drop("source", "popular", "spread")
 
 
 def _with_latest_response(events: DataFrame) -> DataFrame:
@@ -99,8 +99,9 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
     many tasks. A range learns of what came before through the last response of each earlier range.
     """
     response = F.when(F.col("is_response"), F.struct("fetched_at", "capture", "headers"))
+    ranged = events.select("*", origin()).repartitionByRange(*_TIMELINE, "origin").drop("origin")
     # Storing the ranges pins their boundaries, which Spark chooses from a sample.
-    ranged = stage(events.repartitionByRange(*_TIMELINE).withColumn("part", F.spark_partition_id()))
+    ranged = stage(ranged.withColumn("part", F.spark_partition_id()))
 
     closing = F.when(F.col("is_response"), F.struct("resource", response.alias("inherited")))
     # This window sees one row for each range.
@@ -109,13 +110,17 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
         ranged.groupBy("part")
         .agg(F.max(closing).alias("closing"))
         .select("part", F.max("closing").over(earlier_parts).alias("closing"))
-        .select("part", "closing.*")
     )
+    # Each range goes to the task of its own number. Hashing would give some tasks several.
+    by_range = shuffle_width(events.sparkSession), F.col("part")
+    handed_over = handed_over.repartitionById(*by_range).hint("shuffle_hash")
+    joined = ranged.repartitionById(*by_range).join(handed_over, "part", "left")
+
     so_far = Window.partitionBy("part", "resource").orderBy(*_TIMELINE[1:])
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.coalesce(F.last(response, ignorenulls=True).over(so_far), "inherited")
-    joined = ranged.join(handed_over, ["part", "resource"], "left").withColumn("response", latest)
-    return joined.where("NOT is_response")
+    inherited = F.when(F.col("closing.resource") == F.col("resource"), F.col("closing.inherited"))
+    latest = F.coalesce(F.last(response, ignorenulls=True).over(so_far), inherited)
+    return joined.withColumn("response", latest).where("NOT is_response")
 
 
 def _judge(revisits: DataFrame) -> DataFrame:
