@@ -7,6 +7,7 @@ Nothing else in tillroll imports this package. Its operators on documents share
 - A null text counts as an empty one. A text may have any length and is always processed whole.
 - Documents are ordered by `doc_id`, with null ids last. Different texts under one id are different
   documents, ordered by a hash of the text.
-- Rows that agree in id and text are one document, and all of them get its result.
+- Rows that agree in id and text are one document, and all of them get its result. However many
+  they are, they are spread over the tasks, provided that adaptive execution is on.
 - An empty table gives an empty result with the usual columns.
 """
