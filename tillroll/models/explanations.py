@@ -3,10 +3,9 @@
 from math import comb
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.models.bundle import SalesModel
-from tillroll.models.features import INPUTS
+from tillroll.models.features import BLENDS, INPUTS
 from tillroll.operators.imputation import FillValues
 
 PARTS = [f"{name.removeprefix('order_')}_part" for name in INPUTS]
@@ -14,9 +13,6 @@ EXPLANATIONS = "request_id bigint, model_name string, " + ", ".join(
     f"{name} double" for name in ("base_sales", *PARTS, "prediction")
 )
 
-# A blend takes the inputs whose bit is set from the request, and the others from the typical order.
-_BLENDS = range(2 ** len(INPUTS))
-
 
 def explain_requests(model: SalesModel, requests: DataFrame, typical: FillValues) -> DataFrame:
     """The exact Shapley value of each input, for valid requests with distinct ids.
@@ -24,26 +20,18 @@ def explain_requests(model: SalesModel, requests: DataFrame, typical: FillValues
     Any model will do: it scores all 32 blends of a request with the `typical` order. The parts add
     up to `prediction` less `base_sales`, and an input that has its typical value gets exactly 0.
     """
-    # Requests are few bytes but much work. Their blends stay together and need no second shuffle.
+    # Requests are few bytes but much work, which Spark would pack into too few tasks.
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blends = requests.repartition(tasks, "request_id").selectExpr(
-        "request_id", *INPUTS, f"explode(sequence(0, {_BLENDS[-1]})) AS blend"
-    )
-    chosen = {
-        name: F.when(F.getbit("blend", F.lit(bit)) == 1, F.col(name)).otherwise(typical.get(name))
-        for bit, name in enumerate(INPUTS)
-    }
-    values = (
-        model.transform(blends.withColumns(chosen))
-        .groupBy("request_id")
-        .agg(*[F.expr(f"max(prediction) FILTER (WHERE blend = {n}) AS value_{n}") for n in _BLENDS])
+    dealt = requests.select("request_id", *INPUTS).repartition(tasks, "request_id")
+    values = model.transform_blends(dealt, typical).selectExpr(
+        "request_id", *[f"blends[{blend}] AS value_{blend}" for blend in BLENDS]
     )
     return values.selectExpr(
         "request_id",
         f"'{model.name}' AS model_name",
         "value_0 AS base_sales",
         *[f"{_shapley_value(1 << bit)} AS {part}" for bit, part in enumerate(PARTS)],
-        f"value_{_BLENDS[-1]} AS prediction",
+        f"value_{BLENDS[-1]} AS prediction",
     )
 
 
@@ -52,6 +40,6 @@ def _shapley_value(switch: int) -> str:
     return " + ".join(
         f"(value_{blend | switch} - value_{blend})"
         f" / {len(INPUTS) * comb(len(INPUTS) - 1, blend.bit_count())}"
-        for blend in _BLENDS
+        for blend in BLENDS
         if not blend & switch
     )
