@@ -112,6 +112,18 @@ def test_corrections_move_revenue_and_late_versions_do_not(spark, tmp_path, outp
     assert_rows(revenue_after(emptied), [("2024-04", 2, 17.0)])
 
 
+def test_revenue_keeps_its_orders_without_a_python_call_for_each(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "shop", "order_feed", [])
+    inbox.deliver([message(n, 5, order_id=f"A-{n}", sales="2") for n in range(3_000)])
+    streams.stream_monthly_revenue(spark, inbox.data_dir, output)
+    changed = {"order_date": "2024-04-01", "sales": "3"}
+    inbox.deliver([message(3_000 + n, n % 10, order_id=f"A-{n}", **changed) for n in range(1_000)])
+    revenue = streams.stream_monthly_revenue(spark, inbox.data_dir, output)
+    assert_rows(revenue, [("2024-03", 2_500, 5_000.0), ("2024-04", 500, 1_500.0)])
+    state = spark.read.format("state-metadata").load(f"{output}/checkpoint")
+    assert {row.operatorName for row in state.collect()} == {"stateStoreSave"}
+
+
 def nth_batch(table: str, n: int) -> list[dict]:
     if table == "order_ledger":
         return [booked(product_name=f"P{(n + step) % 9}", sales=n + step) for step in range(3)]

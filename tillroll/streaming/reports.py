@@ -88,8 +88,8 @@ def _contenders(candidates: DataFrame) -> DataFrame:
 def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
     """Keep the revenue of each order's latest version in `monthly_revenue`, and return it.
 
-    The state holds each order's latest version, so a micro-batch yields only differences. They are
-    added to the running totals of the batch before.
+    The state holds each order's versions, so a micro-batch yields only differences. They are added
+    to the running totals of the batch before.
     """
 
     def update(batch: DataFrame, number: int) -> None:
@@ -104,7 +104,7 @@ def live_monthly_revenue(feed: DataFrame, home: StreamFolder) -> DataFrame:
         stored = write_and_read(totals, f"{home.path}/totals/batch={number}")
         swap_in(_revenue_report(stored), f"{home.path}/monthly_revenue")
 
-    home.run(version_changes(_revenue_versions(feed)), update)
+    home.run(version_changes(_revenue_versions(feed)), update, "update")
     return home.read("monthly_revenue", MONTHLY_REVENUE)
 
 

@@ -2,15 +2,12 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _SENT_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)"
 _RANK_DIGITS = 16
-_REPLACEMENT = pd.Index(["old", "new"])
 
 
 def version_changes(versions: DataFrame) -> DataFrame:
@@ -18,6 +15,7 @@ def version_changes(versions: DataFrame) -> DataFrame:
 
     `versions` has `order_id`, `sent_at` and `feed_id`; its other columns come out beside the sign.
     The state has one entry for each order, and a micro-batch touches only those of its orders.
+    An entry lists the order's versions with the batch that brought them. Run it in update mode.
     """
     content = versions.drop("order_id", "sent_at", "feed_id").schema
     # A version travels as one text that sorts like (sent_at, feed_id), which keeps Python simple.
@@ -27,17 +25,17 @@ def version_changes(versions: DataFrame) -> DataFrame:
     ]
     text = F.concat(*rank, F.to_json(F.struct(*content.names)))
     packed = versions.select("order_id", text.alias("version"))
-    replacements = (
+    # In a stream, the current time is that of the micro-batch, also when the batch is repeated.
+    histories = (
         packed.mapInArrow(_latest_in_batch, packed.schema)
+        .selectExpr("order_id", "struct(version, current_timestamp() AS batch) AS arrival")
         .groupBy("order_id")
-        .applyInPandasWithState(
-            _replace,
-            outputStructType="old string, new string",
-            stateStructType="version string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_list("arrival").alias("arrivals"))
     )
+    replacements = histories.selectExpr(
+        "array_max(filter(arrivals, a -> a.batch != current_timestamp()).version) AS old",
+        "array_max(arrivals.version) AS new",
+    ).where("old IS DISTINCT FROM new")
     signed = replacements.selectExpr("stack(2, -1, old, 1, new) AS (sign, version)").dropna()
     unpacked = F.from_json(F.substr("version", F.lit(len(rank) * _RANK_DIGITS + 1)), content)
     return signed.select("sign", unpacked.alias("content")).select("sign", "content.*")
@@ -48,13 +46,3 @@ def _latest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         latest = pa.table(batch).group_by("order_id", False).aggregate([("version", "max")])
         yield from latest.rename_columns(batch.column_names).to_batches()
-
-
-def _replace(
-    _order: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    new = max(rows["version"].to_numpy().max() for rows in arrivals)
-    old = state.get[0] if state.exists else None
-    if old is None or new > old:
-        state.update((new,))
-        yield pd.DataFrame([[old, new]], columns=_REPLACEMENT)
