@@ -1,6 +1,7 @@
 """The paths that only large or skewed tables take, reached here by lowering their thresholds."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.shop import raw
 from tillroll.operators import joins, quantiles, ranking
 from tillroll.plans import (
     cleaning,
@@ -20,6 +22,7 @@ from tillroll.plans import (
     serving,
     serving_sql,
 )
+from tillroll.sources import home_page
 
 
 def physical_plan(frame, capsys) -> str:
@@ -118,3 +121,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
     plan = physical_plan(reporting.monthly_sales_trend(spark, small_dir), capsys)
     assert "PushedFilters: [IsNotNull(order_date)]" in plan
     assert "ReadSchema: struct<order_date:date,sales:decimal(10,2)>" in plan
+
+
+def test_the_home_page_cleans_the_export_once_for_menus_and_training(spark, tables, monkeypatch):
+    clean = Mock(wraps=reporting.clean_sales)
+    for module in (reporting, home_page):
+        monkeypatch.setattr(module, "clean_sales", clean)
+    folder = tables(raw_orders=[raw(region="Kept"), raw(region="Dropped", sales="-1")])
+    assert reporting.home_page_record(spark, folder).first().regions == ["Kept"]
+    assert clean.call_count == 1

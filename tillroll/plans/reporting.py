@@ -105,6 +105,7 @@ def home_page_record(
     """
     folder = output_folder(spark, output_dir)
     orders = read_orders_or_empty(spark, table_path(data_dir, "raw_orders"))
+    clean = clean_sales(orders, details=False)
 
     def publish(stage: str) -> DataFrame:
         metrics = [
@@ -112,7 +113,8 @@ def home_page_record(
             for kind, model in {"linear": LinearModel, "forest": ForestModel}.items()
             for name in ("rmse", "mae", "r2")
         ]
-        return publish_home_page(orders, f"{folder}/{stage}", f"{folder}/{stage}").selectExpr(
+        page = publish_home_page(orders, f"{folder}/{stage}", f"{folder}/{stage}", clean)
+        return page.selectExpr(
             f"'{stage}' AS stage",
             *dashboard.FIGURES,
             "regions",
@@ -125,7 +127,7 @@ def home_page_record(
         )
 
     before = publish("untrained")
-    if train(clean_sales(orders, details=False), f"{folder}/trained").isEmpty():
+    if train(clean, f"{folder}/trained").isEmpty():
         return before
     return before.union(publish("trained"))
 

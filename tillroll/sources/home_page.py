@@ -36,17 +36,20 @@ def publish_figures(orders: DataFrame, bundle_dir: str, output_dir: str) -> Data
 
 
 @releasing_stages()
-def publish_home_page(orders: DataFrame, run_dir: str, output_dir: str) -> DataFrame:
+def publish_home_page(
+    orders: DataFrame, run_dir: str, output_dir: str, clean: DataFrame | None = None
+) -> DataFrame:
     """Write the whole record to `<output_dir>/home_page`, and return it as read back.
 
     It has the figures, the model's facts, the form's menus, and where each chart table of the
     training run in `run_dir` lies. That folder is only read. Before any training, the menus come
-    from the clean export.
+    from the clean export; pass it as `clean` if it is at hand.
     """
     spark = orders.sparkSession
     facts = _model_facts(spark, f"{run_dir}/bundle")
     if facts["model_name"] == NOT_TRAINED:
-        facts |= _menus(form_levels(clean_sales(orders, details=False)))
+        sales = clean_sales(orders, details=False) if clean is None else clean
+        facts |= _menus(form_levels(sales))
     charts = [partial(_chart, spark, *chart) for chart in chart_folders(run_dir).items()]
     facts["charts"] = in_parallel(spark, charts)
     return _publish(orders, facts, f"{output_dir}/home_page")
