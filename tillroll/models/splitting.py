@@ -33,8 +33,7 @@ class Split(NamedTuple):
 
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Split:
     """Add `fold`, from 1. Sizes differ by at most one row, and the larger folds come first."""
-    numbered = number_copies(rows)
-    drawn = stage(numbered.select(*rows.columns, row_hash(numbered.columns, seed).alias("draw")))
+    drawn = _store_draws(rows, seed)
     histogram = _count_prefixes(drawn, _PREFIX_BITS[0])
     row_count = sum(histogram.values())
     sizes = [(row_count + folds - fold) // folds for fold in range(1, folds)]
@@ -49,21 +48,28 @@ def train_test_split(rows: DataFrame, seed: int = SEED) -> Split:
     return Split(folded.selectExpr("* EXCEPT (fold)", "fold = 1 AS is_test"), row_count)
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Tell identical rows apart by a `copy` number, so that each draws for itself.
+def _store_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Store the rows with a `draw`. Identical rows are numbered, so that each draws for itself.
 
     A window would send all copies of a row to one task. They are counted instead and written out
-    again, the largest sets in chunks that are dealt over the cluster.
+    again. Only if a set is too large for one task, a second pass deals its rest over the cluster.
     """
     counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS last_copy"))
-    few = counted.where(f"last_copy <= {COPIES_PER_TASK}").selectExpr("*", "1L AS first_copy")
-    chunks = (
-        counted.where(f"last_copy > {COPIES_PER_TASK}")
-        .selectExpr("*", f"explode(sequence(1L, last_copy, {COPIES_PER_TASK}L)) AS first_copy")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    )
+    counted = counted.selectExpr("*", f"last_copy > {COPIES_PER_TASK} AS has_rest")
     copies = f"sequence(first_copy, least(last_copy, first_copy + {COPIES_PER_TASK - 1}))"
-    return few.union(chunks).selectExpr(*rows.columns, f"explode({copies}) AS copy")
+    draw = row_hash([*rows.columns, "copy"], seed).alias("draw")
+
+    def store(chunks: DataFrame) -> DataFrame:
+        numbered = chunks.selectExpr("*", f"explode({copies}) AS copy")
+        return stage(numbered.select(*rows.columns, draw, "has_rest"))
+
+    drawn = store(counted.selectExpr("*", "1L AS first_copy"))
+    if drawn.where("has_rest").count():
+        starts = f"sequence({COPIES_PER_TASK + 1}L, last_copy, {COPIES_PER_TASK}L)"
+        rest = counted.where("has_rest").selectExpr("*", f"explode({starts}) AS first_copy")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        drawn = drawn.union(store(rest.repartition(cores)))
+    return drawn.drop("has_rest")
 
 
 def _count_prefixes(drawn: DataFrame, bits: int) -> dict[int, int]:
