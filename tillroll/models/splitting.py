@@ -31,9 +31,14 @@ class Split(NamedTuple):
     row_count: int
 
 
-def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Split:
-    """Add `fold`, from 1. Sizes differ by at most one row, and the larger folds come first."""
-    drawn = _store_draws(rows, seed)
+def assign_folds(
+    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, without: Sequence[str] = ()
+) -> Split:
+    """Add `fold`, from 1. Sizes differ by at most one row, and the larger folds come first.
+
+    The columns in `without` have their say in a row's fold, but are not stored.
+    """
+    drawn = _store_draws(rows, seed, without)
     histogram = _count_prefixes(drawn, _PREFIX_BITS[0])
     row_count = sum(histogram.values())
     sizes = [(row_count + folds - fold) // folds for fold in range(1, folds)]
@@ -42,13 +47,13 @@ def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Split
     return Split(drawn.selectExpr("* EXCEPT (draw)", f"{fold} AS fold"), row_count)
 
 
-def train_test_split(rows: DataFrame, seed: int = SEED) -> Split:
+def train_test_split(rows: DataFrame, seed: int = SEED, without: Sequence[str] = ()) -> Split:
     """Add `is_test`, which is true for exactly a fifth of the rows, rounded up."""
-    folded, row_count = assign_folds(rows, FOLDS, seed)
+    folded, row_count = assign_folds(rows, FOLDS, seed, without)
     return Split(folded.selectExpr("* EXCEPT (fold)", "fold = 1 AS is_test"), row_count)
 
 
-def _store_draws(rows: DataFrame, seed: int) -> DataFrame:
+def _store_draws(rows: DataFrame, seed: int, without: Sequence[str]) -> DataFrame:
     """Store the rows with a `draw`. Identical rows are numbered, so that each draws for itself.
 
     A window would send all copies of a row to one task. They are counted instead and written out
@@ -61,7 +66,7 @@ def _store_draws(rows: DataFrame, seed: int) -> DataFrame:
 
     def store(chunks: DataFrame) -> DataFrame:
         numbered = chunks.selectExpr("*", f"explode({copies}) AS copy")
-        return stage(numbered.select(*rows.columns, draw, "has_rest"))
+        return stage(numbered.select(*rows.columns, draw, "has_rest").drop(*without))
 
     drawn = store(counted.selectExpr("*", "1L AS first_copy"))
     if drawn.where("has_rest").count():

@@ -78,7 +78,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 @releasing_stages()
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms on which the ledger's forest relies most."""
-    forest = selection.holdout_forest(inputs.holdout(spark, data_dir))
+    forest = selection.holdout_forest(inputs.holdout(spark, data_dir, details=False))
     return selection.top_importances(spark, forest)
 
 
