@@ -1,10 +1,13 @@
 """Folds and holdouts: exact sizes, fair shares, and no dependence on layout."""
 
+import re
 from collections import Counter
+from unittest.mock import Mock, patch
 
 import pytest
 
 from tests.compare import assert_rows, run_sql, tuples
+from tillroll.functions.buckets import row_hash
 from tillroll.models import splitting
 from tillroll.plans import inputs, modelling
 from tillroll.plans.inputs_sql import LABELLED_ROWS
@@ -47,3 +50,36 @@ def test_a_huge_set_of_copies_is_divided_like_other_rows(spark, monkeypatch):
     split = splitting.train_test_split(rows).rows.toPandas()
     assert (len(split), split.is_test.sum()) == (30_000, 6_000)
     assert split[split.id.isna()].is_test.mean() == pytest.approx(0.2, abs=0.02)
+
+
+def test_different_rows_are_not_held_for_counting_before_their_shuffle(spark, monkeypatch, capsys):
+    rows = spark.range(300).selectExpr("string(id % 3) AS region", "id / 7 AS sales")
+    monkeypatch.setattr(splitting, "stage", stage := Mock(wraps=splitting.stage))
+    splitting.assign_folds(rows)
+    stage.call_args.args[0].explain()
+    last_step_first = re.findall("partial_count|Exchange", capsys.readouterr().out)
+    assert last_step_first == ["partial_count", "Exchange"]
+
+
+def test_a_huge_set_of_copies_is_not_shuffled_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "COPIES_PER_TASK", 700)
+    rows = spark.range(10_500).selectExpr("IF(id < 10000, NULL, id) AS id")
+    frame = type(rows)
+    with patch.object(frame, "repartition", autospec=True, side_effect=frame.repartition) as deal:
+        assert splitting.assign_folds(rows).row_count == 10_500
+    assert max(call.args[0].count() for call in deal.call_args_list) <= 500
+
+
+@pytest.mark.parametrize("copies_per_task", [splitting.COPIES_PER_TASK, 30])
+def test_folds_follow_the_ranks_of_all_numbered_copies(spark, monkeypatch, copies_per_task):
+    monkeypatch.setattr(splitting, "COPIES_PER_TASK", copies_per_task)
+    odd = "array(0D, double('-0.0'), double('NaN'), NULL)[int(id % 4)]"
+    rows = spark.range(1_000).selectExpr(
+        "nullif(string(id % 3), '0') AS region", f"IF(id < 500, {odd}, id % 210) AS sales"
+    )
+    copy = "bigint(row_number() OVER (PARTITION BY region, sales ORDER BY sales)) AS copy"
+    draw = row_hash([*rows.columns, "copy"], splitting.SEED)
+    drawn = rows.selectExpr("*", copy).withColumn("draw", draw)
+    expected = drawn.selectExpr(*rows.columns, "ntile(5) OVER (ORDER BY draw)")
+    found = splitting.assign_folds(rows).rows
+    assert found.count() == 1_000 and found.exceptAll(expected).collect() == []

@@ -20,6 +20,8 @@ FOLDS = 5
 
 # One task writes out at most this many copies of one row.
 COPIES_PER_TASK = 100_000
+# Rows are counted in this many buckets of their hash, where a huge set of copies stands out.
+_ROW_BUCKETS = 4_096
 # The draws are counted by these leading bits in turn, until a cut falls between two counts.
 _PREFIX_BITS = (10, 22, 34, 46, 55, 64)
 
@@ -36,7 +38,8 @@ def assign_folds(
 ) -> Split:
     """Add `fold`, from 1. Sizes differ by at most one row, and the larger folds come first.
 
-    The columns in `without` have their say in a row's fold, but are not stored.
+    The columns in `without` have their say in a row's fold, but are not stored. `rows` is read
+    more than once, so it should be a table or a thin view of one.
     """
     drawn = _store_draws(rows, seed, without)
     histogram = _count_prefixes(drawn, _PREFIX_BITS[0])
@@ -59,8 +62,7 @@ def _store_draws(rows: DataFrame, seed: int, without: Sequence[str]) -> DataFram
     A window would send all copies of a row to one task. They are counted instead and written out
     again. Only if a set is too large for one task, a second pass deals its rest over the cluster.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS last_copy"))
-    counted = counted.selectExpr("*", f"last_copy > {COPIES_PER_TASK} AS has_rest")
+    counted = _count_copies(rows).selectExpr("*", f"last_copy > {COPIES_PER_TASK} AS has_rest")
     copies = f"sequence(first_copy, least(last_copy, first_copy + {COPIES_PER_TASK - 1}))"
     draw = row_hash([*rows.columns, "copy"], seed).alias("draw")
 
@@ -77,6 +79,29 @@ def _store_draws(rows: DataFrame, seed: int, without: Sequence[str]) -> DataFram
     return drawn.drop("has_rest")
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """The different rows, each with the number of its `last_copy`.
+
+    Most rows have no copy. Counting them before the shuffle saves nothing, and makes a task hold or
+    spill all that it reads. So that is done only for crowded buckets, which would swamp one task.
+    """
+    key = F.xxhash64(*rows.columns)
+    bucket = F.pmod(key, F.lit(_ROW_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(sizes.values()) / _ROW_BUCKETS + COPIES_PER_TASK
+    crowded = [number for number, size in sizes.items() if size > limit]
+
+    def count(some: DataFrame) -> DataFrame:
+        # A task that runs out of memory sorts its groups, which is fast if their first keys differ.
+        groups = some.groupBy(key.alias("_key"), *rows.columns)
+        return groups.agg(F.expr("count(*) AS last_copy")).drop("_key")
+
+    if not crowded:
+        return count(rows.repartition(*rows.columns))
+    others = rows.where(~bucket.isin(crowded)).repartition(*rows.columns)
+    return count(others).union(count(rows.where(bucket.isin(crowded))))
+
+
 def _count_prefixes(drawn: DataFrame, bits: int) -> dict[int, int]:
     return dict(drawn.groupBy(F.shiftright("draw", 64 - bits)).count().collect())
 
